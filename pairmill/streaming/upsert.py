@@ -1,0 +1,70 @@
+"""Inserting and updating the rows of a partitioned Parquet table, once per micro-batch."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pairmill.execution import parallelism
+from pairmill.sources import files
+from pairmill.sources.tables import read_or_empty
+from pairmill.streaming.arrivals import Target
+from pairmill.workspace import cached
+
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+def key_bucket(spark: SparkSession, target: Target, key: str, buckets: int | None = None) -> Column:
+    """The `bucket` of a key, by which a table without a natural partition column is divided.
+
+    The number of buckets is settled by the table's first run, by default as the session's
+    parallelism. Later runs keep it, or a key would end up in two buckets.
+    """
+    path = f"{target.folder}/layout.json"
+    layout = files.read_note(spark, path)
+    if not layout:
+        layout = {"buckets": buckets or parallelism(spark)}
+        files.write_note(spark, path, layout)
+    return F.pmod(F.xxhash64(key), layout["buckets"]).cast("int").alias("bucket")
+
+
+def upsert(changes: DataFrame, batch_id: int, target: Target, partition: str, merge: Merge) -> None:
+    """Replace the partitions that `changes` touch by `merge(their stored rows, changes)`.
+
+    The new partitions are first written in full beside the table, and the batch is noted as
+    pending. Only then are they copied over the old ones. A batch that is replayed after a stop
+    thus either finds the table untouched or just repeats the copy; it is never merged twice.
+    """
+    spark = changes.sparkSession
+    pending, note = f"{target.folder}/pending", f"{target.folder}/pending.json"
+    with cached(changes):
+        # Evaluated on a replay too: a stateful stream saves its state only as a batch is read.
+        touched = [value for (value,) in changes.select(partition).distinct().collect()]
+        if not touched:
+            return
+        if files.read_note(spark, note).get("batch") != batch_id:
+            stored = read_or_empty(spark, target.table, changes.schema)
+            merged = merge(stored.where(F.col(partition).isin(touched)), changes)
+            _replace(merged, pending, partition, "static")
+            files.write_note(spark, note, {"batch": batch_id})
+    _replace(spark.read.schema(changes.schema).parquet(pending), target.table, partition, "dynamic")
+
+
+def _replace(rows: DataFrame, path: str, partition: str, overwrite_mode: str) -> None:
+    writer = rows.write.partitionBy(partition).option("partitionOverwriteMode", overwrite_mode)
+    writer.mode("overwrite").parquet(path)
+
+
+def combine_by_key(key: str, *aggregates: Column) -> Merge:
+    """A merge for bucketed tables that aggregates each key's stored row and its change.
+
+    Changes must be aggregated per key already, so that no key is hot when the buckets are formed.
+    """
+
+    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        in_buckets = stored.unionByName(changes).repartition("bucket")
+        return in_buckets.groupBy("bucket", key).agg(*aggregates)
+
+    return merge
