@@ -39,12 +39,14 @@ def timed(action: Callable[..., T], *args: Any) -> tuple[T, float]:
     return result, time.perf_counter() - start
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Submit independent actions at once and return their results in order.
+def run_together(
+    spark: SparkSession, *actions: Callable[[], Any], at_once: int | None = None
+) -> list[Any]:
+    """Run independent actions, all or `at_once` at a time, and return their results in order.
 
-    The actions keep the caller's job group and tags, so cancelling the caller cancels them.
+    Each gets its own copy of the caller's job group and tags, so cancelling the caller cancels it.
     """
-    with ThreadPoolExecutor(max_workers=len(actions)) as threads:
+    with ThreadPoolExecutor(max_workers=at_once or len(actions)) as threads:
         running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 

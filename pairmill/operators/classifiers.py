@@ -15,14 +15,14 @@ from pairmill.operators import naive_bayes
 from pairmill.operators.linear_models import TrainingSet, linear_svc, logistic_regression
 from pairmill.sources.models import LINEAR_SVC, LOGISTIC_REGRESSION, NAIVE_BAYES
 
-_LINEAR_ESTIMATORS = {LOGISTIC_REGRESSION: logistic_regression, LINEAR_SVC: linear_svc}
+LINEAR_ESTIMATORS = {LOGISTIC_REGRESSION: logistic_regression, LINEAR_SVC: linear_svc}
 
 
 def fit_classifier(name: str, train: TrainingSet) -> Model:
     """Fit the named classifier with its standard settings."""
     if name == NAIVE_BAYES:
         return naive_bayes.from_profile(train.profile)
-    return train.fit(_LINEAR_ESTIMATORS[name]())
+    return train.fit(LINEAR_ESTIMATORS[name]())
 
 
 def margin() -> Column:

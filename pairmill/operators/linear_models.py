@@ -15,7 +15,7 @@ from pyspark.ml.classification import (
     LogisticRegressionModel,
 )
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -33,9 +33,12 @@ REG_PARAM = 0.1
 MAX_ITER = 30
 
 # With fewer vector entries a task spends more time returning its gradient than computing it.
-_FEWEST_ENTRIES_PER_TASK = 1_000_000
+_FEWEST_ENTRIES_PER_TASK = 2_000_000
 _MOST_ENTRIES_PER_TASK = 16_000_000
 
+# The tasks' dense gradients are summed in a tree, in which no node adds more than about this many.
+_GRADIENTS_PER_SUM = 32
+
 # Tells MLlib that there are two classes, even if the examples show only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -95,14 +98,19 @@ class TrainingSet:
 
     def fit(self, estimator: LinearEstimator) -> LinearModel:
         """Fit a model that applies to the original vectors."""
-        return self.widen(estimator.fit(self.rows))
-
-    def widen(self, model: LinearModel) -> LinearModel:
-        """Turn a model of the prepared vectors into one of the original vectors."""
+        model = self.fit_part(estimator, F.lit(True))
+        if len(self.kept) == self.profile.width:
+            return model
         coefficients = np.zeros(self.profile.width)
         coefficients[self.kept] = model.coefficients.toArray()
         return with_coefficients(model, coefficients)
 
+    def fit_part(self, estimator: LinearEstimator, condition: Column) -> LinearModel:
+        """Fit on the rows that meet `condition`. The model applies only to the prepared `rows`."""
+        levels = math.log(_task_count(self.rows, self.profile), _GRADIENTS_PER_SUM)
+        depth = {estimator.aggregationDepth: max(2, math.ceil(levels))}
+        return estimator.fit(self.rows.where(condition), depth)
+
     def coefficient_table(self, model: LinearModel) -> DataFrame:
         """The `coefficient` of each `feature` that varies, and the intercept as feature -1."""
         varying = self.profile.varying
@@ -114,7 +122,8 @@ class TrainingSet:
 
 
 def _task_count(examples: DataFrame, profile: FeatureProfile) -> int:
-    worthwhile = min(profile.entries // _FEWEST_ENTRIES_PER_TASK, parallelism(examples.sparkSession))
+    cores = parallelism(examples.sparkSession)
+    worthwhile = min(profile.entries // _FEWEST_ENTRIES_PER_TASK, cores)
     return max(1, worthwhile, math.ceil(profile.entries / _MOST_ENTRIES_PER_TASK))
 
 

@@ -4,13 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import product
 
+import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator, CrossValidatorModel
+from pyspark.ml.param import Param
+from pyspark.ml.tuning import CrossValidatorModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from pairmill.execution import run_together
 from pairmill.functions.draws import DEFAULT_SEED
-from pairmill.operators.linear_models import TrainingSet, linear_svc, logistic_regression
+from pairmill.operators.classifiers import LINEAR_ESTIMATORS
+from pairmill.operators.linear_models import LinearEstimator, TrainingSet
 from pairmill.operators.sampling import FOLDS, in_sample, with_fold
 from pairmill.sources.models import LINEAR_SVC, LOGISTIC_REGRESSION
 
@@ -38,15 +45,12 @@ GRIDS = {
 
 @dataclass(frozen=True)
 class Search:
-    """A finished search: each candidate's mean held-out ROC area, and the refitted winner."""
+    """A finished search: each candidate's mean held-out ROC area, the best one and its refit."""
 
     mean_auc: dict[Candidate, float]
+    best: Candidate
     model: CrossValidatorModel
 
-    @property
-    def best(self) -> Candidate:
-        return max(sorted(self.mean_auc), key=self.mean_auc.get)
-
 
 def tuning_set(examples: DataFrame, fraction: float = 1.0, seed: int = DEFAULT_SEED) -> TrainingSet:
     """Sample the examples and deal them into folds that all searches share."""
@@ -57,27 +61,40 @@ def tuning_set(examples: DataFrame, fraction: float = 1.0, seed: int = DEFAULT_S
 def cross_validate(
     train: TrainingSet, name: str, grid: Sequence[Candidate], concurrent_fits: int = 1
 ) -> Search:
-    """Find the named model's best candidate on a `tuning_set`, and refit it on all folds."""
+    """Find the named model's best candidate on a `tuning_set`, and refit it on all folds.
+
+    PySpark's `CrossValidator` is not used: its threads share one set of job properties, which makes
+    concurrent fits fail now and then, and it waits for each fold before it starts the next.
+    """
     candidates = sorted(grid)
-    estimator = {LOGISTIC_REGRESSION: logistic_regression, LINEAR_SVC: linear_svc}[name]()
-
-    def params(candidate: Candidate) -> dict:
-        chosen = {estimator.regParam: candidate.reg_param, estimator.maxIter: candidate.max_iter}
-        if estimator.hasParam("elasticNetParam"):
-            chosen[estimator.elasticNetParam] = candidate.elastic_net
-        elif candidate.elastic_net:
-            raise ValueError(f"{name} has no L1 penalty.")
-        return chosen
-
-    validator = CrossValidator(
-        estimator=estimator,
-        estimatorParamMaps=[params(candidate) for candidate in candidates],
-        # Without bins the area is exact, and so the same for any partitioning.
-        evaluator=BinaryClassificationEvaluator(numBins=0),
-        numFolds=FOLDS,
-        foldCol="fold",
-        parallelism=concurrent_fits,
-    )
-    model = validator.fit(train.rows)
-    model.bestModel = train.widen(model.bestModel)
-    return Search(dict(zip(candidates, map(float, model.avgMetrics))), model)
+    estimator = LINEAR_ESTIMATORS[name]()
+    params = {candidate: _params(estimator, candidate) for candidate in candidates}
+    # Without bins the area is exact, and so the same for any partitioning.
+    evaluator = BinaryClassificationEvaluator(numBins=0)
+
+    def held_out_area(candidate: Candidate, fold: int) -> float:
+        is_held_out = F.col("fold") == fold
+        model = train.fit_part(estimator.copy(params[candidate]), ~is_held_out)
+        return evaluator.copy().evaluate(model.transform(train.rows.where(is_held_out)))
+
+    fits = (partial(held_out_area, *cell) for cell in product(candidates, range(FOLDS)))
+    areas = run_together(train.rows.sparkSession, *fits, at_once=concurrent_fits)
+    by_candidate = np.reshape(areas, (len(candidates), FOLDS))
+    means, deviations = by_candidate.mean(axis=1).tolist(), by_candidate.std(axis=1).tolist()
+    best = candidates[np.argmax(means)]
+
+    model = CrossValidatorModel(train.fit(estimator.copy(params[best])), means, None, deviations)
+    model.set(model.estimator, estimator)
+    model.set(model.estimatorParamMaps, list(params.values()))
+    model.set(model.evaluator, evaluator)
+    model.set(model.numFolds, FOLDS)
+    return Search(dict(zip(candidates, means)), best, model)
+
+
+def _params(estimator: LinearEstimator, candidate: Candidate) -> dict[Param, float]:
+    params = {estimator.regParam: candidate.reg_param, estimator.maxIter: candidate.max_iter}
+    if estimator.hasParam("elasticNetParam"):
+        params[estimator.elasticNetParam] = candidate.elastic_net
+    elif candidate.elastic_net:
+        raise ValueError(f"{type(estimator).__name__} has no L1 penalty.")
+    return params
