@@ -6,6 +6,7 @@ import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -47,7 +48,10 @@ def run_together(
     Each gets its own copy of the caller's job group and tags, so cancelling the caller cancels it.
     """
     with ThreadPoolExecutor(max_workers=at_once or len(actions)) as threads:
-        running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            threads.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [action.result() for action in running]
 
 

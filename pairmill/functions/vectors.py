@@ -57,7 +57,8 @@ def with_ml_vectors(rows: DataFrame, column: str = "features") -> DataFrame:
 def with_nonzero_weights(rows: DataFrame, column: str = "features") -> DataFrame:
     """Replace a vector column by the `indices` and `weights` of its entries other than 0."""
     _, indices, values = vector_parts(rows, column)
-    entries = F.arrays_zip(indices.alias("index"), values.alias("weight"))
-    nonzero = rows.withColumn(column, F.filter(entries, lambda entry: entry["weight"] != 0))
-    lists = {"indices": F.col(column)["index"], "weights": F.col(column)["weight"]}
-    return nonzero.withColumns(lists).drop(column)
+    nonzero = {
+        "indices": F.filter(indices, lambda _, entry: values[entry] != 0),
+        "weights": F.array_remove(values, 0.0),
+    }
+    return rows.withColumns(nonzero).drop(column)

@@ -15,7 +15,7 @@ from pairmill.functions.draws import DEFAULT_SEED, chance, distinct_draws, draw
 from pairmill.operators.joins import lookup
 from pairmill.operators.pairs import PAIR_KEY, distinct_keys
 from pairmill.operators.ranking import number_keys
-from pairmill.workspace import checkpoint
+from pairmill.workspace import stage
 
 POOL_FRACTION = 0.001
 
@@ -86,7 +86,7 @@ def draw_avoiding_positives(
     all that are left, even if it is relevant to nearly the whole pool: it draws ranks among its
     free positions, and each rank is then moved past the positions that its positives take.
     """
-    blocks = checkpoint(_taken_positions(positives, pool, block_size))
+    blocks = stage(_taken_positions(positives, pool, block_size), "taken-positions")
     ranks = _draw_free_ranks(blocks, pool.size, per_query, seed, block_size)
 
     # The position that a rank would have if nothing in its own block were taken.

@@ -30,8 +30,9 @@ def fit_text_classifier(
 ) -> PipelineModel:
     """Learn features and classifier from pairs that all have a text and a label of 0 or 1."""
     documents = with_example_id(pairs).select("example_id", "label", "text")
-    feature_model, examples = fit_and_vectorize(documents, settings)
-    classifier = TrainingSet.prepare(examples).fit(logistic_regression(reg_param, 0.0, max_iter))
+    with fit_and_vectorize(documents, settings) as (feature_model, examples):
+        train = TrainingSet.prepare(examples)
+    classifier = train.fit(logistic_regression(reg_param, max_iter=max_iter))
     return PipelineModel([*feature_model.stages, classifier])
 
 

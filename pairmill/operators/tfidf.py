@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import IDF, HashingTF, IDFModel, RegexTokenizer, StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairmill.execution import parallelism
 from pairmill.functions.text import ASCII_WORD, MIN_DOC_FREQ, UNICODE_WORD, lower_cased
-from pairmill.workspace import checkpoint
+from pairmill.workspace import cached
 
 NUM_FEATURES = 1 << 18
 
@@ -68,7 +71,9 @@ def vectorize(model: PipelineModel, documents: DataFrame, output: str = "feature
 
 
 def _fit_weights(counts: DataFrame, settings: FeatureSettings) -> IDFModel:
-    return IDF(inputCol="counts", outputCol="features", minDocFreq=settings.min_doc_freq).fit(counts)
+    weights = IDF(inputCol="counts", outputCol="features", minDocFreq=settings.min_doc_freq)
+    # Every task returns a dense vector, so there is one per core and not one per input file.
+    return weights.fit(counts.coalesce(parallelism(counts.sparkSession)))
 
 
 def fit_feature_model(documents: DataFrame, settings: FeatureSettings) -> PipelineModel:
@@ -78,14 +83,18 @@ def fit_feature_model(documents: DataFrame, settings: FeatureSettings) -> Pipeli
     return PipelineModel([*counter.stages, weights])
 
 
+@contextmanager
 def fit_and_vectorize(
-    documents: DataFrame, settings: FeatureSettings
-) -> tuple[PipelineModel, DataFrame]:
-    """Fit a feature model and apply it to the same documents, tokenizing them only once."""
+    documents: DataFrame, settings: FeatureSettings, fit_on: Column | None = None
+) -> Iterator[tuple[PipelineModel, DataFrame]]:
+    """Fit a feature model on the documents, or on those that meet `fit_on`, and apply it to all.
+
+    Yields the model and the vectors. Within the block no text is tokenized a second time.
+    """
     counter = term_counter(settings)
-    counts = checkpoint(count_buckets(counter, documents))
-    weights = _fit_weights(counts, settings)
-    return PipelineModel([*counter.stages, weights]), weights.transform(counts).drop("counts")
+    with cached(count_buckets(counter, documents)) as counts:
+        weights = _fit_weights(counts if fit_on is None else counts.where(fit_on), settings)
+        yield PipelineModel([*counter.stages, weights]), weights.transform(counts).drop("counts")
 
 
 def bucket_weights(spark: SparkSession, model: PipelineModel) -> DataFrame:

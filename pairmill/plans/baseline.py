@@ -13,13 +13,14 @@ from pairmill.operators.metrics import CELLS, row_count, with_binary_metrics
 from pairmill.operators.sampling import fixed_size_sample
 from pairmill.plans.training import evaluate
 from pairmill.sources.feature_sets import FeatureFolder
-from pairmill.workspace import checkpoint
+from pairmill.workspace import stage, temporary_stages
 
 SAMPLE_ROWS = 20_000
 MIN_TEST_ROWS = 5_000
 MAX_ITER = 200
 
 
+@temporary_stages()
 def sample_baseline(
     spark: SparkSession,
     features: FeatureFolder,
@@ -32,7 +33,7 @@ def sample_baseline(
     """
 
     def sample(examples: DataFrame, size: int, seed: int) -> DataFrame:
-        return checkpoint(fixed_size_sample(examples, ["example_id"], size, seed))
+        return stage(fixed_size_sample(examples, ["example_id"], size, seed), "baseline-sample")
 
     train, test = run_together(
         spark,

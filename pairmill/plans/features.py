@@ -57,17 +57,13 @@ def build_features(
     pairs = with_example_id(read_pairs(spark, dataset_dir).where(is_labelled_text()))
     documents = pairs.select("example_id", *PAIR_KEY, "label", "text")
     trains = in_train(["qid"] if split.by_query else PAIR_KEY, split.train_ratio, split.seed)
-    if split.fit_on_train:
-        model = tfidf.fit_feature_model(documents.where(trains), settings)
-        examples = tfidf.vectorize(model, documents)
-    else:
-        model, examples = tfidf.fit_and_vectorize(documents, settings)
-
-    run_together(
-        spark,
-        lambda: features.write(examples.where(trains), examples.where(~trains)),
-        lambda: save_model(model, features.model_path),
-    )
+    fit_on = trains if split.fit_on_train else None
+    with tfidf.fit_and_vectorize(documents, settings, fit_on) as (model, examples):
+        run_together(
+            spark,
+            lambda: features.write(examples.where(trains), examples.where(~trains)),
+            lambda: save_model(model, features.model_path),
+        )
     sizes = dict(features.read_both(spark).groupBy("split").count().collect())
     counts = FeatureCounts(sizes.get("train", 0), sizes.get("test", 0))
     log.info("Stored %s in %s", counts, features.path)

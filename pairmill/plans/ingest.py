@@ -15,6 +15,7 @@ from pairmill.operators.sampling import fixed_size_sample
 from pairmill.sources import delivery
 from pairmill.sources.pair_dataset import write_pairs
 from pairmill.sources.tables import write_table
+from pairmill.workspace import temporary_stages
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +30,7 @@ class IngestResult:
     label_counts: dict[int, int]
 
 
+@temporary_stages()
 def ingest(
     spark: SparkSession,
     raw_dir: str,

@@ -14,7 +14,7 @@ from pairmill.functions.numbers import sum_if
 from pairmill.operators.lengths import length_histogram, length_statistics
 from pairmill.sources.pair_dataset import read_pairs
 from pairmill.sources.reports import write_report
-from pairmill.workspace import checkpoint
+from pairmill.workspace import stage, temporary_stages
 
 log = logging.getLogger(__name__)
 
@@ -35,10 +35,11 @@ class QualityReports:
         return combined.select("label", "count", "missing.*", "lengths.*")
 
 
+@temporary_stages()
 def export_quality(spark: SparkSession, dataset_dir: str, out_dir: str) -> QualityReports:
     """Export all three tables from a single pass over the dataset, replacing earlier output."""
     pairs = read_pairs(spark, dataset_dir)
-    histogram = checkpoint(length_histogram(pairs, ["query", "passage"], by=["label"]))
+    histogram = stage(length_histogram(pairs, ["query", "passage"], by=["label"]), "lengths")
     reports = {
         "missingness": _missingness(histogram),
         "label_distribution": _label_distribution(histogram),

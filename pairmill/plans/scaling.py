@@ -22,7 +22,7 @@ from pairmill.operators.tfidf import FeatureSettings
 from pairmill.sources.pair_dataset import read_pairs
 from pairmill.sources.reports import write_report
 from pairmill.sources.tables import small_table
-from pairmill.workspace import checkpoint, stage
+from pairmill.workspace import stage, temporary_stages
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +52,7 @@ class LadderSettings:
     seed: int = DEFAULT_SEED
 
 
+@temporary_stages()
 def measure_scaling(
     spark: SparkSession,
     dataset_dir: str,
@@ -115,4 +116,4 @@ def _run_cell(
             fit_text_classifier, train, settings, ladder.reg_param, ladder.max_iter
         )
     test = subset.where(~F.col("trains")).select("text", "label")
-    return checkpoint(score_texts(model, test).select("label", "raw_1")), seconds
+    return stage(score_texts(model, test).select("label", "raw_1"), "ladder-scores"), seconds

@@ -11,9 +11,10 @@ from pairmill.operators.tfidf import FeatureSettings, vectorize
 from pairmill.sources.models import save_model
 from pairmill.sources.pair_dataset import read_pairs
 from pairmill.sources.tables import write_table
-from pairmill.workspace import stage
+from pairmill.workspace import stage, temporary_stages
 
 
+@temporary_stages()
 def save_text_classifier(
     spark: SparkSession,
     dataset_dir: str,
@@ -25,6 +26,7 @@ def save_text_classifier(
     save_model(fit_text_classifier(pairs, settings), model_dir)
 
 
+@temporary_stages()
 def score_batch(
     model_dir: str, candidates: DataFrame, queries: DataFrame, passages: DataFrame, scores_dir: str
 ) -> DataFrame:

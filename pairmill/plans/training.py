@@ -17,7 +17,7 @@ from pairmill.sources.feature_sets import FeatureFolder
 from pairmill.sources.models import CLASSIFIERS, save_models
 from pairmill.sources.reports import read_report, write_report
 from pairmill.sources.tables import small_table
-from pairmill.workspace import checkpoint
+from pairmill.workspace import stage, temporary_stages
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +39,7 @@ def _schema(names: list[str]) -> str:
     return ", ".join(f"{name} {_METRICS[name]}" for name in names)
 
 
+@temporary_stages()
 def train_and_compare(
     spark: SparkSession, features: FeatureFolder, models_dir: str, metrics_dir: str
 ) -> DataFrame:
@@ -75,7 +76,7 @@ def evaluate(
     scores, results = {}, {}
     for name, model in models.items():
         scored = score(model, test).select("label", "raw_0", "raw_1", "prediction")
-        scores[name], scoring = timed(checkpoint, scored)
+        scores[name], scoring = timed(stage, scored, "test-scores")
         times = {"train_time_s": train_times[name], "infer_time_s": scoring}
         untested = {"roc_auc": None, "roc_auc_margin": None, **dict.fromkeys(CELLS, 0)}
         results[name] = {"model": name, **times, **untested}

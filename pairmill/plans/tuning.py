@@ -18,6 +18,7 @@ from pairmill.operators.tuning import GRIDS, Candidate, Search, cross_validate,
 from pairmill.sources.feature_sets import FeatureFolder
 from pairmill.sources.models import save_model
 from pairmill.sources.tables import small_table
+from pairmill.workspace import temporary_stages
 
 log = logging.getLogger(__name__)
 
@@ -63,6 +64,7 @@ class TuningResult:
         )
 
 
+@temporary_stages()
 def tune(
     spark: SparkSession,
     features: FeatureFolder,

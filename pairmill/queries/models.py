@@ -191,9 +191,10 @@ def score_unlabelled_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = read_table(spark, data_dir, "labelled_pairs")
     labelled = pairs.where(is_trainable()).select("label", "text")
     unlabelled = pairs.where(F.col("label").isNull()).select(*PAIR_KEY, "text")
-    feature_model, examples = tfidf.fit_and_vectorize(labelled, feature_settings(spark, data_dir))
-    scored = score(naive_bayes.fit(examples), tfidf.vectorize(feature_model, unlabelled))
-    return scored.drop("features")
+    settings = feature_settings(spark, data_dir)
+    with tfidf.fit_and_vectorize(labelled, settings) as (feature_model, examples):
+        classifier = naive_bayes.fit(examples)
+    return score(classifier, tfidf.vectorize(feature_model, unlabelled)).drop("features")
 
 
 def score_new_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

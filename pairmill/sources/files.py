@@ -9,20 +9,21 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's `FileSystem` and `Path` objects for `path`."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
     """Write a small JSON file, replacing an earlier one."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(json.dumps(note, sort_keys=True).encode())
@@ -32,7 +33,7 @@ def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
 
 def read_note(spark: SparkSession, path: str) -> dict[str, Any]:
     """Read what `write_note` wrote. A missing or half-written file gives an empty note."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return {}
     stream = file_system.open(location)
@@ -46,7 +47,7 @@ def read_note(spark: SparkSession, path: str) -> dict[str, Any]:
 
 def listing_digest(spark: SparkSession, path: str) -> str:
     """A digest that changes when a file under `path` is added, removed or rewritten."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     listing = file_system.listFiles(location, True)
     entries = []
     while listing.hasNext():

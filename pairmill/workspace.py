@@ -5,14 +5,19 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pairmill.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the session names it.
@@ -23,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="pairmill-"))
     return context.getCheckpointDir()
@@ -37,20 +42,24 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def stage(rows: DataFrame, purpose: str, schema: StructType | None = None) -> DataFrame:
     """Write `rows` as a table in the shared folder and return that table, under `schema` if given.
 
-    Later steps read it instead of recomputing it, and the optimizer sees its true size.
+    Later steps read it instead of recomputing it, and the optimizer sees its true size. The table
+    stays unless it is staged within `temporary_stages`.
     """
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
     rows.write.parquet(path)
+    if cleanup := _cleanup.get():
+        file_system, just_written = files.locate(spark, path)
+        cleanup.callback(file_system.delete, just_written, True)
     return spark.read.schema(schema or rows.schema).parquet(path)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of `rows`. Lighter than `stage`, but their size stays an estimate."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Remove the tables that a block, or a decorated job, has staged when it ends."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 @contextmanager
