@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +30,11 @@ def tokens(text: Column | str, word: str = ASCII_WORD) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(word), 0)
 
 
+def english_stop_words() -> tuple[str, ...]:
+    """The English stop list that comes with Spark."""
+    return tuple(StopWordsRemover.loadDefaultStopWords("english"))
+
+
 def lower_cased(stop_words: Iterable[str]) -> list[str]:
     """A stop list in the form in which it is compared with tokens."""
     return sorted({word.lower() for word in stop_words})

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairmill.execution import parallelism
-from pairmill.functions.text import ASCII_WORD, MIN_DOC_FREQ, UNICODE_WORD, lower_cased
+from pairmill.functions import text
 from pairmill.workspace import cached
 
 NUM_FEATURES = 1 << 18
@@ -33,16 +33,14 @@ class FeatureSettings:
 
     stop_words: tuple[str, ...] | None = None
     num_features: int = NUM_FEATURES
-    min_doc_freq: int = MIN_DOC_FREQ
+    min_doc_freq: int = text.MIN_DOC_FREQ
     unicode_words: bool = False
 
 
 def term_counter(settings: FeatureSettings) -> PipelineModel:
     """The part of the feature model that needs no fitting: from `text` to bucket `counts`."""
-    stop_words = settings.stop_words
-    if stop_words is None:
-        stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    word = UNICODE_WORD if settings.unicode_words else ASCII_WORD
+    stop_words = text.english_stop_words() if settings.stop_words is None else settings.stop_words
+    word = text.UNICODE_WORD if settings.unicode_words else text.ASCII_WORD
     return PipelineModel(
         [
             RegexTokenizer(inputCol="text", outputCol="tokens", pattern=word, gaps=False),
@@ -50,7 +48,7 @@ def term_counter(settings: FeatureSettings) -> PipelineModel:
             StopWordsRemover(
                 inputCol="tokens",
                 outputCol="terms",
-                stopWords=lower_cased(stop_words),
+                stopWords=text.lower_cased(stop_words),
                 caseSensitive=True,
                 locale="en_US",
             ),

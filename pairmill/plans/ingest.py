@@ -44,10 +44,7 @@ def ingest(
     A `sample_dir` also gets an extract for experiments. `quoted` reads double quotes in the files
     as field quoting instead of as text.
     """
-    queries, qrels, passages = (
-        delivery.read_file(spark, raw_dir, layout, quoted)
-        for layout in (delivery.QUERIES, delivery.QRELS, delivery.COLLECTION)
-    )
+    queries, qrels, passages = delivery.read_files(spark, raw_dir, quoted)
     pairs = write_pairs(build_pairs(queries, qrels, passages, settings), dataset_dir)
 
     follow_ups = [lambda: dict(pairs.groupBy("label").count().collect())]

@@ -87,6 +87,11 @@ def read_file(
     return parse_lines(spark.read.text(layout.path(raw_dir)).toDF("line"), layout)
 
 
+def read_files(spark: SparkSession, raw_dir: str, quoted: bool = False) -> tuple[DataFrame, ...]:
+    """The queries, judgements and passages of the delivery in `raw_dir`, in this order."""
+    return tuple(read_file(spark, raw_dir, layout, quoted) for layout in LAYOUTS)
+
+
 def read_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The unparsed lines of the delivery in `raw_dir`, with their `file_name` and `source` path."""
     files = (
