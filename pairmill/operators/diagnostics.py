@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairmill.functions.numbers import is_finite
+from pairmill.functions.numbers import constant_array, is_class, is_finite
 from pairmill.operators.classifiers import margin
 from pairmill.operators.metrics import is_classified
 from pairmill.operators.pairs import PAIR_KEY, attach_texts, texts_for
@@ -78,3 +79,39 @@ def best_passages(scored: DataFrame, count: int = 3) -> DataFrame:
         .agg(F.max(margin()).alias("margin"))
     )
     return top_per_group(margins, ["model", "qid"], [F.desc("margin"), "docid"], count)
+
+
+def ranking_quality(scored: DataFrame, depth: int = 10) -> DataFrame:
+    """Per model, the mean `mrr`, `recall` and `ndcg` of its first `depth` passages per query.
+
+    Passages rank as in `best_passages`, and are relevant if any of their rows has label 1. Only
+    the queries with a relevant passage count, and `query_count` says how many they are.
+    """
+    by_query = ["model", "qid"]
+    usable = scored.where(is_class("label") & is_finite("raw_0") & is_finite("raw_1"))
+    pairs = usable.groupBy(*by_query, "docid").agg(
+        F.max(margin()).alias("margin"), F.bool_or(F.col("label") == 1).alias("is_relevant")
+    )
+    relevant = pairs.where("is_relevant").groupBy(*by_query).agg(F.count("*").alias("relevant"))
+    found = (
+        top_per_group(pairs, by_query, [F.desc("margin"), "docid"], depth)
+        .where("is_relevant")
+        .groupBy(*by_query)
+        .agg(
+            F.min("place").alias("first_place"),
+            F.count("*").alias("hits"),
+            F.sum(1 / F.log2(F.col("place") + 1)).alias("gain"),
+        )
+    )
+    best_gains = constant_array(np.cumsum(1 / np.log2(np.arange(depth) + 2)), "double")
+    per_query = {
+        "mrr": 1 / F.col("first_place"),
+        "recall": F.col("hits") / F.col("relevant"),
+        "ndcg": F.col("gain") / best_gains[F.least("relevant", F.lit(depth)) - 1],
+    }
+    means = (F.avg(F.zeroifnull(value)).alias(name) for name, value in per_query.items())
+    return (
+        relevant.join(found, by_query, "left")
+        .groupBy("model")
+        .agg(F.count("*").alias("query_count"), *means)
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -97,6 +97,33 @@ def negative_reuse(pairs: DataFrame) -> DataFrame:
     )
 
 
+def split_leakage(pairs: DataFrame, splits: Mapping[str, Column]) -> DataFrame:
+    """How many test pairs have a query, or a passage, that the train set has too.
+
+    `splits` names conditions that are true for the train side. There is one row for each as
+    `split_by` and for each `key`, with the `test_pairs`, those `seen_in_train` and their `share`.
+    """
+    keyed = pairs.withColumns(splits).unpivot(list(splits), list(PAIR_KEY), "key", "value")
+    per_value = keyed.groupBy("key", "value").agg(
+        F.count("*").alias("pairs"), *(F.count_if(name).alias(name) for name in splits)
+    )
+
+    def leakage(name: str) -> Column:
+        tested = F.col("pairs") - F.col(name)
+        return F.struct(
+            F.lit(name).alias("split_by"),
+            F.sum(tested).alias("test_pairs"),
+            sum_if(F.col(name) > 0, tested).alias("seen_in_train"),
+        )
+
+    return (
+        per_value.groupBy("key")
+        .agg(F.array(*map(leakage, splits)).alias("splits"))
+        .select("key", F.inline("splits"))
+        .withColumn("share", F.try_divide("seen_in_train", "test_pairs"))
+    )
+
+
 def with_text_state(pairs: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """Add `state`: "usable", or the first reason why the text gives a classifier nothing."""
 

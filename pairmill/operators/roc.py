@@ -122,8 +122,8 @@ def binned_roc_auc(
     return per_group.select(*by, "positives", "negatives", _area().alias("roc_auc"))
 
 
-def roc_points(scored: DataFrame, by: Sequence[str], score: str = "raw_1") -> DataFrame:
-    """Per group and distinct score as `threshold`: `tp`, `fp`, `tpr` and `fpr` at or above it."""
+def _counts_per_threshold(scored: DataFrame, by: Sequence[str], score: str) -> DataFrame:
+    """Per group and `threshold`, the labels on it, those at or above it and those of the group."""
     ranged = _with_range(_usable(scored, by, score), by, _sorting_ranges(scored))
     of_range = [*by, "range"]
     whole_group = Window.partitionBy(*by)
@@ -143,12 +143,31 @@ def roc_points(scored: DataFrame, by: Sequence[str], score: str = "raw_1") -> Da
         _count_labels(ranged, [*of_range, "score"])
         .join(offsets, of_range)
         .withColumns({"tp": reached("positives"), "fp": reached("negatives")})
-        .select(
-            *by,
-            F.col("score").alias("threshold"),
-            "tp",
-            "fp",
-            F.try_divide("tp", "all_positives").alias("tpr"),
-            F.try_divide("fp", "all_negatives").alias("fpr"),
+        .withColumnRenamed("score", "threshold")
+    )
+
+
+def roc_points(scored: DataFrame, by: Sequence[str], score: str = "raw_1") -> DataFrame:
+    """Per group and distinct score as `threshold`: `tp`, `fp`, `tpr` and `fpr` at or above it."""
+    tpr = F.try_divide("tp", "all_positives").alias("tpr")
+    fpr = F.try_divide("fp", "all_negatives").alias("fpr")
+    return _counts_per_threshold(scored, by, score).select(*by, "threshold", "tp", "fp", tpr, fpr)
+
+
+def precision_recall(scored: DataFrame, by: Sequence[str], score: str = "raw_1") -> DataFrame:
+    """Per group with a positive, its `average_precision`, its `best_f1` and the `best_threshold`.
+
+    A threshold predicts 1 for the scores at or above it. Of equally good ones the highest wins.
+    """
+    tp, predicted, actual = F.col("tp"), F.col("tp") + F.col("fp"), F.col("all_positives")
+    best = F.max(F.struct((2 * tp / (predicted + actual)).alias("f1"), "threshold"))
+    return (
+        _counts_per_threshold(scored, by, score)
+        .where(F.col("positives") > 0)
+        .groupBy(*by)
+        .agg(
+            F.sum(F.col("positives") / actual * (tp / predicted)).alias("average_precision"),
+            best["f1"].alias("best_f1"),
+            best["threshold"].alias("best_threshold"),
         )
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pairmill.operators import diagnostics, metrics, roc
+from pairmill.operators.classifiers import margin
 from pairmill.queries import sql
 from pairmill.sources.reports import write_report
 from pairmill.sources.tables import read_raw_tables, read_table
@@ -112,6 +113,26 @@ WINDOW at_or_above AS (PARTITION BY model ORDER BY raw_1 DESC)
 """
 
 
+def precision_recall_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's average precision, and the margin at which its F1 would be highest."""
+    scored = _score_log(spark, data_dir).withColumn("margin", margin())
+    return roc.precision_recall(scored, ["model"], "margin")
+
+
+PRECISION_RECALL_SUMMARY_SQL = """
+SELECT model, avg(tp / predicted) AS average_precision, max(f1) AS best_f1,
+       first(margin ORDER BY f1 DESC, margin DESC) AS best_threshold
+FROM (
+    SELECT model, label, raw_1 - raw_0 + 0 AS margin, sum(label) OVER at_or_above AS tp,
+           count(*) OVER at_or_above AS predicted,
+           2 * tp / (predicted + sum(label) OVER (PARTITION BY model)) AS f1
+    FROM scored_pairs WHERE label IN (0, 1) AND isfinite(raw_1 - raw_0)
+    WINDOW at_or_above AS (PARTITION BY model ORDER BY raw_1 - raw_0 DESC)
+)
+WHERE label = 1 GROUP BY model
+"""
+
+
 def accuracy_by_passage_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and class-1 score per 100 characters, which exposes scores that measure length."""
     passages = read_table(spark, data_dir, "passages")
@@ -167,3 +188,27 @@ FROM (
 )
 QUALIFY place <= 3
 """
+
+
+def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each model ranks: reciprocal rank, recall and nDCG of its ten best per query."""
+    return diagnostics.ranking_quality(_score_log(spark, data_dir))
+
+
+RANKING_METRICS_SQL = """
+WITH pairs AS (
+    SELECT model, qid, docid, max(raw_1 - raw_0) AS margin, max(label) AS label FROM scored_pairs
+    WHERE label IN (0, 1) AND isfinite(raw_0) AND isfinite(raw_1) GROUP BY ALL
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY model, qid ORDER BY margin DESC, docid) AS place,
+           row_number() OVER (PARTITION BY model, qid ORDER BY label DESC) AS ideal_place
+    FROM pairs
+), per_query AS (
+    SELECT model, max(if(place <= 10, 1 / place, 0)) AS mrr, avg(if(place <= 10, 1, 0)) AS recall,
+           sum(if(place <= 10, 1 / log2(place + 1), 0))
+               / sum(if(ideal_place <= 10, 1 / log2(ideal_place + 1), 0)) AS ndcg
+    FROM ranked WHERE label = 1 GROUP BY model, qid
+)
+SELECT model, count(*) AS query_count, avg(mrr) AS mrr, avg(recall) AS recall, avg(ndcg) AS ndcg
+FROM per_query GROUP BY model
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pairmill.operators import sampling
 from pairmill.operators.pairs import PAIR_KEY, is_labelled_text, of_first_queries
-from pairmill.operators.quality import subset_sizes
+from pairmill.operators.quality import split_leakage, subset_sizes
 from pairmill.plans.baseline import SAMPLE_ROWS
 from pairmill.plans.scaling import LadderSettings
 from pairmill.plans.tuning import TUNE_FRACTION
@@ -33,6 +33,14 @@ def split_by_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return _split(spark, data_dir, ["qid"])
 
 
+def split_leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For both ways to split, the test pairs whose query or passage a model has seen in training."""
+    pairs = read_table(spark, data_dir, "labelled_pairs").where(is_labelled_text())
+    splits = {"row": sampling.in_train(PAIR_KEY), "query": sampling.in_train(["qid"])}
+    report = split_leakage(pairs.select(*PAIR_KEY), splits)
+    return report.select("split_by", "key", "test_pairs", "seen_in_train", "share")
+
+
 def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `fold`, one of three, in which tuning holds each training example out."""
     examples = read_table(spark, data_dir, "train_features").select("example_id", "label")
