@@ -1 +1 @@
-"""Column expressions. All are built from Spark's own functions and run inside the JVM."""
+"""Row-wise building blocks: random draws, arithmetic, text and vectors."""

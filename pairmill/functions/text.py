@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 SEPARATOR = " [SEP] "
 SEPARATOR_TERM = "sep"
 
-# What a token looks like in lower-cased text.
-ASCII_WORD = "[a-z0-9_]+"
+# What a token is: a run of letters, digits and underscores, of ASCII or of any script.
+ASCII_WORD = r"\w+"
 UNICODE_WORD = r"(?U)\w+"
 
 # A term or bucket that fewer documents hold gets no weight.

@@ -6,10 +6,11 @@ other tools write. Everything in this library that takes features accepts either
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 # The tag by which MLlib's stored form tells a sparse vector from a dense one.
 _SPARSE = 0
@@ -31,8 +32,9 @@ def vector_parts(rows: DataFrame, column: str) -> tuple[Column, Column, Column]:
     return size, F.coalesce(stored["indices"], every_index), values
 
 
-def stored_vector(size: Column, indices: Column, values: Column) -> Column:
-    """The struct as which MLlib stores a sparse vector in files."""
+def _stored_form(rows: DataFrame, column: str) -> Column:
+    """A vector column as the struct in which MLlib stores a sparse vector."""
+    size, indices, values = vector_parts(rows, column)
     return F.struct(
         F.lit(_SPARSE).cast("tinyint").alias("type"),
         size.alias("size"),
@@ -42,16 +44,42 @@ def stored_vector(size: Column, indices: Column, values: Column) -> Column:
 
 
 def with_ml_vectors(rows: DataFrame, column: str = "features") -> DataFrame:
-    """Make `column` an MLlib vector column, unless it is one already.
+    """Make `column` of a table or stream an MLlib vector column, unless it is one already.
 
-    Spark has no cast to the vector type, but its JSON reader can produce it. That keeps every
-    double exact, stays in the JVM and also works on streams.
+    Spark has no cast to the vector type and no function that builds a sparse vector. A function
+    that hands Arrow batches back untouched may declare that type for them, though.
     """
     if _is_ml_vector(rows, column):
         return rows
-    text = F.to_json(F.struct(stored_vector(*vector_parts(rows, column)).alias("vector")))
-    schema = StructType([StructField("vector", VectorUDT())])
-    return rows.withColumn(column, F.from_json(text, schema, {"mode": "FAILFAST"})["vector"])
+    as_vector = F.arrow_udf(lambda stored: stored, VectorUDT())
+    return rows.withColumn(column, as_vector(_stored_form(rows, column)))
+
+
+def with_selected_features(
+    rows: DataFrame, kept: np.ndarray, width: int, column: str = "features"
+) -> DataFrame:
+    """Cut vectors of size `width` down to the ascending features `kept`, numbered anew from 0.
+
+    The work follows the listed entries. MLlib's `VectorSlicer` walks all of `kept` for every row.
+    """
+
+    def select(stored: pa.Array) -> pa.Array:
+        new_index = np.full(width, -1, dtype=np.int32)
+        new_index[kept] = np.arange(len(kept))
+        indices = new_index[stored.field("indices").flatten().to_numpy()]
+        values = stored.field("values").flatten().to_numpy()
+        stays = indices >= 0
+        old_starts = stored.field("indices").offsets.to_numpy()
+        starts = np.append(0, np.cumsum(stays))[old_starts - old_starts[0]].astype(np.int32)
+        fields = {
+            "type": stored.field("type"),
+            "size": np.full(len(stored), len(kept), dtype=np.int32),
+            "indices": pa.ListArray.from_arrays(starts, indices[stays]),
+            "values": pa.ListArray.from_arrays(starts, values[stays]),
+        }
+        return pa.StructArray.from_arrays(fields.values(), names=list(fields))
+
+    return rows.withColumn(column, F.arrow_udf(select, VectorUDT())(_stored_form(rows, column)))
 
 
 def with_nonzero_weights(rows: DataFrame, column: str = "features") -> DataFrame:

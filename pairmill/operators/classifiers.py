@@ -1,4 +1,4 @@
-"""The three classifiers side by side: fitting them by name and scoring with any of them."""
+"""The three classifiers side by side: fitting all of them and scoring with any of them."""
 
 from __future__ import annotations
 
@@ -10,19 +10,31 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairmill.execution import timed
 from pairmill.functions.vectors import with_ml_vectors
 from pairmill.operators import naive_bayes
+from pairmill.operators.feature_profile import profile_features
 from pairmill.operators.linear_models import TrainingSet, linear_svc, logistic_regression
 from pairmill.sources.models import LINEAR_SVC, LOGISTIC_REGRESSION, NAIVE_BAYES
 
 LINEAR_ESTIMATORS = {LOGISTIC_REGRESSION: logistic_regression, LINEAR_SVC: linear_svc}
 
 
-def fit_classifier(name: str, train: TrainingSet) -> Model:
-    """Fit the named classifier with its standard settings."""
-    if name == NAIVE_BAYES:
-        return naive_bayes.from_profile(train.profile)
-    return train.fit(LINEAR_ESTIMATORS[name]())
+def fit_classifiers(examples: DataFrame) -> tuple[dict[str, Model], dict[str, float]]:
+    """Fit every classifier with its standard settings. Returns the models and their seconds.
+
+    The fits run one after the other, so that their times can be compared. Work that several of
+    them share is done once, and counts into the time of each.
+    """
+    profile, profiling = timed(profile_features, examples)
+    train, preparing = timed(TrainingSet.prepare, examples, profile)
+    models, seconds = {}, {}
+    for name, estimator in LINEAR_ESTIMATORS.items():
+        models[name], fitting = timed(train.fit, estimator())
+        seconds[name] = profiling + preparing + fitting
+    models[NAIVE_BAYES], fitting = timed(naive_bayes.from_profile, profile)
+    seconds[NAIVE_BAYES] = profiling + fitting
+    return models, seconds
 
 
 def margin() -> Column:

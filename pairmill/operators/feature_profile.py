@@ -16,31 +16,38 @@ _NO_FEATURE = -1
 
 
 @dataclass(frozen=True)
-class FeatureProfile:
+class FeatureUsage:
+    """How much of the feature space a set of examples uses.
+
+    Attributes:
+        width: The size of the vectors.
+        varying: In ascending order, the features whose value may differ between rows.
+        entries: The number of listed values in all vectors.
+    """
+
+    width: int
+    varying: np.ndarray
+    entries: int
+
+
+@dataclass(frozen=True)
+class FeatureProfile(FeatureUsage):
     """Totals of a set of examples. Their size follows the vector length, not the number of rows.
 
     Attributes:
         class_rows: The number of examples of each class.
         class_sums: Per class and feature, the sum of the values.
-        varying: In ascending order, the features whose value is not the same in all rows.
-        entries: The number of listed values in all vectors.
-        has_negative_values: Whether any of them is below 0.
+        has_negative_values: Whether any value is below 0.
     """
 
     class_rows: np.ndarray
     class_sums: np.ndarray
-    varying: np.ndarray
-    entries: int
     has_negative_values: bool
 
     @property
     def rows(self) -> int:
         return int(self.class_rows.sum())
 
-    @property
-    def width(self) -> int:
-        return self.class_sums.shape[1]
-
 
 def _totals_per_feature(examples: DataFrame) -> DataFrame:
     size, indices, values = vector_parts(examples, "features")
@@ -87,19 +94,21 @@ def profile_features(examples: DataFrame) -> FeatureProfile:
         raise ValueError("There are no examples to train on.")
     if class_rows.sum() != rows:
         raise ValueError("Every training example needs a label of 0 or 1.")
-    if totals["shortest"].min() != totals["longest"].max():
+    width = int(totals["longest"].max())
+    if totals["shortest"].min() != width:
         raise ValueError("All feature vectors must have the same size.")
 
     features = totals[totals["feature"] != _NO_FEATURE].sort_values("feature")
-    class_sums = np.zeros((len(CLASSES), int(totals["longest"].max())))
+    class_sums = np.zeros((len(CLASSES), width))
     for label in CLASSES:
         class_sums[label, features["feature"]] = features[f"sum_{label}"]
     differs_from_unlisted = (features["listed"] < rows) & (features["highest"] != 0)
     varies = (features["lowest"] != features["highest"]) | differs_from_unlisted
     return FeatureProfile(
-        class_rows=class_rows,
-        class_sums=class_sums,
+        width=width,
         varying=features["feature"][varies].to_numpy(),
         entries=int(features["listed"].sum()),
+        class_rows=class_rows,
+        class_sums=class_sums,
         has_negative_values=bool((features["lowest"] < 0).any()),
     )

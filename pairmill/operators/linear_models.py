@@ -14,15 +14,12 @@ from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
 )
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from pairmill.execution import parallelism
-from pairmill.functions.numbers import constant_array
-from pairmill.functions.vectors import stored_vector, vector_parts
-from pairmill.operators.feature_profile import FeatureProfile, profile_features
+from pairmill.functions.vectors import with_ml_vectors, with_selected_features
+from pairmill.operators.feature_profile import FeatureUsage
 from pairmill.operators.mllib_models import with_coefficients
 from pairmill.workspace import stage
 
@@ -39,7 +36,8 @@ _MOST_ENTRIES_PER_TASK = 16_000_000
 # The tasks' dense gradients are summed in a tree, in which no node adds more than about this many.
 _GRADIENTS_PER_SUM = 32
 
-# Tells MLlib that there are two classes, even if the examples show only one.
+# Lets the SVM fit examples that are all of class 0. Logistic regression must not be told so: it
+# would then take their one class for class 1.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -68,77 +66,61 @@ class TrainingSet:
 
     Attributes:
         rows: The prepared `features`, the `label` and any extra columns.
-        profile: The totals of the original examples.
+        width: The size of the original vectors.
         kept: For each feature of the prepared vectors, its index in the original ones.
+        tasks: The number of partitions that the rows were dealt into.
     """
 
     rows: DataFrame
-    profile: FeatureProfile
+    width: int
     kept: np.ndarray
+    tasks: int
 
     @classmethod
-    def prepare(cls, examples: DataFrame, extra_columns: Sequence[str] = ()) -> TrainingSet:
-        """Prepare examples with `example_id`, `features` and `label`, reading them twice.
+    def prepare(
+        cls, examples: DataFrame, usage: FeatureUsage, extra_columns: Sequence[str] = ()
+    ) -> TrainingSet:
+        """Prepare examples with `example_id`, `features` and `label`.
 
         The rows are put in an order of their own, so a fit does not depend on that of the input.
         """
-        profile = profile_features(examples)
-        worth_narrowing = 0 < len(profile.varying) <= profile.width // 2
-        kept = profile.varying if worth_narrowing else np.arange(profile.width)
-        laid_out = (
-            _with_stored_vectors(examples, kept, profile.width)
-            .repartition(_task_count(examples, profile), "example_id")
-            .sortWithinPartitions("example_id")
-            .select("features", "label", *extra_columns)
-        )
-        # Parquet turns the stored form into MLlib's vector type at no cost.
-        schema = StructType([StructField("features", VectorUDT()), *laid_out.schema[1:]])
-        rows = stage(laid_out, "training-set", schema).withMetadata("label", _TWO_CLASSES)
-        return cls(rows, profile, kept)
+        tasks = _task_count(examples.sparkSession, usage.entries)
+        rows = examples.repartition(tasks, "example_id").sortWithinPartitions("example_id")
+        if 0 < len(usage.varying) <= usage.width // 2:
+            kept, rows = usage.varying, with_selected_features(rows, usage.varying, usage.width)
+        else:
+            kept, rows = np.arange(usage.width), with_ml_vectors(rows)
+        stored = stage(rows.select("features", "label", *extra_columns), "training-set")
+        return cls(stored, usage.width, kept, tasks)
 
     def fit(self, estimator: LinearEstimator) -> LinearModel:
         """Fit a model that applies to the original vectors."""
         model = self.fit_part(estimator, F.lit(True))
-        if len(self.kept) == self.profile.width:
+        if len(self.kept) == self.width:
             return model
-        coefficients = np.zeros(self.profile.width)
+        coefficients = np.zeros(self.width)
         coefficients[self.kept] = model.coefficients.toArray()
         return with_coefficients(model, coefficients)
 
     def fit_part(self, estimator: LinearEstimator, condition: Column) -> LinearModel:
         """Fit on the rows that meet `condition`. The model applies only to the prepared `rows`."""
-        levels = math.log(_task_count(self.rows, self.profile), _GRADIENTS_PER_SUM)
-        depth = {estimator.aggregationDepth: max(2, math.ceil(levels))}
-        return estimator.fit(self.rows.where(condition), depth)
-
-    def coefficient_table(self, model: LinearModel) -> DataFrame:
-        """The `coefficient` of each `feature` that varies, and the intercept as feature -1."""
-        varying = self.profile.varying
-        coefficients = {
-            "feature": np.append(varying, -1).astype(np.int32),
-            "coefficient": np.append(model.coefficients.toArray()[varying], model.intercept),
-        }
-        return self.rows.sparkSession.createDataFrame(pa.table(coefficients))
-
-
-def _task_count(examples: DataFrame, profile: FeatureProfile) -> int:
-    cores = parallelism(examples.sparkSession)
-    worthwhile = min(profile.entries // _FEWEST_ENTRIES_PER_TASK, cores)
-    return max(1, worthwhile, math.ceil(profile.entries / _MOST_ENTRIES_PER_TASK))
-
-
-def _with_stored_vectors(examples: DataFrame, kept: np.ndarray, width: int) -> DataFrame:
-    """Cut the vectors down to the `kept` features, numbered from 0, in MLlib's stored form."""
-    size, indices, values = vector_parts(examples, "features")
-    if len(kept) == width:
-        return examples.withColumn("features", stored_vector(size, indices, values))
-
-    renumbering = np.full(width, -1)
-    renumbering[kept] = np.arange(len(kept))
-    new_index = constant_array(renumbering, "int")
-    renumbered = F.transform(indices, lambda index: new_index[index])
-    entries = F.arrays_zip(renumbered.alias("index"), values.alias("value"))
-    narrow = stored_vector(F.lit(len(kept)), F.col("features.index"), F.col("features.value"))
-    return examples.withColumn(
-        "features", F.filter(entries, lambda entry: entry["index"] >= 0)
-    ).withColumn("features", narrow)
+        depth = max(2, math.ceil(math.log(self.tasks, _GRADIENTS_PER_SUM)))
+        # A scan may split the stored files, and even an empty split would return a dense gradient.
+        rows = self.rows.where(condition).coalesce(self.tasks)
+        if isinstance(estimator, LinearSVC):
+            rows = rows.withMetadata("label", _TWO_CLASSES)
+        return estimator.fit(rows, {estimator.aggregationDepth: depth})
+
+
+def _task_count(spark: SparkSession, entries: int) -> int:
+    worthwhile = min(entries // _FEWEST_ENTRIES_PER_TASK, parallelism(spark))
+    return max(1, worthwhile, math.ceil(entries / _MOST_ENTRIES_PER_TASK))
+
+
+def coefficient_table(spark: SparkSession, usage: FeatureUsage, model: LinearModel) -> DataFrame:
+    """The `coefficient` of each `feature` that varies, and the intercept as feature -1."""
+    coefficients = {
+        "feature": np.append(usage.varying, -1).astype(np.int32),
+        "coefficient": np.append(model.coefficients.toArray()[usage.varying], model.intercept),
+    }
+    return spark.createDataFrame(pa.table(coefficients))

@@ -12,7 +12,7 @@ from pairmill.operators.classifiers import score
 from pairmill.operators.joins import lookup, sample_of
 from pairmill.operators.linear_models import REG_PARAM, TrainingSet, logistic_regression
 from pairmill.operators.pairs import PAIR_KEY, is_present, texts_for
-from pairmill.operators.tfidf import FeatureSettings, fit_and_vectorize, vectorize
+from pairmill.operators.tfidf import FeatureSettings, feature_usage, fit_and_vectorize, vectorize
 
 MAX_ITER = 20
 
@@ -31,7 +31,7 @@ def fit_text_classifier(
     """Learn features and classifier from pairs that all have a text and a label of 0 or 1."""
     documents = with_example_id(pairs).select("example_id", "label", "text")
     with fit_and_vectorize(documents, settings) as (feature_model, examples):
-        train = TrainingSet.prepare(examples)
+        train = TrainingSet.prepare(examples, feature_usage(feature_model))
     classifier = train.fit(logistic_regression(reg_param, max_iter=max_iter))
     return PipelineModel([*feature_model.stages, classifier])
 
@@ -45,7 +45,9 @@ def score_texts(model: PipelineModel, documents: DataFrame) -> DataFrame:
 def _evidence(model: PipelineModel, rows: DataFrame, text: Column, name: str) -> DataFrame:
     """Add as `name` what `text` contributes to the log-odds; null if there is no text."""
     documents = rows.withColumns({"present": text.isNotNull(), "text": F.coalesce(text, F.lit(""))})
-    contribution = F.when(F.col("present"), F.col("raw_1") - model.stages[-1].intercept)
+    # A model that has seen only one class has an infinite intercept, and no term adds to it.
+    of_terms = F.nanvl(F.col("raw_1") - model.stages[-1].intercept, F.lit(0.0))
+    contribution = F.when(F.col("present"), of_terms)
     return score_texts(model, documents).select(*rows.columns, contribution.alias(name))
 
 

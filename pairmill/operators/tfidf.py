@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pairmill.execution import parallelism
 from pairmill.functions import text
+from pairmill.operators.feature_profile import FeatureUsage
 from pairmill.workspace import cached
 
 NUM_FEATURES = 1 << 18
@@ -95,9 +96,22 @@ def fit_and_vectorize(
         yield PipelineModel([*counter.stages, weights]), weights.transform(counts).drop("counts")
 
 
+def _weights_of(model: PipelineModel) -> IDFModel:
+    return next(stage for stage in model.stages if isinstance(stage, IDFModel))
+
+
+def feature_usage(model: PipelineModel) -> FeatureUsage:
+    """The usage by the documents that a feature model was fitted on, without reading them again."""
+    weights = _weights_of(model)
+    idf = weights.idf.toArray()
+    weighted = np.flatnonzero(idf).astype(np.int32)
+    df = (weights.numDocs + 1) / np.exp(idf[weighted]) - 1
+    return FeatureUsage(width=len(idf), varying=weighted, entries=round(df.sum()))
+
+
 def bucket_weights(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """What a feature model has learned: `df` and `idf` of each `bucket` that it has seen."""
-    weights = next(stage for stage in model.stages if isinstance(stage, IDFModel))
+    weights = _weights_of(model)
     df = np.asarray(weights.docFreq, dtype=np.int64)
     seen = np.flatnonzero(df).astype(np.int32)
     table = pa.table({"bucket": seen, "df": df[seen], "idf": weights.idf.toArray()[seen]})

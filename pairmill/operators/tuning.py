@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pairmill.execution import run_together
 from pairmill.functions.draws import DEFAULT_SEED
 from pairmill.operators.classifiers import LINEAR_ESTIMATORS
+from pairmill.operators.feature_profile import FeatureUsage
 from pairmill.operators.linear_models import LinearEstimator, TrainingSet
-from pairmill.operators.sampling import FOLDS, in_sample, with_fold
+from pairmill.operators.sampling import FOLDS, with_fold
 from pairmill.sources.models import LINEAR_SVC, LOGISTIC_REGRESSION
 
 
@@ -52,16 +53,15 @@ class Search:
     model: CrossValidatorModel
 
 
-def tuning_set(examples: DataFrame, fraction: float = 1.0, seed: int = DEFAULT_SEED) -> TrainingSet:
-    """Sample the examples and deal them into folds that all searches share."""
-    sample = examples.where(in_sample(["example_id"], fraction, seed))
-    return TrainingSet.prepare(with_fold(sample, ["example_id"], FOLDS, seed), ["fold"])
+def in_folds(examples: DataFrame, usage: FeatureUsage, seed: int = DEFAULT_SEED) -> TrainingSet:
+    """Deal the examples into folds that all searches share."""
+    return TrainingSet.prepare(with_fold(examples, ["example_id"], FOLDS, seed), usage, ["fold"])
 
 
 def cross_validate(
     train: TrainingSet, name: str, grid: Sequence[Candidate], concurrent_fits: int = 1
 ) -> Search:
-    """Find the named model's best candidate on a `tuning_set`, and refit it on all folds.
+    """Find the named model's best candidate on a set `in_folds`, and refit it on all folds.
 
     PySpark's `CrossValidator` is not used: its threads share one set of job properties, which makes
     concurrent fits fail now and then, and it waits for each fold before it starts the next.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pairmill.execution import run_together, timed
 from pairmill.functions.draws import DEFAULT_SEED
+from pairmill.operators.feature_profile import profile_features
 from pairmill.operators.linear_models import TrainingSet, logistic_regression
 from pairmill.operators.metrics import CELLS, row_count, with_binary_metrics
 from pairmill.operators.sampling import fixed_size_sample
@@ -55,6 +56,7 @@ def _fit(examples: DataFrame) -> tuple[LogisticRegressionModel, int]:
 
     MLlib averages the loss, so the same optimum needs the penalty divided by the number of rows.
     """
-    train = TrainingSet.prepare(examples)
-    estimator = logistic_regression(reg_param=1 / train.profile.rows, max_iter=MAX_ITER)
-    return train.fit(estimator.setStandardization(False)), train.profile.rows
+    profile = profile_features(examples)
+    estimator = logistic_regression(reg_param=1 / profile.rows, max_iter=MAX_ITER)
+    model = TrainingSet.prepare(examples, profile).fit(estimator.setStandardization(False))
+    return model, profile.rows

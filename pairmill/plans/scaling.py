@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import product
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairmill.execution import SHUFFLE_PARTITIONS, session_setting, timed
+from pairmill.execution import SHUFFLE_PARTITIONS, run_together, session_setting, timed
 from pairmill.functions.draws import DEFAULT_SEED
 from pairmill.operators import text_classifier
 from pairmill.operators.linear_models import REG_PARAM
@@ -26,6 +28,8 @@ from pairmill.workspace import stage, temporary_stages
 
 log = logging.getLogger(__name__)
 
+Cell = tuple[int, int]
+
 _CELL_KEY = ["shuffle_partitions", "max_queries"]
 _SCHEMA = (
     "mode string, shuffle_partitions int, max_queries int, subset_rows bigint, train_rows bigint, "
@@ -71,20 +75,19 @@ def measure_scaling(
     pairs = stage(largest, "ladder-pairs")
     sizes = _subset_sizes(pairs, ladder.query_limits)
 
-    cells, scores = {}, []
+    cells, models = {}, {}
     for partitions, limit in product(ladder.shuffle_partitions, ladder.query_limits):
         key = dict(zip(_CELL_KEY, (partitions, limit)))
         cell = {"mode": "scalability", **key, **sizes[limit], "train_time_s": 0.0, "auc": None}
         if cell["train_rows"]:
-            subset = pairs.where(F.col("place") <= limit)
-            tested, cell["train_time_s"] = _run_cell(subset, partitions, ladder, settings)
-            scores.append(tested.withColumns({name: F.lit(value) for name, value in key.items()}))
+            train = pairs.where((F.col("place") <= limit) & F.col("trains"))
+            model, seconds = timed(_fit_cell, train, partitions, ladder, settings)
+            models[partitions, limit], cell["train_time_s"] = model, seconds
         log.info("%s: %d rows trained in %.2f s", key, cell["train_rows"], cell["train_time_s"])
         cells[partitions, limit] = cell
 
-    if scores:
-        for area in roc_auc(reduce(DataFrame.unionByName, scores), _CELL_KEY).collect():
-            cells[area.shuffle_partitions, area.max_queries]["auc"] = area.roc_auc
+    for key, area in _test_areas(models, pairs.where(~F.col("trains"))).items():
+        cells[key]["auc"] = area
     results = small_table(spark, list(cells.values()), _SCHEMA)
     fixed_decimals = {
         "train_time_s": F.col("train_time_s").cast("decimal(14, 4)"),
@@ -105,15 +108,26 @@ def _subset_sizes(pairs: DataFrame, query_limits: tuple[int, ...]) -> dict[int,
     return {limit: size.asDict() for limit, size in zip(query_limits, pairs.agg(*counts).first())}
 
 
-def _run_cell(
-    subset: DataFrame, partitions: int, ladder: LadderSettings, settings: FeatureSettings
-) -> tuple[DataFrame, float]:
-    """Train under one shuffle setting. Returns the test scores and the seconds of training."""
-    with session_setting(subset.sparkSession, SHUFFLE_PARTITIONS, partitions):
+def _fit_cell(
+    train: DataFrame, partitions: int, ladder: LadderSettings, settings: FeatureSettings
+) -> PipelineModel:
+    with session_setting(train.sparkSession, SHUFFLE_PARTITIONS, partitions):
         # An explicit count, since adaptive execution would merge the partitions being measured.
-        train = subset.where("trains").repartition(partitions, *PAIR_KEY)
-        model, seconds = timed(
-            fit_text_classifier, train, settings, ladder.reg_param, ladder.max_iter
-        )
-    test = subset.where(~F.col("trains")).select("text", "label")
-    return stage(score_texts(model, test).select("label", "raw_1"), "ladder-scores"), seconds
+        spread = train.repartition(partitions, *PAIR_KEY)
+        return fit_text_classifier(spread, settings, ladder.reg_param, ladder.max_iter)
+
+
+def _test_areas(models: Mapping[Cell, PipelineModel], test: DataFrame) -> dict[Cell, float | None]:
+    """Each cell's ROC area on its own test pairs. Nothing is timed here, so all run together."""
+    if not models:
+        return {}
+
+    def scores_of(partitions: int, limit: int) -> DataFrame:
+        documents = test.where(F.col("place") <= limit).select("text", "label")
+        key = (F.lit(value).alias(name) for name, value in zip(_CELL_KEY, (partitions, limit)))
+        scored = score_texts(models[partitions, limit], documents)
+        return stage(scored.select(*key, "label", "raw_1"), "ladder-scores")
+
+    scores = run_together(test.sparkSession, *(partial(scores_of, *cell) for cell in models))
+    areas = roc_auc(reduce(DataFrame.unionByName, scores), _CELL_KEY).collect()
+    return {(area.shuffle_partitions, area.max_queries): area.roc_auc for area in areas}

@@ -9,12 +9,11 @@ from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 
 from pairmill.execution import run_together, timed
-from pairmill.operators.classifiers import fit_classifier, score, stack_by_model
-from pairmill.operators.linear_models import TrainingSet
+from pairmill.operators.classifiers import fit_classifiers, score, stack_by_model
 from pairmill.operators.metrics import CELLS, confusion_counts, with_weighted_metrics
 from pairmill.operators.roc import roc_auc_two_ways
 from pairmill.sources.feature_sets import FeatureFolder
-from pairmill.sources.models import CLASSIFIERS, save_models
+from pairmill.sources.models import save_models
 from pairmill.sources.reports import read_report, write_report
 from pairmill.sources.tables import small_table
 from pairmill.workspace import stage, temporary_stages
@@ -45,15 +44,9 @@ def train_and_compare(
 ) -> DataFrame:
     """Save each classifier under its name and export their test metrics, replacing earlier output.
 
-    Returns the metrics as stored, one row per model. The examples are prepared once for all three
-    models, and that time counts into each `train_time_s`.
+    Returns the metrics as stored, one row per model.
     """
-    train, preparing = timed(TrainingSet.prepare, features.read_train(spark))
-    models, train_times = {}, {}
-    for name in CLASSIFIERS:
-        models[name], fitting = timed(fit_classifier, name, train)
-        train_times[name] = preparing + fitting
-
+    models, train_times = fit_classifiers(features.read_train(spark))
     results = evaluate(models, train_times, features.read_test(spark))
     save_models(spark, models, models_dir)
     return write_report(with_weighted_metrics(results).select(*_METRICS), metrics_dir)

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from pairmill.execution import run_together, timed
 from pairmill.functions.draws import DEFAULT_SEED
 from pairmill.operators.classifiers import score, stack_by_model
+from pairmill.operators.feature_profile import profile_features
 from pairmill.operators.roc import roc_auc
-from pairmill.operators.tuning import GRIDS, Candidate, Search, cross_validate, tuning_set
+from pairmill.operators.sampling import in_sample
+from pairmill.operators.tuning import GRIDS, Candidate, Search, cross_validate, in_folds
 from pairmill.sources.feature_sets import FeatureFolder
 from pairmill.sources.models import save_model
 from pairmill.sources.tables import small_table
@@ -79,7 +81,9 @@ def tune(
     The searches run side by side, each with up to `concurrent_fits` fits at a time. A winner is
     saved under its model's name as a `CrossValidatorModel`, with its grid and mean scores.
     """
-    train = tuning_set(features.read_train(spark), fraction, seed)
+    sample = features.read_train(spark).where(in_sample(["example_id"], fraction, seed))
+    profile = profile_features(sample)
+    train = in_folds(sample, profile, seed)
 
     def search_and_save(name: str) -> Search:
         search, seconds = timed(cross_validate, train, name, grids[name], concurrent_fits)
@@ -88,4 +92,4 @@ def tune(
         return search
 
     searches = run_together(spark, *(partial(search_and_save, name) for name in grids))
-    return TuningResult(dict(zip(grids, searches)), train.profile.rows)
+    return TuningResult(dict(zip(grids, searches)), profile.rows)

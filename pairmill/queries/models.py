@@ -11,9 +11,16 @@ from pairmill.execution import run_together
 from pairmill.functions.numbers import sigmoid
 from pairmill.functions.vectors import with_ml_vectors
 from pairmill.operators import naive_bayes, tfidf
-from pairmill.operators.classifiers import fit_classifier, margin, score, stack_by_model
-from pairmill.operators.feature_profile import profile_features
-from pairmill.operators.linear_models import TrainingSet, linear_svc, logistic_regression
+from pairmill.operators.classifiers import fit_classifiers, margin, score, stack_by_model
+from pairmill.operators.feature_profile import FeatureProfile, profile_features
+from pairmill.operators.linear_models import (
+    LinearEstimator,
+    LinearModel,
+    TrainingSet,
+    coefficient_table,
+    linear_svc,
+    logistic_regression,
+)
 from pairmill.operators.pairs import PAIR_KEY, is_trainable
 from pairmill.plans.baseline import sample_baseline
 from pairmill.plans.end_to_end import run_all
@@ -29,8 +36,12 @@ from pairmill.sources.tables import read_raw_tables, read_table, table_path
 from pairmill.workspace import new_folder
 
 
-def _training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
-    return TrainingSet.prepare(read_table(spark, data_dir, "train_features"))
+def _fit_linear(
+    spark: SparkSession, data_dir: str, estimator: LinearEstimator
+) -> tuple[FeatureProfile, LinearModel]:
+    examples = read_table(spark, data_dir, "train_features")
+    profile = profile_features(examples)
+    return profile, TrainingSet.prepare(examples, profile).fit(estimator)
 
 
 def raw_files_to_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,21 +84,20 @@ def scalability_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the L2-regularised logistic regression, and list its coefficients."""
-    train = _training_set(spark, data_dir)
-    model = train.fit(logistic_regression())
+    profile, model = _fit_linear(spark, data_dir, logistic_regression())
     save_model(model, new_folder(spark, "logistic-regression"))
-    return train.coefficient_table(model)
+    return coefficient_table(spark, profile, model)
 
 
 def fit_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients under a penalty that is half L1, which sets most of them to exactly 0."""
-    train = _training_set(spark, data_dir)
-    return train.coefficient_table(train.fit(logistic_regression(elastic_net=0.5)))
+    profile, model = _fit_linear(spark, data_dir, logistic_regression(elastic_net=0.5, max_iter=20))
+    return coefficient_table(spark, profile, model)
 
 
 def score_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test example's log-odds as `margin`, its probability of relevance and its class."""
-    model = _training_set(spark, data_dir).fit(logistic_regression())
+    _, model = _fit_linear(spark, data_dir, logistic_regression())
     return score(model, read_table(spark, data_dir, "test_features")).select(
         "example_id",
         "label",
@@ -99,7 +109,7 @@ def score_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_linear_svc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test example's `margin` and class by the linear support vector machine."""
-    model = _training_set(spark, data_dir).fit(linear_svc())
+    _, model = _fit_linear(spark, data_dir, linear_svc())
     scored = score(model, read_table(spark, data_dir, "test_features"))
     return scored.select("example_id", "label", F.col("raw_1").alias("margin"), "prediction")
 
@@ -171,13 +181,13 @@ FROM (
 
 def save_reload_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each classifier's test margins before it was saved and after it was loaded again."""
-    train, models_dir = _training_set(spark, data_dir), new_folder(spark, "models")
+    fitted, _ = fit_classifiers(read_table(spark, data_dir, "train_features"))
+    models_dir = new_folder(spark, "models")
     test = with_ml_vectors(read_table(spark, data_dir, "test_features"))
 
     def compare(name: str) -> DataFrame:
-        model = fit_classifier(name, train)
-        save_model(model, f"{models_dir}/{name}")
-        before = score(model, test).select(*test.columns, margin().alias("margin_before"))
+        save_model(fitted[name], f"{models_dir}/{name}")
+        before = score(fitted[name], test).select(*test.columns, margin().alias("margin_before"))
         return score(load_classifier(models_dir, name), before).select(
             "example_id", "label", "margin_before", margin().alias("margin_after"), "prediction"
         )

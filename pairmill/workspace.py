@@ -10,7 +10,6 @@ from contextvars import ContextVar
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from pairmill.sources import files
 
@@ -28,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="pairmill-"))
     return context.getCheckpointDir()
@@ -39,8 +38,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/pairmill/{purpose}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame, purpose: str, schema: StructType | None = None) -> DataFrame:
-    """Write `rows` as a table in the shared folder and return that table, under `schema` if given.
+def stage(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write `rows` as a table in the shared folder and return that table.
 
     Later steps read it instead of recomputing it, and the optimizer sees its true size. The table
     stays unless it is staged within `temporary_stages`.
@@ -51,7 +50,7 @@ def stage(rows: DataFrame, purpose: str, schema: StructType | None = None) -> Da
     if cleanup := _cleanup.get():
         file_system, just_written = files.locate(spark, path)
         cleanup.callback(file_system.delete, just_written, True)
-    return spark.read.schema(schema or rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
