@@ -86,4 +86,4 @@ def prefilter(table: DataFrame, wanted: DataFrame, on: str | Sequence[str]) -> D
     wanted = wanted.select(*keys)
     if fits_broadcast(table) or not fits_broadcast(wanted):
         return table
-    return table.join(F.broadcast(wanted), keys, "left_semi")
+    return table.join(F.broadcast(wanted.distinct()), keys, "left_semi")

@@ -68,7 +68,7 @@ def judgement_outcomes(qrels: DataFrame, queries: DataFrame, passages: DataFrame
 
 
 def label_summary(pairs: DataFrame) -> DataFrame:
-    """Per label, null included, its pairs, their `share`, and their distinct queries and passages."""
+    """Per label, null included: its pairs, their `share` and the distinct queries and passages."""
     all_pairs = pairs.agg(F.count("*")).scalar()
     return (
         pairs.groupBy("label")

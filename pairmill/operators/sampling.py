@@ -48,15 +48,18 @@ def fixed_size_sample(
 ) -> DataFrame:
     """Exactly `size` rows, each equally likely, or all rows if there are no more than that.
 
-    The sample is the rows with the smallest draws. Sorting with a limit alone would send `size`
-    whole rows from every input partition to one task. A histogram of the draws, which reads only
-    the keys, first shows how small a draw has to be, so little more than the sample is moved.
+    The `keys` must be unique. The sample is the rows with the smallest draws. Sorting with a limit
+    would send `size` whole rows from every input partition to one task. Instead a histogram of the
+    draws shows in which narrow band the sample ends, and only that band's keys are sorted.
     """
     ticket = draw(seed, "fixed-size sample", *keys)
     band = F.floor(F.log2(ticket + 1) * _BANDS_PER_DOUBLING)
-    reached = 0
+    turn = F.struct(ticket.alias("ticket"), *keys)
+    missing = size
     for last_band, count in sorted(rows.groupBy(band).count().collect()):
-        reached += count
-        if reached > size:
-            return rows.where(band <= last_band).orderBy(ticket, *keys).limit(size)
+        if count > missing:
+            in_turn = rows.where(band == last_band).select(turn.alias("turn")).orderBy("turn")
+            first_left_out = in_turn.offset(missing).limit(1).scalar()
+            return rows.where(turn < first_left_out).hint("rebalance", *keys)
+        missing -= count
     return rows

@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-import logging
-import uuid
-from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,47 +11,12 @@ from pairmill.operators.dataset import PairSettings
 from pairmill.operators.tfidf import FeatureSettings
 from pairmill.plans.features import SplitSettings, build_features
 from pairmill.plans.ingest import ingest
+from pairmill.plans.progress import Progress
 from pairmill.plans.training import read_metrics, train_and_compare
 from pairmill.sources import delivery, files
 from pairmill.sources.feature_sets import FeatureFolder
 from pairmill.sources.models import CLASSIFIERS
 
-log = logging.getLogger(__name__)
-
-
-class _Progress:
-    """Runs stages in order, skipping those that an earlier run completed from the same inputs.
-
-    A stage's note is cleared before the stage starts and written after it has ended, so output
-    that a stop left half-written is never trusted. Each note names the run of the stage before
-    it, so a stage that runs again makes all later ones run again too.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._folder = folder
-        self._previous_run = None
-
-    def run(
-        self,
-        name: str,
-        action: Callable[[], dict[str, int]],
-        depends_on: Sequence[object],
-        outputs: Sequence[str],
-    ) -> dict[str, int]:
-        """Return the counts that `action` reports, calling it only if they are not on record."""
-        path = f"{self._folder}/{name}.json"
-        inputs = hashlib.sha256(repr((self._previous_run, *depends_on)).encode()).hexdigest()
-        note = files.read_note(self._spark, path)
-        if note.get("inputs") == inputs and all(files.exists(self._spark, out) for out in outputs):
-            log.info("Stage %s is already stored", name)
-        else:
-            files.write_note(self._spark, path, {})
-            note = {"inputs": inputs, "counts": action(), "run": uuid.uuid4().hex}
-            files.write_note(self._spark, path, note)
-        self._previous_run = note["run"]
-        return note["counts"]
-
 
 def run_all(
     spark: SparkSession,
@@ -89,7 +50,7 @@ def run_all(
     delivered = [files.listing_digest(spark, layout.path(raw_dir)) for layout in delivery.LAYOUTS]
     feature_outputs = [features.train_path, features.test_path, features.model_path]
     model_outputs = [metrics_dir, *(f"{models_dir}/{name}" for name in CLASSIFIERS)]
-    progress = _Progress(spark, f"{out_dir}/progress")
+    progress = Progress(spark, f"{out_dir}/progress")
     counts = {
         **progress.run("pairs", make_pairs, [delivered, pair_settings, quoted], [dataset_dir]),
         **progress.run("features", make_features, [feature_settings, split], feature_outputs),

@@ -53,7 +53,8 @@ FROM search_queries WHERE qid IS NOT NULL GROUP BY qid
 
 def first_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20,000 queries by key, which a run limited to that many works on."""
-    first = pairs.of_first_queries(read_table(spark, data_dir, "search_queries"), WORKING_SET_QUERIES)
+    queries = read_table(spark, data_dir, "search_queries")
+    first = pairs.of_first_queries(queries, WORKING_SET_QUERIES)
     return pairs.one_text_per_key(first, "qid", "query", F.min("place").alias("place"))
 
 
@@ -69,7 +70,7 @@ def judgements_of_known_queries(spark: SparkSession, data_dir: str) -> DataFrame
     return pairs.with_known_key(qrels, queries, "qid")
 
 
-JUDGEMENTS_OF_KNOWN_QUERIES_SQL = f"SELECT qid, unused, docid, relevance FROM {sql.KNOWN_JUDGEMENTS}"
+JUDGEMENTS_OF_KNOWN_QUERIES_SQL = f"SELECT * FROM {sql.KNOWN_JUDGEMENTS}"
 
 
 def positive_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def split_by_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For both ways to split, the test pairs whose query or passage a model has seen in training."""
+    """For both ways to split, the test pairs whose query or passage is also trained on."""
     pairs = read_table(spark, data_dir, "labelled_pairs").where(is_labelled_text())
     splits = {"row": sampling.in_train(PAIR_KEY), "query": sampling.in_train(["qid"])}
     report = split_leakage(pairs.select(*PAIR_KEY), splits)

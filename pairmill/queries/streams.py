@@ -92,8 +92,7 @@ def stream_daily_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     target = Target(new_folder(spark, "daily-confusion"))
     scored = stream_table(spark, data_dir, "scored_pairs")
     scoring.track_daily_confusion(scored, target).awaitTermination()
-    daily = scoring.read_daily_confusion(spark, target)
-    return daily.select("model", "score_date", "tp", "fp", "fn", "tn", "accuracy")
+    return scoring.read_daily_confusion(spark, target)
 
 
 STREAM_DAILY_CONFUSION_SQL = f"""

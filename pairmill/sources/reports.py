@@ -16,7 +16,9 @@ _CSV_OPTIONS = {
 
 def read_report(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The rows that `write_report` stored."""
-    return spark.read.options(**_CSV_OPTIONS, multiLine=True).schema(schema).csv(path)
+    # An empty field is null under any `nullValue`. Under the default a quoted "" would be too.
+    reader = spark.read.options(**_CSV_OPTIONS, multiLine=True, nullValue="\0")
+    return reader.schema(schema).csv(path)
 
 
 def write_report(report: DataFrame, path: str) -> DataFrame:

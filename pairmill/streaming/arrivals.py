@@ -23,7 +23,9 @@ def arriving_rows(
     return _reader(spark, files_per_batch).schema(SCHEMAS[table]).parquet(inbox)
 
 
-def arriving_lines(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
+def arriving_lines(
+    spark: SparkSession, inbox: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Each `line` of the text files that arrive in `inbox`."""
     return _reader(spark, files_per_batch).text(inbox).toDF("line")
 

@@ -13,7 +13,9 @@ from pairmill.streaming.arrivals import Target
 from pairmill.streaming.upsert import combine_by_key, key_bucket, upsert
 
 
-def merge_collection(lines: DataFrame, target: Target, buckets: int | None = None) -> StreamingQuery:
+def merge_collection(
+    lines: DataFrame, target: Target, buckets: int | None = None
+) -> StreamingQuery:
     """Keep one row per `docid` with its smallest `passage`, as the batch jobs do.
 
     The stored table is the only state. A batch rewrites the buckets that its keys fall in, so a

@@ -55,4 +55,5 @@ def track_daily_confusion(scored: DataFrame, target: Target) -> StreamingQuery:
 
 def read_daily_confusion(spark: SparkSession, target: Target) -> DataFrame:
     """The daily metrics as of the last batch."""
-    return read_or_empty(spark, target.table, _DAILY_CONFUSION)
+    daily = read_or_empty(spark, target.table, _DAILY_CONFUSION)
+    return daily.select("model", "score_date", "tp", "fp", "fn", "tn", "accuracy")

@@ -36,8 +36,15 @@ def upsert(changes: DataFrame, batch_id: int, target: Target, partition: str, me
     The new partitions are first written in full beside the table, and the batch is noted as
     pending. Only then are they copied over the old ones. A batch that is replayed after a stop
     thus either finds the table untouched or just repeats the copy; it is never merged twice.
+
+    The batch that creates the table is usually the largest. It has no stored rows to protect, so
+    it is written only once.
     """
     spark = changes.sparkSession
+    if _creates_table(spark, target, batch_id):
+        _replace(merge(changes.limit(0), changes), target.table, partition, "static")
+        return
+
     pending, note = f"{target.folder}/pending", f"{target.folder}/pending.json"
     with cached(changes):
         # Evaluated on a replay too: a stateful stream saves its state only as a batch is read.
@@ -52,6 +59,14 @@ def upsert(changes: DataFrame, batch_id: int, target: Target, partition: str, me
     _replace(spark.read.schema(changes.schema).parquet(pending), target.table, partition, "dynamic")
 
 
+def _creates_table(spark: SparkSession, target: Target, batch_id: int) -> bool:
+    """Whether the batch found no table, on this attempt or on its first."""
+    note = f"{target.folder}/created.json"
+    if not files.exists(spark, target.table):
+        files.write_note(spark, note, {"batch": batch_id})
+    return files.read_note(spark, note).get("batch") == batch_id
+
+
 def _replace(rows: DataFrame, path: str, partition: str, overwrite_mode: str) -> None:
     writer = rows.write.partitionBy(partition).option("partitionOverwriteMode", overwrite_mode)
     writer.mode("overwrite").parquet(path)
