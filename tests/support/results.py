@@ -1,14 +1,23 @@
-"""Fetching and comparing results."""
+"""Making small DataFrames, and fetching and comparing results."""
 
 import csv
+import math
 from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.sql.types import StructType
 
+from pairmill.sources.tables import small_table
 from tests.support.tables import COLUMNS
 
 
+def frame_of(spark, rows, schema):
+    """A DataFrame of the given tuples."""
+    names = StructType.fromDDL(schema).names
+    return small_table(spark, [dict(zip(names, row)) for row in rows], schema)
+
+
 def _order(value):
     if isinstance(value, list | tuple):
         return [_order(item) for item in value]
@@ -35,6 +44,10 @@ def run_sql(sql, data_dir):
         return database.sql(sql).to_arrow_table()
 
 
+def _up_to_rounding(value):
+    return pytest.approx(value, rel=1e-9, abs=1e-12) if isinstance(value, float) else value
+
+
 def assert_matches_sql(frame, sql, data_dir):
     """A DataFrame has the columns and, but for order and rounding, the rows that the SQL gives."""
     expected = run_sql(sql, data_dir)
@@ -43,7 +56,12 @@ def assert_matches_sql(frame, sql, data_dir):
     assert len(rows) == expected.num_rows
     for row, wanted in zip(rows, in_order(record.values() for record in expected.to_pylist())):
         assert list(map(type, row)) == list(map(type, wanted))
-        assert row == wanted or row == pytest.approx(wanted, rel=1e-9, abs=1e-12)
+        assert row == wanted or row == tuple(map(_up_to_rounding, wanted))
+
+
+def assert_binomial(count, trials, chance):
+    """A count lies within five standard deviations of what independent trials give."""
+    assert abs(count - trials * chance) <= 5 * math.sqrt(trials * chance * (1 - chance))
 
 
 def read_csv_report(folder):

@@ -160,6 +160,11 @@ ROWS = {
     "stop_words": [(word,) for word in STOP_WORDS],
 }
 
+# By (qid, docid): the texts that become vectors, and the texts and labels that can be trained on.
+_LABELLED = {row[:2]: row[4:] for row in ROWS["labelled_pairs"] if None not in row[4:]}
+LABELLED_TEXTS = {key: text for key, (text, _) in _LABELLED.items()}
+TRAINABLE = {key: (text, label) for key, (text, label) in _LABELLED.items() if label in (0, 1)}
+
 
 def write_file(path, table, rows):
     """Write rows of the named table as one Parquet file."""

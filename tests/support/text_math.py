@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from functools import cache
 
 from tests.support.tables import STOP_WORDS, WIDTH
 
@@ -43,6 +44,7 @@ def joined(query, passage):
     return " [SEP] ".join(text for text in (query, passage) if text is not None)
 
 
+@cache
 def murmur3(data, seed=42):
     """MurmurHash3 in its 32-bit x86 variant."""
     mask = 0xFFFFFFFF
