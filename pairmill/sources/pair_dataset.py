@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pairmill.sources.tables import SCHEMAS
 
@@ -14,20 +14,12 @@ def read_pairs(spark: SparkSession, path: str) -> DataFrame:
 
     The fixed schema keeps `label` an integer even if the dataset is empty or wholly unlabelled.
     """
-    return spark.read.schema(SCHEMAS["labelled_pairs"]).parquet(path)
-
-
-def _by_label(pairs: DataFrame) -> DataFrameWriter:
-    # Every task writes its own file per label. A shuffle by label would leave all work to two.
-    return pairs.select(*COLUMNS).write.partitionBy("label")
+    return spark.read.schema(SCHEMAS["labelled_pairs"]).parquet(path).select(*COLUMNS)
 
 
 def write_pairs(pairs: DataFrame, path: str) -> DataFrame:
     """Store `pairs` in place of the whole earlier dataset, and return them as stored."""
-    _by_label(pairs).mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    # Every task writes its own file per label. A shuffle by label would leave all work to two.
+    by_label = pairs.select(*COLUMNS).write.partitionBy("label")
+    by_label.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
     return read_pairs(pairs.sparkSession, path)
-
-
-def append_pairs(pairs: DataFrame, path: str) -> None:
-    """Add `pairs` to a dataset, creating it if necessary."""
-    _by_label(pairs).mode("append").parquet(path)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pairmill.operators.pairs import one_text_per_key
+from pairmill.operators.pairs import is_present
 from pairmill.sources.delivery import COLLECTION, parse_lines
 from pairmill.sources.tables import read_or_empty
 from pairmill.streaming.arrivals import Target
-from pairmill.streaming.upsert import combine_by_key, key_bucket, upsert
+from pairmill.streaming.upsert import merge_by_key
 
 
 def merge_collection(
@@ -21,14 +21,13 @@ def merge_collection(
     The stored table is the only state. A batch rewrites the buckets that its keys fall in, so a
     large collection wants many `buckets` and batches that are not too frequent.
     """
-    bucket = key_bucket(lines.sparkSession, target, "docid", buckets)
-    keep_smallest = combine_by_key("docid", F.min("passage").alias("passage"))
+    smallest = F.min("passage").alias("passage")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        changes = one_text_per_key(batch, "docid", "passage").select("*", bucket)
-        upsert(changes, batch_id, target, "bucket", keep_smallest)
+        merge_by_key(batch, batch_id, target, "docid", smallest, buckets)
 
-    return target.start(parse_lines(lines, COLLECTION).writeStream.foreachBatch(store))
+    passages = parse_lines(lines, COLLECTION).where(is_present("docid"))
+    return target.start(passages.writeStream.foreachBatch(store))
 
 
 def read_collection(spark: SparkSession, target: Target) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pairmill.operators.joins import prefilter
 from pairmill.operators.pairs import PAIR_KEY, attach_texts, distinct_keys, is_relevant
-from pairmill.sources.pair_dataset import append_pairs
+from pairmill.sources.pair_dataset import COLUMNS, write_pairs
 from pairmill.sources.tables import SCHEMAS, read_or_empty
 from pairmill.streaming.arrivals import Target
-from pairmill.workspace import cached
+from pairmill.workspace import stage, temporary_stages
 
 
 def grow_positive_pairs(
@@ -19,23 +19,29 @@ def grow_positive_pairs(
 ) -> StreamingQuery:
     """Add each relevant pair once, with its texts from the static `queries` and `passages`.
 
-    A pair is new if the stored dataset lacks it. That needs no stream state, however late a repeat
-    comes, and a replayed batch adds only what its first attempt did not get to store.
+    A pair is new if no earlier batch has stored it, which needs no stream state however late a
+    repeat comes. Each batch has a folder of its own, so a replay replaces whatever a stop left.
     """
 
-    def store(batch: DataFrame, _batch_id: int) -> None:
-        stored = prefilter(read_positive_pairs(batch.sparkSession, target), batch, PAIR_KEY)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        earlier = _with_batch(batch.sparkSession, target).where(F.col("batch") < batch_id)
+        stored = prefilter(earlier, batch, PAIR_KEY)
         unseen = distinct_keys(batch, *PAIR_KEY).join(stored, list(PAIR_KEY), "left_anti")
-        with cached(unseen) as new:
-            # Counting fills the cache, which tells the joins below how small the batch really is.
-            if new.count():
+        with temporary_stages():
+            # Staged, so that the joins below see how small the batch really is.
+            new = stage(unseen, "new-pairs")
+            if not new.isEmpty():
                 pairs = attach_texts(new, queries, passages).withColumn("label", F.lit(1))
-                append_pairs(pairs, target.table)
+                write_pairs(pairs, f"{target.table}/batch={batch_id}")
 
     relevant = qrels.where(is_relevant()).select(*PAIR_KEY)
     return target.start(relevant.writeStream.foreachBatch(store))
 
 
+def _with_batch(spark: SparkSession, target: Target) -> DataFrame:
+    return read_or_empty(spark, target.table, f"{SCHEMAS['labelled_pairs']}, batch bigint")
+
+
 def read_positive_pairs(spark: SparkSession, target: Target) -> DataFrame:
-    """The pairs stored so far, laid out like any other pair dataset."""
-    return read_or_empty(spark, target.table, SCHEMAS["labelled_pairs"])
+    """The pairs stored so far. The batch jobs can read the table like any other pair dataset."""
+    return _with_batch(spark, target).select(*COLUMNS)

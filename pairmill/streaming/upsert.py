@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairmill.execution import parallelism
+from pairmill.execution import SHUFFLE_PARTITIONS, parallelism, session_setting
 from pairmill.sources import files
 from pairmill.sources.tables import read_or_empty
 from pairmill.streaming.arrivals import Target
@@ -16,20 +17,6 @@ from pairmill.workspace import cached
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def key_bucket(spark: SparkSession, target: Target, key: str, buckets: int | None = None) -> Column:
-    """The `bucket` of a key, by which a table without a natural partition column is divided.
-
-    The number of buckets is settled by the table's first run, by default as the session's
-    parallelism. Later runs keep it, or a key would end up in two buckets.
-    """
-    path = f"{target.folder}/layout.json"
-    layout = files.read_note(spark, path)
-    if not layout:
-        layout = {"buckets": buckets or parallelism(spark)}
-        files.write_note(spark, path, layout)
-    return F.pmod(F.xxhash64(key), layout["buckets"]).cast("int").alias("bucket")
-
-
 def upsert(changes: DataFrame, batch_id: int, target: Target, partition: str, merge: Merge) -> None:
     """Replace the partitions that `changes` touch by `merge(their stored rows, changes)`.
 
@@ -72,14 +59,39 @@ def _replace(rows: DataFrame, path: str, partition: str, overwrite_mode: str) ->
     writer.mode("overwrite").parquet(path)
 
 
-def combine_by_key(key: str, *aggregates: Column) -> Merge:
-    """A merge for bucketed tables that aggregates each key's stored row and its change.
+def merge_by_key(
+    changes: DataFrame,
+    batch_id: int,
+    target: Target,
+    key: str,
+    aggregate: Column,
+    buckets: int | None = None,
+) -> None:
+    """Keep one row per `key`, the `aggregate` of its stored row and its changes.
 
-    Changes must be aggregated per key already, so that no key is hot when the buckets are formed.
+    The table is divided into hash buckets of the key. They use the same hash as Spark's shuffle,
+    which gets a multiple of as many partitions, so a task's rows need no second shuffle to form
+    whole files.
     """
+    spark = changes.sparkSession
+    count = _bucket_count(spark, target, buckets)
+    bucket = F.pmod(F.hash(key), count).alias("bucket")
 
-    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        in_buckets = stored.unionByName(changes).repartition("bucket")
-        return in_buckets.groupBy("bucket", key).agg(*aggregates)
+    def merge(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        return stored.unionByName(changed).groupBy(key).agg(aggregate).select("*", bucket)
 
-    return merge
+    with session_setting(spark, SHUFFLE_PARTITIONS, count * math.ceil(parallelism(spark) / count)):
+        upsert(changes.select("*", bucket), batch_id, target, "bucket", merge)
+
+
+def _bucket_count(spark: SparkSession, target: Target, wanted: int | None) -> int:
+    """The number that the table's first batch settled on, by default the session's parallelism.
+
+    Later runs keep it, or a key would end up in two buckets.
+    """
+    path = f"{target.folder}/layout.json"
+    layout = files.read_note(spark, path)
+    if not layout:
+        layout = {"buckets": wanted or parallelism(spark)}
+        files.write_note(spark, path, layout)
+    return layout["buckets"]

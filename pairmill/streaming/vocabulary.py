@@ -13,19 +13,17 @@ from pairmill.operators.pairs import is_labelled_text
 from pairmill.operators.terms import count_terms, with_idf
 from pairmill.sources.tables import read_or_empty
 from pairmill.streaming.arrivals import Target
-from pairmill.streaming.upsert import combine_by_key, key_bucket, upsert
+from pairmill.streaming.upsert import merge_by_key
 
 
 def track_vocabulary(
     pairs: DataFrame, stop_words: Sequence[str], target: Target, buckets: int | None = None
 ) -> StreamingQuery:
     """Add each batch's document frequencies, and its number of documents, to the stored ones."""
-    bucket = key_bucket(pairs.sparkSession, target, "term", buckets)
-    add_up = combine_by_key("term", F.sum("df").alias("df"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        changes = count_terms(batch, stop_words).select("term", "df", bucket)
-        upsert(changes, batch_id, target, "bucket", add_up)
+        counts = count_terms(batch, stop_words).select("term", "df")
+        merge_by_key(counts, batch_id, target, "term", F.sum("df").alias("df"), buckets)
 
     documents = pairs.where(is_labelled_text()).select("text")
     return target.start(documents.writeStream.foreachBatch(store))
