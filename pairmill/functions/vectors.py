@@ -7,14 +7,23 @@ other tools write. Everything in this library that takes features accepts either
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from pairmill.execution import estimated_bytes
+from pairmill.functions.numbers import constant_array
+
+# The standard size of a feature vector.
+NUM_FEATURES = 1 << 18
 
 # The tag by which MLlib's stored form tells a sparse vector from a dense one.
 _SPARSE = 0
 
+# In bytes of input. A smaller table is converted in less time than a Python worker takes to start.
+_WORTH_STARTING_WORKERS = 2 << 20
+
 
 def _is_ml_vector(rows: DataFrame, column: str) -> bool:
     return isinstance(rows.schema[column].dataType, VectorUDT)
@@ -32,7 +41,7 @@ def vector_parts(rows: DataFrame, column: str) -> tuple[Column, Column, Column]:
     return size, F.coalesce(stored["indices"], every_index), values
 
 
-def _stored_form(rows: DataFrame, column: str) -> Column:
+def stored_form(rows: DataFrame, column: str = "features") -> Column:
     """A vector column as the struct in which MLlib stores a sparse vector."""
     size, indices, values = vector_parts(rows, column)
     return F.struct(
@@ -40,46 +49,41 @@ def _stored_form(rows: DataFrame, column: str) -> Column:
         size.alias("size"),
         indices.alias("indices"),
         values.alias("values"),
-    )
+    ).alias(column)
 
 
 def with_ml_vectors(rows: DataFrame, column: str = "features") -> DataFrame:
     """Make `column` of a table or stream an MLlib vector column, unless it is one already.
 
-    Spark has no cast to the vector type and no function that builds a sparse vector. A function
-    that hands Arrow batches back untouched may declare that type for them, though.
+    Spark has no cast to the vector type, but reads it from the stored form in Arrow or JSON, both
+    without loss. Arrow is several times faster, once its Python workers have started.
     """
     if _is_ml_vector(rows, column):
         return rows
-    as_vector = F.arrow_udf(lambda stored: stored, VectorUDT())
-    return rows.withColumn(column, as_vector(_stored_form(rows, column)))
+    stored = stored_form(rows, column)
+    if rows.isStreaming or estimated_bytes(rows) > _WORTH_STARTING_WORKERS:
+        return rows.withColumn(column, F.arrow_udf(lambda batch: batch, VectorUDT())(stored))
+    schema = StructType().add(column, VectorUDT())
+    parsed = F.from_json(F.to_json(F.struct(stored)), schema, {"mode": "FAILFAST"})
+    return rows.withColumn(column, parsed[column])
 
 
 def with_selected_features(
     rows: DataFrame, kept: np.ndarray, width: int, column: str = "features"
 ) -> DataFrame:
-    """Cut vectors of size `width` down to the ascending features `kept`, numbered anew from 0.
+    """Cut vectors of size `width` down to plain ones of the ascending features `kept`.
 
     The work follows the listed entries. MLlib's `VectorSlicer` walks all of `kept` for every row.
     """
-
-    def select(stored: pa.Array) -> pa.Array:
-        new_index = np.full(width, -1, dtype=np.int32)
-        new_index[kept] = np.arange(len(kept))
-        indices = new_index[stored.field("indices").flatten().to_numpy()]
-        values = stored.field("values").flatten().to_numpy()
-        stays = indices >= 0
-        old_starts = stored.field("indices").offsets.to_numpy()
-        starts = np.append(0, np.cumsum(stays))[old_starts - old_starts[0]].astype(np.int32)
-        fields = {
-            "type": stored.field("type"),
-            "size": np.full(len(stored), len(kept), dtype=np.int32),
-            "indices": pa.ListArray.from_arrays(starts, indices[stays]),
-            "values": pa.ListArray.from_arrays(starts, values[stays]),
-        }
-        return pa.StructArray.from_arrays(fields.values(), names=list(fields))
-
-    return rows.withColumn(column, F.arrow_udf(select, VectorUDT())(_stored_form(rows, column)))
+    renumbering = np.full(width, -1)
+    renumbering[kept] = np.arange(len(kept))
+    new_index = constant_array(renumbering, "int")
+    _, indices, values = vector_parts(rows, column)
+    renumbered = F.transform(indices, lambda index: new_index[index])
+    entries = F.arrays_zip(renumbered.alias("indices"), values.alias("values"))
+    selected = rows.withColumn(column, F.filter(entries, lambda entry: entry["indices"] >= 0))
+    lists = (F.col(column)[name].alias(name) for name in ("indices", "values"))
+    return selected.withColumn(column, F.struct(F.lit(len(kept)).alias("size"), *lists))
 
 
 def with_nonzero_weights(rows: DataFrame, column: str = "features") -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairmill.functions.numbers import CLASSES
-from pairmill.functions.vectors import vector_parts
+from pairmill.functions.vectors import NUM_FEATURES, vector_parts
 
 # Stands in for the feature of a vector that lists none, so that its row is still counted.
 _NO_FEATURE = -1
@@ -20,11 +20,13 @@ class FeatureUsage:
     """How much of the feature space a set of examples uses.
 
     Attributes:
-        width: The size of the vectors.
+        rows: The number of examples.
+        width: The size of their vectors, or the standard size if there are none.
         varying: In ascending order, the features whose value may differ between rows.
         entries: The number of listed values in all vectors.
     """
 
+    rows: int
     width: int
     varying: np.ndarray
     entries: int
@@ -44,10 +46,6 @@ class FeatureProfile(FeatureUsage):
     class_sums: np.ndarray
     has_negative_values: bool
 
-    @property
-    def rows(self) -> int:
-        return int(self.class_rows.sum())
-
 
 def _totals_per_feature(examples: DataFrame) -> DataFrame:
     size, indices, values = vector_parts(examples, "features")
@@ -82,20 +80,18 @@ def _totals_per_feature(examples: DataFrame) -> DataFrame:
 
 
 def profile_features(examples: DataFrame) -> FeatureProfile:
-    """Sum up examples with `features` and a `label`, and refuse them if nothing can be learned.
+    """Sum up examples that have `features` of one size and a `label` of 0 or 1.
 
     The totals are grouped by feature. Grouping whole vectors by label would leave the merging of
     every partition's dense sums to two tasks.
     """
     totals = _totals_per_feature(examples).toArrow().to_pandas()
-    rows = totals["rows"].sum()
+    rows = int(totals["rows"].sum())
     class_rows = np.array([totals[f"rows_{label}"].sum() for label in CLASSES])
-    if rows == 0:
-        raise ValueError("There are no examples to train on.")
     if class_rows.sum() != rows:
         raise ValueError("Every training example needs a label of 0 or 1.")
-    width = int(totals["longest"].max())
-    if totals["shortest"].min() != width:
+    width = int(totals["longest"].max()) if rows else NUM_FEATURES
+    if (totals["shortest"] != width).any():
         raise ValueError("All feature vectors must have the same size.")
 
     features = totals[totals["feature"] != _NO_FEATURE].sort_values("feature")
@@ -105,6 +101,7 @@ def profile_features(examples: DataFrame) -> FeatureProfile:
     differs_from_unlisted = (features["listed"] < rows) & (features["highest"] != 0)
     varies = (features["lowest"] != features["highest"]) | differs_from_unlisted
     return FeatureProfile(
+        rows=rows,
         width=width,
         varying=features["feature"][varies].to_numpy(),
         entries=int(features["listed"].sum()),

@@ -14,11 +14,13 @@ from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
 )
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from pairmill.execution import parallelism
-from pairmill.functions.vectors import with_ml_vectors, with_selected_features
+from pairmill.functions.vectors import stored_form, with_selected_features
 from pairmill.operators.feature_profile import FeatureUsage
 from pairmill.operators.mllib_models import with_coefficients
 from pairmill.workspace import stage
@@ -84,14 +86,18 @@ class TrainingSet:
 
         The rows are put in an order of their own, so a fit does not depend on that of the input.
         """
+        if not usage.rows:
+            raise ValueError("There are no examples to train on.")
         tasks = _task_count(examples.sparkSession, usage.entries)
         rows = examples.repartition(tasks, "example_id").sortWithinPartitions("example_id")
+        kept = np.arange(usage.width)
         if 0 < len(usage.varying) <= usage.width // 2:
-            kept, rows = usage.varying, with_selected_features(rows, usage.varying, usage.width)
-        else:
-            kept, rows = np.arange(usage.width), with_ml_vectors(rows)
-        stored = stage(rows.select("features", "label", *extra_columns), "training-set")
-        return cls(stored, usage.width, kept, tasks)
+            kept = usage.varying
+            rows = with_selected_features(rows, kept, usage.width)
+        rows = rows.select(stored_form(rows), "label", *extra_columns)
+        # Parquet turns the stored form into MLlib's vector type at no cost.
+        schema = StructType([StructField("features", VectorUDT()), *rows.schema[1:]])
+        return cls(stage(rows, "training-set", schema), usage.width, kept, tasks)
 
     def fit(self, estimator: LinearEstimator) -> LinearModel:
         """Fit a model that applies to the original vectors."""

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairmill.functions.draws import DEFAULT_SEED, chance, distinct_draws, draw
-from pairmill.operators.joins import lookup
+from pairmill.operators.joins import lookup, prefilter
 from pairmill.operators.pairs import PAIR_KEY, distinct_keys
 from pairmill.operators.ranking import number_keys
 from pairmill.workspace import stage
@@ -65,7 +65,8 @@ def draw_candidates(
         .agg(F.count("*").alias("positives"))
         .withColumn("position", F.explode(positions))
     )
-    hits = positives.select(*PAIR_KEY, F.lit(True).alias("is_positive"))
+    pooled = prefilter(positives, pool.passages, "docid")
+    hits = pooled.select(*PAIR_KEY, F.lit(True).alias("is_positive"))
     return (
         lookup(draws, pool.passages, "position")
         .join(hits, list(PAIR_KEY), "left")

@@ -30,7 +30,8 @@ def top_per_group(
 def first_keys(rows: DataFrame, key: str, count: int) -> DataFrame:
     """The `count` smallest distinct values of `key`, with their `place` from 1.
 
-    Strings compare byte by byte, so "10" comes before "9".
+    Strings compare byte by byte, so "10" comes before "9". Each partition hands in its `count`
+    smallest and one task merges them, so this is for a working set, not for most of a huge table.
     """
     first = rows.select(key).dropna().distinct().orderBy(key).limit(count)
     return first.withColumn("place", F.row_number().over(Window.orderBy(key)))

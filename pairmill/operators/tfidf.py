@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from pairmill.execution import parallelism
 from pairmill.functions import text
+from pairmill.functions.vectors import NUM_FEATURES
 from pairmill.operators.feature_profile import FeatureUsage
 from pairmill.workspace import cached
 
-NUM_FEATURES = 1 << 18
-
 
 @dataclass(frozen=True)
 class FeatureSettings:
@@ -103,10 +102,10 @@ def _weights_of(model: PipelineModel) -> IDFModel:
 def feature_usage(model: PipelineModel) -> FeatureUsage:
     """The usage by the documents that a feature model was fitted on, without reading them again."""
     weights = _weights_of(model)
-    idf = weights.idf.toArray()
+    documents, idf = weights.numDocs, weights.idf.toArray()
     weighted = np.flatnonzero(idf).astype(np.int32)
-    df = (weights.numDocs + 1) / np.exp(idf[weighted]) - 1
-    return FeatureUsage(width=len(idf), varying=weighted, entries=round(df.sum()))
+    df = (documents + 1) / np.exp(idf[weighted]) - 1
+    return FeatureUsage(rows=documents, width=len(idf), varying=weighted, entries=round(df.sum()))
 
 
 def bucket_weights(spark: SparkSession, model: PipelineModel) -> DataFrame:

@@ -53,6 +53,8 @@ def ingest(
     label_counts = run_together(spark, *follow_ups)[0]
     total = sum(label_counts.values())
     log.info("Stored %d pairs in %s; rows per label: %s", total, dataset_dir, label_counts)
+    if label_counts.keys() == {1}:
+        log.warning("No drawn negative was usable; a larger pool fraction gives more candidates")
     return IngestResult(pairs, label_counts)
 
 

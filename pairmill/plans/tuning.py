@@ -20,7 +20,7 @@ from pairmill.operators.tuning import GRIDS, Candidate, Search, cross_validate,
 from pairmill.sources.feature_sets import FeatureFolder
 from pairmill.sources.models import save_model
 from pairmill.sources.tables import small_table
-from pairmill.workspace import temporary_stages
+from pairmill.workspace import stage, temporary_stages
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +52,8 @@ class TuningResult:
     def winners(self, test: DataFrame) -> DataFrame:
         """One row per model: its best candidate, and that one's ROC area on `test`."""
         scores = {name: score(search.model, test) for name, search in self.searches.items()}
-        areas = roc_auc(stack_by_model(scores), ["model"])
+        stored = stage(stack_by_model(scores).select("model", "label", "raw_1"), "test-scores")
+        areas = roc_auc(stored, ["model"])
         return (
             self.grid(test.sparkSession)
             .where("is_best")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pairmill.execution import run_together
 from pairmill.functions.numbers import sigmoid
-from pairmill.functions.vectors import with_ml_vectors
+from pairmill.functions.vectors import NUM_FEATURES, with_ml_vectors
 from pairmill.operators import naive_bayes, tfidf
 from pairmill.operators.classifiers import fit_classifiers, margin, score, stack_by_model
 from pairmill.operators.feature_profile import FeatureProfile, profile_features
@@ -135,8 +135,8 @@ WITH sums AS (
     SELECT feature, [sum(value * (1 - label)), sum(value * label)] AS by_label
     FROM {_entries_sql("train_features")} WHERE value > 0 GROUP BY feature
 ), totals AS (
-    SELECT [coalesce(sum(by_label[1]), 0) + {tfidf.NUM_FEATURES},
-            coalesce(sum(by_label[2]), 0) + {tfidf.NUM_FEATURES}] AS by_label
+    SELECT [coalesce(sum(by_label[1]), 0) + {NUM_FEATURES},
+            coalesce(sum(by_label[2]), 0) + {NUM_FEATURES}] AS by_label
     FROM sums
 ), priors AS (
     SELECT [ln((count(*) - sum(label) + 1) / (count(*) + 2)),

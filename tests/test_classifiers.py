@@ -98,7 +98,6 @@ def test_examples_of_one_class_give_models_that_predict_it(spark, label):
 @pytest.mark.parametrize(
     ("rows", "complaint"),
     [
-        ([], "no examples"),
         ([example(1, {0: 1}, 2)], "label of 0 or 1"),
         ([example(1, {0: 1}, None)], "label of 0 or 1"),
         ([example(1, {0: 1}, 0, size=4), example(2, {}, 1, size=5)], "same size"),
@@ -110,6 +109,11 @@ def test_unusable_examples_are_refused(spark, rows, complaint):
         naive_bayes.fit(examples_of(spark, rows))
 
 
+def test_linear_models_are_refused_without_any_example(spark):
+    with pytest.raises(ValueError, match="no examples"):
+        fit_classifiers(examples_of(spark, []))
+
+
 def test_reloaded_classifiers_score_as_the_originals(spark, odd_dir):
     rows = queries.save_reload_classifiers(spark, odd_dir).collect()
     assert Counter(row.model for row in rows) == dict.fromkeys(CLASSIFIERS, len(TEST_LABELS))

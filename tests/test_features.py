@@ -7,7 +7,6 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.linalg import Vectors, VectorUDT
 
-from pairmill.execution import session_setting
 from pairmill.functions import vectors
 from pairmill.operators import tfidf
 from pairmill.operators.feature_profile import profile_features
@@ -143,7 +142,9 @@ def test_reports_keep_their_rows_without_any_term(spark, empty_dir):
     assert [row[1:] for row in rows_of(vocabulary_size_approx(spark, empty_dir))] == [(0, 0)] * 3
 
 
-def test_plain_vectors_become_mllib_vectors_exactly(spark, odd_dir):
+@pytest.mark.parametrize("table_bytes", [0, 1 << 40])
+def test_plain_vectors_become_mllib_vectors_exactly(spark, odd_dir, monkeypatch, table_bytes):
+    monkeypatch.setattr(vectors, "estimated_bytes", lambda _: table_bytes)
     converted = vectors.with_ml_vectors(read_table(spark, odd_dir, "test_features"))
     assert converted.schema["features"].dataType == VectorUDT()
     assert dict(converted.drop("label").collect()) == {
@@ -155,8 +156,7 @@ def test_plain_vectors_become_mllib_vectors_exactly(spark, odd_dir):
 def test_selected_features_are_numbered_anew(spark):
     entries = [{1: 5, 2: 6, 7: 8}, {}, {0: 1}, {4: 0, 7: 9}, {1: 2}]
     rows = [tables.example(n, values, 0, size=8) for n, values in enumerate(entries)]
-    examples = frame_of(spark, rows, SCHEMAS["train_features"]).coalesce(1)
-    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 3):
-        narrow = vectors.with_selected_features(examples, np.array([1, 4, 7]), 8).collect()
-    dense = [row.features.toArray().tolist() for row in narrow]
+    examples = frame_of(spark, rows, SCHEMAS["train_features"])
+    narrow = vectors.with_selected_features(examples, np.array([1, 4, 7]), 8)
+    dense = [row.features.toArray().tolist() for row in vectors.with_ml_vectors(narrow).collect()]
     assert dense == [[5, 0, 8], [0, 0, 0], [0, 0, 0], [0, 0, 9], [2, 0, 0]]
