@@ -6,6 +6,7 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pairmill import queries
 from pairmill.cli import options
 from pairmill.cli.options import feature_settings_of, integers, number, option, settings_of
 from pairmill.operators.dataset import PairSettings
@@ -19,6 +20,9 @@ from pairmill.plans.training import train_and_compare
 from pairmill.plans.validation import validate
 from pairmill.sources import delivery
 from pairmill.sources.feature_sets import FeatureFolder
+from pairmill.sources.tables import write_table
+
+_QUERIES = queries.by_name()
 
 
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -94,6 +98,12 @@ def _vectorize(spark: SparkSession, args: Namespace) -> None:
     scoring.vectorize_collection(model_dir, passages, args.vectors_dir)
 
 
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a ready-made query over a folder of tables."""
+    result = _QUERIES[args.name](spark, args.data_dir)
+    return write_table(result, args.out_dir) if args.out_dir else result
+
+
 # Each command's function, followed by its arguments.
 COMMANDS = {
     "validate": (
@@ -145,7 +155,7 @@ COMMANDS = {
         options.FEATURES_DIR,
         options.MODELS_DIR,
         number("--fraction", tuning.TUNE_FRACTION, "share of the train set to tune on"),
-        number("--concurrent-fits", tuning.CONCURRENT_FITS, "fits at a time for each classifier"),
+        option("--concurrent-fits", "fits at a time per classifier (default: by size)", type=int),
         options.SEED,
     ),
     "scaling": (
@@ -184,4 +194,10 @@ COMMANDS = {
         option("vectors_dir", "folder for the vectors"),
         options.QUOTED,
     ),
+    "query": (
+        _query,
+        option("name", "one of %(choices)s", choices=_QUERIES, metavar="name"),
+        option("data_dir", "folder of the Parquet tables"),
+        option("--out-dir", "folder for the whole result, of which only the first rows are shown"),
+    ),
 }

@@ -22,6 +22,14 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
+def one_task_per_core(rows: DataFrame) -> DataFrame:
+    """Merge partitions, without a shuffle, for an aggregation whose partial results are large.
+
+    Every task hands on a whole sketch or vector, however few rows it has read.
+    """
+    return rows.coalesce(parallelism(rows.sparkSession))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate. It starts from file sizes and ignores filters."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

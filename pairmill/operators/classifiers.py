@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.ml import Model
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairmill.execution import timed
@@ -16,10 +16,12 @@ from pairmill.operators import naive_bayes
 from pairmill.operators.feature_profile import profile_features
 from pairmill.operators.linear_models import TrainingSet, linear_svc, logistic_regression
 from pairmill.sources.models import LINEAR_SVC, LOGISTIC_REGRESSION, NAIVE_BAYES
+from pairmill.workspace import temporary_stages
 
 LINEAR_ESTIMATORS = {LOGISTIC_REGRESSION: logistic_regression, LINEAR_SVC: linear_svc}
 
 
+@temporary_stages()
 def fit_classifiers(examples: DataFrame) -> tuple[dict[str, Model], dict[str, float]]:
     """Fit every classifier with its standard settings. Returns the models and their seconds.
 
@@ -37,11 +39,6 @@ def fit_classifiers(examples: DataFrame) -> tuple[dict[str, Model], dict[str, fl
     return models, seconds
 
 
-def margin() -> Column:
-    """By how much the score of class 1 exceeds that of class 0."""
-    return F.col("raw_1") - F.col("raw_0")
-
-
 def score(model: Model, examples: DataFrame) -> DataFrame:
     """Add the class scores `raw_0` and `raw_1` and the `prediction` to a table or stream.
 

@@ -6,8 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairmill.functions.numbers import constant_array, is_class, is_finite
-from pairmill.operators.classifiers import margin
+from pairmill.functions.numbers import constant_array, is_class, is_finite, margin
 from pairmill.operators.metrics import is_classified
 from pairmill.operators.pairs import PAIR_KEY, attach_texts, texts_for
 from pairmill.operators.ranking import top_per_group

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -63,64 +63,70 @@ class TrainingSet:
 
     Every iteration sends dense vectors to and from each task, so its fixed cost follows the vector
     length and the number of tasks. Preparing cuts both: features that never vary are left out,
-    since their coefficient is 0 anyway, and the partitions are sized by the work in them. The
-    result lies in the shared folder, so a lost executor costs a re-read and not the feature work.
+    since their coefficient is 0 anyway, and the tasks are sized by the work in them. The result
+    lies in the shared folder, so a lost executor costs a re-read and not the feature work.
 
     Attributes:
         rows: The prepared `features`, the `label` and any extra columns.
-        width: The size of the original vectors.
+        usage: That of the original examples.
         kept: For each feature of the prepared vectors, its index in the original ones.
-        tasks: The number of partitions that the rows were dealt into.
+        cores: How many of them one fit has to itself.
     """
 
     rows: DataFrame
-    width: int
+    usage: FeatureUsage
     kept: np.ndarray
-    tasks: int
+    cores: int
 
     @classmethod
     def prepare(
         cls, examples: DataFrame, usage: FeatureUsage, extra_columns: Sequence[str] = ()
     ) -> TrainingSet:
-        """Prepare examples with `example_id`, `features` and `label`.
-
-        The rows are put in an order of their own, so a fit does not depend on that of the input.
-        """
+        """Prepare examples with `example_id`, `features` and `label`."""
         if not usage.rows:
             raise ValueError("There are no examples to train on.")
-        tasks = _task_count(examples.sparkSession, usage.entries)
-        rows = examples.repartition(tasks, "example_id").sortWithinPartitions("example_id")
-        kept = np.arange(usage.width)
+        rows, kept, cores = examples, np.arange(usage.width), parallelism(examples.sparkSession)
+        if task_count(usage, cores) == 1:
+            # With few rows, the rounding that follows from their order visibly moves the SVM.
+            rows = rows.repartition(1).sortWithinPartitions("example_id")
         if 0 < len(usage.varying) <= usage.width // 2:
             kept = usage.varying
             rows = with_selected_features(rows, kept, usage.width)
         rows = rows.select(stored_form(rows), "label", *extra_columns)
         # Parquet turns the stored form into MLlib's vector type at no cost.
         schema = StructType([StructField("features", VectorUDT()), *rows.schema[1:]])
-        return cls(stage(rows, "training-set", schema), usage.width, kept, tasks)
+        return cls(stage(rows, "training-set", schema), usage, kept, cores)
+
+    def shared_by(self, fits: int) -> TrainingSet:
+        """The set for that many fits at a time, which divide the cores between them."""
+        return replace(self, cores=max(1, self.cores // fits))
+
+    def part(self, condition: Column) -> DataFrame:
+        """The prepared rows that meet `condition`, in no more partitions than a fit is worth."""
+        return self.rows.where(condition).coalesce(task_count(self.usage, self.cores))
 
     def fit(self, estimator: LinearEstimator) -> LinearModel:
         """Fit a model that applies to the original vectors."""
         model = self.fit_part(estimator, F.lit(True))
-        if len(self.kept) == self.width:
+        if len(self.kept) == self.usage.width:
             return model
-        coefficients = np.zeros(self.width)
+        coefficients = np.zeros(self.usage.width)
         coefficients[self.kept] = model.coefficients.toArray()
         return with_coefficients(model, coefficients)
 
     def fit_part(self, estimator: LinearEstimator, condition: Column) -> LinearModel:
         """Fit on the rows that meet `condition`. The model applies only to the prepared `rows`."""
-        depth = max(2, math.ceil(math.log(self.tasks, _GRADIENTS_PER_SUM)))
-        # A scan may split the stored files, and even an empty split would return a dense gradient.
-        rows = self.rows.where(condition).coalesce(self.tasks)
+        rows = self.part(condition)
         if isinstance(estimator, LinearSVC):
             rows = rows.withMetadata("label", _TWO_CLASSES)
-        return estimator.fit(rows, {estimator.aggregationDepth: depth})
+        levels = math.log(task_count(self.usage, self.cores), _GRADIENTS_PER_SUM)
+        return estimator.fit(rows, {estimator.aggregationDepth: max(2, math.ceil(levels))})
 
 
-def _task_count(spark: SparkSession, entries: int) -> int:
-    worthwhile = min(entries // _FEWEST_ENTRIES_PER_TASK, parallelism(spark))
-    return max(1, worthwhile, math.ceil(entries / _MOST_ENTRIES_PER_TASK))
+def task_count(usage: FeatureUsage, cores: int) -> int:
+    """The tasks of one iteration: one per core, unless that makes them too small or too large."""
+    worthwhile = min(usage.entries // _FEWEST_ENTRIES_PER_TASK, cores)
+    return max(1, worthwhile, math.ceil(usage.entries / _MOST_ENTRIES_PER_TASK))
 
 
 def coefficient_table(spark: SparkSession, usage: FeatureUsage, model: LinearModel) -> DataFrame:

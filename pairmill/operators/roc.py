@@ -14,9 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairmill.execution import parallelism
-from pairmill.functions.numbers import constant_array, is_class, is_finite
-from pairmill.operators.classifiers import margin
+from pairmill.execution import one_task_per_core, parallelism
+from pairmill.functions.numbers import constant_array, is_class, is_finite, margin
 from pairmill.operators.joins import lookup
 from pairmill.workspace import stage
 
@@ -33,11 +32,9 @@ def _with_range(scores: DataFrame, by: Sequence[str], ranges: int) -> DataFrame:
 
     A score that equals a cut has a range to itself, so a mass of ties never swells another range.
     """
-    spark = scores.sparkSession
     quantiles = constant_array(np.arange(1, ranges + 1) / ranges, "double")
     cuts = F.array_distinct(F.percentile_approx("score", quantiles, ranges * _CUT_ACCURACY))
-    # One task merges a group's sketches, so there is one per core and not one per input file.
-    per_group = scores.coalesce(parallelism(spark)).groupBy(*by).agg(cuts.alias("cuts"))
+    per_group = one_task_per_core(scores).groupBy(*by).agg(cuts.alias("cuts"))
     # Stored, because a sketch that is computed again may cut elsewhere.
     ranged = lookup(scores, stage(per_group, "score-cuts"), by).withColumn("below", F.lit(0))
 
@@ -82,7 +79,8 @@ def _usable(scored: DataFrame, by: Sequence[str], score: str) -> DataFrame:
 
 
 def _sorting_ranges(scored: DataFrame) -> int:
-    return 4 * parallelism(scored.sparkSession)
+    """Enough to keep all cores busy, but no more than a sketch of fixed size can place."""
+    return min(4 * parallelism(scored.sparkSession), BINS)
 
 
 def _exact_areas(scores: DataFrame, by: Sequence[str]) -> DataFrame:

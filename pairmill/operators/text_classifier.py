@@ -11,17 +11,14 @@ from pairmill.functions.text import SEPARATOR
 from pairmill.operators.classifiers import score
 from pairmill.operators.joins import lookup, sample_of
 from pairmill.operators.linear_models import REG_PARAM, TrainingSet, logistic_regression
-from pairmill.operators.pairs import PAIR_KEY, is_present, texts_for
+from pairmill.operators.pairs import is_present, texts_for, with_example_id
 from pairmill.operators.tfidf import FeatureSettings, feature_usage, fit_and_vectorize, vectorize
+from pairmill.workspace import temporary_stages
 
 MAX_ITER = 20
 
 
-def with_example_id(pairs: DataFrame) -> DataFrame:
-    """Add an `example_id` that stays with a pair from run to run: a 64-bit hash of its key."""
-    return pairs.withColumn("example_id", F.xxhash64(*PAIR_KEY))
-
-
+@temporary_stages()
 def fit_text_classifier(
     pairs: DataFrame,
     settings: FeatureSettings,

@@ -13,7 +13,7 @@ from pyspark.ml.feature import IDF, HashingTF, IDFModel, RegexTokenizer, StopWor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairmill.execution import parallelism
+from pairmill.execution import one_task_per_core
 from pairmill.functions import text
 from pairmill.functions.vectors import NUM_FEATURES
 from pairmill.operators.feature_profile import FeatureUsage
@@ -70,8 +70,7 @@ def vectorize(model: PipelineModel, documents: DataFrame, output: str = "feature
 
 def _fit_weights(counts: DataFrame, settings: FeatureSettings) -> IDFModel:
     weights = IDF(inputCol="counts", outputCol="features", minDocFreq=settings.min_doc_freq)
-    # Every task returns a dense vector, so there is one per core and not one per input file.
-    return weights.fit(counts.coalesce(parallelism(counts.sparkSession)))
+    return weights.fit(one_task_per_core(counts))
 
 
 def fit_feature_model(documents: DataFrame, settings: FeatureSettings) -> PipelineModel:

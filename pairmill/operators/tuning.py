@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import product
+from statistics import fmean, pstdev
 
-import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.param import Param
 from pyspark.ml.tuning import CrossValidatorModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairmill.execution import run_together
+from pairmill.execution import run_together, timed
 from pairmill.functions.draws import DEFAULT_SEED
 from pairmill.operators.classifiers import LINEAR_ESTIMATORS
 from pairmill.operators.feature_profile import FeatureUsage
-from pairmill.operators.linear_models import LinearEstimator, TrainingSet
+from pairmill.operators.linear_models import LinearEstimator, TrainingSet, task_count
 from pairmill.operators.sampling import FOLDS, with_fold
 from pairmill.sources.models import LINEAR_SVC, LOGISTIC_REGRESSION
 
+_MOST_CONCURRENT_FITS = 8
+
 
 @dataclass(frozen=True, order=True)
 class Candidate:
@@ -46,11 +50,19 @@ GRIDS = {
 
 @dataclass(frozen=True)
 class Search:
-    """A finished search: each candidate's mean held-out ROC area, the best one and its refit."""
+    """One model's finished search.
+
+    Attributes:
+        mean_auc: Each candidate's mean held-out ROC area.
+        best: The winning candidate.
+        model: Its refit on all folds, together with the grid and the mean scores.
+        seconds: The times of all the search's fits, added up.
+    """
 
     mean_auc: dict[Candidate, float]
     best: Candidate
     model: CrossValidatorModel
+    seconds: float
 
 
 def in_folds(examples: DataFrame, usage: FeatureUsage, seed: int = DEFAULT_SEED) -> TrainingSet:
@@ -59,36 +71,41 @@ def in_folds(examples: DataFrame, usage: FeatureUsage, seed: int = DEFAULT_SEED)
 
 
 def cross_validate(
-    train: TrainingSet, name: str, grid: Sequence[Candidate], concurrent_fits: int = 1
-) -> Search:
-    """Find the named model's best candidate on a set `in_folds`, and refit it on all folds.
+    train: TrainingSet, grids: Mapping[str, Sequence[Candidate]], concurrent_fits: int | None = None
+) -> dict[str, Search]:
+    """Find each named model's best candidate on a set `in_folds`, and refit it on all folds.
 
     PySpark's `CrossValidator` is not used: its threads share one set of job properties, which makes
     concurrent fits fail now and then, and it waits for each fold before it starts the next.
     """
-    candidates = sorted(grid)
-    estimator = LINEAR_ESTIMATORS[name]()
-    params = {candidate: _params(estimator, candidate) for candidate in candidates}
-    # Without bins the area is exact, and so the same for any partitioning.
-    evaluator = BinaryClassificationEvaluator(numBins=0)
+    spark, at_once = train.rows.sparkSession, concurrent_fits or _worthwhile_fits(train)
+    cells = [(name, *cell) for name in grids for cell in product(grids[name], range(FOLDS))]
+    fits = (partial(timed, _held_out_area, train.shared_by(at_once), *cell) for cell in cells)
+    results = run_together(spark, *fits, at_once=at_once)
 
-    def held_out_area(candidate: Candidate, fold: int) -> float:
-        is_held_out = F.col("fold") == fold
-        model = train.fit_part(estimator.copy(params[candidate]), ~is_held_out)
-        return evaluator.copy().evaluate(model.transform(train.rows.where(is_held_out)))
+    areas = {name: defaultdict(list) for name in grids}
+    seconds = dict.fromkeys(grids, 0.0)
+    for (name, candidate, _), (area, took) in zip(cells, results):
+        areas[name][candidate].append(area)
+        seconds[name] += took
 
-    fits = (partial(held_out_area, *cell) for cell in product(candidates, range(FOLDS)))
-    areas = run_together(train.rows.sparkSession, *fits, at_once=concurrent_fits)
-    by_candidate = np.reshape(areas, (len(candidates), FOLDS))
-    means, deviations = by_candidate.mean(axis=1).tolist(), by_candidate.std(axis=1).tolist()
-    best = candidates[np.argmax(means)]
+    refitted = train.shared_by(min(at_once, len(grids)))
+    refits = (partial(_conclude, refitted, name, areas[name], seconds[name]) for name in grids)
+    return dict(zip(grids, run_together(spark, *refits, at_once=at_once)))
 
-    model = CrossValidatorModel(train.fit(estimator.copy(params[best])), means, None, deviations)
-    model.set(model.estimator, estimator)
-    model.set(model.estimatorParamMaps, list(params.values()))
-    model.set(model.evaluator, evaluator)
-    model.set(model.numFolds, FOLDS)
-    return Search(dict(zip(candidates, means)), best, model)
+
+def _worthwhile_fits(train: TrainingSet) -> int:
+    """As many as give each core two tasks, since a fit pauses between its iterations.
+
+    More would gain nothing, and each of them caches its own copy of the rows.
+    """
+    fewest_tasks = task_count(train.usage, cores=1)
+    return min(math.ceil(2 * train.cores / fewest_tasks), _MOST_CONCURRENT_FITS)
+
+
+def _evaluator() -> BinaryClassificationEvaluator:
+    # Without bins the area is exact, and so the same for any partitioning.
+    return BinaryClassificationEvaluator(numBins=0)
 
 
 def _params(estimator: LinearEstimator, candidate: Candidate) -> dict[Param, float]:
@@ -98,3 +115,27 @@ def _params(estimator: LinearEstimator, candidate: Candidate) -> dict[Param, flo
     elif candidate.elastic_net:
         raise ValueError(f"{type(estimator).__name__} has no L1 penalty.")
     return params
+
+
+def _held_out_area(train: TrainingSet, name: str, candidate: Candidate, fold: int) -> float:
+    estimator, is_held_out = LINEAR_ESTIMATORS[name](), F.col("fold") == fold
+    model = train.fit_part(estimator.copy(_params(estimator, candidate)), ~is_held_out)
+    return _evaluator().evaluate(model.transform(train.part(is_held_out)))
+
+
+def _conclude(
+    train: TrainingSet, name: str, areas: Mapping[Candidate, Sequence[float]], seconds: float
+) -> Search:
+    """Choose among the candidates by their areas on each fold, and refit the winner."""
+    mean_auc = {candidate: fmean(areas[candidate]) for candidate in sorted(areas)}
+    best = max(mean_auc, key=mean_auc.get)
+    estimator = LINEAR_ESTIMATORS[name]()
+    winner, refitting = timed(train.fit, estimator.copy(_params(estimator, best)))
+
+    deviations = [pstdev(areas[candidate]) for candidate in mean_auc]
+    model = CrossValidatorModel(winner, list(mean_auc.values()), None, deviations)
+    model.set(model.estimator, estimator)
+    model.set(model.estimatorParamMaps, [_params(estimator, candidate) for candidate in mean_auc])
+    model.set(model.evaluator, _evaluator())
+    model.set(model.numFolds, FOLDS)
+    return Search(mean_auc, best, model, seconds + refitting)

@@ -10,9 +10,8 @@ from pyspark.sql import SparkSession
 from pairmill.execution import run_together
 from pairmill.functions.draws import DEFAULT_SEED
 from pairmill.operators import tfidf
-from pairmill.operators.pairs import PAIR_KEY, is_labelled_text
+from pairmill.operators.pairs import PAIR_KEY, is_labelled_text, with_example_id
 from pairmill.operators.sampling import TRAIN_RATIO, in_train
-from pairmill.operators.text_classifier import with_example_id
 from pairmill.operators.tfidf import FeatureSettings
 from pairmill.sources.feature_sets import FeatureFolder
 from pairmill.sources.models import save_model

@@ -14,7 +14,6 @@ from pairmill.sources.tables import write_table
 from pairmill.workspace import stage, temporary_stages
 
 
-@temporary_stages()
 def save_text_classifier(
     spark: SparkSession,
     dataset_dir: str,

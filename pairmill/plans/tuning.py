@@ -5,12 +5,10 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairmill.execution import run_together, timed
 from pairmill.functions.draws import DEFAULT_SEED
 from pairmill.operators.classifiers import score, stack_by_model
 from pairmill.operators.feature_profile import profile_features
@@ -18,14 +16,13 @@ from pairmill.operators.roc import roc_auc
 from pairmill.operators.sampling import in_sample
 from pairmill.operators.tuning import GRIDS, Candidate, Search, cross_validate, in_folds
 from pairmill.sources.feature_sets import FeatureFolder
-from pairmill.sources.models import save_model
+from pairmill.sources.models import save_models
 from pairmill.sources.tables import small_table
 from pairmill.workspace import stage, temporary_stages
 
 log = logging.getLogger(__name__)
 
 TUNE_FRACTION = 0.5
-CONCURRENT_FITS = 4
 
 _GRID_SCHEMA = (
     "model string, reg_param double, elastic_net double, max_iter int, mean_auc double, "
@@ -73,24 +70,19 @@ def tune(
     features: FeatureFolder,
     models_dir: str,
     fraction: float = TUNE_FRACTION,
-    concurrent_fits: int = CONCURRENT_FITS,
+    concurrent_fits: int | None = None,
     seed: int = DEFAULT_SEED,
     grids: Mapping[str, Sequence[Candidate]] = GRIDS,
 ) -> TuningResult:
     """Search each model's grid on a `fraction` of the train set, replacing earlier output.
 
-    The searches run side by side, each with up to `concurrent_fits` fits at a time. A winner is
+    Unless given, the number of `concurrent_fits` follows from the size of the data. A winner is
     saved under its model's name as a `CrossValidatorModel`, with its grid and mean scores.
     """
     sample = features.read_train(spark).where(in_sample(["example_id"], fraction, seed))
     profile = profile_features(sample)
-    train = in_folds(sample, profile, seed)
-
-    def search_and_save(name: str) -> Search:
-        search, seconds = timed(cross_validate, train, name, grids[name], concurrent_fits)
-        save_model(search.model, f"{models_dir}/{name}")
-        log.info("Tuned %s in %.1f s; the best is %s", name, seconds, search.best)
-        return search
-
-    searches = run_together(spark, *(partial(search_and_save, name) for name in grids))
-    return TuningResult(dict(zip(grids, searches)), profile.rows)
+    searches = cross_validate(in_folds(sample, profile, seed), grids, concurrent_fits)
+    save_models(spark, {name: search.model for name, search in searches.items()}, models_dir)
+    for name, search in searches.items():
+        log.info("The fits of %s took %.1f s; the best is %s", name, search.seconds, search.best)
+    return TuningResult(searches, profile.rows)

@@ -4,3 +4,28 @@ Each takes `(spark, data_dir)` and returns a DataFrame. What it stores goes to a
 the session's shared folder. Where plain SQL can state a result, that SQL stands beside the query
 in DuckDB's dialect, as an independent definition that the tests compare it with.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+from typing import get_type_hints
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_SIGNATURE = {"spark": SparkSession, "data_dir": str, "return": DataFrame}
+
+
+def by_name() -> dict[str, Query]:
+    """All queries, which are this package's public functions that have the signature of one."""
+    names = (f"{__name__}.{module.name}" for module in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in map(importlib.import_module, names)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and get_type_hints(function) == _SIGNATURE
+    }

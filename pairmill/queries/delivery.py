@@ -12,14 +12,14 @@ from pairmill.plans.validation import validate
 from pairmill.sources import delivery
 from pairmill.sources.delivery import COLLECTION, LAYOUTS, QRELS, QUERIES, FileLayout
 from pairmill.sources.tables import read_table
-from pairmill.workspace import new_folder
+from pairmill.workspace import new_folder, staging_folder
 
 
 def delivered_files(
     spark: SparkSession, data_dir: str, layouts: Sequence[FileLayout] = LAYOUTS
 ) -> str:
     """Restore the delivery's files, line for line, and return the folder that holds them."""
-    raw_dir = new_folder(spark, "delivery")
+    raw_dir = staging_folder(spark, "delivery")
     delivery.unpack(read_table(spark, data_dir, "tsv_lines"), raw_dir, layouts)
     return raw_dir
 

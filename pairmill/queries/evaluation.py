@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pairmill.functions.numbers import margin
 from pairmill.operators import diagnostics, metrics, roc
-from pairmill.operators.classifiers import margin
 from pairmill.queries import sql
 from pairmill.sources.reports import write_report
 from pairmill.sources.tables import read_raw_tables, read_table

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairmill.execution import run_together
-from pairmill.functions.numbers import sigmoid
+from pairmill.functions.numbers import margin, sigmoid
 from pairmill.functions.vectors import NUM_FEATURES, with_ml_vectors
 from pairmill.operators import naive_bayes, tfidf
-from pairmill.operators.classifiers import fit_classifiers, margin, score, stack_by_model
+from pairmill.operators.classifiers import fit_classifiers, score, stack_by_model
 from pairmill.operators.feature_profile import FeatureProfile, profile_features
 from pairmill.operators.linear_models import (
     LinearEstimator,
@@ -33,9 +33,10 @@ from pairmill.queries.features import feature_settings
 from pairmill.sources.feature_sets import FeatureFolder
 from pairmill.sources.models import CLASSIFIERS, load_classifier, save_model
 from pairmill.sources.tables import read_raw_tables, read_table, table_path
-from pairmill.workspace import new_folder
+from pairmill.workspace import new_folder, temporary_stages
 
 
+@temporary_stages()
 def _fit_linear(
     spark: SparkSession, data_dir: str, estimator: LinearEstimator
 ) -> tuple[FeatureProfile, LinearModel]:
@@ -44,6 +45,7 @@ def _fit_linear(
     return profile, TrainingSet.prepare(examples, profile).fit(estimator)
 
 
+@temporary_stages()
 def raw_files_to_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ingest, feature building and training on the delivery: sizes and quality per model."""
     raw_dir, out_dir = delivered_files(spark, data_dir), new_folder(spark, "end-to-end")

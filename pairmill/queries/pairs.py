@@ -14,7 +14,7 @@ from pairmill.queries import sql
 from pairmill.queries.delivery import delivered_files
 from pairmill.sources.pair_dataset import COLUMNS, write_pairs
 from pairmill.sources.tables import read_raw_tables, read_table
-from pairmill.workspace import new_folder, stage
+from pairmill.workspace import new_folder, stage, temporary_stages
 
 WORKING_SET_QUERIES = 20_000
 SEVERAL_NEGATIVES = 3
@@ -25,6 +25,7 @@ def _judged_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.with_known_key(pairs.judged_pairs(qrels), queries, "qid", sample_of(qrels))
 
 
+@temporary_stages()
 def ingest_pair_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the delivery: the stored dataset of its positives and one drawn negative per query."""
     out_dir = new_folder(spark, "ingest")
@@ -32,6 +33,7 @@ def ingest_pair_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest(spark, raw_dir, f"{out_dir}/pairs", f"{out_dir}/sample").pairs
 
 
+@temporary_stages()
 def build_complete_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored dataset with both texts in every row, and negatives from all judged passages."""
     settings = PairSettings(pool_fraction=1, avoid_positives=True, require_texts=True)

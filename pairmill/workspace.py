@@ -39,18 +39,23 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/pairmill/{purpose}-{uuid.uuid4().hex}"
 
 
+def staging_folder(spark: SparkSession, purpose: str) -> str:
+    """A `new_folder` that lasts only as long as the enclosing `temporary_stages`, if any."""
+    path = new_folder(spark, purpose)
+    if cleanup := _cleanup.get():
+        file_system, own_folder = files.locate(spark, path)
+        cleanup.callback(file_system.delete, own_folder, True)
+    return path
+
+
 def stage(rows: DataFrame, purpose: str, schema: StructType | None = None) -> DataFrame:
-    """Write `rows` as a table in the shared folder and return that table, under `schema` if given.
+    """Write `rows` as a table in a `staging_folder` and return it, under `schema` if given.
 
-    Later steps read it instead of recomputing it, and the optimizer sees its true size. The table
-    stays unless it is staged within `temporary_stages`.
+    Later steps read it instead of recomputing it, and the optimizer sees its true size.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, purpose)
+    path = staging_folder(spark, purpose)
     rows.write.parquet(path)
-    if cleanup := _cleanup.get():
-        file_system, just_written = files.locate(spark, path)
-        cleanup.callback(file_system.delete, just_written, True)
     return spark.read.schema(schema or rows.schema).parquet(path)
 
 

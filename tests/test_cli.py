@@ -5,6 +5,7 @@ import shlex
 import pytest
 
 from pairmill.cli import build_parser, jobs, main, streams
+from pairmill.queries.pairs import clean_queries
 from pairmill.sources.feature_sets import FeatureFolder
 from pairmill.sources.models import NAIVE_BAYES, load_classifier
 from pairmill.sources.pair_dataset import read_pairs
@@ -75,3 +76,8 @@ def test_a_stored_test_set_can_be_scored_as_a_stream(spark, run, work):
     (metrics,) = (row for row in read_csv_report(work / "metrics") if row["model"] == "linear_svc")
     right = sum(row.prediction == row.label for row in scores)
     assert right / len(scores) == pytest.approx(float(metrics["accuracy"]))
+
+
+def test_a_query_is_run_by_name_and_stored(spark, odd_dir, tmp_path):
+    main(["query", "clean_queries", odd_dir, "--out-dir", str(tmp_path)])
+    assert rows_of(spark.read.parquet(str(tmp_path))) == rows_of(clean_queries(spark, odd_dir))

@@ -1,7 +1,6 @@
 """Every query that has an SQL definition returns what that SQL does."""
 
-import importlib
-import pkgutil
+import inspect
 
 import pytest
 
@@ -10,11 +9,9 @@ from tests.support.results import assert_matches_sql
 
 
 def _definitions():
-    for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        members = vars(importlib.import_module(found.name))
-        for name, query in members.items():
-            if sql := members.get(f"{name.upper()}_SQL"):
-                yield pytest.param(query, sql, id=name)
+    for name, query in queries.by_name().items():
+        if sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None):
+            yield pytest.param(query, sql, id=name)
 
 
 pytestmark = pytest.mark.parametrize(("query", "sql"), list(_definitions()))
