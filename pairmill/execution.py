@@ -55,12 +55,15 @@ def run_together(
 
     Each gets its own copy of the caller's job group and tags, so cancelling the caller cancels it.
     """
-    with ThreadPoolExecutor(max_workers=at_once or len(actions)) as threads:
+    threads = ThreadPoolExecutor(max_workers=at_once or len(actions))
+    try:
         running = [
             threads.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for action in actions
         ]
         return [action.result() for action in running]
+    finally:
+        threads.shutdown(cancel_futures=True)
 
 
 @contextmanager

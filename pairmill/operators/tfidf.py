@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import IDF, HashingTF, IDFModel, RegexTokenizer, StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -70,7 +71,14 @@ def vectorize(model: PipelineModel, documents: DataFrame, output: str = "feature
 
 def _fit_weights(counts: DataFrame, settings: FeatureSettings) -> IDFModel:
     weights = IDF(inputCol="counts", outputCol="features", minDocFreq=settings.min_doc_freq)
-    return weights.fit(one_task_per_core(counts))
+    try:
+        return weights.fit(one_task_per_core(counts))
+    except Py4JJavaError:
+        if not counts.isEmpty():
+            raise
+    # MLlib refuses to learn from no document. One without terms leaves all weights at 0 as well.
+    blank = counts.sparkSession.range(1).select(F.lit("").alias("text"))
+    return weights.fit(count_buckets(term_counter(settings), blank))
 
 
 def fit_feature_model(documents: DataFrame, settings: FeatureSettings) -> PipelineModel:

@@ -67,10 +67,12 @@ def parse_lines(lines: DataFrame, layout: FileLayout) -> DataFrame:
         text = F.get("fields", position)
         return _strict_integer(text) if name in layout.integers else F.nullif(text, F.lit(""))
 
+    row = F.struct(*(field(place, name).alias(name) for place, name in enumerate(layout.fields)))
     return (
         lines.where(~_is_blank(F.col("line")))
         .select(F.split("line", "\t", len(layout.fields) + 1).alias("fields"))
-        .select(*(field(position, name).alias(name) for position, name in enumerate(layout.fields)))
+        # Later filters stay above a generator. Pushed below, each would split the line again.
+        .select(F.inline(F.array(row)))
     )
 
 
@@ -140,8 +142,10 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
     for layout in LAYOUTS:
         in_file = F.col("file_name") == layout.file_name
         fault = fault.when(in_file, _first_fault(layout, F.col("line"), fields))
+    # Exploding drops the sound lines like a filter, which would split a line anew for every test.
+    if_faulty = F.explode(F.when(F.col("fault").isNotNull(), F.array("fault")))
     return (
         lines.withColumn("fields", F.split("line", "\t"))
-        .select(*lines.columns, F.size(fields).alias("field_count"), fault.alias("fault"))
-        .where(F.col("fault").isNotNull())
+        .withColumn("fault", fault)
+        .select(*lines.columns, F.size(fields).alias("field_count"), if_faulty.alias("fault"))
     )

@@ -6,9 +6,6 @@ from pyspark.sql import SparkSession
 from pairmill.execution import session_setting
 from tests.support import tables
 
-# Thousands of tiny jobs never repay the JVM's optimising compiler.
-_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +14,6 @@ def spark(tmp_path_factory):
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", _QUICK_START)
         # Far from UTC, so that a date which follows the session's zone comes out wrong.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.ui.enabled", "false")

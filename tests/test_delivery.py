@@ -46,6 +46,7 @@ def test_a_table_of_lines_unpacks_to_the_same_files(spark, raw_dir, tmp_path):
 
 
 def test_validation_stores_faulty_lines_unchanged_and_counts_them(spark, tmp_path):
+    # Made up for the test, and mostly broken on purpose.
     files = {
         "queries.train.tsv": ["1\tsound", "2\t", " \t", ""],
         "qrels.train.tsv": ["1\t0\t1\t", "1\t0\t\t1", "1\t0\t1\t1.0", "1 0 1 1"],

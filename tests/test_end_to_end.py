@@ -87,6 +87,7 @@ class TestProgress:
 
     def test_a_half_written_note_counts_as_none(self, run, tmp_path):
         (tmp_path / "progress/.b.json.crc").unlink()
+        # Made up for the test: a note that breaks off.
         (tmp_path / "progress/b.json").write_text('{"inputs": ')
         assert run() == "bc"
 

@@ -142,6 +142,13 @@ def test_reports_keep_their_rows_without_any_term(spark, empty_dir):
     assert [row[1:] for row in rows_of(vocabulary_size_approx(spark, empty_dir))] == [(0, 0)] * 3
 
 
+@pytest.mark.parametrize(
+    "query", [queries.fit_hashed_idf, queries.build_tfidf_features, queries.tfidf_fit_on_train]
+)
+def test_no_pairs_give_no_weights(spark, empty_dir, query):
+    assert rows_of(query(spark, empty_dir)) == []
+
+
 @pytest.mark.parametrize("table_bytes", [0, 1 << 40])
 def test_plain_vectors_become_mllib_vectors_exactly(spark, odd_dir, monkeypatch, table_bytes):
     monkeypatch.setattr(vectors, "estimated_bytes", lambda _: table_bytes)

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from pairmill.queries import evaluation, features, pairs, quality, sampling, terms
+from pairmill.sources.delivery import QRELS, faulty_lines, parse_lines
+from pairmill.sources.tables import read_table
 
 
 @pytest.fixture
@@ -43,6 +45,11 @@ def test_a_text_is_tokenized_once(plan_of, query):
     assert plan_of(query).count("regexp_extract_all") == 1
 
 
+@pytest.mark.parametrize("step", [faulty_lines, lambda lines: parse_lines(lines, QRELS).dropna()])
+def test_a_line_is_split_once(plan_of, step):
+    assert plan_of(lambda *args: step(read_table(*args, "tsv_lines"))).count("split(") == 1
+
+
 @pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize(
     "query", [pairs.draw_negatives, pairs.draw_several_negatives, evaluation.roc_curve]
