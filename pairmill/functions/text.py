@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.ml.feature import StopWordsRemover
@@ -50,6 +51,12 @@ def without_stop_words(words: Column | str, stop_words: Iterable[str]) -> Column
     return F.filter(words, lambda token: is_term(token, stop_words))
 
 
+def has_term(text: Column | str, stop_words: Iterable[str]) -> Column:
+    """Whether `text` has an ASCII token that is no stop word. The search ends at the first one."""
+    possible = (word for word in lower_cased(stop_words) if re.fullmatch(ASCII_WORD, word, re.A))
+    return F.lower(text).rlike(rf"(?<!\w)(?!(?:{'|'.join(possible)})(?!\w))\w")
+
+
 def idf(df: Column, documents: Column, min_doc_freq: int = MIN_DOC_FREQ) -> Column:
     """The smoothed inverse document frequency, or 0 for a term that is too rare."""
     return F.when(df >= min_doc_freq, F.log((documents + 1) / (df + 1))).otherwise(0.0)

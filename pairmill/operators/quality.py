@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairmill.functions.numbers import is_class, sum_if
-from pairmill.functions.text import SEPARATOR_TERM, is_term, tokens
+from pairmill.functions.text import SEPARATOR_TERM, has_term
 from pairmill.operators.joins import lookup, sample_of
 from pairmill.operators.pairs import (
     PAIR_KEY,
@@ -126,19 +126,15 @@ def split_leakage(pairs: DataFrame, splits: Mapping[str, Column]) -> DataFrame:
 
 def with_text_state(pairs: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """Add `state`: "usable", or the first reason why the text gives a classifier nothing."""
-
-    def has_term(besides: Sequence[str]) -> Column:
-        return F.exists("tokens", lambda token: is_term(token, [*stop_words, *besides]))
-
     state = (
-        F.when(has_term(besides=[SEPARATOR_TERM]), "usable")
-        .when(F.col("text").isNull(), "null_text")
-        .when(F.trim("text") == "", "empty")
-        .when(F.size("tokens") == 0, "no_tokens")
-        .when(has_term(besides=[]), "only_separator")
-        .otherwise("only_stop_words")
+        F.when(has_term("text", [*stop_words, SEPARATOR_TERM]), "usable")
+        .when(has_term("text", stop_words), "only_separator")
+        .when(has_term("text", []), "only_stop_words")
+        .when(F.trim("text") != "", "no_tokens")
+        .when(is_present("text"), "empty")
+        .otherwise("null_text")
     )
-    return pairs.withColumn("tokens", tokens("text")).withColumn("state", state).drop("tokens")
+    return pairs.withColumn("state", state)
 
 
 def subset_sizes(pairs: DataFrame, query_limits: Sequence[int]) -> DataFrame:

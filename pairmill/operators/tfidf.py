@@ -7,16 +7,15 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import IDF, HashingTF, IDFModel, RegexTokenizer, StopWordsRemover
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairmill.execution import one_task_per_core
 from pairmill.functions import text
-from pairmill.functions.vectors import NUM_FEATURES
+from pairmill.functions.vectors import NUM_FEATURES, vector_parts
 from pairmill.operators.feature_profile import FeatureUsage
 from pairmill.workspace import cached
 
@@ -115,11 +114,18 @@ def feature_usage(model: PipelineModel) -> FeatureUsage:
     return FeatureUsage(rows=documents, width=len(idf), varying=weighted, entries=round(df.sum()))
 
 
-def bucket_weights(spark: SparkSession, model: PipelineModel) -> DataFrame:
-    """What a feature model has learned: `df` and `idf` of each `bucket` that it has seen."""
+def bucket_weights(model: PipelineModel, vectors: DataFrame) -> DataFrame:
+    """`df` and `idf` of each `bucket` in the `vectors` that a feature model was fitted on.
+
+    The model forgets the frequencies of rare buckets, but the vectors still list them with a 0.
+    """
     weights = _weights_of(model)
-    df = np.asarray(weights.docFreq, dtype=np.int64)
-    seen = np.flatnonzero(df).astype(np.int32)
-    table = pa.table({"bucket": seen, "df": df[seen], "idf": weights.idf.toArray()[seen]})
     documents = F.lit(weights.numDocs).cast("bigint")
-    return spark.createDataFrame(table).withColumn("document_count", documents)
+    _, indices, _ = vector_parts(vectors, "features")
+    return (
+        vectors.select(F.explode(indices).alias("bucket"))
+        .groupBy("bucket")
+        .agg(F.count("*").alias("df"))
+        .withColumn("idf", text.idf(F.col("df"), documents, weights.getMinDocFreq()))
+        .withColumn("document_count", documents)
+    )

@@ -16,7 +16,7 @@ from pairmill.plans.scoring import vectorize_collection
 from pairmill.sources.feature_sets import FeatureFolder
 from pairmill.sources.models import save_model
 from pairmill.sources.tables import read_stop_words, read_table, table_path
-from pairmill.workspace import new_folder
+from pairmill.workspace import new_folder, stage
 
 VECTOR_SIZES = (1 << 14, 1 << 16, 1 << 18, 1 << 20)
 
@@ -61,10 +61,10 @@ def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_hashed_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the feature model, and list the weight that it gives each bucket."""
-    documents = _labelled_texts(spark, data_dir)
-    model = tfidf.fit_feature_model(documents, feature_settings(spark, data_dir))
-    save_model(model, new_folder(spark, "feature-model"))
-    return tfidf.bucket_weights(spark, model)
+    documents = _labelled_texts(spark, data_dir).select("text")
+    with tfidf.fit_and_vectorize(documents, feature_settings(spark, data_dir)) as (model, vectors):
+        save_model(model, new_folder(spark, "feature-model"))
+        return stage(tfidf.bucket_weights(model, vectors), "bucket-weights")
 
 
 def apply_saved_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,6 +106,9 @@ def _labelled_pairs():
         rows.append((qid, str(n), query, passage, f"{query} [SEP] {passage}", known))
     for n, text in enumerate([*ODD_TEXTS, "\t padded \n", "\t\n"]):
         rows += [(f"0{n}", f"odd {label}", text, text, text, label) for label in (0, 1, 2, None)]
+    for label in (0, 1, None):
+        rare = f"word1 only_in_{label} only_in_{label} in_two_labelled"
+        rows.append(("rare", str(label), None, rare, rare, label))
     return rows
 
 

@@ -39,10 +39,11 @@ def test_work_on_single_rows_needs_neither_a_shuffle_nor_python(plan_of, query):
 
 
 @pytest.mark.parametrize(
-    "query", [terms.remove_stop_words, terms.top_terms_by_label, quality.empty_text_report]
+    ("query", "times"),
+    [(terms.remove_stop_words, 1), (terms.top_terms_by_label, 1), (quality.empty_text_report, 0)],
 )
-def test_a_text_is_tokenized_once(plan_of, query):
-    assert plan_of(query).count("regexp_extract_all") == 1
+def test_a_text_is_tokenized_no_more_often_than_needed(plan_of, query, times):
+    assert plan_of(query).count("regexp_extract_all") == times
 
 
 @pytest.mark.parametrize("step", [faulty_lines, lambda lines: parse_lines(lines, QRELS).dropna()])
