@@ -6,6 +6,9 @@ other tools write. Everything in this library that takes features accepts either
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -68,6 +71,25 @@ def with_ml_vectors(rows: DataFrame, column: str = "features") -> DataFrame:
     return rows.withColumn(column, parsed[column])
 
 
+def _place_among(kept: np.ndarray, width: int) -> Callable[[Column], Column]:
+    """A function from a feature to its place among those `kept`, or to null if it is not one.
+
+    It counts the bits of a bitmap. A lookup table would put `width` numbers into every task.
+    """
+    is_kept = np.zeros((math.ceil(width / 64), 64), dtype=bool)
+    is_kept.flat[kept] = True
+    words = constant_array(np.packbits(is_kept, bitorder="little").view("<i8"), "bigint")
+    kept_to_end_of = constant_array(is_kept.sum(axis=1).cumsum(), "int")
+
+    def place(feature: Column) -> Column:
+        word = F.shiftright(feature, 6)
+        from_feature_on = F.call_function("shiftrightunsigned", words[word], feature % 64)
+        kept_before = kept_to_end_of[word] - F.bit_count(from_feature_on)
+        return F.when(from_feature_on.bitwiseAND(1) == 1, kept_before)
+
+    return place
+
+
 def with_selected_features(
     rows: DataFrame, kept: np.ndarray, width: int, column: str = "features"
 ) -> DataFrame:
@@ -75,13 +97,10 @@ def with_selected_features(
 
     The work follows the listed entries. MLlib's `VectorSlicer` walks all of `kept` for every row.
     """
-    renumbering = np.full(width, -1)
-    renumbering[kept] = np.arange(len(kept))
-    new_index = constant_array(renumbering, "int")
     _, indices, values = vector_parts(rows, column)
-    renumbered = F.transform(indices, lambda index: new_index[index])
+    renumbered = F.transform(indices, _place_among(kept, width))
     entries = F.arrays_zip(renumbered.alias("indices"), values.alias("values"))
-    selected = rows.withColumn(column, F.filter(entries, lambda entry: entry["indices"] >= 0))
+    selected = rows.withColumn(column, F.filter(entries, lambda each: each["indices"].isNotNull()))
     lists = (F.col(column)[name].alias(name) for name in ("indices", "values"))
     return selected.withColumn(column, F.struct(F.lit(len(kept)).alias("size"), *lists))
 

@@ -68,9 +68,9 @@ class TrainingSet:
 
     Attributes:
         rows: The prepared `features`, the `label` and any extra columns.
-        usage: That of the original examples.
+        usage: The feature usage of the original examples.
         kept: For each feature of the prepared vectors, its index in the original ones.
-        cores: How many of them one fit has to itself.
+        cores: The number of cores that one fit has to itself.
     """
 
     rows: DataFrame
@@ -87,7 +87,7 @@ class TrainingSet:
             raise ValueError("There are no examples to train on.")
         rows, kept, cores = examples, np.arange(usage.width), parallelism(examples.sparkSession)
         if task_count(usage, cores) == 1:
-            # With few rows, the rounding that follows from their order visibly moves the SVM.
+            # A set this small is put in a fixed order, so that even the rounding of a fit repeats.
             rows = rows.repartition(1).sortWithinPartitions("example_id")
         if 0 < len(usage.varying) <= usage.width // 2:
             kept = usage.varying

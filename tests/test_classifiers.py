@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -11,11 +12,18 @@ from pyspark.ml.functions import array_to_vector
 from pairmill.functions.vectors import with_ml_vectors
 from pairmill.operators import naive_bayes
 from pairmill.operators.classifiers import fit_classifiers, score
-from pairmill.operators.feature_profile import profile_features
-from pairmill.operators.linear_models import TrainingSet, logistic_regression
+from pairmill.operators.feature_profile import FeatureUsage, profile_features
+from pairmill.operators.linear_models import (
+    TrainingSet,
+    coefficient_table,
+    logistic_regression,
+    task_count,
+)
+from pairmill.operators.text_classifier import fit_text_classifier, score_pairs
+from pairmill.operators.tfidf import FeatureSettings
 from pairmill.queries import models as queries
 from pairmill.sources.models import CLASSIFIERS
-from pairmill.sources.tables import SCHEMAS, read_table
+from pairmill.sources.tables import SCHEMAS, read_raw_tables, read_table
 from tests.support import tables, text_math
 from tests.support.model_math import Objective, margins, pairwise_auc, sigmoid, vectors_and_labels
 from tests.support.results import frame_of
@@ -73,6 +81,22 @@ def test_leaving_out_constant_features_changes_no_coefficient(spark, odd_dir):
     assert narrow.getRegParam() == wide.getRegParam()
 
 
+def test_a_set_that_counts_as_large_is_fitted_in_its_own_partitions(spark, shuffled_dir):
+    examples = read_table(spark, shuffled_dir, "train_features")
+    usage = replace(profile_features(examples), entries=10**9)
+    train = TrainingSet.prepare(examples, usage)
+    fitted = dict(coefficient_table(spark, usage, train.fit(logistic_regression())).collect())
+    assert len(train.rows.inputFiles()) == examples.rdd.getNumPartitions()
+    assert fitted == pytest.approx(Objective(*TRAIN).minimiser(), abs=1e-4)
+
+
+@pytest.mark.parametrize(
+    ("entries", "cores", "tasks"), [(0, 8, 1), (10**7, 8, 5), (10**8, 8, 8), (10**9, 1, 63)]
+)
+def test_tasks_follow_the_cores_within_bounds_on_their_size(entries, cores, tasks):
+    assert task_count(FeatureUsage(1, 1, np.arange(1), entries), cores) == tasks
+
+
 def test_dense_vectors_can_be_trained_on(spark):
     rows = [(n, [float(n % 5), float(n % 3)], int(n % 5 > 2)) for n in range(60)]
     lists = frame_of(spark, rows, "example_id bigint, features array<double>, label int")
@@ -159,3 +183,11 @@ def test_new_pairs_score_as_their_joined_texts_would(spark, odd_dir):
     assert len(rows) == len(expected)
     assert probabilities == pytest.approx(expected, abs=1e-3)
     assert all(row.prediction == (row.probability > 0.5) for row in rows)
+
+
+def test_a_text_classifier_that_saw_only_negatives_is_sure_of_them(spark, odd_dir):
+    negatives = read_table(spark, odd_dir, "labelled_pairs").where("label = 0")
+    model = fit_text_classifier(negatives, FeatureSettings(num_features=16))
+    query_texts, qrels, passage_texts = read_raw_tables(spark, odd_dir)
+    scores = score_pairs(model, qrels, query_texts, passage_texts)
+    assert set(scores.select("probability", "prediction").collect()) == {(0.0, 0)}

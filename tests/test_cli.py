@@ -10,6 +10,8 @@ from pairmill.sources.feature_sets import FeatureFolder
 from pairmill.sources.models import NAIVE_BAYES, load_classifier
 from pairmill.sources.pair_dataset import read_pairs
 from pairmill.streaming.arrivals import Target
+from pairmill.streaming.quality import read_quality
+from pairmill.streaming.vocabulary import read_vocabulary
 from tests.support import tables
 from tests.support.results import read_csv_report, rows_of
 
@@ -70,6 +72,32 @@ def test_saved_models_are_applied_to_a_delivery(spark, run, work):
     assert spark.read.parquet(f"{work}/vectors").first().features.size == 64
 
 
+def test_the_experiments_run_on_stored_stages(run, work, capsys):
+    run("baseline @/features --sample-rows 55")
+    run("scaling @/pairs @/scaling --shuffle-partitions 2 --query-limits 30 --num-features 64")
+    assert "|55 " in capsys.readouterr().out
+    (cell,) = read_csv_report(work / "scaling")
+    assert (cell["shuffle_partitions"], cell["max_queries"]) == ("2", "30")
+
+
+def test_streamed_positives_are_a_dataset_for_the_other_jobs(spark, run, work):
+    tables.write_delivery(work / "inbox", {"monday.tsv": tables.FILES["qrels.train.tsv"]})
+    run("stream-positives @/raw @/inbox @/positives")
+    ingested = read_pairs(spark, f"{work}/pairs").where("label = 1")
+    streamed = read_pairs(spark, Target(f"{work}/positives").table)
+    assert set(rows_of(ingested)) < set(rows_of(streamed))
+
+
+def test_a_stored_dataset_can_be_followed_as_a_stream(spark, run, work):
+    run("stream-quality @/pairs @/figures --files-per-batch 1")
+    run("stream-vocabulary @/pairs @/vocabulary --buckets 2")
+    pairs = read_pairs(spark, f"{work}/pairs")
+    figures = read_quality(spark, Target(f"{work}/figures"))
+    vocabulary = read_vocabulary(spark, Target(f"{work}/vocabulary"))
+    assert rows_of(figures, "label", "pair_count") == rows_of(pairs.groupBy("label").count())
+    assert vocabulary.first().document_count == pairs.count()
+
+
 def test_a_stored_test_set_can_be_scored_as_a_stream(spark, run, work):
     run("stream-scores @/models @/features/test @/streamed --classifier linear_svc")
     scores = spark.read.parquet(Target(f"{work}/streamed").table).collect()

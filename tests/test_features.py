@@ -160,10 +160,11 @@ def test_plain_vectors_become_mllib_vectors_exactly(spark, odd_dir, monkeypatch,
     }
 
 
-def test_selected_features_are_numbered_anew(spark):
-    entries = [{1: 5, 2: 6, 7: 8}, {}, {0: 1}, {4: 0, 7: 9}, {1: 2}]
-    rows = [tables.example(n, values, 0, size=8) for n, values in enumerate(entries)]
+@pytest.mark.parametrize("kept", [[1, 63, 64, 127, 199], list(range(30, 170))])
+def test_selected_features_are_numbered_anew(spark, kept):
+    entries = [{index: index + 1 for index in range(200)}, {}, {0: 1}, {63: 0, 64: 2, 199: 3}]
+    rows = [tables.example(n, values, 0, size=200) for n, values in enumerate(entries)]
     examples = frame_of(spark, rows, SCHEMAS["train_features"])
-    narrow = vectors.with_selected_features(examples, np.array([1, 4, 7]), 8)
+    narrow = vectors.with_selected_features(examples, np.array(kept), 200)
     dense = [row.features.toArray().tolist() for row in vectors.with_ml_vectors(narrow).collect()]
-    assert dense == [[5, 0, 8], [0, 0, 0], [0, 0, 0], [0, 0, 9], [2, 0, 0]]
+    assert dense == [[values.get(index, 0) for index in kept] for values in entries]
