@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.ml import Model
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairmill.execution import timed
+from pairmill.execution import run_together, timed
 from pairmill.functions.vectors import with_ml_vectors
 from pairmill.operators import naive_bayes
 from pairmill.operators.feature_profile import profile_features
@@ -25,15 +25,18 @@ LINEAR_ESTIMATORS = {LOGISTIC_REGRESSION: logistic_regression, LINEAR_SVC: linea
 def fit_classifiers(examples: DataFrame) -> tuple[dict[str, Model], dict[str, float]]:
     """Fit every classifier with its standard settings. Returns the models and their seconds.
 
-    The fits run one after the other, so that their times can be compared. Work that several of
-    them share is done once, and counts into the time of each.
+    So that the times can be compared, fits overlap only if there are cores enough for all their
+    tasks. Work that several of them share is done once, and counts into the time of each.
     """
     profile, profiling = timed(profile_features, examples)
     train, preparing = timed(TrainingSet.prepare, examples, profile)
+    fits = (partial(timed, train.fit, estimator()) for estimator in LINEAR_ESTIMATORS.values())
+    at_once = max(1, train.cores // train.tasks)
+    fitted = run_together(examples.sparkSession, *fits, at_once=at_once)
+
     models, seconds = {}, {}
-    for name, estimator in LINEAR_ESTIMATORS.items():
-        models[name], fitting = timed(train.fit, estimator())
-        seconds[name] = profiling + preparing + fitting
+    for name, (model, fitting) in zip(LINEAR_ESTIMATORS, fitted):
+        models[name], seconds[name] = model, profiling + preparing + fitting
     models[NAIVE_BAYES], fitting = timed(naive_bayes.from_profile, profile)
     seconds[NAIVE_BAYES] = profiling + fitting
     return models, seconds

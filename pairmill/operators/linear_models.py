@@ -97,13 +97,17 @@ class TrainingSet:
         schema = StructType([StructField("features", VectorUDT()), *rows.schema[1:]])
         return cls(stage(rows, "training-set", schema), usage, kept, cores)
 
+    @property
+    def tasks(self) -> int:
+        return task_count(self.usage, self.cores)
+
     def shared_by(self, fits: int) -> TrainingSet:
         """The set for that many fits at a time, which divide the cores between them."""
         return replace(self, cores=max(1, self.cores // fits))
 
     def part(self, condition: Column) -> DataFrame:
         """The prepared rows that meet `condition`, in no more partitions than a fit is worth."""
-        return self.rows.where(condition).coalesce(task_count(self.usage, self.cores))
+        return self.rows.where(condition).coalesce(self.tasks)
 
     def fit(self, estimator: LinearEstimator) -> LinearModel:
         """Fit a model that applies to the original vectors."""
@@ -119,7 +123,7 @@ class TrainingSet:
         rows = self.part(condition)
         if isinstance(estimator, LinearSVC):
             rows = rows.withMetadata("label", _TWO_CLASSES)
-        levels = math.log(task_count(self.usage, self.cores), _GRADIENTS_PER_SUM)
+        levels = math.log(self.tasks, _GRADIENTS_PER_SUM)
         return estimator.fit(rows, {estimator.aggregationDepth: max(2, math.ceil(levels))})
 
 
