@@ -17,6 +17,7 @@ _SHOWN_ROWS = 100
 def build_parser() -> ArgumentParser:
     """A parser whose result carries the chosen command as `run`."""
     parser = ArgumentParser(prog="pairmill", description=pairmill.__doc__)
+    parser.add_argument("--web-ui", action="store_true", help="also serve Spark's web page")
     subcommands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     for name, (run, *options) in {**jobs.COMMANDS, **streams.COMMANDS}.items():
         command = subcommands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -29,12 +30,13 @@ def build_parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print its summary table, if it has one.
 
-    The master, the memory and all other Spark settings come from `spark-submit` or its defaults.
+    The master, the memory and the shuffle settings come from `spark-submit` or its defaults.
     """
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(pairmill.__name__).setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"pairmill {args.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"pairmill {args.command}")
+    spark = builder.config("spark.ui.enabled", args.web_ui).getOrCreate()
     summary = args.run(spark, args)
     if summary is not None:
         summary.show(_SHOWN_ROWS, truncate=False)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -104,6 +104,12 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     return write_table(result, args.out_dir) if args.out_dir else result
 
 
+def _describe_queries(parser: ArgumentParser) -> None:
+    entries = (f"  {name}\n    {query.__doc__.splitlines()[0]}" for name, query in _QUERIES.items())
+    parser.epilog = "\n".join(["queries:", *entries])
+    parser.formatter_class = RawDescriptionHelpFormatter
+
+
 # Each command's function, followed by its arguments.
 COMMANDS = {
     "validate": (
@@ -155,7 +161,7 @@ COMMANDS = {
         options.FEATURES_DIR,
         options.MODELS_DIR,
         number("--fraction", tuning.TUNE_FRACTION, "share of the train set to tune on"),
-        option("--concurrent-fits", "fits at a time per classifier (default: by size)", type=int),
+        option("--concurrent-fits", "fits at a time (default: as suits the data)", type=int),
         options.SEED,
     ),
     "scaling": (
@@ -196,8 +202,9 @@ COMMANDS = {
     ),
     "query": (
         _query,
-        option("name", "one of %(choices)s", choices=_QUERIES, metavar="name"),
+        option("name", "one of the queries below", choices=_QUERIES, metavar="name"),
         option("data_dir", "folder of the Parquet tables"),
         option("--out-dir", "folder for the whole result, of which only the first rows are shown"),
+        _describe_queries,
     ),
 }

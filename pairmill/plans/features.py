@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import SparkSession
 
@@ -65,5 +65,5 @@ def build_features(
         )
     sizes = dict(features.read_both(spark).groupBy("split").count().collect())
     counts = FeatureCounts(sizes.get("train", 0), sizes.get("test", 0))
-    log.info("Stored %s in %s", counts, features.path)
+    log.info("Stored %d train and %d test rows in %s", *astuple(counts), features.path)
     return counts

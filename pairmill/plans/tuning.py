@@ -84,5 +84,5 @@ def tune(
     searches = cross_validate(in_folds(sample, profile, seed), grids, concurrent_fits)
     save_models(spark, {name: search.model for name, search in searches.items()}, models_dir)
     for name, search in searches.items():
-        log.info("The fits of %s took %.1f s; the best is %s", name, search.seconds, search.best)
+        log.info("%s: %s wins; the fits add up to %.1f s", name, search.best, search.seconds)
     return TuningResult(searches, profile.rows)
