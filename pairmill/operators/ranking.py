@@ -14,6 +14,8 @@ from pairmill.workspace import stage
 # Fixed, because positions must not depend on the size of the cluster.
 _NUMBERING_SLOTS = 8192
 
+MOST_MERGED_KEYS = 50_000
+
 
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int
@@ -30,26 +32,34 @@ def top_per_group(
 def first_keys(rows: DataFrame, key: str, count: int) -> DataFrame:
     """The `count` smallest distinct values of `key`, with their `place` from 1.
 
-    Strings compare byte by byte, so "10" comes before "9". Each partition hands in its `count`
-    smallest and one task merges them, so this is for a working set, not for most of a huge table.
+    Strings compare byte by byte, so "10" comes before "9". Up to `MOST_MERGED_KEYS`, one task
+    merges the smallest of each partition. For more, the keys are sorted in separate ranges.
     """
-    first = rows.select(key).dropna().distinct().orderBy(key).limit(count)
-    return first.withColumn("place", F.row_number().over(Window.orderBy(key)))
+    keys = rows.select(key).dropna().distinct()
+    if count <= MOST_MERGED_KEYS:
+        first = keys.orderBy(key).limit(count)
+        return first.withColumn("place", F.row_number().over(Window.orderBy(key)))
+    ranged = keys.repartitionByRange(key).withColumn("slot", F.spark_partition_id())
+    numbered, _ = _number_slot_by_slot(ranged, key)
+    position = F.col("position")
+    return numbered.where(position < count).select(key, (position + 1).alias("place"))
 
 
 def number_keys(keys: DataFrame, key: str) -> tuple[DataFrame, int]:
     """Give distinct keys each a `position` from 0 without gaps; also return how many there are.
 
-    Keys are hashed into slots and numbered within their slot. Only the sizes of the slots come
-    together, to find where each one starts. Positions depend on nothing but the set of keys.
+    Positions depend on nothing but the set of keys. They follow a hash, which spares a full sort.
     """
     slot = F.pmod(F.xxhash64(key), _NUMBERING_SLOTS).cast("int")
+    return _number_slot_by_slot(keys.select(key, slot.alias("slot")), key)
+
+
+def _number_slot_by_slot(keys: DataFrame, key: str) -> tuple[DataFrame, int]:
+    """Number the keys within each `slot`. Only the slots' sizes come together, for their starts."""
     in_slot = F.row_number().over(Window.partitionBy("slot").orderBy(key)) - 1
-    slotted = stage(keys.select(key, slot.alias("slot")).withColumn("in_slot", in_slot), "numbered")
-
-    used = slotted.groupBy("slot").count().toArrow()
-    sizes = np.zeros(_NUMBERING_SLOTS, dtype=np.int64)
-    sizes[used["slot"].to_numpy()] = used["count"].to_numpy()
-    starts = constant_array(np.cumsum(sizes) - sizes, "bigint")
-    position = starts[F.col("slot")] + F.col("in_slot")
-    return slotted.select(key, position.alias("position")), int(sizes.sum())
+    slotted = stage(keys.withColumn("in_slot", in_slot), "numbered")
+
+    sizes = dict(slotted.groupBy("slot").count().collect())
+    starts = np.cumsum([0, *(sizes.get(slot, 0) for slot in range(max(sizes, default=0)))])
+    position = constant_array(starts, "bigint")[F.col("slot")] + F.col("in_slot")
+    return slotted.select(key, position.alias("position")), sum(sizes.values())
