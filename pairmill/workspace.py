@@ -7,6 +7,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -19,29 +21,33 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
+@cache
+def _process_folder() -> tempfile.TemporaryDirectory:
+    """A folder that Python removes when this process ends."""
+    return tempfile.TemporaryDirectory(prefix="pairmill-", ignore_cleanup_errors=True)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the session names it.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a session that runs in a single process may leave it unset. Its tables then last as long
+    as that process, and its settings stay as they are.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pairmill-"))
-    return context.getCheckpointDir()
+    return Path(_process_folder().name).as_uri()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/pairmill/{purpose}-{uuid.uuid4().hex}"
+    """A path in the shared folder that no other run uses.
 
-
-def staging_folder(spark: SparkSession, purpose: str) -> str:
-    """A `new_folder` that lasts only as long as the enclosing `temporary_stages`, if any."""
-    path = new_folder(spark, purpose)
+    What is stored there lasts as long as the enclosing `temporary_stages`, if there is one.
+    """
+    path = f"{shared_folder(spark)}/pairmill/{purpose}-{uuid.uuid4().hex}"
     if cleanup := _cleanup.get():
         file_system, own_folder = files.locate(spark, path)
         cleanup.callback(file_system.delete, own_folder, True)
@@ -49,19 +55,23 @@ def staging_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def stage(rows: DataFrame, purpose: str, schema: StructType | None = None) -> DataFrame:
-    """Write `rows` as a table in a `staging_folder` and return it, under `schema` if given.
+    """Write `rows` as a table in a `new_folder` and return it, under `schema` if given.
 
     Later steps read it instead of recomputing it, and the optimizer sees its true size.
     """
     spark = rows.sparkSession
-    path = staging_folder(spark, purpose)
+    path = new_folder(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(schema or rows.schema).parquet(path)
 
 
 @contextmanager
 def temporary_stages() -> Iterator[None]:
-    """Remove the tables that a block, or a decorated job, has staged when it ends."""
+    """Remove the tables that a block, or a decorated job, has staged when it ends.
+
+    The DataFrame that an operator or query returns may still read such tables. To release them,
+    call it and use its result within this block.
+    """
     with ExitStack() as cleanup:
         cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
         yield

@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from pairmill.execution import run_together, session_setting
+from pairmill.queries import delivery
 from pairmill.sources.tables import MAX_STOP_WORDS, as_stop_list
 from pairmill.workspace import SHARED_FOLDER_SETTING, shared_folder, stage, temporary_stages
 
@@ -16,10 +17,7 @@ def folder_of(table):
 
 
 def session_without_folder(master):
-    folders = [None]
-    context = SimpleNamespace(
-        master=master, setCheckpointDir=folders.append, getCheckpointDir=lambda: folders[-1]
-    )
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf={}, sparkContext=context)
 
 
@@ -29,16 +27,23 @@ def test_tables_are_staged_in_the_folder_that_the_session_names(spark):
     assert staged.count() == 5
 
 
-def test_a_cluster_must_name_its_shared_folder():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
-        shared_folder(session_without_folder("yarn"))
+        shared_folder(session_without_folder(master))
 
 
-def test_a_local_session_gets_one_temporary_folder(tmp_path, monkeypatch):
-    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+def test_a_single_process_keeps_one_folder_of_its_own():
     session = session_without_folder("local[2]")
     assert shared_folder(session) == shared_folder(session)
-    assert Path(shared_folder(session)).parent == tmp_path
+    assert Path(urlparse(shared_folder(session)).path).is_dir()
+
+
+def test_a_caller_can_release_what_a_query_stored(spark, odd_dir):
+    with temporary_stages():
+        stored = folder_of(delivery.read_queries_file(spark, odd_dir))
+        assert stored.exists()
+    assert not stored.exists()
 
 
 def test_a_failing_job_removes_what_its_threads_staged_and_nothing_else(spark):
