@@ -21,14 +21,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
-    """Write a small JSON file, replacing an earlier one."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Write a small file, replacing an earlier one, and return its full address."""
     file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(note, sort_keys=True).encode())
+        stream.write(content)
     finally:
         stream.close()
+    return file_system.makeQualified(location).toUri().toString()
+
+
+def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
+    """Write a small JSON file, replacing an earlier one."""
+    write_bytes(spark, path, json.dumps(note, sort_keys=True).encode())
 
 
 def read_note(spark: SparkSession, path: str) -> dict[str, Any]:
