@@ -1,11 +1,13 @@
 """Ready-made runs of the corpus operators, with standard settings, over a folder of tables.
 
-Each takes `(spark, data_dir)` and covers its whole table. Where plain SQL can state a result, or
-the exact part of one, that SQL stands beside the query in DuckDB's dialect.
+Each takes `(spark, data_dir)` and covers its whole table. Where plain SQL can state a result, that
+SQL stands beside the query in DuckDB's dialect.
 """
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from pairmill.llm import (
     quality_rules,
     repeated_passages,
 )
-from pairmill.llm.corpus import in_fold
+from pairmill.llm.corpus import WORD_CHARACTER, in_fold
 from pairmill.sources.tables import table_path
 
 
@@ -53,6 +55,35 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.find_groups(read_corpus_table(spark, data_dir))
 
 
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}'), '{WORD_CHARACTER}+'
+    ) AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, unnest(list_transform(
+        range(greatest(len(words) - 4, 1)), lambda n: array_to_string(words[n + 1 : n + 5], ' ')
+    )) AS shingle
+    FROM split WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), links AS (
+    SELECT a.doc_id, b.doc_id AS other
+    FROM (FROM shingles JOIN sizes USING (doc_id)) a
+    JOIN (FROM shingles JOIN sizes USING (doc_id)) b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.n_shingles, b.n_shingles
+    HAVING 100 * count(*) >= 75 * (a.n_shingles + b.n_shingles - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS origin FROM documents
+    UNION SELECT other, origin FROM reached JOIN links USING (doc_id)
+)
+SELECT doc_id, n_shingles, min(origin) AS component_id, doc_id = min(origin) AS kept
+FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n_shingles
+"""
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a model that learns from six sevenths of them."""
     return language_model.score_documents(read_corpus_table(spark, data_dir), in_fold(2, 7))
