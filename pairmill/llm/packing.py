@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pairmill.llm import bins
 from pairmill.llm.bpe import token_count
-from pairmill.llm.tasks import map_shards, shard_of, store, stored_result
+from pairmill.llm.tasks import map_shards, shard_of, store
 from pairmill.llm.tokenizer import ID_BYTES
 
 SEQUENCE_TOKENS = 4096
@@ -49,7 +49,6 @@ def _pack_shard(shard: pa.Table, capacity: int) -> pa.Table:
     return pa.table({"doc_id": shard["doc_id"], "piece": shard["piece"], **places})
 
 
-@stored_result
 def pack(
     pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pieces_per_shard: int = PIECES_PER_SHARD
 ) -> DataFrame:
@@ -69,7 +68,7 @@ def pack(
     lengths = pieces.select(shard_of(F.xxhash64(*key), count, pieces_per_shard), *key, "length")
     schema = "doc_id long, piece int, sequence_id long, offset long"
     places = map_shards(lengths, partial(_pack_shard, capacity=capacity), schema)
-    return pieces.join(places.hint("merge"), ["doc_id", "piece"])
+    return pieces.join(store(places, "places").hint("merge"), ["doc_id", "piece"])
 
 
 def sequences(packed: DataFrame) -> DataFrame:

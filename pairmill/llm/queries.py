@@ -37,11 +37,10 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "labels").where(~in_fold(0, 5))
 
 
-def packing_plan(documents: DataFrame) -> DataFrame:
-    """Where each piece of the documents lies in the training sequences, with its ids' CRC-32."""
+def token_pieces(documents: DataFrame) -> DataFrame:
+    """The documents as pieces that fit a training sequence, with their ids and a CRC-32 of them."""
     encoded = bpe.Codec(documents.sparkSession, bpe.tokenizer_path()).encode(documents)
-    pieces = packing.cut_pieces(encoded)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing.cut_pieces(encoded).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +122,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into as few sequences of 4,096 tokens as the search finds."""
-    return packing_plan(read_corpus_table(spark, data_dir))
+    return packing.pack(token_pieces(read_corpus_table(spark, data_dir)).drop("ids"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

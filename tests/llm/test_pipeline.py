@@ -31,9 +31,9 @@ def test_every_stage_leaves_its_mark_and_clean_documents_pass_unchanged(spark, r
     junk = {n: prose(n, 200).upper().replace(" ", "!! ") for n in range(60, 90)}
     passage = clean[3][100:500]
     planted = {
-        100: f"{prose(100, 100, 100)}\n{clean[1].splitlines()[0]}?\n{prose(-100, 100, 100)}",
+        100: f"{prose(100, 100, 100)}\n{clean[1].splitlines()[0]}?\n{prose(200, 100, 100)}",
         101: "\n".join(edited(line, 1, 1) for line in clean[2].splitlines()),
-        102: f"{prose(102, 70, 70)}x{passage}x\n{prose(-102, 70, 70)}",
+        102: f"{prose(102, 70, 70)}x{passage}x\n{prose(202, 70, 70)}",
     }
     labels = [*((n, 1) for n in clean), *((n, 0) for n in range(60, 85))]
     stored = set(Path(shared_folder(spark)).glob("pairmill/*/_SUCCESS"))
@@ -42,7 +42,7 @@ def test_every_stage_leaves_its_mark_and_clean_documents_pass_unchanged(spark, r
     library = tokenizers.Tokenizer.from_file(tokenizer_path())
     expected = {
         **clean,
-        100: f"{prose(100, 100, 100)}\n{prose(-100, 100, 100)}",
+        100: f"{prose(100, 100, 100)}\n{prose(200, 100, 100)}",
         102: planted[102].replace(passage, ""),
     }
     ids = {n: np.array([*library.encode(text).ids, 1], "<u4") for n, text in expected.items()}
