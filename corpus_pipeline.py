@@ -11,15 +11,18 @@ whatever their names, and no rows give no rows.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pairmill.llm import line_dedup, near_duplicates, quality_classifier, repeated_passages
-from pairmill.llm.queries import packing_plan, read_corpus_table, training_labels
+from pairmill.llm import line_dedup, near_duplicates, packing, quality_classifier, repeated_passages
+from pairmill.llm.queries import read_corpus_table, token_pieces, training_labels
 from pairmill.llm.tasks import stored_result
+from pairmill.workspace import temporary_stages
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, trained on the labelled documents, rejects; nothing without labels."""
+    """Drop what a classifier that learns from the labels rejects. Without labels, all stay."""
     return quality_classifier.drop_rejected(docs, training_labels(spark, sf_dir))
 
 
@@ -39,8 +42,9 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence. An empty text is one end token."""
-    return packing_plan(docs)
+    """Every piece of every document, with its ids and its place. An empty text is one end token."""
+    packed = packing.pack(token_pieces(docs))
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [
@@ -66,3 +70,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     the next, so a lost executor never costs an earlier stage. Only the last table is left behind.
     """
     return _through_all_stages(spark, read_corpus_table(spark, sf_dir), sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline and write one row per training sequence."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder of the tables `documents` and `labels`")
+    parser.add_argument("out_dir", help="new folder for the sequences")
+    args = parser.parse_args()
+    builder = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", False)
+    with temporary_stages():
+        packing.sequences(run(builder.getOrCreate(), args.data_dir)).write.parquet(args.out_dir)
+
+
+if __name__ == "__main__":
+    main()
