@@ -10,8 +10,11 @@ from pairmill import queries
 from pairmill.cli import options
 from pairmill.cli.options import feature_settings_of, integers, number, option, settings_of
 from pairmill.operators.dataset import PairSettings
+from pairmill.operators.tfidf import FeatureSettings
 from pairmill.plans import baseline, scoring, tuning
+from pairmill.plans.comparison import compare_with_tuned
 from pairmill.plans.end_to_end import run_all
+from pairmill.plans.feature_tuning import FeatureGrid, tune_features
 from pairmill.plans.features import SplitSettings, build_features
 from pairmill.plans.ingest import ingest
 from pairmill.plans.quality import export_quality
@@ -68,6 +71,19 @@ def _tune(spark: SparkSession, args: Namespace) -> DataFrame:
     return result.grid(spark)
 
 
+def _compare(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Train and tune into one folder, and export the cost and test quality of all five models."""
+    features = FeatureFolder(args.features_dir)
+    return compare_with_tuned(spark, features, args.models_dir, args.metrics_dir, args.seed)
+
+
+def _tune_features(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Choose the vector size and least document frequency, and save the best text classifier."""
+    settings = FeatureSettings(options.stop_words_of(spark, args), unicode_words=args.unicode_words)
+    grid = settings_of(FeatureGrid, args)
+    return tune_features(spark, args.dataset_dir, args.model_dir, args.report_dir, grid, settings)
+
+
 def _scaling(spark: SparkSession, args: Namespace) -> DataFrame:
     """Measure training time and quality over data sizes and shuffle settings."""
     ladder, features = settings_of(LadderSettings, args), feature_settings_of(spark, args)
@@ -91,6 +107,12 @@ def _score(spark: SparkSession, args: Namespace) -> None:
     scoring.score_batch(args.model_dir, qrels, queries, passages, args.scores_dir)
 
 
+def _similarity(spark: SparkSession, args: Namespace) -> None:
+    """Score the judged pairs of a delivery by the TF-IDF cosine of query and passage."""
+    tables = delivery.read_files(spark, args.raw_dir, args.quoted)
+    scoring.score_by_similarity(*tables, args.scores_dir, feature_settings_of(spark, args))
+
+
 def _vectorize(spark: SparkSession, args: Namespace) -> None:
     """Turn the passages of a delivery into vectors with a saved feature model."""
     passages = delivery.read_file(spark, args.raw_dir, delivery.COLLECTION, args.quoted)
@@ -138,7 +160,7 @@ COMMANDS = {
         _train,
         options.FEATURES_DIR,
         options.MODELS_DIR,
-        option("metrics_dir", "folder for the CSV file of metrics"),
+        options.METRICS_DIR,
     ),
     "run-all": (
         _run_all,
@@ -164,6 +186,24 @@ COMMANDS = {
         option("--concurrent-fits", "fits at a time (default: as suits the data)", type=int),
         options.SEED,
     ),
+    "compare": (
+        _compare,
+        options.FEATURES_DIR,
+        options.MODELS_DIR,
+        options.METRICS_DIR,
+        options.SEED,
+    ),
+    "tune-features": (
+        _tune_features,
+        options.DATASET_DIR,
+        option("model_dir", "folder for the best text classifier"),
+        option("report_dir", "folder for the CSV file of results"),
+        integers("--num-features", FeatureGrid.num_features, "numbers of hash buckets to try"),
+        integers("--min-doc-freq", FeatureGrid.min_doc_freq, "least document frequencies to try"),
+        options.STOP_WORDS,
+        options.UNICODE_WORDS,
+        options.SEED,
+    ),
     "scaling": (
         _scaling,
         options.DATASET_DIR,
@@ -190,7 +230,14 @@ COMMANDS = {
         _score,
         option("model_dir", "folder of the text classifier"),
         options.RAW_DIR,
-        option("scores_dir", "folder for the scores"),
+        options.SCORES_DIR,
+        options.QUOTED,
+    ),
+    "similarity": (
+        _similarity,
+        options.RAW_DIR,
+        options.SCORES_DIR,
+        *options.FEATURES,
         options.QUOTED,
     ),
     "vectorize": (

@@ -44,10 +44,13 @@ RAW_DIR = option("raw_dir", "folder with the delivered query, judgement and pass
 DATASET_DIR = option("dataset_dir", "folder of the pair dataset")
 FEATURES_DIR = option("features_dir", "folder of the train set, test set and feature model")
 MODELS_DIR = option("models_dir", "folder with one saved model per classifier")
+METRICS_DIR = option("metrics_dir", "folder for the CSV file of metrics")
+SCORES_DIR = option("scores_dir", "folder for the scores")
 
 SEED = number("--seed", DEFAULT_SEED, "decides every random choice")
 QUOTED = switch("--quoted", "read double quotes in the files as field quoting")
 STOP_WORDS = option("--stop-words", "text file with one word per line (default: Spark's English)")
+UNICODE_WORDS = switch("--unicode-words", "keep accented letters and other scripts in words")
 
 PAIRS = (
     option("--max-queries", "use only this many queries, the first by key", type=int),
@@ -55,12 +58,13 @@ PAIRS = (
     number("--pool-fraction", PairSettings.pool_fraction, "share of judged passages to draw from"),
     switch("--avoid-positives", "draw only among passages that are not relevant to the query"),
     switch("--require-texts", "ignore queries and passages without a text"),
+    switch("--number-queries", "store the place at which --max-queries would take each query"),
 )
 FEATURES = (
     STOP_WORDS,
     number("--num-features", FeatureSettings.num_features, "number of hash buckets"),
     number("--min-doc-freq", FeatureSettings.min_doc_freq, "documents that a bucket needs"),
-    switch("--unicode-words", "keep accented letters and other scripts in words"),
+    UNICODE_WORDS,
 )
 SPLIT = (
     number("--train-ratio", SplitSettings.train_ratio, "chance of going to the train set"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -16,29 +17,47 @@ T = TypeVar("T")
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# A merged task reads about this many of the scan's splits, at most.
+SPLITS_PER_TASK = 4
+
 
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a large stage."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
-def one_task_per_core(rows: DataFrame) -> DataFrame:
-    """Merge partitions, without a shuffle, for an aggregation whose partial results are large.
+def _sql_settings(spark: SparkSession) -> Any:
+    return spark._jsparkSession.sessionState().conf()
 
-    Every task hands on a whole sketch or vector, however few rows it has read.
-    """
-    return rows.coalesce(parallelism(rows.sparkSession))
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes."""
+    return _sql_settings(spark).autoBroadcastJoinThreshold()
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate. It starts from file sizes and ignores filters."""
+    """The optimizer's size estimate. It starts from compressed files and ignores filters."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows` stay within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+def input_splits(rows: DataFrame) -> int:
+    """The number of full-sized splits in the tables that `rows` are computed from."""
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    settings = _sql_settings(rows.sparkSession)
+    sizes = [int(str(tables.apply(n).stats().sizeInBytes())) for n in range(tables.size())]
+    if settings.defaultSizeInBytes() in sizes:
+        return rows.rdd.getNumPartitions()
+    return math.ceil(sum(sizes) / settings.filesMaxPartitionBytes())
+
+
+def in_fewer_tasks(rows: DataFrame) -> DataFrame:
+    """Merge partitions, without a shuffle, for an aggregation whose partial results are large.
+
+    Every task hands on a whole sketch or vector, however few rows it has read. The number of tasks
+    still follows the input, so that none reads more than a few splits.
+    """
+    needed = math.ceil(input_splits(rows) / SPLITS_PER_TASK)
+    return rows.coalesce(max(parallelism(rows.sparkSession), needed))
 
 
 def timed(action: Callable[..., T], *args: Any) -> tuple[T, float]:

@@ -7,16 +7,16 @@ other tools write. Everything in this library that takes features accepts either
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from pairmill.execution import estimated_bytes
 from pairmill.functions.numbers import constant_array
+from pairmill.workspace import stage
 
 # The standard size of a feature vector.
 NUM_FEATURES = 1 << 18
@@ -24,9 +24,6 @@ NUM_FEATURES = 1 << 18
 # The tag by which MLlib's stored form tells a sparse vector from a dense one.
 _SPARSE = 0
 
-# In bytes of input. A smaller table is converted in less time than a Python worker takes to start.
-_WORTH_STARTING_WORKERS = 2 << 20
-
 
 def _is_ml_vector(rows: DataFrame, column: str) -> bool:
     return isinstance(rows.schema[column].dataType, VectorUDT)
@@ -55,20 +52,19 @@ def stored_form(rows: DataFrame, column: str = "features") -> Column:
     ).alias(column)
 
 
-def with_ml_vectors(rows: DataFrame, column: str = "features") -> DataFrame:
-    """Make `column` of a table or stream an MLlib vector column, unless it is one already.
+def stage_vectors(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Stage a table and return it with MLlib vectors as its `features`.
 
-    Spark has no cast to the vector type, but reads it from the stored form in Arrow or JSON, both
-    without loss. Arrow is several times faster, once its Python workers have started.
+    Spark has no cast to the vector type, but reads it from the stored form in Parquet at no cost.
     """
-    if _is_ml_vector(rows, column):
-        return rows
-    stored = stored_form(rows, column)
-    if rows.isStreaming or estimated_bytes(rows) > _WORTH_STARTING_WORKERS:
-        return rows.withColumn(column, F.arrow_udf(lambda batch: batch, VectorUDT())(stored))
-    schema = StructType().add(column, VectorUDT())
-    parsed = F.from_json(F.to_json(F.struct(stored)), schema, {"mode": "FAILFAST"})
-    return rows.withColumn(column, parsed[column])
+    vector = StructField("features", VectorUDT())
+    schema = StructType([vector if field.name == vector.name else field for field in rows.schema])
+    return stage(rows.withColumn(vector.name, stored_form(rows)), purpose, schema, partition_by)
+
+
+def with_ml_vectors(rows: DataFrame) -> DataFrame:
+    """A table with MLlib vectors as its `features`. Plain ones take one `stage_vectors`."""
+    return rows if _is_ml_vector(rows, "features") else stage_vectors(rows, "vectors")
 
 
 def _place_among(kept: np.ndarray, width: int) -> Callable[[Column], Column]:

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.ml import Model
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairmill.execution import run_together, timed
+from pairmill.execution import timed
 from pairmill.functions.vectors import with_ml_vectors
 from pairmill.operators import naive_bayes
 from pairmill.operators.feature_profile import profile_features
@@ -18,6 +19,8 @@ from pairmill.operators.linear_models import TrainingSet, linear_svc, logistic_r
 from pairmill.sources.models import LINEAR_SVC, LOGISTIC_REGRESSION, NAIVE_BAYES
 from pairmill.workspace import temporary_stages
 
+log = logging.getLogger(__name__)
+
 LINEAR_ESTIMATORS = {LOGISTIC_REGRESSION: logistic_regression, LINEAR_SVC: linear_svc}
 
 
@@ -25,28 +28,27 @@ LINEAR_ESTIMATORS = {LOGISTIC_REGRESSION: logistic_regression, LINEAR_SVC: linea
 def fit_classifiers(examples: DataFrame) -> tuple[dict[str, Model], dict[str, float]]:
     """Fit every classifier with its standard settings. Returns the models and their seconds.
 
-    So that the times can be compared, fits overlap only if there are cores enough for all their
-    tasks. Work that several of them share is done once, and counts into the time of each.
+    The fits run one after the other, and each time covers one of them alone. That of naive Bayes is
+    its one pass over the examples. Laying them out for the linear fits is logged by itself.
     """
     profile, profiling = timed(profile_features, examples)
     train, preparing = timed(TrainingSet.prepare, examples, profile)
-    fits = (partial(timed, train.fit, estimator()) for estimator in LINEAR_ESTIMATORS.values())
-    at_once = max(1, train.cores // train.tasks)
-    fitted = run_together(examples.sparkSession, *fits, at_once=at_once)
+    log.info("Prepared %d examples for %d tasks in %.2f s", profile.rows, train.tasks, preparing)
 
     models, seconds = {}, {}
-    for name, (model, fitting) in zip(LINEAR_ESTIMATORS, fitted):
-        models[name], seconds[name] = model, profiling + preparing + fitting
+    for name, estimator in LINEAR_ESTIMATORS.items():
+        models[name], seconds[name] = timed(train.fit, estimator())
     models[NAIVE_BAYES], fitting = timed(naive_bayes.from_profile, profile)
     seconds[NAIVE_BAYES] = profiling + fitting
     return models, seconds
 
 
 def score(model: Model, examples: DataFrame) -> DataFrame:
-    """Add the class scores `raw_0` and `raw_1` and the `prediction` to a table or stream.
+    """Add the class scores `raw_0` and `raw_1` and the `prediction` to a table.
 
     For a linear model `raw_1` is the value of its linear function and `raw_0` the negative of it.
-    For naive Bayes they are joint log-likelihoods. A tie predicts 0.
+    For naive Bayes they are joint log-likelihoods. A tie predicts 0. To score plain vectors with
+    several models, convert them `with_ml_vectors` first.
     """
     transformed = model.transform(with_ml_vectors(examples))
     raw = transformed.select(*examples.columns, vector_to_array("rawPrediction").alias("raw"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pairmill.functions.draws import DEFAULT_SEED
 from pairmill.operators import negatives
-from pairmill.operators.joins import sample_of
+from pairmill.operators.joins import lookup, sample_of
 from pairmill.operators.pairs import (
     PAIR_KEY,
     attach_texts,
@@ -33,6 +33,7 @@ class PairSettings:
         avoid_positives: Draw among the passages that are not relevant to the query. Otherwise a
             draw that hits a relevant one is lost.
         require_texts: Ignore queries and passages without a text, and their judgements.
+        number_queries: Give each pair the `place` of its query among all, by key and from 1.
         seed: Decides the pool and the draws.
     """
 
@@ -41,6 +42,7 @@ class PairSettings:
     pool_fraction: float = negatives.POOL_FRACTION
     avoid_positives: bool = False
     require_texts: bool = False
+    number_queries: bool = False
     seed: int = DEFAULT_SEED
 
 
@@ -59,7 +61,7 @@ def build_pairs(
         queries = queries.where(is_present("query"))
         passages = passages.where(is_present("passage"))
     selected = queries
-    if settings.max_queries is not None:
+    if settings.max_queries is not None or settings.number_queries:
         selected = first_keys(queries, "qid", settings.max_queries)
 
     judged = with_known_key(judged_pairs(qrels), selected, "qid", sample_of(qrels))
@@ -69,13 +71,15 @@ def build_pairs(
 
     positives = judged.where(F.col("label") == 1)
     drawn = _draw_negatives(judged, positives, settings).select(*PAIR_KEY, F.lit(0).alias("label"))
-    chosen = stage(positives.unionByName(drawn), "chosen-pairs")
-    return attach_texts(chosen, queries, passages)
+    chosen = positives.unionByName(drawn)
+    if settings.number_queries:
+        chosen = lookup(chosen, selected, "qid", key_sample=sample_of(positives))
+    return attach_texts(stage(chosen, "chosen-pairs"), queries, passages)
 
 
 def _draw_negatives(judged: DataFrame, positives: DataFrame, settings: PairSettings) -> DataFrame:
-    pool = negatives.build_pool(judged, settings.pool_fraction, settings.seed)
     per_query, seed = settings.negatives_per_query, settings.seed
+    pool = negatives.build_pool(judged, settings.pool_fraction, seed, at_least=per_query)
     if settings.avoid_positives:
         return negatives.draw_avoiding_positives(positives, pool, per_query, seed)
     return negatives.draw_candidates(positives, pool, per_query, seed).where("kept")

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairmill.functions.numbers import constant_array, is_class, is_finite, margin
+from pairmill.functions.numbers import constant_array, is_class, is_finite, margin, ratio, sum_if
 from pairmill.operators.metrics import is_classified
 from pairmill.operators.pairs import PAIR_KEY, attach_texts, texts_for
 from pairmill.operators.ranking import top_per_group
@@ -67,6 +67,42 @@ def most_confident_mistakes(
     return attach_texts(stage(worst, "mistakes"), queries, passages, "left")
 
 
+def error_comparison(scored: DataFrame) -> DataFrame:
+    """For every two models, who is right on the pairs that both scored, with McNemar's statistic.
+
+    A model's latest row for a pair counts; ties go to the higher label, then the higher prediction.
+    Pairs are first counted by which models got them right, so models meet only in those few rows.
+    """
+    latest = F.max(F.struct("scored_at", "label", "prediction"))
+    patterns = (
+        scored.where(is_classified())
+        .groupBy(*PAIR_KEY, "model")
+        .agg((latest["label"] == latest["prediction"]).alias("is_right"))
+        .groupBy(*PAIR_KEY)
+        .agg(F.sort_array(F.collect_list(F.struct("model", "is_right"))).alias("verdicts"))
+        .groupBy("verdicts")
+        .count()
+    )
+    a, b = F.col("a.is_right"), F.col("b.is_right")
+    cases = {
+        "shared_pairs": F.lit(True),
+        "both_right": a & b,
+        "only_a_right": a & ~b,
+        "only_b_right": ~a & b,
+        "both_wrong": ~a & ~b,
+    }
+    only_a, only_b = F.col("only_a_right"), F.col("only_b_right")
+    return (
+        patterns.withColumn("a", F.explode("verdicts"))
+        .withColumn("b", F.explode("verdicts"))
+        .where(F.col("a.model") < F.col("b.model"))
+        .groupBy(F.col("a.model").alias("model_a"), F.col("b.model").alias("model_b"))
+        .agg(*(sum_if(case, "count").alias(name) for name, case in cases.items()))
+        .withColumn("accuracy_gap", (only_a - only_b) / F.col("shared_pairs"))
+        .withColumn("chi_square", ratio((only_a - only_b) ** 2, only_a + only_b))
+    )
+
+
 def best_passages(scored: DataFrame, count: int = 3) -> DataFrame:
     """Per model and query, the `count` passages of highest `margin`, with their `place` from 1.
 

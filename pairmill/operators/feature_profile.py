@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairmill.execution import one_task_per_core
+from pairmill.execution import in_fewer_tasks
 from pairmill.functions.numbers import CLASSES
 from pairmill.functions.vectors import NUM_FEATURES, vector_parts
 
@@ -86,7 +86,7 @@ def profile_features(examples: DataFrame) -> FeatureProfile:
     The totals are grouped by feature. Grouping whole vectors by label would leave the merging of
     every partition's dense sums to two tasks.
     """
-    totals = _totals_per_feature(one_task_per_core(examples)).toArrow().to_pandas()
+    totals = _totals_per_feature(in_fewer_tasks(examples)).toArrow().to_pandas()
     rows = int(totals["rows"].sum())
     class_rows = np.array([totals[f"rows_{label}"].sum() for label in CLASSES])
     if class_rows.sum() != rows:

@@ -6,12 +6,20 @@ that was just reduced to one row per key does not, so these joins salt their hot
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from pairmill.execution import fits_broadcast, parallelism
+from pairmill.execution import broadcast_limit, estimated_bytes, parallelism
+from pairmill.operators.key_filter import prefilter
+
+# Makes one row of those that agree in the given columns, and keeps these columns.
+Reduce = Callable[[DataFrame, Sequence[str]], DataFrame]
+
+# What a number takes up in a row, and so does the reference to a longer value.
+_SLOT_BYTES = 8
 
 _SAMPLE_FRACTION = 0.01
 
@@ -19,6 +27,33 @@ _SAMPLE_FRACTION = 0.01
 _PIECES_PER_TASK = 4
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    slot = F.lit(_SLOT_BYTES).cast("bigint")
+    if isinstance(kind, StringType | BinaryType):
+        return slot + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType):
+        sizes = F.transform(value, lambda item: _bytes_of(item, kind.elementType))
+        return F.coalesce(F.aggregate(sizes, slot, lambda total, size: total + size), slot)
+    return slot
+
+
+def _looks_small(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows`, as they are in memory, stay within the session's broadcast limit.
+
+    A small file can hold gigabytes of repetitive text, so a table that looks small is measured.
+    """
+    if not _looks_small(rows):
+        return False
+    (size,) = rows.agg(F.sum(_bytes_of(F.struct("*"), rows.schema))).first()
+    return (size or 0) <= broadcast_limit(rows.sparkSession)
+
+
 def sample_of(rows: DataFrame) -> DataFrame:
     """Enough rows to see which keys are hot. It steers the partitioning, never a result."""
     return rows.sample(_SAMPLE_FRACTION, seed=0)
@@ -52,38 +87,36 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     key_sample: DataFrame | None = None,
+    reduce: Reduce = lambda table, _: table,
 ) -> DataFrame:
     """Join `rows` with a `table` that has one row per key, as an inner or any kind of left join.
 
     A table within the broadcast limit is broadcast. Beyond it both sides are shuffled: the rows of
     each hot key are spread over several tasks, and only that key's table row is copied to them.
 
+    A table with repeated keys comes with a way to `reduce` them. That is done after the copying, so
+    the join finds the table partitioned as it needs it, and one shuffle serves both.
+
     Hot keys are looked for in a sample of `rows`. Where these are costly to compute, pass a cheaper
     `key_sample` in which the same keys are frequent.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
+        return rows.join(F.broadcast(reduce(table, keys)), keys, how)
+    is_deceptive = _looks_small(table)
     hot = hot_keys(sample_of(rows) if key_sample is None else key_sample, keys)
-    if hot is None:
-        return rows.join(table, keys, how)
-
-    # The partition number parts exact copies. Unlike rand(), it is the same when a task is retried.
-    one_piece = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), "_pieces").cast("int")
-    every_piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
-    spread = _with_pieces(rows, hot, keys).select(*rows.columns, one_piece.alias("_piece"))
-    copied = _with_pieces(table, hot, keys).select(*table.columns, every_piece.alias("_piece"))
-    return spread.join(copied, [*keys, "_piece"], how).drop("_piece")
-
-
-def prefilter(table: DataFrame, wanted: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Drop rows of `table` whose key is not `wanted`, provided that this needs no shuffle.
-
-    It saves shuffling a large table for the sake of a few keys. If the keys are too many to
-    broadcast, or the table is small anyway, all of it is returned.
-    """
-    keys = [on] if isinstance(on, str) else list(on)
-    wanted = wanted.select(*keys)
-    if fits_broadcast(table) or not fits_broadcast(wanted):
-        return table
-    return table.join(F.broadcast(wanted.distinct()), keys, "left_semi")
+    if hot is not None:
+        # The partition number parts exact copies. Unlike rand(), a retried task has the same one.
+        piece = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), "_pieces").cast("int")
+        every_piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
+        rows = _with_pieces(rows, hot, keys).select(*rows.columns, piece.alias("_piece"))
+        table = _with_pieces(table, hot, keys).select(*table.columns, every_piece.alias("_piece"))
+        keys = [*keys, "_piece"]
+    table = reduce(table, keys)
+    # Spark would go by its estimate and broadcast the table all the same.
+    return rows.join(table.hint("merge") if is_deceptive else table, keys, how).drop("_piece")
+
+
+def cut_down(table: DataFrame, wanted: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """A `prefilter`, unless the table is too small to be worth the pass over the `wanted` keys."""
+    return table if _looks_small(table) else prefilter(table, wanted, on)

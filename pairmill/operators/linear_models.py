@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -14,16 +14,13 @@ from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
 )
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from pairmill.execution import parallelism
-from pairmill.functions.vectors import stored_form, with_selected_features
+from pairmill.functions.vectors import stage_vectors, with_selected_features
 from pairmill.operators.feature_profile import FeatureUsage
 from pairmill.operators.mllib_models import with_coefficients
-from pairmill.workspace import stage
 
 LinearEstimator = LogisticRegression | LinearSVC
 LinearModel = LogisticRegressionModel | LinearSVCModel
@@ -31,8 +28,8 @@ LinearModel = LogisticRegressionModel | LinearSVCModel
 REG_PARAM = 0.1
 MAX_ITER = 30
 
-# With fewer vector entries a task spends more time returning its gradient than computing it.
-_FEWEST_ENTRIES_PER_TASK = 2_000_000
+# The vector entries for which a task is worth starting, and those that it can keep in memory.
+_FEWEST_ENTRIES_PER_TASK = 100_000
 _MOST_ENTRIES_PER_TASK = 16_000_000
 
 # The tasks' dense gradients are summed in a tree, in which no node adds more than about this many.
@@ -67,43 +64,41 @@ class TrainingSet:
     lies in the shared folder, so a lost executor costs a re-read and not the feature work.
 
     Attributes:
-        rows: The prepared `features`, the `label` and any extra columns.
+        rows: The prepared `features`, the `label` and any partition columns.
         usage: The feature usage of the original examples.
         kept: For each feature of the prepared vectors, its index in the original ones.
-        cores: The number of cores that one fit has to itself.
+        tasks: The number of tasks in each iteration of a fit.
     """
 
     rows: DataFrame
     usage: FeatureUsage
     kept: np.ndarray
-    cores: int
+    tasks: int
 
     @classmethod
     def prepare(
-        cls, examples: DataFrame, usage: FeatureUsage, extra_columns: Sequence[str] = ()
+        cls,
+        examples: DataFrame,
+        usage: FeatureUsage,
+        partition_by: Sequence[str] = (),
+        tasks: int | None = None,
     ) -> TrainingSet:
-        """Prepare examples with `example_id`, `features` and `label`."""
+        """Prepare examples with `example_id`, `features` and `label`.
+
+        They are dealt evenly to the `tasks`, by default to their `task_count`, and put in a fixed
+        order. A fit on some values of the columns in `partition_by` reads only their files.
+        """
         if not usage.rows:
             raise ValueError("There are no examples to train on.")
-        rows, kept, cores = examples, np.arange(usage.width), parallelism(examples.sparkSession)
-        if task_count(usage, cores) == 1:
-            # A set this small is put in a fixed order, so that even the rounding of a fit repeats.
-            rows = rows.repartition(1).sortWithinPartitions("example_id")
+        tasks = tasks or task_count(usage, parallelism(examples.sparkSession))
+        rows, kept = examples, np.arange(usage.width)
         if 0 < len(usage.varying) <= usage.width // 2:
             kept = usage.varying
             rows = with_selected_features(rows, kept, usage.width)
-        rows = rows.select(stored_form(rows), "label", *extra_columns)
-        # Parquet turns the stored form into MLlib's vector type at no cost.
-        schema = StructType([StructField("features", VectorUDT()), *rows.schema[1:]])
-        return cls(stage(rows, "training-set", schema), usage, kept, cores)
-
-    @property
-    def tasks(self) -> int:
-        return task_count(self.usage, self.cores)
-
-    def shared_by(self, fits: int) -> TrainingSet:
-        """The set for that many fits at a time, which divide the cores between them."""
-        return replace(self, cores=max(1, self.cores // fits))
+        rows = rows.repartition(tasks, "example_id")
+        rows = rows.sortWithinPartitions(*partition_by, "example_id")
+        rows = rows.select("features", "label", *partition_by)
+        return cls(stage_vectors(rows, "training-set", partition_by), usage, kept, tasks)
 
     def part(self, condition: Column) -> DataFrame:
         """The prepared rows that meet `condition`, in no more partitions than a fit is worth."""
@@ -129,7 +124,7 @@ class TrainingSet:
 
 def task_count(usage: FeatureUsage, cores: int) -> int:
     """The tasks of one iteration: one per core, unless that makes them too small or too large."""
-    worthwhile = min(usage.entries // _FEWEST_ENTRIES_PER_TASK, cores)
+    worthwhile = min(math.ceil(usage.entries / _FEWEST_ENTRIES_PER_TASK), cores)
     return max(1, worthwhile, math.ceil(usage.entries / _MOST_ENTRIES_PER_TASK))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairmill.functions.draws import DEFAULT_SEED, chance, distinct_draws, draw
-from pairmill.operators.joins import lookup, prefilter
+from pairmill.operators.joins import cut_down, lookup
 from pairmill.operators.pairs import PAIR_KEY, distinct_keys
 from pairmill.operators.ranking import number_keys
 from pairmill.workspace import stage
@@ -37,18 +37,18 @@ def in_pool(fraction: float = POOL_FRACTION, seed: int = DEFAULT_SEED) -> Column
 
 
 def build_pool(
-    judged: DataFrame, fraction: float = POOL_FRACTION, seed: int = DEFAULT_SEED
+    judged: DataFrame, fraction: float = POOL_FRACTION, seed: int = DEFAULT_SEED, at_least: int = 1
 ) -> Pool:
     """Sample a pool from the docids of the `judged` pairs.
 
-    The passage with the smallest draw is always in it. That changes nothing unless the sample
-    would be empty, as it mostly is for a small collection.
+    The `at_least` passages with the smallest draws are always in it. That changes nothing unless
+    the sample would have fewer, as it mostly has for a small collection.
     """
-    if fraction != 1:
-        ticket = draw(seed, "pool", "docid")
-        smallest = judged.agg(F.min(ticket)).scalar()
-        judged = judged.where(in_pool(fraction, seed) | (ticket == smallest))
-    return Pool(*number_keys(distinct_keys(judged, "docid"), "docid"))
+    docids = distinct_keys(judged, "docid")
+    pool = Pool(*number_keys(docids.where(in_pool(fraction, seed)), "docid"))
+    if pool.size >= at_least or fraction == 1:
+        return pool
+    return Pool(*number_keys(docids.orderBy(draw(seed, "pool", "docid")).limit(at_least), "docid"))
 
 
 def draw_candidates(
@@ -65,7 +65,7 @@ def draw_candidates(
         .agg(F.count("*").alias("positives"))
         .withColumn("position", F.explode(positions))
     )
-    pooled = prefilter(positives, pool.passages, "docid")
+    pooled = cut_down(positives, pool.passages, "docid")
     hits = pooled.select(*PAIR_KEY, F.lit(True).alias("is_positive"))
     return (
         lookup(draws, pool.passages, "position")

@@ -6,12 +6,14 @@ exactly, so "17", "017" and "17 " are three keys.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairmill.functions.numbers import is_class
 from pairmill.functions.text import pair_text
-from pairmill.operators.joins import lookup, prefilter, sample_of
+from pairmill.operators.joins import cut_down, lookup, sample_of
 from pairmill.operators.ranking import first_keys
 
 PAIR_KEY = ("qid", "docid")
@@ -27,8 +29,9 @@ def one_text_per_key(rows: DataFrame, key: str, text: str, *also: Column) -> Dat
 
 
 def texts_for(wanted: DataFrame, rows: DataFrame, key: str, text: str) -> DataFrame:
-    """One text per key of `rows`, for at least the keys that occur in `wanted`."""
-    return one_text_per_key(prefilter(rows, wanted, key), key, text)
+    """One text per key of `rows` that occurs in `wanted`. No text is shuffled more than once."""
+    texts = one_text_per_key(cut_down(rows, wanted, key), key, text)
+    return texts.join(distinct_keys(wanted, key), key, "left_semi")
 
 
 def distinct_keys(rows: DataFrame, *keys: str) -> DataFrame:
@@ -74,6 +77,11 @@ def judged_passages(qrels: DataFrame, queries: DataFrame) -> DataFrame:
     return distinct_keys(with_known_key(qrels.select(*PAIR_KEY), queries, "qid"), "docid")
 
 
+def _smallest_text(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    (text,) = set(texts.columns) - set(keys)
+    return texts.groupBy(*keys).agg(F.min(text).alias(text))
+
+
 def attach_texts(
     pairs: DataFrame,
     queries: DataFrame,
@@ -87,12 +95,12 @@ def attach_texts(
     Passages are joined last, so that no pair is shuffled with the long text attached.
     """
     key_sample = sample_of(pairs) if key_sample is None else key_sample
-    query_texts = texts_for(pairs, queries, "qid", "query")
-    passage_texts = texts_for(pairs, passages, "docid", "passage")
-    with_query = lookup(pairs, query_texts, "qid", how, key_sample)
-    with_both = lookup(with_query, passage_texts, "docid", how, key_sample)
+    with_texts = pairs
+    for texts, key, side in ((queries, "qid", "query"), (passages, "docid", "passage")):
+        needed = cut_down(texts.where(is_present(key)).select(key, side), pairs, key)
+        with_texts = lookup(with_texts, needed, key, how, key_sample, _smallest_text)
     text = pair_text("query", "passage").alias("text")
-    return with_both.select(*pairs.columns, "query", "passage", text)
+    return with_texts.select(*pairs.columns, "query", "passage", text)
 
 
 def of_first_queries(rows: DataFrame, max_queries: int) -> DataFrame:
@@ -100,9 +108,14 @@ def of_first_queries(rows: DataFrame, max_queries: int) -> DataFrame:
     return lookup(rows, first_keys(rows, "qid", max_queries), "qid")
 
 
+def example_id() -> Column:
+    """An id that stays with a pair from run to run: a 64-bit hash of its key."""
+    return F.xxhash64(*PAIR_KEY)
+
+
 def with_example_id(pairs: DataFrame) -> DataFrame:
-    """Add an `example_id` that stays with a pair from run to run: a 64-bit hash of its key."""
-    return pairs.withColumn("example_id", F.xxhash64(*PAIR_KEY))
+    """Add each pair's `example_id`."""
+    return pairs.withColumn("example_id", example_id())
 
 
 def is_labelled_text() -> Column:

@@ -23,10 +23,11 @@ from pairmill.operators.pairs import (
 def key_quality(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row that counts a table's missing keys and values and its repeated keys.
 
-    A key is conflicting if it has two different values. Values are compared by a 64-bit hash, so
-    that the texts themselves are not shuffled.
+    A key is conflicting if it has two different values. Texts are compared by their SHA-256, so
+    that they are not shuffled themselves.
     """
-    digest = F.when(is_present(value), F.xxhash64(value))
+    is_text = dict(rows.dtypes)[value] == "string"
+    digest = F.unhex(F.sha2(value, 256)) if is_text else F.col(value)
     per_key = rows.groupBy(*keys).agg(
         F.count("*").alias("rows"),
         F.count_if(~is_present(value)).alias("null_values"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 import numpy as np
@@ -14,8 +15,6 @@ from pairmill.workspace import stage
 # Fixed, because positions must not depend on the size of the cluster.
 _NUMBERING_SLOTS = 8192
 
-MOST_MERGED_KEYS = 50_000
-
 
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int
@@ -29,20 +28,16 @@ def top_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def first_keys(rows: DataFrame, key: str, count: int) -> DataFrame:
+def first_keys(rows: DataFrame, key: str, count: int | None) -> DataFrame:
     """The `count` smallest distinct values of `key`, with their `place` from 1.
 
-    Strings compare byte by byte, so "10" comes before "9". Up to `MOST_MERGED_KEYS`, one task
-    merges the smallest of each partition. For more, the keys are sorted in separate ranges.
+    Strings compare byte by byte, so "10" comes before "9". The keys are sorted in separate ranges.
+    A `count` of None numbers all of them.
     """
     keys = rows.select(key).dropna().distinct()
-    if count <= MOST_MERGED_KEYS:
-        first = keys.orderBy(key).limit(count)
-        return first.withColumn("place", F.row_number().over(Window.orderBy(key)))
     ranged = keys.repartitionByRange(key).withColumn("slot", F.spark_partition_id())
-    numbered, _ = _number_slot_by_slot(ranged, key)
-    position = F.col("position")
-    return numbered.where(position < count).select(key, (position + 1).alias("place"))
+    numbered, _ = _number_slot_by_slot(ranged, key, sys.maxsize if count is None else count)
+    return numbered.select(key, (F.col("position") + 1).alias("place"))
 
 
 def number_keys(keys: DataFrame, key: str) -> tuple[DataFrame, int]:
@@ -54,12 +49,15 @@ def number_keys(keys: DataFrame, key: str) -> tuple[DataFrame, int]:
     return _number_slot_by_slot(keys.select(key, slot.alias("slot")), key)
 
 
-def _number_slot_by_slot(keys: DataFrame, key: str) -> tuple[DataFrame, int]:
+def _number_slot_by_slot(
+    keys: DataFrame, key: str, count: int = sys.maxsize
+) -> tuple[DataFrame, int]:
     """Number the keys within each `slot`. Only the slots' sizes come together, for their starts."""
     in_slot = F.row_number().over(Window.partitionBy("slot").orderBy(key)) - 1
-    slotted = stage(keys.withColumn("in_slot", in_slot), "numbered")
+    slotted = stage(keys.withColumn("in_slot", in_slot).where(F.col("in_slot") < count), "numbered")
 
     sizes = dict(slotted.groupBy("slot").count().collect())
     starts = np.cumsum([0, *(sizes.get(slot, 0) for slot in range(max(sizes, default=0)))])
     position = constant_array(starts, "bigint")[F.col("slot")] + F.col("in_slot")
-    return slotted.select(key, position.alias("position")), sum(sizes.values())
+    first = slotted.where(position < count).select(key, position.alias("position"))
+    return first, min(sum(sizes.values()), count)

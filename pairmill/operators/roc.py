@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairmill.execution import one_task_per_core, parallelism
+from pairmill.execution import in_fewer_tasks, input_splits, parallelism
 from pairmill.functions.numbers import constant_array, is_class, is_finite, margin
 from pairmill.operators.joins import lookup
 from pairmill.workspace import stage
@@ -34,7 +34,7 @@ def _with_range(scores: DataFrame, by: Sequence[str], ranges: int) -> DataFrame:
     """
     quantiles = constant_array(np.arange(1, ranges + 1) / ranges, "double")
     cuts = F.array_distinct(F.percentile_approx("score", quantiles, ranges * _CUT_ACCURACY))
-    per_group = one_task_per_core(scores).groupBy(*by).agg(cuts.alias("cuts"))
+    per_group = in_fewer_tasks(scores).groupBy(*by).agg(cuts.alias("cuts"))
     # Stored, because a sketch that is computed again may cut elsewhere.
     ranged = lookup(scores, stage(per_group, "score-cuts"), by).withColumn("below", F.lit(0))
 
@@ -78,13 +78,13 @@ def _usable(scored: DataFrame, by: Sequence[str], score: str) -> DataFrame:
     return rows.select(*by, "label", (F.col(score) + 0.0).alias("score"))
 
 
-def _sorting_ranges(scored: DataFrame) -> int:
-    """Enough to keep all cores busy, but no more than a sketch of fixed size can place."""
-    return min(4 * parallelism(scored.sparkSession), BINS)
+def sorting_ranges(scored: DataFrame) -> int:
+    """Enough to keep all cores busy, and so many that none holds more than one split of input."""
+    return max(4 * parallelism(scored.sparkSession), input_splits(scored))
 
 
 def _exact_areas(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    ranged = _with_range(scores, by, _sorting_ranges(scores))
+    ranged = _with_range(scores, by, sorting_ranges(scores))
     per_score = _as_ties(_count_labels(ranged, [*by, "range", "score"]))
     per_group = _merge_wins(_merge_wins(per_score, [*by, "range"], "score"), by, "range")
     return per_group.select(*by, "positives", "negatives", _area().alias("roc_auc"))
@@ -95,17 +95,26 @@ def roc_auc(scored: DataFrame, by: Sequence[str], score: str = "raw_1") -> DataF
     return _exact_areas(_usable(scored, by, score), by)
 
 
-def roc_auc_two_ways(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+def roc_auc_two_ways(
+    scored: DataFrame, by: Sequence[str], is_linear: Column | None = None
+) -> DataFrame:
     """Like `roc_auc`, by `raw_1` and also, as `roc_auc_margin`, by `raw_1 - raw_0`.
 
-    They agree for linear models. For naive Bayes only the margin tells how well it separates the
-    classes, because each of its two scores mostly measures the length of the text.
+    They agree for linear models, so a group that `is_linear` is ranked only once. For naive Bayes
+    only the margin tells how well it separates the classes, because each of its two scores mostly
+    measures the length of the text.
     """
     usable = scored.where(is_class("label") & is_finite("raw_0") & is_finite("raw_1"))
-    ways = {"roc_auc": F.col("raw_1"), "roc_auc_margin": margin()}
+    by_margin = margin() if is_linear is None else F.when(~is_linear, margin())
+    ways = {"roc_auc": F.col("raw_1"), "roc_auc_margin": by_margin}
     scores = usable.withColumns(ways).unpivot([*by, "label"], list(ways), "way", "score")
     areas = (F.max(F.when(F.col("way") == way, F.col("roc_auc"))).alias(way) for way in ways)
-    return _exact_areas(scores, [*by, "way"]).groupBy(*by, "positives", "negatives").agg(*areas)
+    return (
+        _exact_areas(scores.where(F.col("score").isNotNull()), [*by, "way"])
+        .groupBy(*by, "positives", "negatives")
+        .agg(*areas)
+        .withColumn("roc_auc_margin", F.coalesce("roc_auc_margin", "roc_auc"))
+    )
 
 
 def binned_roc_auc(
@@ -122,7 +131,7 @@ def binned_roc_auc(
 
 def _counts_per_threshold(scored: DataFrame, by: Sequence[str], score: str) -> DataFrame:
     """Per group and `threshold`, the labels on it, those at or above it and those of the group."""
-    ranged = _with_range(_usable(scored, by, score), by, _sorting_ranges(scored))
+    ranged = _with_range(_usable(scored, by, score), by, sorting_ranges(scored))
     of_range = [*by, "range"]
     whole_group = Window.partitionBy(*by)
     higher_ranges = whole_group.orderBy(F.desc("range")).rowsBetween(Window.unboundedPreceding, -1)

@@ -13,7 +13,7 @@ from pairmill.operators.joins import lookup, sample_of
 from pairmill.operators.linear_models import REG_PARAM, TrainingSet, logistic_regression
 from pairmill.operators.pairs import is_present, texts_for, with_example_id
 from pairmill.operators.tfidf import FeatureSettings, feature_usage, fit_and_vectorize, vectorize
-from pairmill.workspace import temporary_stages
+from pairmill.workspace import stage, temporary_stages
 
 MAX_ITER = 20
 
@@ -24,11 +24,15 @@ def fit_text_classifier(
     settings: FeatureSettings,
     reg_param: float = REG_PARAM,
     max_iter: int = MAX_ITER,
+    tasks: int | None = None,
 ) -> PipelineModel:
-    """Learn features and classifier from pairs that all have a text and a label of 0 or 1."""
+    """Learn features and classifier from pairs that all have a text and a label of 0 or 1.
+
+    The classifier is fitted in the given number of `tasks`, or in as many as suit the data.
+    """
     documents = with_example_id(pairs).select("example_id", "label", "text")
     with fit_and_vectorize(documents, settings) as (feature_model, examples):
-        train = TrainingSet.prepare(examples, feature_usage(feature_model))
+        train = TrainingSet.prepare(examples, feature_usage(feature_model), tasks=tasks)
     classifier = train.fit(logistic_regression(reg_param, max_iter=max_iter))
     return PipelineModel([*feature_model.stages, classifier])
 
@@ -54,15 +58,15 @@ def score_pairs(
     """`probability` and `prediction` for the pairs whose query and passage exist.
 
     The log-odds are a sum over term uses, and no term spans the separator. So each query and
-    passage is scored once by itself and a pair adds up three numbers. That equals scoring the
-    joined text, without building it or tokenizing a popular passage again for each of its pairs.
+    passage that a pair needs is scored once, and a pair adds up three numbers. That equals scoring
+    the joined text, without building it or tokenizing a popular passage for each of its pairs.
     """
     spark = pairs.sparkSession
     scored = pairs
     for texts, key, side in ((queries, "qid", "query"), (passages, "docid", "passage")):
-        distinct = texts_for(pairs, texts, key, side)
-        evidence = _evidence(model, distinct, F.col(side), f"of_{side}").drop(side)
-        scored = lookup(scored, evidence, key, key_sample=sample_of(pairs))
+        needed = texts_for(pairs, texts, key, side)
+        evidence = _evidence(model, needed, F.col(side), f"of_{side}").drop(side)
+        scored = lookup(scored, stage(evidence, "evidence"), key, key_sample=sample_of(pairs))
 
     of_separator = _evidence(model, spark.range(1), F.lit(SEPARATOR), "value").first()["value"]
     log_odds = (

@@ -13,7 +13,7 @@ from pyspark.ml.feature import IDF, HashingTF, IDFModel, RegexTokenizer, StopWor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairmill.execution import one_task_per_core
+from pairmill.execution import in_fewer_tasks
 from pairmill.functions import text
 from pairmill.functions.vectors import NUM_FEATURES, vector_parts
 from pairmill.operators.feature_profile import FeatureUsage
@@ -68,10 +68,11 @@ def vectorize(model: PipelineModel, documents: DataFrame, output: str = "feature
     return model.transform(documents.where(F.col("text").isNotNull())).select(*kept, output)
 
 
-def _fit_weights(counts: DataFrame, settings: FeatureSettings) -> IDFModel:
+def fit_weights(counts: DataFrame, settings: FeatureSettings) -> IDFModel:
+    """Learn the step from bucket `counts` to `features`."""
     weights = IDF(inputCol="counts", outputCol="features", minDocFreq=settings.min_doc_freq)
     try:
-        return weights.fit(one_task_per_core(counts))
+        return weights.fit(in_fewer_tasks(counts))
     except Py4JJavaError:
         if not counts.isEmpty():
             raise
@@ -83,7 +84,7 @@ def _fit_weights(counts: DataFrame, settings: FeatureSettings) -> IDFModel:
 def fit_feature_model(documents: DataFrame, settings: FeatureSettings) -> PipelineModel:
     """Learn the weight of every bucket in one pass over the documents."""
     counter = term_counter(settings)
-    weights = _fit_weights(count_buckets(counter, documents), settings)
+    weights = fit_weights(count_buckets(counter, documents), settings)
     return PipelineModel([*counter.stages, weights])
 
 
@@ -97,7 +98,7 @@ def fit_and_vectorize(
     """
     counter = term_counter(settings)
     with cached(count_buckets(counter, documents)) as counts:
-        weights = _fit_weights(counts if fit_on is None else counts.where(fit_on), settings)
+        weights = fit_weights(counts if fit_on is None else counts.where(fit_on), settings)
         yield PipelineModel([*counter.stages, weights]), weights.transform(counts).drop("counts")
 
 

@@ -3,26 +3,32 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import product
 from statistics import fmean, pstdev
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param
 from pyspark.ml.tuning import CrossValidatorModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairmill.execution import run_together, timed
+from pairmill.execution import parallelism, run_together
 from pairmill.functions.draws import DEFAULT_SEED
 from pairmill.operators.classifiers import LINEAR_ESTIMATORS
 from pairmill.operators.feature_profile import FeatureUsage
-from pairmill.operators.linear_models import LinearEstimator, TrainingSet, task_count
+from pairmill.operators.linear_models import LinearEstimator, LinearModel, TrainingSet
+from pairmill.operators.roc import roc_auc
 from pairmill.operators.sampling import FOLDS, with_fold
 from pairmill.sources.models import LINEAR_SVC, LOGISTIC_REGRESSION
+from pairmill.workspace import stage
+
+# The ROC area of a fold that lacks a label, which favours no candidate.
+UNDECIDED_AREA = 0.5
 
 _MOST_CONCURRENT_FITS = 8
 
@@ -56,7 +62,7 @@ class Search:
         mean_auc: Each candidate's mean held-out ROC area.
         best: The winning candidate.
         model: Its refit on all folds, together with the grid and the mean scores.
-        seconds: The times of all the search's fits, added up.
+        seconds: The time from the start of the search to the end of the refit.
     """
 
     mean_auc: dict[Candidate, float]
@@ -71,41 +77,51 @@ def in_folds(examples: DataFrame, usage: FeatureUsage, seed: int = DEFAULT_SEED)
 
 
 def cross_validate(
-    train: TrainingSet, grids: Mapping[str, Sequence[Candidate]], concurrent_fits: int | None = None
-) -> dict[str, Search]:
-    """Find each named model's best candidate on a set `in_folds`, and refit it on all folds.
+    train: TrainingSet, name: str, grid: Sequence[Candidate], concurrent_fits: int | None = None
+) -> Search:
+    """Find the named model's best candidate on a set `in_folds`, and refit it on all folds.
 
     PySpark's `CrossValidator` is not used: its threads share one set of job properties, which makes
     concurrent fits fail now and then, and it waits for each fold before it starts the next.
     """
-    spark, at_once = train.rows.sparkSession, concurrent_fits or _worthwhile_fits(train)
-    cells = [(name, *cell) for name in grids for cell in product(grids[name], range(FOLDS))]
-    fits = (partial(timed, _held_out_area, train.shared_by(at_once), *cell) for cell in cells)
-    results = run_together(spark, *fits, at_once=at_once)
-
-    areas = {name: defaultdict(list) for name in grids}
-    seconds = dict.fromkeys(grids, 0.0)
-    for (name, candidate, _), (area, took) in zip(cells, results):
-        areas[name][candidate].append(area)
-        seconds[name] += took
-
-    refitted = train.shared_by(min(at_once, len(grids)))
-    refits = (partial(_conclude, refitted, name, areas[name], seconds[name]) for name in grids)
-    return dict(zip(grids, run_together(spark, *refits, at_once=at_once)))
+    start, spark = time.perf_counter(), train.rows.sparkSession
+    grid, estimator = sorted(set(grid)), LINEAR_ESTIMATORS[name]()
+    param_maps = [_params(estimator, candidate) for candidate in grid]
+    cells = list(product(range(len(grid)), range(FOLDS)))
+    fits = (
+        partial(train.fit_part, estimator.copy(param_maps[candidate]), F.col("fold") != fold)
+        for candidate, fold in cells
+    )
+    at_once = concurrent_fits or worthwhile_fits(parallelism(spark), train.tasks)
+    areas = _held_out_areas(train, dict(zip(cells, run_together(spark, *fits, at_once=at_once))))
+
+    means = list(map(fmean, areas))
+    best = means.index(max(means))
+    winner = train.fit(estimator.copy(param_maps[best]))
+    model = CrossValidatorModel(winner, means, None, list(map(pstdev, areas)))
+    model.set(model.estimator, estimator)
+    model.set(model.estimatorParamMaps, param_maps)
+    model.set(model.evaluator, BinaryClassificationEvaluator(numBins=0))
+    model.set(model.numFolds, FOLDS)
+    return Search(dict(zip(grid, means)), grid[best], model, time.perf_counter() - start)
 
 
-def _worthwhile_fits(train: TrainingSet) -> int:
-    """As many as give each core two tasks, since a fit pauses between its iterations.
+def worthwhile_fits(cores: int, tasks_per_fit: int) -> int:
+    """As many at a time as give each core two tasks, since a fit pauses between its iterations.
 
     More would gain nothing, and each of them caches its own copy of the rows.
     """
-    fewest_tasks = task_count(train.usage, cores=1)
-    return min(math.ceil(2 * train.cores / fewest_tasks), _MOST_CONCURRENT_FITS)
+    return min(math.ceil(2 * cores / tasks_per_fit), _MOST_CONCURRENT_FITS)
 
 
-def _evaluator() -> BinaryClassificationEvaluator:
-    # Without bins the area is exact, and so the same for any partitioning.
-    return BinaryClassificationEvaluator(numBins=0)
+def areas_per_fold(scores: DataFrame, candidates: int) -> list[list[float]]:
+    """For each `candidate` number among held-out scores, its exact ROC area on each `fold`."""
+    rows = roc_auc(scores, ["candidate", "fold"]).dropna().collect()
+    areas = {(row.candidate, row.fold): row.roc_auc for row in rows}
+    return [
+        [areas.get((candidate, fold), UNDECIDED_AREA) for fold in range(FOLDS)]
+        for candidate in range(candidates)
+    ]
 
 
 def _params(estimator: LinearEstimator, candidate: Candidate) -> dict[Param, float]:
@@ -117,25 +133,19 @@ def _params(estimator: LinearEstimator, candidate: Candidate) -> dict[Param, flo
     return params
 
 
-def _held_out_area(train: TrainingSet, name: str, candidate: Candidate, fold: int) -> float:
-    estimator, is_held_out = LINEAR_ESTIMATORS[name](), F.col("fold") == fold
-    model = train.fit_part(estimator.copy(_params(estimator, candidate)), ~is_held_out)
-    return _evaluator().evaluate(model.transform(train.part(is_held_out)))
+def _held_out_areas(
+    train: TrainingSet, models: Mapping[tuple[int, int], LinearModel]
+) -> list[list[float]]:
+    """Test the models by (candidate, fold). One pass over a fold scores it with all of its own."""
+    candidates = range(len(models) // FOLDS)
 
+    def scores_of(fold: int) -> DataFrame:
+        rows = train.part(F.col("fold") == fold)
+        for candidate in candidates:
+            raw_1 = vector_to_array("rawPrediction")[1].alias(f"by_{candidate}")
+            rows = models[candidate, fold].transform(rows).select(*rows.columns, raw_1)
+        scores = F.posexplode(F.array(*(f"by_{candidate}" for candidate in candidates)))
+        return rows.select("fold", "label", scores.alias("candidate", "raw_1"))
 
-def _conclude(
-    train: TrainingSet, name: str, areas: Mapping[Candidate, Sequence[float]], seconds: float
-) -> Search:
-    """Choose among the candidates by their areas on each fold, and refit the winner."""
-    mean_auc = {candidate: fmean(areas[candidate]) for candidate in sorted(areas)}
-    best = max(mean_auc, key=mean_auc.get)
-    estimator = LINEAR_ESTIMATORS[name]()
-    winner, refitting = timed(train.fit, estimator.copy(_params(estimator, best)))
-
-    deviations = [pstdev(areas[candidate]) for candidate in mean_auc]
-    model = CrossValidatorModel(winner, list(mean_auc.values()), None, deviations)
-    model.set(model.estimator, estimator)
-    model.set(model.estimatorParamMaps, [_params(estimator, candidate) for candidate in mean_auc])
-    model.set(model.evaluator, _evaluator())
-    model.set(model.numFolds, FOLDS)
-    return Search(mean_auc, best, model, seconds + refitting)
+    scores = stage(reduce(DataFrame.unionByName, map(scores_of, range(FOLDS))), "held-out-scores")
+    return areas_per_fold(scores, len(candidates))

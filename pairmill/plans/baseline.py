@@ -20,9 +20,6 @@ SAMPLE_ROWS = 20_000
 MIN_TEST_ROWS = 5_000
 MAX_ITER = 200
 
-# MLlib's default of 1e-6 takes nearly twice the iterations for the last 0.1% of the objective.
-TOLERANCE = 1e-4
-
 
 @temporary_stages()
 def sample_baseline(
@@ -62,4 +59,4 @@ def _fit(examples: DataFrame) -> tuple[LogisticRegressionModel, int]:
     profile = profile_features(examples)
     train = TrainingSet.prepare(examples, profile)
     estimator = logistic_regression(reg_param=1 / profile.rows, max_iter=MAX_ITER)
-    return train.fit(estimator.setStandardization(False).setTol(TOLERANCE)), profile.rows
+    return train.fit(estimator.setStandardization(False)), profile.rows

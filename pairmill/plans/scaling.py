@@ -16,7 +16,7 @@ from pairmill.execution import SHUFFLE_PARTITIONS, run_together, session_setting
 from pairmill.functions.draws import DEFAULT_SEED
 from pairmill.operators import text_classifier
 from pairmill.operators.linear_models import REG_PARAM
-from pairmill.operators.pairs import PAIR_KEY, is_trainable, of_first_queries
+from pairmill.operators.pairs import PAIR_KEY, example_id, is_trainable, of_first_queries
 from pairmill.operators.roc import roc_auc
 from pairmill.operators.sampling import in_train
 from pairmill.operators.text_classifier import fit_text_classifier, score_texts
@@ -111,10 +111,14 @@ def _subset_sizes(pairs: DataFrame, query_limits: tuple[int, ...]) -> dict[int,
 def _fit_cell(
     train: DataFrame, partitions: int, ladder: LadderSettings, settings: FeatureSettings
 ) -> PipelineModel:
-    with session_setting(train.sparkSession, SHUFFLE_PARTITIONS, partitions):
+    """Both the feature work and every iteration of the classifier run in `partitions` tasks."""
+    with (
+        session_setting(train.sparkSession, SHUFFLE_PARTITIONS, partitions),
+        session_setting(train.sparkSession, "spark.sql.files.minPartitionNum", partitions),
+    ):
         # An explicit count, since adaptive execution would merge the partitions being measured.
-        spread = train.repartition(partitions, *PAIR_KEY)
-        return fit_text_classifier(spread, settings, ladder.reg_param, ladder.max_iter)
+        spread = train.repartition(partitions, example_id())
+        return fit_text_classifier(spread, settings, ladder.reg_param, ladder.max_iter, partitions)
 
 
 def _test_areas(models: Mapping[Cell, PipelineModel], test: DataFrame) -> dict[Cell, float | None]:

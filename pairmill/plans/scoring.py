@@ -1,11 +1,23 @@
-"""Putting models to use: save a text classifier, and apply saved models to new data."""
+"""Scoring new data: with a saved text classifier or feature model, or by similarity alone."""
 
 from __future__ import annotations
 
+import logging
+from dataclasses import dataclass
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pairmill.operators.pairs import PAIR_KEY, distinct_keys, is_trainable, one_text_per_key
+from pairmill.operators.pairs import (
+    PAIR_KEY,
+    distinct_keys,
+    is_trainable,
+    judged_pairs,
+    one_text_per_key,
+)
+from pairmill.operators.roc import roc_auc
+from pairmill.operators.similarity import with_similarity
 from pairmill.operators.text_classifier import fit_text_classifier, score_pairs
 from pairmill.operators.tfidf import FeatureSettings, vectorize
 from pairmill.sources.models import save_model
@@ -13,6 +25,16 @@ from pairmill.sources.pair_dataset import read_pairs
 from pairmill.sources.tables import write_table
 from pairmill.workspace import stage, temporary_stages
 
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class SimilarityResult:
+    """The scores as stored, and their ROC area on the labelled pairs if both labels occur."""
+
+    scores: DataFrame
+    roc_auc: float | None
+
 
 def save_text_classifier(
     spark: SparkSession,
@@ -38,6 +60,27 @@ def score_batch(
     return write_table(scores, scores_dir)
 
 
+@temporary_stages()
+def score_by_similarity(
+    queries: DataFrame,
+    qrels: DataFrame,
+    passages: DataFrame,
+    scores_dir: str,
+    settings: FeatureSettings = FeatureSettings(),
+) -> SimilarityResult:
+    """Score each judged pair that has both texts by their cosine, replacing earlier output.
+
+    A pair's `label` is 1 if any judgement calls it relevant, and null if none has a grade.
+    """
+    label = (F.col("relevance") > 0).cast("int").alias("label")
+    pairs = stage(judged_pairs(qrels).select(*PAIR_KEY, label), "judged-pairs")
+    scores = write_table(with_similarity(pairs, queries, passages, settings), scores_dir)
+    areas = roc_auc(scores.withColumn("model", F.lit("cosine")), ["model"], "similarity").collect()
+    area = areas[0].roc_auc if areas else None
+    log.info("Stored the similarities in %s; their ROC area is %s", scores_dir, area)
+    return SimilarityResult(scores, area)
+
+
 def vectorize_collection(model_dir: str, passages: DataFrame, vectors_dir: str) -> DataFrame:
     """Turn one text per `docid` into `features` with a saved feature model, without refitting.
 

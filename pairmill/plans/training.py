@@ -7,9 +7,12 @@ from collections.abc import Mapping
 
 from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pairmill.execution import run_together, timed
+from pairmill.functions.vectors import with_ml_vectors
 from pairmill.operators.classifiers import fit_classifiers, score, stack_by_model
+from pairmill.operators.linear_models import LinearModel
 from pairmill.operators.metrics import CELLS, confusion_counts, with_weighted_metrics
 from pairmill.operators.roc import roc_auc_two_ways
 from pairmill.sources.feature_sets import FeatureFolder
@@ -65,7 +68,7 @@ def evaluate(
     Each model scores the test set once. `infer_time_s` runs until those scores are stored, and
     all metrics are then read from them.
     """
-    spark = test.sparkSession
+    spark, test = test.sparkSession, with_ml_vectors(test.select("features", "label"))
     scores, results = {}, {}
     for name, model in models.items():
         scored = score(model, test).select("label", "raw_0", "raw_1", "prediction")
@@ -75,10 +78,11 @@ def evaluate(
         results[name] = {"model": name, **times, **untested}
 
     log_of_scores = stack_by_model(scores)
+    linear = [name for name, model in models.items() if isinstance(model, LinearModel)]
     counts, areas = run_together(
         spark,
         lambda: confusion_counts(log_of_scores, ["model"]).collect(),
-        lambda: roc_auc_two_ways(log_of_scores, ["model"]).collect(),
+        lambda: roc_auc_two_ways(log_of_scores, ["model"], F.col("model").isin(linear)).collect(),
     )
     for row in counts + areas:
         results[row.model].update(row.asDict())

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairmill.functions.draws import DEFAULT_SEED
+from pairmill.functions.vectors import with_ml_vectors
 from pairmill.operators.classifiers import score, stack_by_model
 from pairmill.operators.feature_profile import profile_features
 from pairmill.operators.roc import roc_auc
 from pairmill.operators.sampling import in_sample
 from pairmill.operators.tuning import GRIDS, Candidate, Search, cross_validate, in_folds
 from pairmill.sources.feature_sets import FeatureFolder
-from pairmill.sources.models import save_models
+from pairmill.sources.models import TUNED, save_models
 from pairmill.sources.tables import small_table
 from pairmill.workspace import stage, temporary_stages
 
@@ -48,6 +49,7 @@ class TuningResult:
 
     def winners(self, test: DataFrame) -> DataFrame:
         """One row per model: its best candidate, and that one's ROC area on `test`."""
+        test = with_ml_vectors(test)
         scores = {name: score(search.model, test) for name, search in self.searches.items()}
         stored = stage(stack_by_model(scores).select("model", "label", "raw_1"), "test-scores")
         areas = roc_auc(stored, ["model"])
@@ -77,12 +79,14 @@ def tune(
     """Search each model's grid on a `fraction` of the train set, replacing earlier output.
 
     Unless given, the number of `concurrent_fits` follows from the size of the data. A winner is
-    saved under its model's name as a `CrossValidatorModel`, with its grid and mean scores.
+    saved under its `TUNED` name as a `CrossValidatorModel`, with its grid and mean scores. The
+    searches run one after the other, so that their times can be compared.
     """
     sample = features.read_train(spark).where(in_sample(["example_id"], fraction, seed))
     profile = profile_features(sample)
-    searches = cross_validate(in_folds(sample, profile, seed), grids, concurrent_fits)
-    save_models(spark, {name: search.model for name, search in searches.items()}, models_dir)
+    train = in_folds(sample, profile, seed)
+    searches = {name: cross_validate(train, name, grids[name], concurrent_fits) for name in grids}
+    save_models(spark, {TUNED[name]: search.model for name, search in searches.items()}, models_dir)
     for name, search in searches.items():
-        log.info("%s: %s wins; the fits add up to %.1f s", name, search.best, search.seconds)
+        log.info("%s: %s wins a search of %.1f s", name, search.best, search.seconds)
     return TuningResult(searches, profile.rows)

@@ -172,6 +172,30 @@ QUALIFY place <= 50
 """
 
 
+def compare_model_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the gap in accuracy between two models, on the pairs they share, exceeds chance."""
+    return diagnostics.error_comparison(_score_log(spark, data_dir))
+
+
+COMPARE_MODEL_ERRORS_SQL = f"""
+WITH verdicts AS (
+    SELECT model, qid, docid, label = prediction AS hit FROM {sql.CLASSIFIED}
+    QUALIFY row_number() OVER (
+        PARTITION BY model, qid, docid
+        ORDER BY scored_at DESC NULLS LAST, label DESC, prediction DESC
+    ) = 1
+)
+SELECT a.model AS model_a, b.model AS model_b, count(*) AS shared_pairs,
+       count(*) FILTER (a.hit AND b.hit) AS both_right,
+       count(*) FILTER (a.hit AND NOT b.hit) AS only_a_right,
+       count(*) FILTER (b.hit AND NOT a.hit) AS only_b_right,
+       count(*) FILTER (NOT a.hit AND NOT b.hit) AS both_wrong,
+       (only_a_right - only_b_right) / shared_pairs AS accuracy_gap,
+       pow(only_a_right - only_b_right, 2) / greatest(only_a_right + only_b_right, 1) AS chi_square
+FROM verdicts a JOIN verdicts b USING (qid, docid) WHERE a.model < b.model GROUP BY a.model, b.model
+"""
+
+
 def top_passages_per_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three passages that each model finds most relevant to each query."""
     best = diagnostics.best_passages(_score_log(spark, data_dir))

@@ -23,9 +23,11 @@ from pairmill.operators.linear_models import (
 )
 from pairmill.operators.pairs import PAIR_KEY, is_trainable
 from pairmill.plans.baseline import sample_baseline
+from pairmill.plans.comparison import compare_with_tuned
 from pairmill.plans.end_to_end import run_all
+from pairmill.plans.feature_tuning import tune_features
 from pairmill.plans.scaling import measure_scaling
-from pairmill.plans.scoring import save_text_classifier, score_batch
+from pairmill.plans.scoring import save_text_classifier, score_batch, score_by_similarity
 from pairmill.plans.training import train_and_compare
 from pairmill.plans.tuning import tune
 from pairmill.queries.delivery import delivered_files
@@ -45,11 +47,12 @@ def _fit_linear(
     return profile, TrainingSet.prepare(examples, profile).fit(estimator)
 
 
-@temporary_stages()
 def raw_files_to_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ingest, feature building and training on the delivery: sizes and quality per model."""
-    raw_dir, out_dir = delivered_files(spark, data_dir), new_folder(spark, "end-to-end")
-    metrics = run_all(spark, raw_dir, out_dir, feature_settings=feature_settings(spark, data_dir))
+    out_dir, settings = new_folder(spark, "end-to-end"), feature_settings(spark, data_dir)
+    with temporary_stages():
+        raw_dir = delivered_files(spark, data_dir)
+        metrics = run_all(spark, raw_dir, out_dir, feature_settings=settings)
     sizes = ("positives", "negatives", "train_rows", "test_rows")
     return metrics.select("model", *sizes, "accuracy", "roc_auc_margin")
 
@@ -78,6 +81,19 @@ def tune_on_half_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.winners(features.read_test(spark))
 
 
+def compare_tuned_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three trained and two tuned models as loaded again: their cost and their test quality."""
+    features, out_dir = FeatureFolder.of_tables(data_dir), new_folder(spark, "comparison")
+    return compare_with_tuned(spark, features, f"{out_dir}/models", f"{out_dir}/metrics")
+
+
+def tune_feature_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cross-validated ROC area of two vector sizes with three least document frequencies."""
+    dataset, out_dir = table_path(data_dir, "labelled_pairs"), new_folder(spark, "feature-tuning")
+    settings = feature_settings(spark, data_dir)
+    return tune_features(spark, dataset, f"{out_dir}/model", f"{out_dir}/grid", settings=settings)
+
+
 def scalability_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training time and test ROC area for three data sizes under three shuffle settings."""
     dataset, report = table_path(data_dir, "labelled_pairs"), new_folder(spark, "scaling")
@@ -215,3 +231,9 @@ def score_new_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     save_text_classifier(spark, dataset, model_dir, feature_settings(spark, data_dir))
     queries, qrels, passages = read_raw_tables(spark, data_dir)
     return score_batch(model_dir, qrels, queries, passages, new_folder(spark, "scores"))
+
+
+def score_pair_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored TF-IDF cosine of every judged pair: a baseline that needs no labels."""
+    tables, settings = read_raw_tables(spark, data_dir), feature_settings(spark, data_dir)
+    return score_by_similarity(*tables, new_folder(spark, "similarities"), settings).scores

@@ -25,20 +25,30 @@ def _judged_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.with_known_key(pairs.judged_pairs(qrels), queries, "qid", sample_of(qrels))
 
 
-@temporary_stages()
+def _ingest(spark: SparkSession, data_dir: str, settings: PairSettings) -> DataFrame:
+    out_dir = new_folder(spark, "ingest")
+    with temporary_stages():
+        raw_dir = delivered_files(spark, data_dir)
+        return ingest(spark, raw_dir, f"{out_dir}/pairs", f"{out_dir}/sample", settings).pairs
+
+
 def ingest_pair_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the delivery: the stored dataset of its positives and one drawn negative per query."""
-    out_dir = new_folder(spark, "ingest")
-    raw_dir = delivered_files(spark, data_dir)
-    return ingest(spark, raw_dir, f"{out_dir}/pairs", f"{out_dir}/sample").pairs
+    return _ingest(spark, data_dir, PairSettings())
+
+
+def ingest_first_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest with three negatives per query, and the `place` at which a query limit takes each."""
+    settings = PairSettings(negatives_per_query=SEVERAL_NEGATIVES, number_queries=True)
+    return _ingest(spark, data_dir, settings)
 
 
-@temporary_stages()
 def build_complete_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored dataset with both texts in every row, and negatives from all judged passages."""
     settings = PairSettings(pool_fraction=1, avoid_positives=True, require_texts=True)
-    dataset = build_pairs(*read_raw_tables(spark, data_dir), settings)
-    return write_pairs(dataset, new_folder(spark, "complete-pairs"))
+    dataset_dir = new_folder(spark, "complete-pairs")
+    with temporary_stages():
+        return write_pairs(build_pairs(*read_raw_tables(spark, data_dir), settings), dataset_dir)
 
 
 def clean_queries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +67,7 @@ def first_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20,000 queries by key, which a run limited to that many works on."""
     queries = read_table(spark, data_dir, "search_queries")
     first = pairs.of_first_queries(queries, WORKING_SET_QUERIES)
-    return pairs.one_text_per_key(first, "qid", "query", F.min("place").alias("place"))
+    return pairs.one_text_per_key(first, "qid", "query", F.min("place").cast("int").alias("place"))
 
 
 FIRST_QUERIES_SQL = f"""
@@ -104,8 +114,8 @@ WHERE docid IS NOT NULL GROUP BY qid, docid
 def needed_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One text for each passage that a judgement of a known query refers to."""
     queries, qrels, passages = read_raw_tables(spark, data_dir)
-    needed = pairs.judged_passages(qrels, queries)
-    return pairs.texts_for(qrels, passages, "docid", "passage").join(needed, "docid", "left_semi")
+    needed = stage(pairs.judged_passages(qrels, queries), "needed-passages")
+    return pairs.texts_for(needed, passages, "docid", "passage")
 
 
 NEEDED_PASSAGES_SQL = f"""

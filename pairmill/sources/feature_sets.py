@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pairmill.execution import run_together
 from pairmill.functions.vectors import with_ml_vectors
 from pairmill.sources.tables import write_table
+from pairmill.workspace import temporary_stages
 
 
 def read_examples(spark: SparkSession, path: str) -> DataFrame:
@@ -57,6 +58,7 @@ class FeatureFolder:
         train = self.read_train(spark).withColumn("split", F.lit("train"))
         return train.unionByName(self.read_test(spark).withColumn("split", F.lit("test")))
 
+    @temporary_stages()
     def write(self, train: DataFrame, test: DataFrame) -> None:
         """Store both sets with MLlib vectors, in place of earlier ones."""
         run_together(

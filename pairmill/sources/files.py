@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
 import json
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -51,12 +51,32 @@ def read_note(spark: SparkSession, path: str) -> dict[str, Any]:
         stream.close()
 
 
-def listing_digest(spark: SparkSession, path: str) -> str:
-    """A digest that changes when a file under `path` is added, removed or rewritten."""
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders directly in `path`; none if that is not there."""
+    file_system, location = locate(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under `path`."""
     file_system, location = locate(spark, path)
-    listing = file_system.listFiles(location, True)
-    entries = []
-    while listing.hasNext():
-        file = listing.next()
-        entries.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
-    return hashlib.sha256(json.dumps(sorted(entries)).encode()).hexdigest()
+    return file_system.getContentSummary(location).getLength()
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished folder its name, which must be new, so that it appears all at once."""
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(locate(spark, draft)[1], location):
+        raise OSError(f"Could not publish {draft} as {path}.")
+
+
+def listing_digest(spark: SparkSession, path: str) -> str:
+    """A digest that changes when a file with data under `path` is added, removed or rewritten.
+
+    The executors add up a hash of each file's status. No file is opened.
+    """
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    status = F.xxhash64("path", "length", "modificationTime").cast("decimal(28, 0)")
+    return str(listing.agg(F.sum(status)).first()[0])

@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.ml import Model
 from pyspark.ml.classification import LinearSVCModel, LogisticRegressionModel, NaiveBayesModel
+from pyspark.ml.tuning import CrossValidatorModel
 from pyspark.sql import SparkSession
 
 from pairmill.execution import run_together
@@ -23,6 +24,9 @@ _MODEL_TYPES = {
 }
 CLASSIFIERS = tuple(_MODEL_TYPES)
 
+# The names of the linear classifiers' tuned winners, which can lie in the same folder.
+TUNED = {LOGISTIC_REGRESSION: "logreg_cv", LINEAR_SVC: "svm_cv"}
+
 
 def save_model(model: Model, path: str) -> None:
     """Save a fitted model or pipeline with its settings, in place of an earlier one."""
@@ -36,5 +40,7 @@ def save_models(spark: SparkSession, models: Mapping[str, Model], models_dir: st
 
 
 def load_classifier(models_dir: str, name: str) -> Model:
-    """Load the classifier that was saved under `name`, which is one of `CLASSIFIERS`."""
+    """Load the classifier that was saved under `name`: one of `CLASSIFIERS`, or a `TUNED` one."""
+    if name in TUNED.values():
+        return CrossValidatorModel.load(f"{models_dir}/{name}").bestModel
     return _MODEL_TYPES[name].load(f"{models_dir}/{name}")

@@ -9,17 +9,23 @@ from pairmill.sources.tables import SCHEMAS
 COLUMNS = ("qid", "docid", "query", "passage", "text", "label")
 
 
-def read_pairs(spark: SparkSession, path: str) -> DataFrame:
-    """A pair dataset, partitioned by label or not.
+def read_pairs(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
+    """A pair dataset, partitioned by label or not, with its queries' `place` if it is `numbered`.
 
     The fixed schema keeps `label` an integer even if the dataset is empty or wholly unlabelled.
     """
-    return spark.read.schema(SCHEMAS["labelled_pairs"]).parquet(path).select(*COLUMNS)
+    stored = spark.read.schema(f"{SCHEMAS['labelled_pairs']}, place bigint").parquet(path)
+    return stored.select(*_columns(numbered))
 
 
 def write_pairs(pairs: DataFrame, path: str) -> DataFrame:
     """Store `pairs` in place of the whole earlier dataset, and return them as stored."""
+    numbered = "place" in pairs.columns
     # Every task writes its own file per label. A shuffle by label would leave all work to two.
-    by_label = pairs.select(*COLUMNS).write.partitionBy("label")
+    by_label = pairs.select(*_columns(numbered)).write.partitionBy("label")
     by_label.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-    return read_pairs(pairs.sparkSession, path)
+    return read_pairs(pairs.sparkSession, path, numbered)
+
+
+def _columns(numbered: bool) -> tuple[str, ...]:
+    return (*COLUMNS, "place") if numbered else COLUMNS

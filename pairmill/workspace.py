@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -54,14 +54,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def stage(rows: DataFrame, purpose: str, schema: StructType | None = None) -> DataFrame:
+def stage(
+    rows: DataFrame,
+    purpose: str,
+    schema: StructType | None = None,
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
     """Write `rows` as a table in a `new_folder` and return it, under `schema` if given.
 
     Later steps read it instead of recomputing it, and the optimizer sees its true size.
     """
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(schema or rows.schema).parquet(path)
 
 

@@ -81,17 +81,18 @@ def test_leaving_out_constant_features_changes_no_coefficient(spark, odd_dir):
     assert narrow.getRegParam() == wide.getRegParam()
 
 
-def test_a_set_that_counts_as_large_is_fitted_in_its_own_partitions(spark, shuffled_dir):
-    examples = read_table(spark, shuffled_dir, "train_features")
-    usage = replace(profile_features(examples), entries=10**9)
-    train = TrainingSet.prepare(examples, usage)
+@pytest.mark.parametrize(("entries", "tasks"), [(400_000, 4), (10**7, 8)])
+def test_a_fit_is_spread_over_tasks_that_follow_its_size(spark, odd_dir, entries, tasks):
+    examples = read_table(spark, odd_dir, "train_features")
+    usage = replace(profile_features(examples), entries=entries)
+    train = TrainingSet.prepare(examples, usage, tasks=task_count(usage, cores=8))
     fitted = dict(coefficient_table(spark, usage, train.fit(logistic_regression())).collect())
-    assert len(train.rows.inputFiles()) == examples.rdd.getNumPartitions()
+    assert len(train.rows.inputFiles()) == tasks
     assert fitted == pytest.approx(Objective(*TRAIN).minimiser(), abs=1e-4)
 
 
 @pytest.mark.parametrize(
-    ("entries", "cores", "tasks"), [(0, 8, 1), (10**7, 8, 5), (10**8, 8, 8), (10**9, 1, 63)]
+    ("entries", "cores", "tasks"), [(0, 8, 1), (450_000, 8, 5), (10**8, 8, 8), (10**9, 1, 63)]
 )
 def test_tasks_follow_the_cores_within_bounds_on_their_size(entries, cores, tasks):
     assert task_count(FeatureUsage(1, 1, np.arange(1), entries), cores) == tasks

@@ -149,9 +149,7 @@ def test_no_pairs_give_no_weights(spark, empty_dir, query):
     assert rows_of(query(spark, empty_dir)) == []
 
 
-@pytest.mark.parametrize("table_bytes", [0, 1 << 40])
-def test_plain_vectors_become_mllib_vectors_exactly(spark, odd_dir, monkeypatch, table_bytes):
-    monkeypatch.setattr(vectors, "estimated_bytes", lambda _: table_bytes)
+def test_plain_vectors_become_mllib_vectors_exactly(spark, odd_dir):
     converted = vectors.with_ml_vectors(read_table(spark, odd_dir, "test_features"))
     assert converted.schema["features"].dataType == VectorUDT()
     assert dict(converted.drop("label").collect()) == {
@@ -166,5 +164,6 @@ def test_selected_features_are_numbered_anew(spark, kept):
     rows = [tables.example(n, values, 0, size=200) for n, values in enumerate(entries)]
     examples = frame_of(spark, rows, SCHEMAS["train_features"])
     narrow = vectors.with_selected_features(examples, np.array(kept), 200)
-    dense = [row.features.toArray().tolist() for row in vectors.with_ml_vectors(narrow).collect()]
+    converted = vectors.with_ml_vectors(narrow).orderBy("example_id")
+    dense = [row.features.toArray().tolist() for row in converted.collect()]
     assert dense == [[values.get(index, 0) for index in kept] for values in entries]

@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pairmill.execution import SHUFFLE_PARTITIONS, session_setting
-from pairmill.operators.joins import hot_keys, lookup, prefilter
+from pairmill.execution import SHUFFLE_PARTITIONS, estimated_bytes, session_setting
+from pairmill.operators.joins import fits_broadcast, hot_keys, lookup
+from pairmill.operators.key_filter import prefilter
+from pairmill.workspace import stage
 from tests.support.results import rows_of
 
 ROWS = 30_000
@@ -46,8 +48,17 @@ def test_no_task_gets_the_whole_hot_key(spark, skewed, table):
     assert max(rows for _, rows, _ in tasks) < ROWS / 6
 
 
-def test_a_large_table_is_cut_down_only_by_keys_that_fit_a_broadcast(spark, table):
-    wanted = spark.range(3).selectExpr("id % 2 AS key")
-    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", 1_000):
-        assert rows_of(prefilter(table, wanted, "key")) == [(0, 0), (1, 2)]
-        assert prefilter(table, table, "key") is table
+def test_a_prefilter_keeps_every_wanted_key_and_few_others(spark):
+    kept = prefilter(spark.range(1_000_000), spark.range(0, 1_000_000, 5), "id")
+    wanted, others = kept.agg(*(F.count_if(f) for f in (kept.id % 5 == 0, kept.id % 5 > 0))).first()
+    assert wanted == 200_000 and others < 2_000
+
+
+def test_a_small_file_of_long_texts_is_not_broadcast(spark, skewed, table, capsys):
+    texts = stage(table.selectExpr("key", "repeat('same words ', 2000) AS text"), "texts")
+    assert estimated_bytes(texts) < 1_000_000
+    assert fits_broadcast(table) and not fits_broadcast(texts)
+    assert not fits_broadcast(texts.select(F.struct(F.array("text"))))
+
+    lookup(skewed, texts, "key").explain()
+    assert "SortMergeJoin" in capsys.readouterr().out

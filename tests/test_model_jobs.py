@@ -1,28 +1,43 @@
 """The jobs that train: comparison, baseline, tuning and the scaling experiment."""
 
+import random
 import re
 from collections import Counter
 from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.tuning import CrossValidatorModel
 
 from pairmill.execution import SHUFFLE_PARTITIONS
 from pairmill.functions.vectors import with_ml_vectors
+from pairmill.operators.classifiers import score
+from pairmill.operators.feature_profile import profile_features
 from pairmill.operators.metrics import CELLS
+from pairmill.operators.sampling import with_fold
 from pairmill.operators.tfidf import FeatureSettings
-from pairmill.operators.tuning import GRIDS, Candidate
+from pairmill.operators.tuning import GRIDS, Candidate, in_folds
 from pairmill.plans.baseline import sample_baseline
+from pairmill.plans.comparison import compare_with_tuned
+from pairmill.plans.feature_tuning import FeatureGrid, tune_features
 from pairmill.plans.scaling import LadderSettings, measure_scaling
 from pairmill.plans.training import train_and_compare
 from pairmill.plans.tuning import tune
 from pairmill.queries import models as queries
 from pairmill.queries.sampling import assign_folds, sample_fraction, split_by_row
 from pairmill.sources.feature_sets import FeatureFolder
-from pairmill.sources.models import CLASSIFIERS, LINEAR_SVC, LOGISTIC_REGRESSION, load_classifier
-from pairmill.sources.tables import table_path
+from pairmill.sources.models import (
+    CLASSIFIERS,
+    LINEAR_SVC,
+    LOGISTIC_REGRESSION,
+    NAIVE_BAYES,
+    TUNED,
+    load_classifier,
+)
+from pairmill.sources.tables import read_table, table_path
 from tests.support import tables
 from tests.support.model_math import Objective, margins, pairwise_auc, vectors_and_labels
 from tests.support.results import read_csv_report, rows_of
@@ -108,12 +123,102 @@ def test_a_winner_is_refitted_on_the_sample_and_saved_with_its_grid(spark, odd_d
     (winner,) = result.winners(features.read_test(spark)).collect()
     assert (winner.sample_rows, winner.reg_param) == (len(sample), 2.0)
     assert winner.test_auc == pytest.approx(exact_area(sample, TEST, reg_param=2.0), abs=0.001)
-    saved = CrossValidatorModel.load(str(tmp_path / LOGISTIC_REGRESSION))
+    saved = CrossValidatorModel.load(str(tmp_path / TUNED[LOGISTIC_REGRESSION]))
     assert saved.avgMetrics == [0.5, 0.5, winner.mean_auc]
     assert len(saved.getEstimatorParamMaps()) == len(grid)
     assert saved.bestModel.getRegParam() == 2.0
 
 
+def test_the_ready_made_runs_train_and_tune_on_a_data_folder(spark, odd_dir):
+    trained = dict(rows_of(queries.train_compare_classifiers(spark, odd_dir), "model", "roc_auc"))
+    assert trained.keys() == set(CLASSIFIERS)
+    assert trained[LOGISTIC_REGRESSION] == pytest.approx(exact_area(TRAIN, TEST), abs=0.002)
+    winners = queries.tune_on_half_sample(spark, odd_dir).collect()
+    assert sorted(row.model for row in winners) == sorted(GRIDS)
+    for row in winners:
+        assert row.sample_rows == pytest.approx(len(TRAIN) / 2, rel=0.15)
+        assert row.test_auc == pytest.approx(trained[row.model], abs=0.05)
+
+
+def test_the_svm_is_judged_fairly_with_far_more_features_than_rows(spark, tmp_path):
+    draw = random.Random(5)
+
+    def entries(label):
+        telling = draw.choices(range(40), [1 + (n % 2 == label) for n in range(40)], k=6)
+        return dict.fromkeys([*telling, *draw.sample(range(40, 30_000), 12)], 1)
+
+    wide = [tables.example(n, entries(n % 2), n % 2) for n in range(1_000)]
+    data_dir = tables.write_folder(tmp_path, {"train_features": wide})
+    grids = {LINEAR_SVC: GRIDS[LINEAR_SVC]}
+    result = tune(spark, FeatureFolder.of_tables(data_dir), f"{tmp_path}/models", 1, grids=grids)
+    for candidate, mean_auc in result.searches[LINEAR_SVC].mean_auc.items():
+        splits = (([row for row in wide if row[0] % 3 != n], wide[n::3]) for n in range(3))
+        exact = [exact_area(*split, reg_param=candidate.reg_param, hinge=True) for split in splits]
+        # Twenty iterations stop short of the optimum, which works like a stronger penalty.
+        assert -0.06 < mean_auc - np.mean(exact) < 0.15
+
+
+def test_a_fit_reads_only_the_files_of_its_folds(spark, odd_dir, capsys):
+    examples = read_table(spark, odd_dir, "train_features")
+    train = in_folds(examples, profile_features(examples))
+    train.part(train.rows.fold != 1).explain("formatted")
+    assert re.search(r"PartitionFilters: .*NOT \(fold#\d+ = 1\)", capsys.readouterr().out)
+
+
+def test_trained_and_tuned_models_share_a_folder_and_all_can_score(spark, odd_dir, tmp_path):
+    features, models_dir = FeatureFolder.of_tables(odd_dir), f"{tmp_path}/models"
+    report = compare_with_tuned(spark, features, models_dir, f"{tmp_path}/metrics")
+    rows = {row.model: row for row in report.collect()}
+
+    assert len(read_csv_report(tmp_path / "metrics")) == 5
+    assert rows[LOGISTIC_REGRESSION][1:4] == rows[LINEAR_SVC][1:4] == (0.1, 0.0, 30)
+    assert rows[NAIVE_BAYES][1:4] == (None, None, None)
+    assert [rows[name].max_iter for name in TUNED.values()] == [20, 20]
+    test = with_ml_vectors(features.read_test(spark))
+    for name, row in rows.items():
+        right = score(load_classifier(models_dir, name), test).where("prediction = label").count()
+        assert (row.test_rows, row.accuracy) == (len(TEST), pytest.approx(right / len(TEST)))
+        assert row.roc_auc_margin > 0.85 and row.elapsed_s > 0
+
+
+def test_feature_settings_are_tested_on_held_out_queries(spark, odd_dir, tmp_path):
+    folders = table_path(odd_dir, "labelled_pairs"), f"{tmp_path}/model", f"{tmp_path}/grid"
+    grid = FeatureGrid(num_features=(16, 4), min_doc_freq=(2, 500))
+    rows = tune_features(spark, *folders, grid, FeatureSettings(tables.STOP_WORDS)).collect()
+
+    pairs = read_table(spark, odd_dir, "labelled_pairs")
+    folds = dict(rows_of(with_fold(pairs, ["qid"]), "qid", "fold"))
+
+    def held_out_area(settings, fold):
+        sides = [], []
+        for (qid, _), labelled in tables.TRAINABLE.items():
+            sides[folds[qid] == fold].append(labelled)
+        tfidf = Tfidf([text for text, _ in sides[0]], *settings)
+        return exact_area(*([tables.example(0, tfidf.vector(t), y) for t, y in s] for s in sides))
+
+    assert [row[:2] for row in rows] == [(4, 2), (4, 500), (16, 2), (16, 500)]
+    for row in rows:
+        df = Tfidf([text for text, _ in tables.TRAINABLE.values()], row.num_features).df
+        assert row.kept_buckets == sum(count >= row.min_doc_freq for count in df.values())
+        areas = [held_out_area(row[:2], fold) if row.kept_buckets else 0.5 for fold in range(3)]
+        assert row.mean_auc == pytest.approx(np.mean(areas), abs=0.005)
+    assert [row.is_best for row in rows] == [False, False, True, False]
+    assert PipelineModel.load(folders[1]).stages[-1].numFeatures == 16
+
+
+def test_each_cell_of_the_ladder_fits_in_its_own_partitions(spark, odd_dir, tmp_path, monkeypatch):
+    partitions, fit = [], LogisticRegression._fit
+
+    def counting(estimator, rows):
+        partitions.append(rows.rdd.getNumPartitions())
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(LogisticRegression, "_fit", counting)
+    ladder = LadderSettings(shuffle_partitions=(3, 16), query_limits=(1_000,), max_iter=1)
+    measure_scaling(spark, table_path(odd_dir, "labelled_pairs"), str(tmp_path), ladder)
+    assert partitions == [3, 16]
+
+
 def test_each_cell_of_the_ladder_learns_from_its_own_train_pairs(spark, odd_dir, tmp_path):
     ladder = LadderSettings(shuffle_partitions=(2, 3), query_limits=(40, 1_000))
     dataset, settings = table_path(odd_dir, "labelled_pairs"), FeatureSettings(tables.STOP_WORDS)

@@ -6,12 +6,18 @@ import pytest
 
 from pairmill.execution import session_setting
 from pairmill.operators.dataset import PairSettings
+from pairmill.operators.negatives import build_pool
 from pairmill.plans.ingest import export_sample, ingest
-from pairmill.queries.pairs import build_complete_pairs, export_pair_sample, ingest_pair_dataset
+from pairmill.queries.pairs import (
+    build_complete_pairs,
+    export_pair_sample,
+    ingest_first_queries,
+    ingest_pair_dataset,
+)
 from pairmill.sources.pair_dataset import write_pairs
 from pairmill.sources.tables import read_table
 from tests.support import tables, text_math
-from tests.support.results import in_order, rows_of
+from tests.support.results import frame_of, in_order, rows_of
 
 
 def keys_with(label, rows):
@@ -42,6 +48,21 @@ def test_ingest_stores_all_positives_and_draws_from_a_tiny_pool(spark, odd_dir,
     assert_texts_belong_to_keys(rows, queries, passages)
 
 
+def test_numbered_queries_draw_three_negatives_even_from_a_tiny_pool(spark, odd_dir, delivered):
+    queries, qrels, passages = delivered
+    positives, judged = text_math.positives_and_pool(qrels, queries)
+    numbered = rows_of(ingest_first_queries(spark, odd_dir))
+    rows = [row[:-1] for row in numbered]
+
+    assert all(sorted(queries)[place - 1] == qid for qid, *_, place in numbered)
+    assert keys_with(1, rows) == sorted(pair for pair in positives if pair[1] in passages)
+    sampled = build_pool(frame_of(spark, zip(judged), "docid string"), at_least=3)
+    pool = passages.keys() & {docid for docid, _ in rows_of(sampled.passages)}
+    assert sampled.size == 3
+    assert keys_with(0, rows) == sorted({(q, d) for q, _ in positives for d in pool} - positives)
+    assert_texts_belong_to_keys(rows, queries, passages)
+
+
 def test_a_limited_ingest_replaces_earlier_output(spark, raw_dir, odd_dir, tmp_path, delivered):
     queries, qrels, passages = delivered
     dataset_dir, sample_dir = str(tmp_path / "pairs"), str(tmp_path / "sample")

@@ -3,10 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from pairmill.queries import evaluation, features, pairs, quality, sampling, terms
+from pairmill.execution import SPLITS_PER_TASK, in_fewer_tasks, parallelism, session_setting
+from pairmill.operators.roc import sorting_ranges
+from pairmill.queries import evaluation, features, models, pairs, quality, sampling, terms
 from pairmill.sources.delivery import QRELS, faulty_lines, parse_lines
 from pairmill.sources.tables import read_table
+from pairmill.workspace import cached, stage
 
 
 @pytest.fixture
@@ -59,6 +63,38 @@ def test_no_rows_are_crossed_or_gathered_in_one_task(plan_of, query):
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition", plan_of(query))
 
 
+@pytest.mark.parametrize("copies", [1, 100])
+def test_vectors_stay_in_the_jvm_at_any_size(spark, odd_dir, tmp_path, plan_of, copies):
+    other_values = "transform(features.values, value -> value + rand())"
+    varied = F.col("features").withField("values", F.expr(other_values))
+    for name in ("train_features", "test_features"):
+        examples = read_table(spark, odd_dir, name).select("*", F.explode(F.lit([0] * copies)))
+        examples.withColumn("features", varied).write.parquet(f"{tmp_path}/{name}.parquet")
+    plan = plan_of(lambda *_: models.score_naive_bayes(spark, str(tmp_path)))
+    assert not re.search("python|json", plan, re.IGNORECASE)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("query", [pairs.assemble_judged_pairs, pairs.needed_passages])
+def test_passages_are_filtered_at_the_scan_and_shuffled_once(plan_of, monkeypatch, query):
+    monkeypatch.setattr("pairmill.operators.joins._SAMPLE_FRACTION", 1.0)
+    plan = plan_of(query)
+    assert ("_piece" in plan) == (query is pairs.assemble_judged_pairs)
+    (text,) = re.findall(r"partial_min\(passage#.*\n.*\nResults.*(min#\d+)", plan)
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput.*", plan, re.MULTILINE)
+    assert sum(text in columns or "passage#" in columns for columns in shuffled) == 1
+    assert re.search(r"xxhash64\(docid.*_bits", plan)
+
+
+def test_merged_scans_and_sorted_ranges_grow_with_the_input(spark):
+    table = stage(spark.range(100_000).selectExpr("xxhash64(id) AS noise"), "noise")
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", 2_000), cached(table) as rows:
+        splits = table.rdd.getNumPartitions()
+        assert splits > 10 * parallelism(spark)
+        assert in_fewer_tasks(rows).rdd.getNumPartitions() > 0.9 * splits / SPLITS_PER_TASK
+        assert sorting_ranges(rows.where("noise > 0")) > 0.9 * splits
+
+
 def test_top_rows_are_cut_before_they_are_shuffled(plan_of):
     assert "row_number(), 3, Partial" in plan_of(evaluation.top_passages_per_query)
 

@@ -1,17 +1,19 @@
-"""The first keys in byte order, both where one task merges them and where none does."""
+"""The first keys in byte order, numbered across separately sorted ranges."""
 
 import pytest
 
 from pairmill.execution import session_setting
-from pairmill.operators.ranking import MOST_MERGED_KEYS, first_keys
+from pairmill.operators.ranking import first_keys
 from tests.support.results import rows_of
 
-KEYS = MOST_MERGED_KEYS + 9_000
+KEYS = 59_000
 
 
-@pytest.mark.parametrize("count", [0, 11, MOST_MERGED_KEYS + 1, 10 * KEYS])
+@pytest.mark.parametrize("count", [0, 11, 50_001, 10 * KEYS, None])
 def test_first_keys_are_distinct_and_in_byte_order(spark, count):
     rows = spark.range(2 * KEYS).selectExpr(f"nullif(string(id % {KEYS}), '0') AS key")
     with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        first = rows_of(first_keys(rows, "key", count), "place", "key")
-    assert first == list(enumerate(sorted(map(str, range(1, KEYS)))[:count], start=1))
+        first = first_keys(rows, "key", count)
+    expected = enumerate(sorted(map(str, range(1, KEYS)))[:count], start=1)
+    assert rows_of(first, "place", "key") == list(expected)
+    assert first.dtypes == [("key", "string"), ("place", "bigint")]
