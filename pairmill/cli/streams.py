@@ -10,7 +10,7 @@ from pairmill.cli import options
 from pairmill.cli.options import option, stop_words_of
 from pairmill.sources import delivery
 from pairmill.sources.delivery import COLLECTION, QRELS, QUERIES
-from pairmill.sources.models import CLASSIFIERS, NAIVE_BAYES, load_classifier
+from pairmill.sources.models import CLASSIFIERS, NAIVE_BAYES, TUNED, load_classifier
 from pairmill.streaming import collection, positives, quality, scoring, vocabulary
 from pairmill.streaming.arrivals import Target, arriving_lines, arriving_rows
 
@@ -26,7 +26,7 @@ def _rows(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
 def _collection(spark: SparkSession, args: Namespace) -> None:
     """Merge arriving collection files into one passage table."""
     lines = arriving_lines(spark, args.inbox, args.files_per_batch)
-    collection.merge_collection(lines, _target(args), args.buckets).awaitTermination()
+    collection.merge_collection(lines, _target(args)).awaitTermination()
 
 
 def _positives(spark: SparkSession, args: Namespace) -> None:
@@ -45,7 +45,7 @@ def _quality(spark: SparkSession, args: Namespace) -> None:
 def _vocabulary(spark: SparkSession, args: Namespace) -> None:
     """Keep the document frequencies of the terms in arriving Parquet files of pairs."""
     pairs, stop_words = _rows(spark, args, "labelled_pairs"), stop_words_of(spark, args)
-    vocabulary.track_vocabulary(pairs, stop_words, _target(args), args.buckets).awaitTermination()
+    vocabulary.track_vocabulary(pairs, stop_words, _target(args)).awaitTermination()
 
 
 def _scores(spark: SparkSession, args: Namespace) -> None:
@@ -67,15 +67,15 @@ _STREAM = (
     option("--interval", 'keep running and look for files this often, such as "5 minutes"'),
     option("--files-per-batch", "the most files to take in one batch", type=int),
 )
-_BUCKETS = option("--buckets", "parts of the stored table, settled by the first run", type=int)
-_CLASSIFIER = option("--classifier", "the model to use", choices=CLASSIFIERS, default=NAIVE_BAYES)
+_MODELS = (*CLASSIFIERS, *TUNED.values())
+_CLASSIFIER = option("--classifier", "the model to use", choices=_MODELS, default=NAIVE_BAYES)
 
 # Each command's function, followed by its arguments.
 COMMANDS = {
-    "stream-collection": (_collection, *_STREAM, _BUCKETS),
+    "stream-collection": (_collection, *_STREAM),
     "stream-positives": (_positives, options.RAW_DIR, *_STREAM),
     "stream-quality": (_quality, *_STREAM),
-    "stream-vocabulary": (_vocabulary, *_STREAM, options.STOP_WORDS, _BUCKETS),
+    "stream-vocabulary": (_vocabulary, *_STREAM, options.STOP_WORDS),
     "stream-scores": (_scores, options.MODELS_DIR, *_STREAM, _CLASSIFIER),
     "stream-confusion": (_confusion, *_STREAM),
 }

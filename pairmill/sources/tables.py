@@ -9,8 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pairmill.sources import files
-
 _EXAMPLES = (
     "example_id bigint, features struct<size: int, indices: array<int>, values: array<double>>, "
     "label int"
@@ -72,13 +70,6 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """A stored Parquet table, which has no rows as long as nothing was written to it."""
-    if files.exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return small_table(spark, [], schema)
-
-
 def small_table(
     spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: StructType | str
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Incremental versions of the batch jobs, for files that keep arriving.
 
 Each keeps a stored table current, ends with the same table for any order and batching of the
-arrivals, and continues from its checkpoint after a stop without losing or doubling rows.
+arrivals, and continues from its checkpoint after a stop without losing or doubling rows. A batch
+writes about as much as has arrived, and a reader sees either all of it or nothing.
 """

@@ -3,33 +3,32 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pairmill.operators.pairs import is_present
+from pairmill.operators.pairs import one_text_per_key
 from pairmill.sources.delivery import COLLECTION, parse_lines
-from pairmill.sources.tables import read_or_empty
 from pairmill.streaming.arrivals import Target
-from pairmill.streaming.upsert import merge_by_key
+from pairmill.streaming.batch_table import BatchTable
 
 
-def merge_collection(
-    lines: DataFrame, target: Target, buckets: int | None = None
-) -> StreamingQuery:
-    """Keep one row per `docid` with its smallest `passage`, as the batch jobs do.
+def _smallest_texts(passages: DataFrame) -> DataFrame:
+    return one_text_per_key(passages, "docid", "passage")
 
-    The stored table is the only state. A batch rewrites the buckets that its keys fall in, so a
-    large collection wants many `buckets` and batches that are not too frequent.
-    """
-    smallest = F.min("passage").alias("passage")
+
+def _table(target: Target) -> BatchTable:
+    return BatchTable(target.table, COLLECTION.schema, _smallest_texts)
+
+
+def merge_collection(lines: DataFrame, target: Target) -> StreamingQuery:
+    """Keep one row per `docid` with its smallest `passage`, as the batch jobs do."""
+    table = _table(target)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(batch, batch_id, target, "docid", smallest, buckets)
+        table.append(_smallest_texts(batch), batch_id)
 
-    passages = parse_lines(lines, COLLECTION).where(is_present("docid"))
-    return target.start(passages.writeStream.foreachBatch(store))
+    return target.start(parse_lines(lines, COLLECTION).writeStream.foreachBatch(store))
 
 
 def read_collection(spark: SparkSession, target: Target) -> DataFrame:
     """The passages merged so far."""
-    return read_or_empty(spark, target.table, COLLECTION.schema).select(*COLLECTION.fields)
+    return _table(target).read(spark)

@@ -1,47 +1,83 @@
-"""A dataset of positive pairs that grows as judgements arrive."""
+"""A dataset of positive pairs that grows as judgements arrive.
+
+A batch has to look up its keys among the stored pairs and the static texts. All three are kept in
+the order of a hash bucket of their key, in small row groups. A batch names its buckets, and Parquet
+skips the row groups that hold none of them.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pairmill.operators.joins import prefilter
-from pairmill.operators.pairs import PAIR_KEY, attach_texts, distinct_keys, is_relevant
-from pairmill.sources.pair_dataset import COLUMNS, write_pairs
-from pairmill.sources.tables import SCHEMAS, read_or_empty
+from pairmill.operators.joins import cut_down
+from pairmill.operators.pairs import PAIR_KEY, attach_texts, distinct_keys, is_present, is_relevant
+from pairmill.sources.tables import SCHEMAS
 from pairmill.streaming.arrivals import Target
+from pairmill.streaming.batch_table import BatchTable
 from pairmill.workspace import stage, temporary_stages
 
+# This also bounds the list of buckets that a batch fetches.
+_BUCKETS = 1 << 14
+
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(4 << 20)}
+
+
+def _bucket(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), _BUCKETS).cast("int").alias("bucket")
+
+
+def _in_bucket_order(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+
+
+def _in_buckets_of(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    buckets = [str(bucket) for (bucket,) in wanted.select(_bucket(keys)).distinct().collect()]
+    return table.where(f"bucket IN ({', '.join(buckets) or 'NULL'})").drop("bucket")
+
+
+def _pairs(target: Target) -> BatchTable:
+    return BatchTable(target.table, SCHEMAS["labelled_pairs"])
+
 
 def grow_positive_pairs(
     qrels: DataFrame, queries: DataFrame, passages: DataFrame, target: Target
 ) -> StreamingQuery:
     """Add each relevant pair once, with its texts from the static `queries` and `passages`.
 
-    A pair is new if no earlier batch has stored it, which needs no stream state however late a
-    repeat comes. Each batch has a folder of its own, so a replay replaces whatever a stop left.
+    These are read once per start of the stream. A pair is new if no earlier batch has stored it,
+    which needs no stream state however late a repeat comes.
     """
+    pairs, key_schema = _pairs(target), "qid string, docid string, bucket int"
+    keys = BatchTable(f"{target.folder}/keys", key_schema, _in_bucket_order, **_SMALL_ROW_GROUPS)
 
+    @cache
+    def static_texts(key: str) -> DataFrame:
+        texts, path = {"qid": queries, "docid": passages}[key], f"{target.folder}/texts/{key}"
+        texts = _in_bucket_order(texts.where(is_present(key)).select("*", _bucket([key])))
+        texts.write.options(**_SMALL_ROW_GROUPS).mode("overwrite").parquet(path)
+        return texts.sparkSession.read.schema(texts.schema).parquet(path)
+
+    @temporary_stages()
     def store(batch: DataFrame, batch_id: int) -> None:
-        earlier = _with_batch(batch.sparkSession, target).where(F.col("batch") < batch_id)
-        stored = prefilter(earlier, batch, PAIR_KEY)
-        unseen = distinct_keys(batch, *PAIR_KEY).join(stored, list(PAIR_KEY), "left_anti")
-        with temporary_stages():
-            # Staged, so that the joins below see how small the batch really is.
-            new = stage(unseen, "new-pairs")
-            if not new.isEmpty():
-                pairs = attach_texts(new, queries, passages).withColumn("label", F.lit(1))
-                write_pairs(pairs, f"{target.table}/batch={batch_id}")
+        judged = stage(distinct_keys(batch, *PAIR_KEY), "arrived-pairs")
+        stored = _in_buckets_of(keys.read(batch.sparkSession), judged, PAIR_KEY)
+        unseen = judged.join(cut_down(stored, judged, PAIR_KEY), list(PAIR_KEY), "left_anti")
+        unseen = stage(unseen.withColumn("label", F.lit(1)), "new-pairs")
+        texts = (_in_buckets_of(static_texts(key), unseen, [key]) for key in PAIR_KEY)
+        # The keys follow the pairs, so a stop between the two is made up for on the replay.
+        pairs.append(attach_texts(unseen, *texts), batch_id)
+        added = pairs.read_batch(batch.sparkSession, batch_id).select(*PAIR_KEY, _bucket(PAIR_KEY))
+        keys.append(_in_bucket_order(added), batch_id)
 
     relevant = qrels.where(is_relevant()).select(*PAIR_KEY)
     return target.start(relevant.writeStream.foreachBatch(store))
 
 
-def _with_batch(spark: SparkSession, target: Target) -> DataFrame:
-    return read_or_empty(spark, target.table, f"{SCHEMAS['labelled_pairs']}, batch bigint")
-
-
 def read_positive_pairs(spark: SparkSession, target: Target) -> DataFrame:
     """The pairs stored so far. The batch jobs can read the table like any other pair dataset."""
-    return _with_batch(spark, target).select(*COLUMNS)
+    return _pairs(target).read(spark)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pairmill.sources.tables import read_or_empty, write_table
 from pairmill.streaming.arrivals import Target
+from pairmill.streaming.batch_table import BatchTable
 
 _SCHEMA = (
     "label int, pair_count bigint, missing_query bigint, missing_passage bigint, "
@@ -15,10 +15,18 @@ _SCHEMA = (
 )
 
 
+def _table(target: Target) -> BatchTable:
+    def latest(figures: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct("*"), "pair_count").alias("newest")
+        return figures.groupBy("label").agg(newest).select("newest.*")
+
+    return BatchTable(target.table, _SCHEMA, latest)
+
+
 def track_quality(pairs: DataFrame, target: Target) -> StreamingQuery:
     """Keep a report of each label's pairs, missing texts and text lengths.
 
-    The stream's state is one row per label, and every batch stores the whole report anew.
+    The stream's state is one row per label, and every batch stores the rows that it changes.
     """
     query, passage = F.length("query"), F.length("passage")
     figures = pairs.groupBy("label").agg(
@@ -29,13 +37,10 @@ def track_quality(pairs: DataFrame, target: Target) -> StreamingQuery:
         F.avg(passage).alias("passage_len_mean"),
         F.max(passage).alias("passage_len_max"),
     )
-
-    def store(report: DataFrame, _batch_id: int) -> None:
-        write_table(report.repartition(1), target.table)
-
-    return target.start(figures.writeStream.outputMode("complete").foreachBatch(store))
+    changes = figures.writeStream.outputMode("update")
+    return target.start(changes.foreachBatch(_table(target).append))
 
 
 def read_quality(spark: SparkSession, target: Target) -> DataFrame:
     """The report as of the last batch."""
-    return read_or_empty(spark, target.table, _SCHEMA)
+    return _table(target).read(spark)

@@ -8,52 +8,54 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pairmill.operators.classifiers import score
-from pairmill.operators.metrics import accuracy, confusion_counts
-from pairmill.sources.tables import read_or_empty
+from pairmill.operators.metrics import CELLS, accuracy, confusion_counts
 from pairmill.streaming.arrivals import Target
-from pairmill.streaming.upsert import upsert
+from pairmill.streaming.batch_table import BatchTable
+from pairmill.workspace import temporary_stages
 
 _MICROS_PER_DAY = 86_400_000_000
 
 _SCORES = "example_id bigint, label int, raw_0 double, raw_1 double, prediction int"
-_DAILY_CONFUSION = (
-    "model string, tn bigint, fp bigint, fn bigint, tp bigint, accuracy double, score_date date"
-)
+_DAILY_CONFUSION = "model string, score_date date, tn bigint, fp bigint, fn bigint, tp bigint"
 
 
 def score_arrivals(examples: DataFrame, model: Model, target: Target) -> StreamingQuery:
-    """Append each example's scores. The file sink's own log keeps a replay from doubling rows."""
-    scores = score(model, examples).drop("features")
-    return target.start(scores.writeStream.format("parquet").option("path", target.table))
+    """Append each example's scores."""
+    table = BatchTable(target.table, _SCORES)
+
+    @temporary_stages()
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.append(score(model, batch).drop("features"), batch_id)
+
+    return target.start(examples.writeStream.foreachBatch(store))
 
 
 def read_scores(spark: SparkSession, target: Target) -> DataFrame:
     """The scores of all completed batches."""
-    return read_or_empty(spark, target.table, _SCORES)
+    return BatchTable(target.table, _SCORES).read(spark)
+
+
+def _daily_table(target: Target) -> BatchTable:
+    def latest(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("model", "score_date").agg(*(F.max(n).alias(n) for n in CELLS))
+
+    return BatchTable(target.table, _DAILY_CONFUSION, latest)
 
 
 def track_daily_confusion(scored: DataFrame, target: Target) -> StreamingQuery:
     """Keep confusion counts and accuracy per model and UTC day of `scored_at`.
 
     There is no watermark, because a late row always counts on its own day. The state grows by only
-    one row per model and day, and a batch rewrites just the days that it changes.
+    one row per model and day, and a batch stores just the rows that it changes.
     """
     # Counted from the epoch, because a cast to a date would follow the session's time zone.
     day = F.date_from_unix_date(F.floor(F.unix_micros("scored_at") / _MICROS_PER_DAY).cast("int"))
     dated = scored.where(F.col("scored_at").isNotNull()).withColumn("score_date", day)
-    daily = confusion_counts(dated, ["model", "score_date"]).withColumn("accuracy", accuracy())
-
-    def replace_changed(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        unchanged = stored.join(changes, ["model", "score_date"], "left_anti")
-        return unchanged.unionByName(changes).repartition("score_date")
-
-    def store(changes: DataFrame, batch_id: int) -> None:
-        upsert(changes, batch_id, target, "score_date", replace_changed)
-
-    return target.start(daily.writeStream.outputMode("update").foreachBatch(store))
+    changes = confusion_counts(dated, ["model", "score_date"]).writeStream.outputMode("update")
+    return target.start(changes.foreachBatch(_daily_table(target).append))
 
 
 def read_daily_confusion(spark: SparkSession, target: Target) -> DataFrame:
     """The daily metrics as of the last batch."""
-    daily = read_or_empty(spark, target.table, _DAILY_CONFUSION)
+    daily = _daily_table(target).read(spark).withColumn("accuracy", accuracy())
     return daily.select("model", "score_date", "tp", "fp", "fn", "tn", "accuracy")

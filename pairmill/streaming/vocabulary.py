@@ -11,19 +11,23 @@ from pyspark.sql.streaming import StreamingQuery
 from pairmill.functions.text import MIN_DOC_FREQ
 from pairmill.operators.pairs import is_labelled_text
 from pairmill.operators.terms import count_terms, with_idf
-from pairmill.sources.tables import read_or_empty
 from pairmill.streaming.arrivals import Target
-from pairmill.streaming.upsert import merge_by_key
+from pairmill.streaming.batch_table import BatchTable
 
 
-def track_vocabulary(
-    pairs: DataFrame, stop_words: Sequence[str], target: Target, buckets: int | None = None
-) -> StreamingQuery:
+def _table(target: Target) -> BatchTable:
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("term").agg(F.sum("df").alias("df"))
+
+    return BatchTable(target.table, "term string, df bigint", add_up)
+
+
+def track_vocabulary(pairs: DataFrame, stop_words: Sequence[str], target: Target) -> StreamingQuery:
     """Add each batch's document frequencies, and its number of documents, to the stored ones."""
+    table = _table(target)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        counts = count_terms(batch, stop_words).select("term", "df")
-        merge_by_key(counts, batch_id, target, "term", F.sum("df").alias("df"), buckets)
+        table.append(count_terms(batch, stop_words).select("term", "df"), batch_id)
 
     documents = pairs.where(is_labelled_text()).select("text")
     return target.start(documents.writeStream.foreachBatch(store))
@@ -36,5 +40,4 @@ def read_vocabulary(
 
     Each new document changes every weight, so only counts are stored and weights follow on reading.
     """
-    counts = read_or_empty(spark, target.table, "term string, df bigint").select("term", "df")
-    return with_idf(counts, min_doc_freq)
+    return with_idf(_table(target).read(spark), min_doc_freq)

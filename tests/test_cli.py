@@ -80,6 +80,14 @@ def test_the_experiments_run_on_stored_stages(run, work, capsys):
     assert (cell["shuffle_partitions"], cell["max_queries"]) == ("2", "30")
 
 
+def test_similarities_and_feature_settings_come_from_the_command_line(spark, run, work):
+    run("similarity @/raw @/similarities --num-features 64")
+    run("tune-features @/pairs @/best @/grid --num-features 32 --min-doc-freq 3")
+    assert spark.read.parquet(f"{work}/similarities").where("similarity > 0").count()
+    (point,) = read_csv_report(work / "grid")
+    assert (point["num_features"], point["min_doc_freq"], point["is_best"]) == ("32", "3", "true")
+
+
 def test_streamed_positives_are_a_dataset_for_the_other_jobs(spark, run, work):
     tables.write_delivery(work / "inbox", {"monday.tsv": tables.FILES["qrels.train.tsv"]})
     run("stream-positives @/raw @/inbox @/positives")
@@ -90,7 +98,7 @@ def test_streamed_positives_are_a_dataset_for_the_other_jobs(spark, run, work):
 
 def test_a_stored_dataset_can_be_followed_as_a_stream(spark, run, work):
     run("stream-quality @/pairs @/figures --files-per-batch 1")
-    run("stream-vocabulary @/pairs @/vocabulary --buckets 2")
+    run("stream-vocabulary @/pairs @/vocabulary")
     pairs = read_pairs(spark, f"{work}/pairs")
     figures = read_quality(spark, Target(f"{work}/figures"))
     vocabulary = read_vocabulary(spark, Target(f"{work}/vocabulary"))

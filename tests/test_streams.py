@@ -4,13 +4,16 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from pairmill.operators import naive_bayes
 from pairmill.queries import streams as definitions
+from pairmill.sources import files
 from pairmill.sources.delivery import COLLECTION, lines_of
 from pairmill.sources.tables import read_raw_tables, read_table
-from pairmill.streaming import collection, positives, quality, scoring, upsert, vocabulary
+from pairmill.streaming import collection, positives, quality, scoring, vocabulary
 from pairmill.streaming.arrivals import Target, arriving_lines, arriving_rows
+from pairmill.streaming.batch_table import BatchTable
 from tests.support import tables
 from tests.support.results import assert_matches_sql, rows_of
 
@@ -71,46 +74,61 @@ def test_batches_and_replays_change_nothing(spark, odd_dir, tmp_path, name):
     assert_matches_sql(read(spark, target), getattr(definitions, f"{name.upper()}_SQL"), odd_dir)
 
 
-@pytest.mark.parametrize("folder", ["pending", "table"])
-def test_a_stop_during_a_write_loses_nothing(spark, odd_dir, tmp_path, monkeypatch, folder):
-    inbox, target = tmp_path / "inbox", Target(str(tmp_path / "target"))
-    replace = upsert._replace
+@pytest.mark.parametrize(
+    ("name", "folder"), [("stream_term_idf", "/table/"), ("stream_positive_pairs", "/keys/")]
+)
+def test_a_stop_during_a_write_loses_nothing(spark, odd_dir, tmp_path, monkeypatch, name, folder):
+    table, start, read = STREAMS[name]
+    inbox, target, publish = tmp_path / "inbox", Target(str(tmp_path / "target")), files.publish
 
-    def catch_up():
-        pairs = arriving_rows(spark, str(inbox), "labelled_pairs")
-        track_vocabulary(pairs, target, odd_dir).awaitTermination()
+    def deliver(file_name, rows):
+        tables.write_file(inbox / file_name, table, rows)
+        start(arriving_rows(spark, str(inbox), table), target, odd_dir).awaitTermination()
 
-    def lose_a_file_and_stop(rows, path, *how):
-        replace(rows, path, *how)
-        if path.endswith(folder):
-            next(Path(path).glob("*/*.parquet")).unlink()
+    def lose_a_file_and_stop(session, draft, path):
+        if folder in path:
+            next(Path(draft).glob("*.parquet")).unlink()
             raise InterruptedError
+        publish(session, draft, path)
 
-    rows = tables.ROWS["labelled_pairs"]
-    tables.write_file(inbox / "early.parquet", "labelled_pairs", rows[::2])
-    catch_up()
-    tables.write_file(inbox / "late.parquet", "labelled_pairs", rows[1::2])
+    deliver("0.parquet", tables.ROWS[table][::3])
+    before = rows_of(read(spark, target))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(upsert, "_replace", lose_a_file_and_stop)
-        catch_up()
-    catch_up()
-    stored = vocabulary.read_vocabulary(spark, target)
-    assert_matches_sql(stored, definitions.STREAM_TERM_IDF_SQL, odd_dir)
+        patch.setattr(files, "publish", lose_a_file_and_stop)
+        deliver("1.parquet", tables.ROWS[table][1::3])
+    assert (rows_of(read(spark, target)) == before) == (folder == "/table/")
+    deliver("2.parquet", tables.ROWS[table][2::3])
+    assert_matches_sql(read(spark, target), getattr(definitions, f"{name.upper()}_SQL"), odd_dir)
 
 
-def test_a_batch_rewrites_only_its_buckets_of_the_first_layout(spark, tmp_path):
+def test_what_a_batch_writes_follows_the_batch_and_not_the_table(spark, tmp_path):
     inbox, target = tmp_path / "inbox", Target(str(tmp_path / "target"))
 
-    def deliver(name, lines, buckets):
+    def deliver(name, lines):
         arriving = arriving_lines(spark, tables.write_delivery(inbox, {name: lines}))
-        collection.merge_collection(arriving, target, buckets).awaitTermination()
-        return set(Path(target.table).glob("*/*.parquet"))
-
-    before = deliver("first.tsv", [f"{docid}\told" for docid in range(40)], buckets=4)
-    after = deliver("second.tsv", ["7\tnew"], buckets=9)
-    assert (len(before), len(after), len(before & after)) == (4, 4, 3)
-    expected = sorted((str(docid), "new" if docid == 7 else "old") for docid in range(40))
-    assert rows_of(collection.read_collection(spark, target)) == expected
+        collection.merge_collection(arriving, target).awaitTermination()
+        return {(file, file.stat().st_size) for file in Path(target.folder).rglob("*.parquet")}
+
+    before = deliver("first.tsv", [f"{docid}\told" for docid in range(100_000)])
+    after = deliver("second.tsv", [f"{docid}\tnew" for docid in range(99_950, 100_050)])
+    assert before < after
+    assert 100 * sum(size for _, size in after - before) < sum(size for _, size in before)
+    texts = collection.read_collection(spark, target).groupBy("passage").count()
+    assert rows_of(texts) == [("new", 100), ("old", 99_950)]
+
+
+def test_compaction_leaves_few_folders_and_removes_only_those_of_its_own_run(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    earlier_run, table = (BatchTable(f"{tmp_path}/table", "id long, n long", add_up) for _ in "12")
+    for batch in range(13):
+        rows = spark.range(3, numPartitions=1).selectExpr("id", "1L AS n")
+        (table if batch else earlier_run).append(rows, batch)
+        assert rows_of(table.read(spark)) == [(key, batch + 1) for key in range(3)]
+    assert len(table.read(spark).inputFiles()) < 4
+    assert (tmp_path / "table/batches=0_0").exists()
+    assert not (tmp_path / "table/batches=1_1").exists()
 
 
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
