@@ -28,6 +28,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest of the data folders in `TEST_DATA_DIR`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample data.")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 

@@ -44,7 +44,8 @@ def run_sql(sql, data_dir):
         return database.sql(sql).to_arrow_table()
 
 
-def _up_to_rounding(value):
+def up_to_rounding(value):
+    """What equals `value`, but for the last digits of a fraction."""
     return pytest.approx(value, rel=1e-9, abs=1e-12) if isinstance(value, float) else value
 
 
@@ -56,7 +57,7 @@ def assert_matches_sql(frame, sql, data_dir):
     assert len(rows) == expected.num_rows
     for row, wanted in zip(rows, in_order(record.values() for record in expected.to_pylist())):
         assert list(map(type, row)) == list(map(type, wanted))
-        assert row == wanted or row == tuple(map(_up_to_rounding, wanted))
+        assert row == wanted or row == tuple(map(up_to_rounding, wanted))
 
 
 def assert_binomial(count, trials, chance):
