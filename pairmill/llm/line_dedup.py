@@ -7,12 +7,15 @@ a few of its substrings, and the pairs that meet are verified by a banded bit-pa
 No pair within the limit is missed, and all of it is built-in Spark functions.
 
 Copies of a line are reduced to its first occurrence before the join, and the join moves hashes.
-Only the lines that meet another have their text fetched.
+Only the lines that meet another have their text fetched. Where a crowd of lines shares a segment,
+the rest of each is cut into segments again, and what stays crowded is compared in blocks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +29,9 @@ from pairmill.operators.key_filter import prefilter
 # Lines are told apart by 128 bits.
 _DIGEST = ["high", "low"]
 
+# How often the lines of a crowd are cut again.
+_REFINEMENTS = 2
+
 
 @dataclass(frozen=True)
 class EditSettings:
@@ -34,10 +40,12 @@ class EditSettings:
     Attributes:
         max_edits: The most characters that may be inserted, deleted or replaced.
         min_chars: A shorter line matches only its exact copies, as a few edits change its sense.
+        crowd_size: More lines that share a segment are a crowd. It does not change the result.
     """
 
     max_edits: int = 2
     min_chars: int = 20
+    crowd_size: int = 1_000
 
     def __post_init__(self) -> None:
         if not 0 <= self.max_edits <= MAX_LIMIT or self.min_chars <= self.max_edits:
@@ -51,21 +59,44 @@ def _segment_width(length: Column, edits: int) -> Column:
     return F.call_function("shiftleft", F.call_function("shiftright", width, dropped), dropped)
 
 
-def _substring_keys(width: Column, edits: int, shifted: bool) -> Column:
-    """The keys of a line's own segments, or of the substrings that are `shifted` against them.
+def _starts(width: Column, edits: int, shifted: bool) -> Iterator[tuple[int, Column]]:
+    """The number and start of a line's own segments, or of the substrings `shifted` against them.
 
     The first half of the segments is laid out from the line's start and the rest from its end. Some
     unchanged segment has no more edits on either side than segments, which bounds its shift.
     """
-    keys = []
     for before in range(edits + 1):
         after = edits - before
         start = before * width if before <= after else F.col("length") - (after + 1) * width
         reach = min(before, after)
-        shifts = [shift for shift in range(-reach, reach + 1) if bool(shift) == shifted]
-        parts = (F.substring("line", start + shift + 1, width) for shift in shifts)
-        keys.extend(F.xxhash64(width, F.lit(before), part) for part in parts)
-    return F.array(*keys).cast("array<long>")
+        yield from ((before, start + by) for by in range(-reach, reach + 1) if bool(by) == shifted)
+
+
+def _with_substrings(
+    lines: DataFrame, edits: int, describe: Callable[[Column, Column, Column], Column]
+) -> DataFrame:
+    """Add each `line`'s `length`, its `segments` and its further `probes`.
+
+    Both list what `describe` makes of a substring's key, start and width. A line probes for lines
+    of its own length and less, which may be indexed under the next smaller width.
+    """
+
+    def substrings(width: Column, shifted: bool) -> list[Column]:
+        return [
+            describe(F.xxhash64(width, F.lit(n), F.substring("line", at + 1, width)), at, width)
+            for n, at in _starts(width, edits, shifted)
+        ]
+
+    length, own, narrower = F.col("length"), F.col("own"), F.col("narrower")
+    near = substrings(own, shifted=True)
+    all_probes = F.array(*near, *substrings(narrower, False), *substrings(narrower, True))
+    return (
+        lines.withColumn("length", F.length("line"))
+        .withColumn("own", _segment_width(length, edits))
+        .withColumn("narrower", _segment_width(length - edits, edits))
+        .withColumn("segments", F.array(*substrings(own, shifted=False)))
+        .withColumn("probes", F.when(narrower < own, all_probes).otherwise(F.array(*near)))
+    )
 
 
 def _digested_lines(texts: DataFrame) -> DataFrame:
@@ -78,27 +109,12 @@ def _digested_lines(texts: DataFrame) -> DataFrame:
 
 
 def _distinct_lines(lines: DataFrame, settings: EditSettings) -> DataFrame:
-    """Each different line's first `place`, its `copies`, its `segments` and its other `probes`.
-
-    A line probes for lines of its own length and less, which may be indexed under the next width.
-    """
-    edits, length = settings.max_edits, F.col("length")
-    widths = {"own": _segment_width(length, edits), "next": _segment_width(length - edits, edits)}
-    own, narrower = F.col("own"), F.col("next")
-    of_narrower = F.concat(*(_substring_keys(narrower, edits, moved) for moved in (False, True)))
-    probes = F.concat(
-        _substring_keys(own, edits, shifted=True),
-        F.when(narrower < own, of_narrower).otherwise(F.array()),
-    )
-    is_long = length >= settings.min_chars
-    entry = F.struct(
-        "place",
-        F.when(is_long, _substring_keys(own, edits, shifted=False)).alias("segments"),
-        F.when(is_long, probes).alias("probes"),
-    )
+    """Each different line's first `place`, its `copies`, and its `segments` and `probes`."""
+    is_long = F.col("length") >= settings.min_chars
+    keys = (F.when(is_long, F.col(name)).alias(name) for name in ("segments", "probes"))
+    entry = F.struct("place", *keys)
     return (
-        lines.withColumn("length", F.length("line"))
-        .withColumns(widths)
+        _with_substrings(lines, settings.max_edits, lambda key, _start, _width: key)
         .select(*_DIGEST, once(entry).alias("entry"))
         .groupBy(*_DIGEST)
         .agg(F.min("entry").alias("entry"), F.count("*").alias("copies"))
@@ -148,22 +164,76 @@ def _suspects(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     return suspects.withColumns({"length": F.length("line"), "parity": bigram_parity(line)})
 
 
-def _near_links(suspects: DataFrame, edits: int) -> DataFrame:
-    """Each pair within the limit: the later line's digest, the earlier `source`, the `distance`."""
+def _cut_again(entries: DataFrame, edits: int) -> DataFrame:
+    """Replace each entry's key by those of what is left of its `line` without that substring.
+
+    Two lines that are matched on an unchanged segment have all their edits in what is left.
+    """
+
+    def describe(key: Column, start: Column, width: Column) -> Column:
+        return F.struct(key.alias("key"), start.alias("start"), (start + width).alias("end"))
+
+    substrings = F.concat("segments", "probes")
+    matched = F.explode(F.filter(substrings, lambda part: part["key"] == F.col("key")))
+    before, after = F.left("line", "part.start"), F.substr("line", F.col("part.end") + 1)
+    rests = (
+        _with_substrings(entries, edits, describe)
+        .select(*entries.columns, matched.alias("part"))
+        .withColumns({"line": F.concat(before, after), "path": F.xxhash64("path", "key")})
+    )
+    return (
+        _with_substrings(rests, edits, lambda key, _start, _width: key)
+        .select(*entries.drop("key").columns, F.posexplode(substrings).alias("probe", "key"))
+        .withColumn("holds", F.col("holds") & (F.col("probe") <= edits))
+        .drop("probe")
+    )
 
-    def side(name: str, keys: str) -> DataFrame:
-        return suspects.select("place", "length", "parity", F.explode(keys).alias("key")).alias(name)
 
-    is_plausible = (
-        (F.col("probe.key") == F.col("index.key"))
-        & may_be_within(F.col("probe.parity"), F.col("index.parity"), edits)
-        & (F.col("probe.length") - F.col("index.length")).between(0, edits)
-        & (F.col("probe.place") != F.col("index.place"))
+def _entries(suspects: DataFrame, settings: EditSettings) -> DataFrame:
+    """One row per line and shared `key`, after the `path` of crowded keys that led to it.
+
+    `holds` tells whether the key is a segment of the line, and `blocks` is the number of parts that
+    the key's holders are dealt to.
+    """
+    keys, edits = ["path", "key"], settings.max_edits
+    entries = suspects.select("*", F.explode("probes").alias("key")).select(
+        F.lit(0).cast("long").alias("path"),
+        *("key", "line", "place", "parity"),
+        F.col("length").alias("full_length"),
+        F.array_contains("segments", F.col("key")).alias("holds"),
     )
+    blocks = F.ceil(F.count_if("holds") / settings.crowd_size).alias("blocks")
+    # What is left of a shorter line could have fewer characters than segments.
+    can_be_cut = F.min(F.length("line")) >= 3 * (edits + 1)
+    done = []
+    for cuts_left in reversed(range(_REFINEMENTS + 1)):
+        goes_on = (can_be_cut & F.lit(cuts_left > 0 and edits > 0)).alias("goes_on")
+        crowds = entries.groupBy(*keys).agg(blocks, goes_on).where(F.col("blocks") > 1)
+        crowds = store(crowds, "crowded-segments")
+        sized = entries.join(crowds, keys, "left").fillna({"blocks": 1, "goes_on": False})
+        done.append(sized.where(~F.col("goes_on")).drop("line"))
+        if not crowds.where("goes_on").count():
+            break
+        crowded = sized.where("goes_on").select(*entries.columns)
+        entries = store(_cut_again(crowded, edits), "finer-segments")
+    return reduce(DataFrame.unionByName, done)
+
+
+def _near_links(suspects: DataFrame, settings: EditSettings) -> DataFrame:
+    """Each pair within the limit: the later line's digest, the earlier `source`, the `distance`."""
+    entries, edits = _entries(suspects, settings), settings.max_edits
+    index = entries.where("holds").withColumn("block", F.pmod(F.xxhash64("place"), "blocks"))
+    probes = entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    is_plausible = [
+        *(F.col(f"probe.{name}") == F.col(f"index.{name}") for name in ("path", "key", "block")),
+        may_be_within(F.col("probe.parity"), F.col("index.parity"), edits),
+        (F.col("probe.full_length") - F.col("index.full_length")).between(0, edits),
+        F.col("probe.place") != F.col("index.place"),
+    ]
     places = "probe.place", "index.place"
     pairs = (
-        side("probe", "probes")
-        .join(side("index", "segments").hint("merge"), is_plausible)
+        probes.alias("probe")
+        .join(index.alias("index").hint("merge"), is_plausible)
         .select(F.greatest(*places).alias("place"), F.least(*places).alias("source"))
         .distinct()
     )
@@ -193,7 +263,7 @@ def repeated_lines(documents: DataFrame, settings: EditSettings = EditSettings()
     lines = _digested_lines(texts_of(documents))
     distinct = store(_distinct_lines(lines, settings), "distinct-lines")
     near = (
-        _near_links(_suspects(lines, distinct), settings.max_edits)
+        _near_links(_suspects(lines, distinct), settings)
         .groupBy(*_DIGEST)
         .agg(F.min(F.struct("distance", "source")).alias("near"), F.count("*").alias("links"))
     )

@@ -37,20 +37,21 @@ def test_the_banded_distance_is_exact_up_to_its_limit(spark, limit):
     pairs = [(line, mistyped(draw, line, draw.randrange(2 * limit + 3))) for line in lines]
     a, b = F.col("a"), F.col("b")
     passes = may_be_within(bigram_parity(a), bigram_parity(b), limit)
-    measured = frame_of(spark, pairs, "a string, b string").select(a, b, edit_distance(a, b, limit), passes)
+    table = frame_of(spark, pairs, "a string, b string")
+    measured = table.select(a, b, edit_distance(a, b, limit), passes)
     for first, second, distance, is_plausible in measured.collect():
         assert distance == min(brute_force.levenshtein(first, second), limit + 1)
         assert is_plausible or distance > limit
 
 
 @pytest.mark.usefixtures("no_broadcast")
-@pytest.mark.parametrize("max_edits", [1, 2, 4])
-def test_no_pair_within_the_limit_is_missed_at_any_length(spark, max_edits):
+@pytest.mark.parametrize(("max_edits", "crowd_size"), [(1, 1), (2, 2), (2, 1_000), (4, 1_000)])
+def test_no_pair_is_missed_at_any_length_or_in_any_crowd(spark, max_edits, crowd_size):
     draw = random.Random(max_edits)
     originals = ["".join(draw.choices(LETTERS, k=length)) for length in range(3, 100, 2)]
     lines = [mistyped(draw, line, draw.randint(0, max_edits)) for line in originals * 5]
     texts = {doc_id: "\n".join(lines[doc_id::20]) for doc_id in range(20)}
-    found = repeated_lines(documents_of(spark, texts), EditSettings(max_edits, min_chars=8))
+    found = repeated_lines(documents_of(spark, texts), EditSettings(max_edits, 8, crowd_size))
     assert rows_of(found) == brute_force.repeated_lines(texts, max_edits, 8)
 
 
