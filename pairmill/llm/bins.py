@@ -41,7 +41,7 @@ def _offers(content: list[int]) -> dict[int, tuple[int, ...]]:
 
 
 class _Market:
-    """The offers of all underfull bins, in arrays that one pass can search for the best exchange."""
+    """The offers of all underfull bins, in arrays that one pass searches for an exchange."""
 
     def __init__(self, bins: Bins, capacity: int) -> None:
         self._bins, self._capacity = bins, capacity
@@ -118,7 +118,7 @@ def improve(bins: Bins, capacity: int) -> Bins:
 
 
 def place(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each length, its bin and its offset there. Earlier ones of a length get earlier places."""
+    """For each length, its bin and its offset there. Equal lengths are placed in order."""
     waiting = defaultdict(list)
     for piece, length in reversed(list(enumerate(lengths))):
         waiting[length].append(piece)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 # A word is a run of anything but ASCII white space.
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 
+# The column types that have no order, and so no say in which of two rows is smaller.
+_UNORDERED = re.compile(r"\b(map<|variant\b)")
+
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     """Leave out the rows without a `key`, and keep the smallest of those that share one.
@@ -20,7 +24,8 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     if not rows.groupBy(key).count().where(F.col("count") > 1).count():
         return rows
     packed = rows.select(key, F.struct("*").alias("row"))
-    return packed.groupBy(key).agg(F.min("row").alias("row")).select("row.*")
+    ordered = (F.col("row")[name] for name, kind in rows.dtypes if not _UNORDERED.search(kind))
+    return packed.groupBy(key).agg(F.min_by("row", F.struct(*ordered)).alias("row")).select("row.*")
 
 
 def texts_of(documents: DataFrame) -> DataFrame:

@@ -100,7 +100,9 @@ def _merge(hits: DataFrame, count: int) -> DataFrame:
     return map_batches(in_order, partial(reranking.merge_hits, count=count), schema)
 
 
-def _exact_neighbours(vectors: DataFrame, queries: pa.Table, dimensions: int, count: int) -> DataFrame:
+def _exact_neighbours(
+    vectors: DataFrame, queries: pa.Table, dimensions: int, count: int
+) -> DataFrame:
     """The true neighbours of a few queries, from one pass over all vectors."""
     query_ids = queries["vec_id"].to_numpy()
     matrix = as_matrix(queries["embedding"].combine_chunks(), dimensions)
@@ -154,8 +156,8 @@ def _with_buckets(rows: DataFrame, index: _Index, probes: int | None = None) ->
 
 def _in_cells(hashed: DataFrame) -> DataFrame:
     """One row per vector and `cell`, with its buckets there."""
-    cells = F.array_distinct(F.transform("buckets", lambda bucket: F.shiftright(bucket, _CELL_BITS)))
-    own = F.filter("buckets", lambda bucket: F.shiftright(bucket, _CELL_BITS) == F.col("cell"))
+    cells = F.array_distinct(F.transform("buckets", lambda each: F.shiftright(each, _CELL_BITS)))
+    own = F.filter("buckets", lambda each: F.shiftright(each, _CELL_BITS) == F.col("cell"))
     return hashed.select("*", F.explode(cells).alias("cell")).withColumn("buckets", own)
 
 

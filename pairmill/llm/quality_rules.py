@@ -70,11 +70,12 @@ def _words_in_repeated_windows(words: Column, width: int) -> Column:
         return F.sort_array(F.filter(ordered, is_repeated)["start"])
 
     def covered(repeated: Column) -> Column:
-        own = F.transform(repeated, lambda at, n: F.least(F.get(repeated, n + 1) - at, F.lit(width)))
-        return F.aggregate(own, F.lit(0), lambda so_far, more: so_far + more)
+        gaps = F.transform(repeated, lambda start, n: F.get(repeated, n + 1) - start)
+        return F.aggregate(gaps, F.lit(0), lambda so_far, gap: so_far + F.least(gap, F.lit(width)))
 
     def hash_windows(hashes: Column) -> Column:
-        return F.transform(starts, lambda at: F.xxhash64(*(hashes[at + n] for n in range(-1, width - 1))))
+        steps = range(-1, width - 1)
+        return F.transform(starts, lambda at: F.xxhash64(*(hashes[at + step] for step in steps)))
 
     hashed = bind(F.transform(words, lambda word: F.xxhash64(word)), hash_windows)
     repeated = bind(F.sort_array(F.transform(starts, window)), with_equal_neighbour)

@@ -237,8 +237,10 @@ def _without_characters(text: Column, spans: Column) -> Column:
             nearby = (place + step * distance for distance in range(4))
             return F.coalesce(*(F.when(starts_character(at), at) for at in nearby), place)
 
-        widened = F.transform(spans, lambda s: _span(boundary(s["start"], -1), boundary(s["end"], 1)))
-        return bind(widened, lambda whole: _without(data, whole))
+        def widened(span: Column) -> Column:
+            return _span(boundary(span["start"], -1), boundary(span["end"], 1))
+
+        return bind(F.transform(spans, widened), lambda whole: _without(data, whole))
 
     return bind(text.cast("binary"), cut)
 

@@ -54,14 +54,15 @@ def near_duplicate_groups(texts):
         shared = len(first & second)
         return shared and 100 * shared >= 75 * (len(first) + len(second) - shared)
 
-    smallest = components(sets, ((a, b) for a, b in combinations(sets, 2) if is_link(sets[a], sets[b])))
+    links = ((a, b) for a, b in combinations(sets, 2) if is_link(sets[a], sets[b]))
+    smallest = components(sets, links)
     return sorted((each, len(sets[each]), smallest[each], smallest[each] == each) for each in sets)
 
 
 def unigram_scores(texts, held_out):
     """Per id: its tokens, its known tokens, all training tokens and its add-one score."""
     tokens = {doc_id: [*lower_words(text), None] for doc_id, text in texts.items()}
-    counts = Counter(token for doc_id in tokens if doc_id not in held_out for token in tokens[doc_id])
+    counts = Counter(token for doc_id in tokens.keys() - held_out for token in tokens[doc_id])
     total = counts.total()
     return {
         doc_id: (
@@ -127,7 +128,7 @@ def rule_counts(text):
     starts = defaultdict(list)
     for start in range(len(own) - 7):
         starts[tuple(own[start : start + 8])].append(start)
-    repeated = {at + step for each in starts.values() if each[1:] for at in each for step in range(8)}
+    repeated = {at + n for each in starts.values() if each[1:] for at in each for n in range(8)}
     return (
         len(own),
         sum(map(len, own)),

@@ -61,11 +61,11 @@ def documents_of(spark, texts, source=lambda doc_id: "host"):
 
 def messy_documents(spark, texts=ODD_TEXTS):
     """The same documents, among repeated rows, rival rows, rows without id and clashing columns."""
-    extra = [(None, "no id", "host", 5), (None, None, None, None), (6, "🙂 sorts last", None, None)]
+    extra = [(None, "lost", "host", 4), (None, None, None, None), (6, "終 sorts last", None, None)]
     rows = documents_of(spark, texts)
     rows = rows.union(rows.where("doc_id IN (-1, 2, 6)")).union(frame_of(spark, extra, SCHEMA))
     clashing = (f"'{name}' AS `{name}`" for name in [*CLASHING, "with.dot"])
-    return rows.coalesce(3).selectExpr("*", *clashing)
+    return rows.coalesce(3).selectExpr("*", "map(1, 2) AS unordered", *clashing)
 
 
 def assert_documents(result, given, texts):
@@ -75,7 +75,7 @@ def assert_documents(result, given, texts):
     assert sorted((row.doc_id, row.text) for row in rows) == sorted(texts.items())
     for row in rows:
         assert row.n_chars == (None if row.text is None else len(row.text))
-        assert all(row[name] == name for name in given.columns[4:])
+        assert all(row[name] == name for name in given.columns[5:])
 
 
 def assert_agrees_with_sql(result, sql, data_dir):

@@ -27,10 +27,10 @@ def test_notices_headers_and_full_texts_among_odd_rows(spark):
     stating = {
         20: (f"{prose(1, 200)}\nReleased under the MIT License.\n{prose(2, 50)}", ["MIT"]),
         21: ("Nice. LICENSED  under the Apache Licence - version 2.0! Bye.", ["Apache-2.0"]),
-        22: (f"/*\n * Copyright Ann Example\n *\n{comment}\n */\n{prose(3, 900)}", ["BSD-2-Clause"]),
+        22: (f"/*\n * Copyright Acme\n *\n{comment}\n */\n{prose(3, 900)}", ["BSD-2-Clause"]),
         23: (longest_text("BSD-3-Clause").replace("copyright holder", "Acme"), ["BSD-3-Clause"]),
         24: (textwrap.fill(longest_text("ISC"), 1, break_long_words=False), ["ISC"]),
-        25: ("(c) Acme. All rights reserved.\nLicensed under CC BY 4.0", ["CC-BY-4.0", ALL_RIGHTS_RESERVED]),
+        25: ("All rights reserved. Licensed under CC BY 4.0", ["CC-BY-4.0", ALL_RIGHTS_RESERVED]),
         26: ("// SPDX-License-Identifier: GPL-2.0\nint main;", ["GPL-2.0"]),
         27: ("This work is licensed under the Acme License.", []),
         28: ("They argued about the MIT License for hours, and all rights were forgotten.", []),

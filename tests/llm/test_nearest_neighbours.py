@@ -15,8 +15,8 @@ SCHEMA = "vec_id long, embedding array<double>"
 
 def neighbours(spark, vectors, count, settings=IndexSettings()):
     table = frame_of(spark, vectors.items(), SCHEMA)
-    found = {}
-    for query, rank, *hit in rows_of(search(table, table.where("vec_id % 20 = 0"), count, settings)):
+    queries, found = table.where("vec_id % 20 = 0"), {}
+    for query, rank, *hit in rows_of(search(table, queries, count, settings)):
         found.setdefault(query, []).append(tuple(hit))
         assert rank == len(found[query])
     assert sorted(found) == [vec_id for vec_id in vectors if vec_id % 20 == 0]

@@ -19,7 +19,8 @@ from tests.support.results import frame_of, rows_of
 def run(spark, tmp_path):
     def run_on(documents, labels=()):
         documents.write.parquet(f"{tmp_path}/documents.parquet")
-        frame_of(spark, labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+        labels = frame_of(spark, labels, "doc_id long, quality int")
+        labels.write.parquet(f"{tmp_path}/labels.parquet")
         return corpus_pipeline.run(spark, str(tmp_path))
 
     return run_on
@@ -46,7 +47,8 @@ def test_every_stage_leaves_its_mark_and_clean_documents_pass_unchanged(spark, r
         102: planted[102].replace(passage, ""),
     }
     ids = {n: np.array([*library.encode(text).ids, 1], "<u4") for n, text in expected.items()}
-    assert rows_of(pieces, "doc_id", "ids_crc32") == [(n, zlib.crc32(own)) for n, own in ids.items()]
+    found = rows_of(pieces, "doc_id", "ids", "ids_crc32")
+    assert found == [(n, own.tobytes(), zlib.crc32(own)) for n, own in ids.items()]
     assert max(sequence_fills(pieces.collect())) <= 4_096
     assert len(set(Path(shared_folder(spark)).glob("pairmill/*/_SUCCESS")) - stored) == 1
 

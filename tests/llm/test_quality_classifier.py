@@ -19,7 +19,8 @@ SPOILERS = (
     lambda text: text[:20] * 30,
 )
 QUALITY = {n: int(n % 4 > 0) for n in range(600)}
-TEXTS = {n: (str if good else SPOILERS[n % 3])(prose(n, 30 + n % 170)) for n, good in QUALITY.items()}
+TEXTS = {n: prose(n, 30 + n % 170) for n in QUALITY}
+TEXTS |= {n: SPOILERS[n % 3](TEXTS[n]) for n, good in QUALITY.items() if not good}
 
 
 def test_statistics_of_a_small_text():
@@ -49,7 +50,7 @@ def test_the_summed_equations_give_the_ridge_solution(spark):
     model = quality_classifier.fit(statistics, frame_of(spark, QUALITY.items(), LABELS))
     mapped = model.features(measure(pa.array(TEXTS.values())))
     residuals = np.array(list(QUALITY.values())) - model.prior - mapped @ model.weights
-    np.testing.assert_allclose(mapped.T @ residuals, KernelSettings.ridge * model.weights, atol=1e-8)
+    assert mapped.T @ residuals == pytest.approx(KernelSettings.ridge * model.weights, abs=1e-8)
 
 
 def test_unseen_texts_are_judged_well_despite_wrong_labels(spark):
@@ -65,7 +66,8 @@ def test_unseen_texts_are_judged_well_despite_wrong_labels(spark):
 
 
 def test_odd_rows_and_odd_labels(spark, messy):
-    labels = [(6, 1), (6, 1), (10, 1), (8, 0), (9, 0), (9, 1), (2, None), (3, 7), (None, 1), (99, 0)]
+    labels = [(6, 1), (6, 1), (10, 1), (8, 0), (9, 0), (9, 1)]
+    labels += [(2, None), (3, 7), (None, 1), (99, 0)]
     score = dict(rows_of(classify(messy, frame_of(spark, labels, LABELS)), "doc_id", "score"))
     assert score.keys() == ODD_TEXTS.keys() and all(0 <= value <= 1 for value in score.values())
     assert (score[-1], score[6]) == (score[0], score[7])

@@ -50,7 +50,7 @@ def test_a_line_is_boilerplate_only_where_its_host_has_it_often(spark):
 
 
 @pytest.mark.parametrize(("max_documents", "removed"), [(8, 0), (7, 8)])
-def test_a_line_that_is_rare_on_a_large_host_meets_the_absolute_limit(spark, max_documents, removed):
+def test_on_a_large_host_the_absolute_limit_decides(spark, max_documents, removed):
     texts = {n: "shared line" if n < 8 else prose(n, 9) for n in range(800)}
     verdicts = assess(documents_of(spark, texts), rules=Rules(max_documents=max_documents))
     assert verdicts.where("size(removed_lines) > 0").count() == removed

@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import re
 import zlib
 
 import pyarrow.parquet as pq
@@ -50,7 +51,8 @@ def test_the_language_model_beats_unigram_counts_on_held_out_texts(spark, sample
     held_out = {doc_id for doc_id in texts if fold(doc_id, 7) == 2}
     expected = brute_force.unigram_scores(texts, held_out)
     rows = queries.language_model_scores(spark, sample_dir).where("held_out").collect()
-    assert {row.doc_id: row[2:6] for row in rows} == {n: pytest.approx(expected[n]) for n in held_out}
+    assert {row.doc_id for row in rows} == held_out
+    assert all(row[2:6] == pytest.approx(expected[row.doc_id]) for row in rows)
     assert sum(row.score for row in rows) > sum(row.base_score for row in rows)
 
 
@@ -92,9 +94,8 @@ def test_queries_of_built_in_functions_use_no_python_and_cross_no_rows(
     spark, sample_dir, texts, monkeypatch, capsys, query
 ):
     store_at = tasks._store_at
-    monkeypatch.setattr(tasks, "_store_at", lambda rows, path: rows.explain() or store_at(rows, path))
+    monkeypatch.setattr(tasks, "_store_at", lambda rows, to: rows.explain() or store_at(rows, to))
     result = query(spark, sample_dir)
     result.explain()
-    plans = capsys.readouterr().out
-    assert not any(node in plans for node in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", capsys.readouterr().out)
     assert rows_of(result, "doc_id") == [(doc_id,) for doc_id in sorted(texts)]

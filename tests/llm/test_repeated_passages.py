@@ -40,13 +40,14 @@ def test_suffixes_are_sorted_within_their_buckets(length, shallow):
 @pytest.mark.parametrize(("window", "gram"), [(30, 8), (30, 25), (30, 30), (100, 32)])
 def test_runs_hold_every_window_once_and_equal_windows_share_a_key(window, gram):
     texts = [text.encode() for text in (repetitive(1, 200), "", "short", "z" * 3_000, prose(1, 50))]
-    keys, covered = {}, []
-    for text, start, windows, key, recurs in zip(*window_runs(*flat_bytes(pa.array(texts)), window, gram)):
+    runs, keys, covered = window_runs(*flat_bytes(pa.array(texts)), window, gram), {}, []
+    for text, start, windows, key, recurs in zip(*runs):
         own = [texts[text][at : at + window] for at in range(start, start + windows)]
         covered += [(text, at) for at in range(start, start + windows)]
         assert {keys.setdefault(each, key) for each in own} == {key}
         assert recurs or len(set(own)) == len(own)
-    assert covered == [(n, at) for n, text in enumerate(texts) for at in range(len(text) - window + 1)]
+    starts = [range(len(text) - window + 1) for text in texts]
+    assert covered == [(text, at) for text, own in enumerate(starts) for at in own]
 
 
 def test_odd_rows(messy):
@@ -62,7 +63,7 @@ def test_a_match_needs_all_its_bytes_in_one_document(spark):
     texts = [f"<{passage}>", f"[{passage[:99]}]", f"({passage})", passage[:50], passage[50:]]
     texts = dict(enumerate([*texts, "q" * 100, "r" * 101, long, edited(long, 1, 40)]))
     expected = brute_force.repeated_passages(texts, 100)
-    assert [spans for _, _, spans, _ in expected[:7]] == [[], [], [(1, 101)], [], [], [], [(1, 101)]]
+    assert [row[2] for row in expected[:7]] == [[], [], [(1, 101)], [], [], [], [(1, 101)]]
     assert rows_of(report(documents_of(spark, texts))) == expected
 
 
