@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 from array import array
 from collections.abc import Sequence
 from functools import cached_property, lru_cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tokenizers
 
-from pairmill.llm.arrays import as_lists, flat_bytes, offsets_of, ranges
+from pairmill.llm.arrays import as_binary, as_lists, flat_bytes, offsets_of, ranges
+from pairmill.llm.merges import Merges
 
 ID_BYTES = 4
 
@@ -28,26 +29,39 @@ _FIRST_WINDOW = 64
 # A side agrees with a window if this many of its tokens, outside what the join changes, are alike.
 _AGREED_TOKENS = 4
 
-# Normalisers that never look across white space, and the split pattern that drops all of it.
-_LOCAL_NORMALIZERS = (
+# The settings of a word-level tokenizer. It lowers the case, drops all white space and never looks
+# across it, and merges the bytes within each run of letters.
+_WORD_NORMALIZERS = [
     {"type": "NFC"},
-    {"type": "NFD"},
-    {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-)
-_SPLIT_INTO_WORDS = {
-    "type": "Split",
-    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-    "behavior": "Removed",
-    "invert": True,
-}
-
-
-def _steps(component: object, list_name: str) -> list[dict]:
-    if component is None:
-        return []
-    settings = json.loads(component.__getstate__())
-    return settings.get(list_name, [settings])
+    {"type": "Lowercase"},
+]
+_WORD_SPLITTERS = [
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+_UNUSUAL_MERGING = ("dropout", "continuing_subword_prefix", "ignore_merges")
+
+# To such a tokenizer, a plain word is one run of Latin-1 letters, and then its punctuation.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_PUNCTUATION = '!"#$%&()*,.:;?'
+_PLAIN_WORD = f"^[{_LETTERS}]{{1,24}}[{_PUNCTUATION}]*$"
+
+
+def _is_word_level(settings: dict) -> bool:
+    special = [token["content"] for token in settings["added_tokens"]]
+    return (
+        (settings["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
+        and (settings["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTERS
+        and "merges" in settings["model"]
+        and not any(map(settings["model"].get, _UNUSUAL_MERGING))
+        and all(re.fullmatch(r"<\S+>", token) for token in special)
+    )
 
 
 def _common_prefix(first: np.ndarray, second: np.ndarray) -> int:
@@ -68,12 +82,8 @@ class Tokenizer:
         self._library.no_padding()
         special = [token.content for token in self._library.get_added_tokens_decoder().values()]
         self._first_window = max([_FIRST_WINDOW, *(2 * len(token) for token in special)])
-        normalizers = _steps(self._library.normalizer, "normalizers")
-        self._words_stand_alone = (
-            _steps(self._library.pre_tokenizer, "pretokenizers")[:1] == [_SPLIT_INTO_WORDS]
-            and all(step in _LOCAL_NORMALIZERS for step in normalizers)
-            and all(token.split() == [token] for token in special)
-        )
+        settings = json.loads(definition)
+        self._merges = Merges(settings["model"]) if _is_word_level(settings) else None
         self._known: dict[str, bytes] = {}
 
     def _packed_ids(self, texts: Sequence[str]) -> list[bytes]:
@@ -85,29 +95,38 @@ class Tokenizer:
             )
         ]
 
-    def _remembered_ids(self, words: list[str]) -> list[bytes]:
+    def _new_word_ids(self, words: pa.Array) -> pa.Array:
+        """Plain words are merged all at once, several times as fast as the library does it."""
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        stems = pc.utf8_lower(pc.ascii_rtrim(words.filter(is_plain), _PUNCTUATION))
+        of_stems, offsets = self._merges.apply(*flat_bytes(stems))
+        offsets = offsets[offsets_of(is_plain.to_numpy(zero_copy_only=False))]
+        rests = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), words).dictionary_encode()
+        of_rests = pa.array(self._packed_ids(rests.dictionary.to_pylist()), pa.binary())
+        parts = as_binary(of_stems, offsets), of_rests.take(rests.indices)
+        return pc.binary_join_element_wise(*parts, b"")
+
+    def _remembered_ids(self, words: pa.Array) -> pa.Array:
         """Frequent words turn up early, so the first ones seen are those worth remembering."""
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        new_words = [words[place] for place in missing]
-        new_ids = self._packed_ids(new_words)
-        for place, ids in zip(missing, new_ids):
-            found[place] = ids
-        self._known.update(islice(zip(new_words, new_ids), _REMEMBERED_WORDS - len(self._known)))
-        return found
+        keys = words.to_numpy(zero_copy_only=False)
+        found = pa.array(list(map(self._known.get, keys)), pa.binary())
+        is_new = found.is_null()
+        new_ids = self._new_word_ids(words.filter(is_new))
+        with_room = new_ids[: _REMEMBERED_WORDS - len(self._known)].to_numpy(zero_copy_only=False)
+        self._known.update(zip(keys[is_new.to_numpy(zero_copy_only=False)], with_room))
+        return pc.replace_with_mask(found, is_new, new_ids)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and their offsets.
 
-        If no token depends on anything beyond white space, each different word is encoded once.
+        With a word-level tokenizer, each different word is encoded only once.
         """
-        if not self._words_stand_alone:
+        if self._merges is None:
             data, offsets = flat_bytes(pa.array(self._packed_ids(texts.to_pylist()), pa.binary()))
             return data.view(np.int32), offsets // ID_BYTES
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        packed = self._remembered_ids(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        data, offsets = flat_bytes(pa.array(packed, pa.binary()))
+        data, offsets = flat_bytes(self._remembered_ids(words.dictionary))
         entry, offsets = words.indices.to_numpy(), offsets // ID_BYTES
         lengths = np.diff(offsets)[entry]
         ids = data.view(np.int32)[ranges(offsets[entry], lengths)]

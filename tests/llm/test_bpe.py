@@ -44,6 +44,18 @@ def test_parts_cut_anywhere_join_to_the_ids_of_the_whole(name):
         assert joined.tolist() == ids_of(library, text)
 
 
+def test_words_get_the_same_ids_when_they_are_new_and_when_they_are_remembered():
+    library, draw = library_tokenizer(STANDARD_TOKENIZER), random.Random(2)
+    alphabets = ["ab", "etaoinSHR", "".join(map(chr, range(0xC0, 0x100))), "aé.,!?'µ7\x85"]
+    lengths = draw.choices(range(1, 30), k=20_000)
+    words = ["".join(draw.choices(draw.choice(alphabets), k=length)) for length in lengths]
+    texts = [word + draw.choice(["", "", ".", '?!"']) for word in words]
+    tokenizer, expected = Tokenizer(library.to_str()), [ids_of(library, text) for text in texts]
+    for _ in range(2):
+        ids, offsets = tokenizer.encode(pa.array(texts))
+        assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
+
+
 def test_odd_rows(spark, messy):
     library, codec = library_tokenizer(STANDARD_TOKENIZER), Codec(spark, tokenizer_path(), 300)
     ids = {doc_id: ids_of(library, text) for doc_id, text in ODD_TEXTS.items()}
@@ -59,7 +71,8 @@ def test_a_byte_level_tokenizer_gives_the_text_back(spark, messy):
 
 def test_null_and_unknown_ids_spell_nothing(spark):
     rows = [(1, None), (2, np.array([320, 999_999, 49_407], "<u4").tobytes())]
-    decoded = Codec(spark, tokenizer_path()).decode(frame_of(spark, rows, "doc_id long, ids binary"))
+    encoded = frame_of(spark, rows, "doc_id long, ids binary")
+    decoded = Codec(spark, tokenizer_path()).decode(encoded)
     assert rows_of(decoded, "doc_id", "text") == [(1, ""), (2, "a</w> <|endoftext|>")]
 
 
