@@ -58,9 +58,12 @@ def _words_in_repeated_windows(words: Column, width: int) -> Column:
     """Hashes clear the texts in which no window repeats. The others have their windows sorted."""
     starts = indexes(F.size(words) - width + 1)
 
+    def run(items: Column, start: Column) -> list[Column]:
+        """One by one, because Spark's `slice` copies the whole array each time."""
+        return [items[start + step] for step in range(-1, width - 1)]
+
     def window(start: Column) -> Column:
-        text = F.array_join(F.slice(words, start, width), " ")
-        return F.struct(text.alias("text"), start.alias("start"))
+        return F.struct(F.concat_ws(" ", *run(words, start)).alias("text"), start.alias("start"))
 
     def with_equal_neighbour(ordered: Column) -> Column:
         def is_repeated(each: Column, place: Column) -> Column:
@@ -74,8 +77,7 @@ def _words_in_repeated_windows(words: Column, width: int) -> Column:
         return F.aggregate(gaps, F.lit(0), lambda so_far, gap: so_far + F.least(gap, F.lit(width)))
 
     def hash_windows(hashes: Column) -> Column:
-        steps = range(-1, width - 1)
-        return F.transform(starts, lambda at: F.xxhash64(*(hashes[at + step] for step in steps)))
+        return F.transform(starts, lambda start: F.xxhash64(*run(hashes, start)))
 
     hashed = bind(F.transform(words, lambda word: F.xxhash64(word)), hash_windows)
     repeated = bind(F.sort_array(F.transform(starts, window)), with_equal_neighbour)

@@ -61,14 +61,16 @@ def _part(data: Column, start: Column, end: Column) -> Column:
 
 def _fragments(texts: DataFrame, window: int) -> DataFrame:
     """The texts in overlapping parts of bounded length, so that each window is in exactly one."""
-    text, last = F.col("text"), F.octet_length("text").cast("long") - window
+    last = F.octet_length("text").cast("long") - window
 
-    def fragment(start: Column) -> Column:
-        own_text = _part(text, start, start + _FRAGMENT_WINDOWS + window - 1)
-        return F.struct(start.alias("start"), own_text.alias("text"))
+    def cut(text: Column) -> Column:
+        def fragment(start: Column) -> Column:
+            own_text = _part(text, start, start + _FRAGMENT_WINDOWS + window - 1)
+            return F.struct(start.alias("start"), own_text.alias("text"))
 
-    parts = F.transform(F.sequence(F.lit(0), last, F.lit(_FRAGMENT_WINDOWS)), fragment)
-    return texts.where(last >= 0).select("doc_id", F.inline(parts))
+        return F.transform(F.sequence(F.lit(0), last, F.lit(_FRAGMENT_WINDOWS)), fragment)
+
+    return texts.where(last >= 0).select("doc_id", F.inline(bind(F.col("text"), cut)))
 
 
 def _cut_runs(chunk: pa.RecordBatch, window: int, gram: int) -> pa.RecordBatch:

@@ -20,7 +20,10 @@ from pairmill.llm.merges import Merges
 
 ID_BYTES = 4
 
+# A worker remembers the ids of this many words, of at most this many characters.
 _REMEMBERED_WORDS = 400_000
+_REMEMBERED_CHARS = 32
+
 _TEXTS_PER_CALL = 2048
 
 # In characters to each side of a join. It must exceed the length of every special token.
@@ -112,8 +115,9 @@ class Tokenizer:
         found = pa.array(list(map(self._known.get, keys)), pa.binary())
         is_new = found.is_null()
         new_ids = self._new_word_ids(words.filter(is_new))
-        with_room = new_ids[: _REMEMBERED_WORDS - len(self._known)].to_numpy(zero_copy_only=False)
-        self._known.update(zip(keys[is_new.to_numpy(zero_copy_only=False)], with_room))
+        if room := _REMEMBERED_WORDS - len(self._known):
+            new = zip(keys[is_new.to_numpy(zero_copy_only=False)], new_ids[:room].to_pylist())
+            self._known.update((word, ids) for word, ids in new if len(word) <= _REMEMBERED_CHARS)
         return pc.replace_with_mask(found, is_new, new_ids)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -20,6 +20,11 @@ def test_counts_of_odd_rows_and_of_texts_full_of_repeats(spark):
     assert found == [(n, *brute_force.rule_counts(text)) for n, text in sorted(texts.items())]
 
 
+def test_a_repeat_is_found_at_the_far_end_of_a_very_long_text(spark):
+    text = " ".join(f"w{n % 150_000}" for n in range(150_010))
+    assert rows_of(assess(documents_of(spark, {1: text})), "n_repeat_words") == [(20,)]
+
+
 def test_no_documents(no_documents):
     assert rows_of(assess(no_documents)) == []
 
