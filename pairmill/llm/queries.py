@@ -135,3 +135,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word and repeat counts, its boilerplate lines, and whether it is kept."""
     return quality_rules.assess(read_corpus_table(spark, data_dir))
+
+
+ALL_QUERIES = (
+    nearest_embeddings,
+    near_duplicate_groups,
+    language_model_scores,
+    repeated_passage_removal,
+    repeated_line_removal,
+    token_round_trip,
+    document_licenses,
+    packed_sequences,
+    quality_scores,
+    quality_rule_verdicts,
+)

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from pairmill.llm.arrays import as_binary, flat_bytes, owners, ranges, runs
+from pairmill.llm.arrays import as_binary, flat_bytes, ranges, runs
 
 # A neighbour that was found for a query. Lists of them travel as binary values.
 HIT = np.dtype([("query_id", "<i8"), ("vec_id", "<i8"), ("score", "<f8")])
@@ -21,7 +21,7 @@ def as_matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
     """Lists of numbers as rows of doubles, with zeros after the end of a short one."""
     lengths = vectors.value_lengths().to_numpy()
     matrix = np.zeros((len(vectors), dimensions))
-    matrix[owners(lengths), ranges(0, lengths)] = vectors.flatten().to_numpy()
+    matrix[np.arange(dimensions) < lengths[:, None]] = vectors.flatten().to_numpy()
     return matrix
 
 

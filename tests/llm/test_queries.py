@@ -10,6 +10,7 @@ import pytest
 import tokenizers
 
 from pairmill.llm import queries, tasks
+from pairmill.llm.__main__ import main
 from pairmill.llm.bpe import tokenizer_path
 from tests.llm import brute_force
 from tests.llm.corpora import assert_agrees_with_sql
@@ -99,3 +100,8 @@ def test_queries_of_built_in_functions_use_no_python_and_cross_no_rows(
     result.explain()
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", capsys.readouterr().out)
     assert rows_of(result, "doc_id") == [(doc_id,) for doc_id in sorted(texts)]
+
+
+def test_a_query_is_run_by_name_and_stored(spark, sample_dir, texts, tmp_path):
+    main(["token_round_trip", sample_dir, f"{tmp_path}/result"])
+    assert spark.read.parquet(f"{tmp_path}/result").count() == len(texts)
