@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import groupby
 from operator import add
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pairmill.llm.arrays import as_lists, list_sums, mix
+from pairmill.llm.arrays import as_lists, list_sums, mix, offsets_of, owners, ranges, runs
 from pairmill.llm.tasks import in_chunks
 from pairmill.llm.words import Words, as_sets, shingle_hashes
 
@@ -77,30 +78,65 @@ def sketches_agree(first: Column, second: Column, percent: int) -> Column:
     return reduce(add, map(differences, range(_SKETCH_WORDS))) <= math.ceil(most)
 
 
-def confirm_pairs(pairs: pa.Table, texts: pa.Table, width: int, percent: int) -> pa.Table:
-    """Links between components, from the `pairs` whose full sets are `percent` alike.
-
-    A pair is skipped once other links have joined its components, so the result is a forest.
+class _Residents:
+    """The full sets of one shard's documents, which leads are compared with one after the other."""
+
+    def __init__(self, chunks: Iterable[pa.RecordBatch], width: int) -> None:
+        chunks = list(chunks)
+        sets = [shingle_sets(chunk["text"], width) for chunk in chunks]
+        self._shingles = np.concatenate([shingles for shingles, _ in sets])
+        self._sizes = np.concatenate([np.diff(offsets) for _, offsets in sets])
+        self._starts = offsets_of(self._sizes)
+
+        rows = pa.Table.from_batches(chunks)
+        self._components = rows["component_id"].to_numpy()
+        lists = rows["nodes"].combine_chunks()
+        nodes, members = lists.flatten().to_numpy(), owners(lists.value_lengths().to_numpy())
+        order = np.argsort(nodes)
+        self._nodes, self._members = nodes[order], members[order]
+
+    def linked_components(self, shingles: np.ndarray, nodes: list[int], percent: int) -> list[int]:
+        """The components that have, in one of the `nodes`, a set `percent` like the given one."""
+        first, end = (np.searchsorted(self._nodes, nodes, side) for side in ("left", "right"))
+        others = np.unique(self._members[ranges(first, end - first)])
+        sizes = self._sizes[others]
+        theirs = self._shingles[ranges(self._starts[others], sizes)]
+        is_shared = shingles.take(np.searchsorted(shingles, theirs), mode="clip") == theirs
+        shared = list_sums(is_shared, offsets_of(sizes))
+        is_link = 100 * shared >= percent * (len(shingles) + sizes - shared)
+        return np.unique(self._components[others[is_link]]).tolist()
+
+
+def _runs_of_one_role(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in in_chunks(batches, "text"):
+        roles = (chunk[name].to_numpy(zero_copy_only=False) for name in ("shard", "visits"))
+        yield from map(chunk.slice, *runs(*roles))
+
+
+def confirm_links(
+    batches: Iterator[pa.RecordBatch], width: int, percent: int
+) -> Iterator[pa.RecordBatch]:
+    """Links between components, from the documents whose full sets are `percent` alike.
+
+    The rows come shard by shard: first its own documents, which are held, and then those that
+    `visits` marks, which only pass through. Each has its `component_id`, `nodes` and `text`.
     """
-    sets = {}
-    for chunk in in_chunks(texts.to_batches(), "text"):
-        shingles, offsets = shingle_sets(chunk["text"], width)
-        sets.update(zip(chunk["doc_id"].to_pylist(), np.split(shingles, offsets[1:-1])))
-
-    parents: dict[int, int] = {}
-
-    def root(component: int) -> int:
-        while (parent := parents.get(component)) is not None:
-            parents[component] = above = parents.get(parent, parent)
-            component = above
-        return component
-
-    names = "lead", "doc_id", "lead_component", "component_id"
-    for lead, doc_id, *components in zip(*(pairs[name].to_pylist() for name in names)):
-        smaller, larger = sorted(map(root, components))
-        if smaller != larger:
-            shared = len(np.intersect1d(sets[lead], sets[doc_id], assume_unique=True))
-            if 100 * shared >= percent * (len(sets[lead]) + len(sets[doc_id]) - shared):
-                parents[larger] = smaller
-    ends = {"doc_id": parents.keys(), "other": parents.values()}
-    return pa.table({name: pa.array(list(ids), pa.int64()) for name, ids in ends.items()})
+
+    def role(chunk: pa.RecordBatch) -> tuple[int, bool]:
+        return chunk["shard"][0].as_py(), chunk["visits"][0].as_py()
+
+    for (_, visits), chunks in groupby(_runs_of_one_role(batches), role):
+        if not visits:
+            residents = _Residents(chunks, width)
+            continue
+        for chunk in chunks:
+            shingles, offsets = shingle_sets(chunk["text"], width)
+            leads = chunk.select(["component_id", "nodes"]).to_pylist()
+            links = {
+                (lead["component_id"], other)
+                for lead, own in zip(leads, np.split(shingles, offsets[1:-1]))
+                for other in residents.linked_components(own, lead["nodes"], percent)
+                if other != lead["component_id"]
+            }
+            ends = np.array(list(links), np.int64).reshape(-1, 2)
+            yield pa.record_batch({"doc_id": ends[:, 0], "other": ends[:, 1]})

@@ -8,8 +8,11 @@ makes just enough picks that a pair at the threshold shares one child on average
 Every few levels the nodes are inspected. One whose documents are all known to be connected is done.
 One with few documents outside its largest component is small: these are compared with all others,
 and it is done too. A large node has all documents compared with one of them, which connects a mass
-of near copies in linear work, and branches on. Pairs are sifted by size and sketch, and confirmed
-on their full sets. So no link is false, and the number of trees bounds the chance of a missed one.
+of near copies in linear work, and branches on.
+
+Sizes and sketches tell which documents have a plausible partner. Only these are shuffled with their
+texts, never pairs, and they are compared on their full sets. So no link is false, and the number of
+trees bounds the chance of a missed one.
 """
 
 from __future__ import annotations
@@ -18,19 +21,27 @@ import math
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairmill.llm import minhash
 from pairmill.llm.components import connected_components
 from pairmill.llm.corpus import bytes_of, with_notes, without_documents
-from pairmill.llm.tasks import map_chunks, shard_of, store, stored_result, total
+from pairmill.llm.tasks import (
+    map_batches,
+    map_chunks,
+    shard_of,
+    spread,
+    store,
+    stored_result,
+    total,
+)
 from pairmill.operators.key_filter import prefilter
 from pairmill.sources.tables import small_table
 
 _LEVELS_PER_DESCENT = 3
 
-# The shingles of the pairs that one task confirms together.
+# The most shingles that a task holds, on average, while it confirms links.
 _SHINGLES_PER_SHARD = 2_000_000
 
 _SET = ["n_shingles", "high", "low"]
@@ -129,49 +140,52 @@ def _open_nodes(members: DataFrame, components: DataFrame, leaf_size: float) ->
     )
 
 
-def _plausible_pairs(members: DataFrame, suspects: DataFrame, percent: int) -> DataFrame:
-    """Each `lead` with the others in its nodes, where size and sketch allow a link."""
-    described = members.join(suspects.select("doc_id", "n_shingles", "sketch"), "doc_id")
+def _is_plausible(percent: int) -> Column:
+    """Whether a `lead` is to be compared with an `other`, and size and sketch allow a link."""
     sizes = "lead.n_shingles", "other.n_shingles"
-    is_plausible = (
+    return (
         (F.col("lead.node") == F.col("other.node"))
         & (F.col("lead.component_id") != F.col("other.component_id"))
         & (~F.col("other.leads") | (F.col("lead.doc_id") < F.col("other.doc_id")))
         & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
         & minhash.sketches_agree(F.col("lead.sketch"), F.col("other.sketch"), percent)
     )
+
+
+def _meetings(members: DataFrame, percent: int) -> DataFrame:
+    """Per `shard`, the documents that have a plausible partner there, with the `nodes` in question.
+
+    A document lives in one shard, and a lead `visits` those of its partners. So a lead that has a
+    great many partners is spread out.
+    """
+    leads = members.where("leads")
+    sought = members.alias("other").join(leads.alias("lead"), _is_plausible(percent), "left_semi")
+    sought = store(sought, "sought-members")
+    shard = shard_of(F.xxhash64("doc_id"), total(sought, "n_shingles"), _SHINGLES_PER_SHARD)
+    residents = sought.select("*", shard)
+    has_partner = _is_plausible(percent) & (F.col("lead.shard") == F.col("other.shard"))
+    visitors = (
+        leads.join(residents.select("node", "shard").distinct(), "node")
+        .alias("lead")
+        .join(residents.alias("other"), has_partner, "left_semi")
+    )
     return (
-        described.alias("other")
-        .join(described.where("leads").alias("lead").hint("merge"), is_plausible)
-        .select(
-            F.col("lead.doc_id").alias("lead"),
-            F.col("lead.component_id").alias("lead_component"),
-            "other.doc_id",
-            "other.component_id",
-            "other.n_shingles",
-        )
-        .distinct()
+        residents.withColumn("visits", F.lit(False))
+        .unionByName(visitors.withColumn("visits", F.lit(True)))
+        .groupBy("shard", "visits", "doc_id", "component_id")
+        .agg(F.collect_set("node").alias("nodes"))
     )
 
 
 def _connect(
     members: DataFrame, suspects: DataFrame, components: DataFrame, settings: JoinSettings
 ) -> DataFrame:
-    """The `components` after the comparisons that the `members` call for."""
-    pairs = store(_plausible_pairs(members, suspects, settings.percent), "plausible-pairs")
-    if not (shingles := 2 * total(pairs, "n_shingles")):
-        return components
-    # A pair goes to the shard of its other document, so a lead with many partners is spread out.
-    pairs = pairs.select("*", shard_of(F.xxhash64("doc_id"), shingles, _SHINGLES_PER_SHARD))
-    needed = pairs.select("shard", F.explode(F.array("lead", "doc_id")).alias("doc_id")).distinct()
-    texts = with_notes(needed, suspects.select("doc_id", "text"), "inner").toDF(
-        "doc_id", "shard", "text"
-    )
-    width, percent = settings.shingle_words, settings.percent
-    links = pairs.groupBy("shard").cogroup(texts.groupBy("shard")).applyInArrow(
-        lambda own_pairs, own_texts: minhash.confirm_pairs(own_pairs, own_texts, width, percent),
-        "doc_id long, other long",
-    )
+    """The `components` after the comparisons that the sketched `members` call for."""
+    texts = suspects.select("doc_id", "text")
+    meetings = with_notes(_meetings(members, settings.percent), texts, "inner")
+    in_turn = spread(meetings, "shard").sortWithinPartitions("shard", "visits")
+    confirm = partial(minhash.confirm_links, width=settings.shingle_words, percent=settings.percent)
+    links = map_batches(in_turn, confirm, "doc_id long, other long")
     links = store(links, "confirmed-links")
     return connected_components(links.union(components)) if links.count() else components
 
@@ -182,6 +196,10 @@ def _join(sets: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFram
     met = sets.join(members.select("doc_id").distinct(), "doc_id")
     suspects = store(with_notes(prefilter(texts, members, "doc_id"), met, "inner"), "suspects")
 
+    def sketched(rows: DataFrame) -> DataFrame:
+        sketches = suspects.select("doc_id", "n_shingles", "sketch")
+        return store(rows.join(sketches, "doc_id"), "sketched-members")
+
     # Every node starts with its pivot, so that groups of near copies are never compared in pairs.
     is_pivot = F.col("doc_id") == F.col("pivot")
     around_pivots = members.select(
@@ -191,12 +209,12 @@ def _join(sets: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFram
         is_pivot.alias("leads"),
     )
     components = small_table(sets.sparkSession, [], "doc_id long, component_id long")
-    components = _connect(around_pivots.distinct(), suspects, components, settings)
+    components = _connect(sketched(around_pivots.distinct()), suspects, components, settings)
 
     depth = _LEVELS_PER_DESCENT
     while True:
         leaf_size = settings.leaf_size if depth < settings.max_depth else math.inf
-        members = store(_open_nodes(members, components, leaf_size), "open-members")
+        members = sketched(_open_nodes(members, components, leaf_size))
         components = _connect(members, suspects, components, settings)
         large = members.where(~F.col("is_small"))
         if not large.count():
@@ -232,7 +250,8 @@ def find_groups(documents: DataFrame, settings: JoinSettings = JoinSettings()) -
         sketches.join(copies, "doc_id", "left")
         .withColumn("original", F.coalesce("original", "doc_id"))
         .join(components, "original", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component_id", "original").alias("component_id"))
+        .withColumn("component_id", F.coalesce("component_id", "original"))
+        .select("doc_id", "n_shingles", "component_id")
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
     )
 

@@ -49,17 +49,17 @@ def test_large_nodes_branch_on_and_lose_no_link(spark):
     assert rows_of(found) == brute_force.near_duplicate_groups(texts)
 
 
-def test_a_mass_of_near_copies_takes_few_comparisons(spark, monkeypatch):
-    compared, plausible_pairs = [], near_duplicates._plausible_pairs
+def test_a_mass_of_near_copies_is_connected_by_few_leads(spark, monkeypatch):
+    leads, meetings = [], near_duplicates._meetings
 
     def counting(*args):
-        compared.append((pairs := plausible_pairs(*args)).count())
-        return pairs
+        leads.append((rows := meetings(*args)).where("visits").count())
+        return rows
 
-    monkeypatch.setattr(near_duplicates, "_plausible_pairs", counting)
+    monkeypatch.setattr(near_duplicates, "_meetings", counting)
     texts = {seed: edited(prose("mass", 150), seed, 1) for seed in range(1_500)}
     assert set(rows_of(find_groups(documents_of(spark, texts)), "component_id")) == {(0,)}
-    assert sum(compared) < 10 * len(texts)
+    assert leads[0] < len(texts) / 10 and not any(leads[1:])
 
 
 def test_more_recall_and_more_depth_take_more_trees():
