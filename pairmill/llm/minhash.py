@@ -20,10 +20,12 @@ from pairmill.llm.words import Words, as_sets, shingle_hashes
 # A signature is a set's smallest member, its minwise token, under each of this many orders.
 TOKENS = 128
 
-# A sketch holds four bits of each of a larger number of minwise tokens, 16 to a 64-bit word.
+# A sketch holds a few bits of each of a larger number of minwise tokens. They lie in planes, whose
+# words hold the same bit of 64 tokens, so that all of these are compared at once.
 _SKETCH_TOKENS = 256
-_SKETCH_WORDS = _SKETCH_TOKENS // 16
-_LOWEST_BITS = 0x1111111111111111
+_PLANES = 4
+_PLANE_WORDS = _SKETCH_TOKENS // 64
+_SKETCH_WORDS = _PLANES * _PLANE_WORDS
 
 # A pair goes unverified only if its sketches fall short of the threshold by so many deviations.
 _SKETCH_DEVIATIONS = 4
@@ -49,8 +51,9 @@ def sketch_chunk(chunk: pa.RecordBatch, width: int) -> pa.RecordBatch:
     tokens = np.zeros((len(chunk), _SKETCH_TOKENS), np.uint32)
     tokens[filled] = np.transpose([np.minimum.reduceat(short * order, starts) for order in _ORDERS])
 
-    bits = (mix(tokens.astype(np.uint64)) & 15).astype(np.uint8)
-    sketches = (bits[:, ::2] << 4 | bits[:, 1::2]).ravel().view(np.int64)
+    bits = mix(tokens.astype(np.uint64)).astype(np.uint8)
+    planes = [np.packbits(bits >> plane & 1, axis=1) for plane in range(_PLANES)]
+    sketches = np.hstack(planes).ravel().view(np.int64)
     rows = np.arange(len(chunk) + 1)
     return pa.record_batch(
         {
@@ -68,14 +71,14 @@ def sketches_agree(first: Column, second: Column, percent: int) -> Column:
     """Whether two sketches leave it open that their sets are `percent` alike."""
 
     def differences(word: int) -> Column:
-        bits = first[word].bitwiseXOR(second[word])
-        folded = reduce(Column.bitwiseOR, (F.shiftrightunsigned(bits, by) for by in range(4)))
-        return F.bit_count(folded.bitwiseAND(_LOWEST_BITS))
+        places = range(word, _SKETCH_WORDS, _PLANE_WORDS)
+        unequal = (F.get(first, place).bitwiseXOR(F.get(second, place)) for place in places)
+        return F.bit_count(reduce(Column.bitwiseOR, unequal))
 
-    chance = (1 - percent / 100) * 15 / 16
+    chance = (1 - percent / 100) * (1 - 0.5**_PLANES)
     deviation = math.sqrt(_SKETCH_TOKENS * chance * (1 - chance))
     most = _SKETCH_TOKENS * chance + _SKETCH_DEVIATIONS * deviation
-    return reduce(add, map(differences, range(_SKETCH_WORDS))) <= math.ceil(most)
+    return reduce(add, map(differences, range(_PLANE_WORDS))) <= math.ceil(most)
 
 
 class _Residents:
