@@ -18,7 +18,7 @@ from pairmill.operators.key_filter import prefilter
 # Makes one row of those that agree in the given columns, and keeps these columns.
 Reduce = Callable[[DataFrame, Sequence[str]], DataFrame]
 
-# What a number takes up in a row, and so does the reference to a longer value.
+# What a number takes up in a row, and so does the pointer to a longer value.
 _SLOT_BYTES = 8
 
 _SAMPLE_FRACTION = 0.01

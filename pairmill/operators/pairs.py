@@ -15,6 +15,7 @@ from pairmill.functions.numbers import is_class
 from pairmill.functions.text import pair_text
 from pairmill.operators.joins import cut_down, lookup, sample_of
 from pairmill.operators.ranking import first_keys
+from pairmill.workspace import cached
 
 PAIR_KEY = ("qid", "docid")
 
@@ -96,9 +97,10 @@ def attach_texts(
     """
     key_sample = sample_of(pairs) if key_sample is None else key_sample
     with_texts = pairs
-    for texts, key, side in ((queries, "qid", "query"), (passages, "docid", "passage")):
-        needed = cut_down(texts.where(is_present(key)).select(key, side), pairs, key)
-        with_texts = lookup(with_texts, needed, key, how, key_sample, _smallest_text)
+    with cached(key_sample.select(*PAIR_KEY)) as sample:
+        for texts, key, side in ((queries, "qid", "query"), (passages, "docid", "passage")):
+            needed = cut_down(texts.where(is_present(key)).select(key, side), pairs, key)
+            with_texts = lookup(with_texts, needed, key, how, sample, _smallest_text)
     text = pair_text("query", "passage").alias("text")
     return with_texts.select(*pairs.columns, "query", "passage", text)
 
