@@ -16,7 +16,10 @@ import numpy as np
 END = 0
 
 _FIRST_SPREAD = 0.1
-_SCORED_TOGETHER = 256
+
+# The tokens whose vectors are held at once, and the scores that stay in the processor's cache.
+_TOKENS_AT_ONCE = 4096
+_SCORES_AT_ONCE = 48 * 1024
 
 
 @dataclass(frozen=True)
@@ -49,6 +52,14 @@ def contexts(units: np.ndarray, length: int) -> np.ndarray:
     return earlier
 
 
+def _sigmoid(half_odds: np.ndarray) -> np.ndarray:
+    """Turn half the log-odds into probabilities, in place."""
+    np.tanh(half_odds, out=half_odds)
+    half_odds += 1
+    half_odds *= 0.5
+    return half_odds
+
+
 class Model:
     """The parameters, as named views into one flat array, and the unigram `noise`."""
 
@@ -90,15 +101,17 @@ class Model:
         vectors, predicted = self._predict(earlier)
         true, false = self.targets.take(units, axis=0), self.targets[drawn]
         offsets = self.biases - np.float32(np.log(len(drawn)))
-        doubt = 0.5 - 0.5 * np.tanh((np.einsum("bd,bd->b", predicted, true) + offsets[units]) / 2)
-        belief = 0.5 + 0.5 * np.tanh((predicted @ false.T + offsets[drawn]) / 2)
-        pull = doubt[:, None] * true - belief @ false
+        doubt = _sigmoid((np.einsum("bd,bd->b", predicted, true) + offsets[units]) / -2)
+        half_odds = false / 2 @ predicted.T
+        half_odds += offsets[drawn, None] / 2
+        belief = _sigmoid(half_odds)
+        pull = doubt[:, None] * true - belief.T @ false
 
         gradient = self.like(np.zeros_like(self.parameters))
         gradient.biases += np.bincount(units, doubt, len(self.noise))
         gradient.targets += self._sum_by_unit(units, doubt[:, None] * predicted)
-        np.subtract.at(gradient.biases, drawn, belief.sum(axis=0))
-        np.subtract.at(gradient.targets, drawn, belief.T @ predicted)
+        np.subtract.at(gradient.biases, drawn, belief @ np.ones_like(doubt))
+        np.subtract.at(gradient.targets, drawn, belief @ predicted)
         gradient.positions += np.einsum("cbd,bd->cd", vectors, pull)
         pull = pull.astype(np.float64)
         for back, weights in zip(earlier, self.positions):
@@ -122,13 +135,17 @@ class Model:
     def log10_probabilities(self, units: np.ndarray) -> np.ndarray:
         """Each token's probability after those before it, normalised over all units."""
         earlier = contexts(units, self.training.context)
-        weights = np.vstack([self.targets.T, self.biases + np.log(self.noise)]).astype(np.float32)
-        predicted = np.ones((len(units), len(weights)), np.float32)
-        predicted[:, :-1] = self._predict(earlier)[1]
-        own = np.einsum("bd,bd->b", predicted, weights.T.take(units, axis=0))
-
-        totals, ones = np.empty(len(units)), np.ones(len(self.noise), np.float32)
-        for start in range(0, len(units), _SCORED_TOGETHER):
-            scores = predicted[start : start + _SCORED_TOGETHER] @ weights
-            totals[start : start + _SCORED_TOGETHER] = np.exp(scores, out=scores) @ ones
-        return (own - np.log(totals)) / np.log(10)
+        # Scores are taken to base 2, whose powers are the quickest to compute.
+        weights = np.vstack([self.targets.T, self.biases + np.log(self.noise)]) / np.log(2)
+        weights = np.ascontiguousarray(weights, np.float32)
+        ones, step = np.ones_like(weights[0]), max(1, _SCORES_AT_ONCE // len(self.noise))
+
+        def normalised(tokens: slice) -> np.ndarray:
+            predicted = np.pad(self._predict(earlier[:, tokens])[1], ((0, 0), (0, 1)))
+            predicted[:, -1] = 1
+            blocks = (predicted[at : at + step] @ weights for at in range(0, len(predicted), step))
+            totals = np.concatenate([np.exp2(scores, out=scores) @ ones for scores in blocks])
+            return np.einsum("bd,db->b", predicted, weights[:, units[tokens]]) - np.log2(totals)
+
+        parts = (slice(at, at + _TOKENS_AT_ONCE) for at in range(0, len(units), _TOKENS_AT_ONCE))
+        return np.concatenate(list(map(normalised, parts))) * np.log10(2)
