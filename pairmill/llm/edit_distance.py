@@ -1,4 +1,7 @@
-"""Edit distance up to a small limit, as column expressions. Edits count Unicode code points."""
+"""Edit distance up to a small limit, as column expressions. Edits count Unicode code points.
+
+Texts are worked on as UTF-32, in which a character is found without walking the text up to it.
+"""
 
 from __future__ import annotations
 
@@ -23,18 +26,29 @@ def _either(*bits: Column) -> Column:
     return reduce(Column.bitwiseOR, bits)
 
 
+def _wide(text: Column) -> Column:
+    return F.encode(F.make_valid_utf8(text), "UTF-32")
+
+
+def _length(wide: Column) -> Column:
+    return (F.octet_length(wide) / _CHARACTER_BYTES).cast("int")
+
+
+def _characters(wide: Column, start: Column | int, count: Column | int) -> Column:
+    return F.substring(wide, start * _CHARACTER_BYTES + 1, count * _CHARACTER_BYTES)
+
+
 def bigram_parity(text: Column) -> Column:
     """64 bits, of which each pair of adjacent characters flips one. An edit flips at most four."""
 
     def flip_all(wide: Column) -> Column:
         def flip(bits: Column, place: Column) -> Column:
-            bigram = F.substring(wide, (place - 1) * _CHARACTER_BYTES + 1, 2 * _CHARACTER_BYTES)
-            return bits.bitwiseXOR(F.call_function("shiftleft", _long(1), F.hash(bigram)))
+            bigram = F.hash(_characters(wide, place - 1, 2))
+            return bits.bitwiseXOR(F.call_function("shiftleft", _long(1), bigram))
 
-        return F.aggregate(indexes(F.length(text) - 1), _long(0), flip)
+        return F.aggregate(indexes(_length(wide) - 1), _long(0), flip)
 
-    # With a fixed width, a character is found without walking the text up to it.
-    return bind(F.encode(text, "UTF-32"), flip_all)
+    return bind(_wide(text), flip_all)
 
 
 def may_be_within(parity: Column, other_parity: Column, limit: int) -> Column:
@@ -42,18 +56,30 @@ def may_be_within(parity: Column, other_parity: Column, limit: int) -> Column:
     return F.bit_count(parity.bitwiseXOR(other_parity)) <= 4 * limit
 
 
-def _drop_common_end(pair: Column) -> Column:
-    """Both arrays reversed, without the start that they then share. The distance stays."""
+def _without_common_end(pair: Column, at_start: bool) -> Column:
+    """A longer and a shorter text without the start, or the end, that they share.
 
-    def drop(ends: Column) -> Column:
-        longer, shorter = ends[0], ends[1]
-        same = F.array_append(F.zip_with(longer, shorter, Column.eqNullSafe), False)
-        return bind(
-            F.array_position(same, False).cast("int"),
-            lambda first: F.transform(ends, lambda side: F.slice(side, first, F.size(side))),
-        )
+    That leaves their distance as it is. The shared length is found by bisection.
+    """
+
+    def trim(texts: Column) -> Column:
+        def end_of(text: Column, count: Column) -> Column:
+            return _characters(text, 0 if at_start else _length(text) - count, count)
+
+        def extend(shared: Column, bit: Column) -> Column:
+            more = shared + F.call_function("shiftleft", F.lit(1), bit)
+            is_shared = (more <= most) & (end_of(texts[0], more) == end_of(texts[1], more))
+            return F.when(is_shared, more).otherwise(shared)
+
+        def rests(shared: Column) -> Column:
+            start = shared if at_start else 0
+            return F.transform(texts, lambda text: _characters(text, start, _length(text) - shared))
 
-    return bind(F.transform(pair, lambda side: F.reverse(side)), drop)
+        most = _length(texts[1])
+        bits = F.sequence(F.length(F.bin(most)) - 1, F.lit(0))
+        return bind(F.aggregate(bits, F.lit(0), extend), rests)
+
+    return bind(pair, trim)
 
 
 def _banded_distance(longer: Column, shorter: Column, limit: int) -> Column:
@@ -64,7 +90,7 @@ def _banded_distance(longer: Column, shorter: Column, limit: int) -> Column:
     """
     band = (1 << 2 * limit + 1) - 1
     above_start = (1 << limit) - 1
-    surplus = F.size(longer) - F.size(shorter)
+    surplus = _length(longer) - _length(shorter)
 
     def absent(bits: Column) -> Column:
         return F.bitwise_not(bits).bitwiseAND(band)
@@ -86,8 +112,9 @@ def _banded_distance(longer: Column, shorter: Column, limit: int) -> Column:
             )
 
         def match(bit: int) -> Column:
-            is_equal = F.get(longer, column - 1 - limit + bit) == shorter[column - 1]
-            return F.when(is_equal, _long(1 << bit)).otherwise(0)
+            row = column - limit + bit
+            is_equal = _characters(longer, row - 1, 1) == _characters(shorter, column - 1, 1)
+            return F.when((row > 0) & is_equal, _long(1 << bit)).otherwise(0)
 
         free = bind(_either(*map(match, range(2 * limit + 1))), free_diagonals)
         return F.when(distance > limit, state).otherwise(bind(free, advance))
@@ -97,16 +124,18 @@ def _banded_distance(longer: Column, shorter: Column, limit: int) -> Column:
         _long(above_start).alias("down"),
         surplus.alias("distance"),
     )
-    return F.aggregate(indexes(F.size(shorter)), start, next_column)["distance"]
+    return F.aggregate(indexes(_length(shorter)), start, next_column)["distance"]
 
 
 def edit_distance(first: Column, second: Column, limit: int) -> Column:
     """The Levenshtein distance of two texts, or `limit` + 1 if it is larger than `limit`."""
     if not 0 <= limit <= MAX_LIMIT:
         raise ValueError(f"The limit must be from 0 to {MAX_LIMIT} edits.")
-    is_in_order = F.length(first) >= F.length(second)
-    texts = F.when(is_in_order, F.array(first, second)).otherwise(F.array(second, first))
-    characters = F.transform(texts, lambda text: F.array_remove(F.split(text, ""), ""))
-    middles = _drop_common_end(_drop_common_end(characters))
+
+    def longer_first(texts: Column) -> Column:
+        return F.when(_length(texts[0]) < _length(texts[1]), F.reverse(texts)).otherwise(texts)
+
+    ordered = bind(F.array(_wide(first), _wide(second)), longer_first)
+    middles = _without_common_end(_without_common_end(ordered, at_start=True), at_start=False)
     distance = bind(middles, lambda pair: _banded_distance(pair[0], pair[1], limit))
     return F.least(distance, F.lit(limit + 1))

@@ -160,8 +160,7 @@ def _suspects(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     wanted = distinct.select(*_DIGEST, "place").join(shared, "high")
     texts = prefilter(lines, shared, "high").select("place", "line")
     suspects = spread(wanted, "place").join(texts.hint("merge"), "place")
-    line = F.make_valid_utf8("line")
-    return suspects.withColumns({"length": F.length("line"), "parity": bigram_parity(line)})
+    return suspects.withColumn("parity", bigram_parity(F.col("line")))
 
 
 def _cut_again(entries: DataFrame, edits: int) -> DataFrame:
@@ -193,13 +192,14 @@ def _entries(suspects: DataFrame, settings: EditSettings) -> DataFrame:
     """One row per line and shared `key`, after the `path` of crowded keys that led to it.
 
     `holds` tells whether the key is a segment of the line, and `blocks` is the number of parts that
-    the key's holders are dealt to.
+    the key's holders are dealt to. The line itself is `whole`.
     """
     keys, edits = ["path", "key"], settings.max_edits
     entries = suspects.select("*", F.explode("probes").alias("key")).select(
         F.lit(0).cast("long").alias("path"),
-        *("key", "line", "place", "parity"),
-        F.col("length").alias("full_length"),
+        *("key", "line", *_DIGEST, "place", "parity"),
+        F.col("line").alias("whole"),
+        F.length("line").alias("whole_length"),
         F.array_contains("segments", F.col("key")).alias("holds"),
     )
     blocks = F.ceil(F.count_if("holds") / settings.crowd_size).alias("blocks")
@@ -224,27 +224,26 @@ def _near_links(suspects: DataFrame, settings: EditSettings) -> DataFrame:
     entries, edits = _entries(suspects, settings), settings.max_edits
     index = entries.where("holds").withColumn("block", F.pmod(F.xxhash64("place"), "blocks"))
     probes = entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    is_plausible = [
+    distance = edit_distance(F.col("probe.whole"), F.col("index.whole"), edits)
+    # The join tests these in order, so it verifies few pairs and emits nothing but links.
+    is_link = [
         *(F.col(f"probe.{name}") == F.col(f"index.{name}") for name in ("path", "key", "block")),
         may_be_within(F.col("probe.parity"), F.col("index.parity"), edits),
-        (F.col("probe.full_length") - F.col("index.full_length")).between(0, edits),
+        (F.col("probe.whole_length") - F.col("index.whole_length")).between(0, edits),
         F.col("probe.place") != F.col("index.place"),
+        distance <= edits,
     ]
-    places = "probe.place", "index.place"
-    pairs = (
-        probes.alias("probe")
-        .join(index.alias("index").hint("merge"), is_plausible)
-        .select(F.greatest(*places).alias("place"), F.least(*places).alias("source"))
-        .distinct()
+    is_later = F.col("probe.place") > F.col("index.place")
+    digest = (
+        F.when(is_later, F.col(f"probe.{name}")).otherwise(F.col(f"index.{name}")).alias(name)
+        for name in _DIGEST
     )
-    later = suspects.select(*_DIGEST, "place", "line")
-    earlier = suspects.select(F.col("place").alias("source"), F.col("line").alias("source_line"))
-    distance = edit_distance(F.col("line"), F.col("source_line"), edits)
+    source = F.least("probe.place", "index.place")
     return (
-        spread(pairs.join(earlier.hint("merge"), "source"), "place")
-        .join(later.hint("merge"), "place")
-        .select(*_DIGEST, "source", once(distance).alias("distance"))
-        .where(F.col("distance") <= edits)
+        probes.alias("probe")
+        .join(index.alias("index").hint("merge"), is_link)
+        .select(*digest, source.alias("source"), distance.alias("distance"))
+        .distinct()
     )
 
 
