@@ -26,7 +26,15 @@ from pyspark.sql import functions as F
 from pairmill.llm.arrays import as_binary, as_lists, flat_bytes, list_sums, mix, offsets_of
 from pairmill.llm.corpus import bytes_of
 from pairmill.llm.log_bilinear import END, Model, Training
-from pairmill.llm.tasks import in_chunks, map_batches, map_chunks, map_shards, store, stored_result
+from pairmill.llm.tasks import (
+    in_chunks,
+    map_batches,
+    map_chunks,
+    map_shards,
+    shard_of,
+    store,
+    stored_result,
+)
 from pairmill.llm.words import Words
 
 _UNIT = np.dtype("<u2")
@@ -194,18 +202,19 @@ def _train_shard(shard: pa.Table, model: Model, squares: np.ndarray) -> pa.Table
     ordered = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     units = flat_bytes(ordered["units"].combine_chunks())[0].view(_UNIT)
     model, squares = model.like(model.parameters), squares.astype(np.float32)
-    model.train(units, squares, np.random.default_rng([model.training.seed, shard[0][0].as_py()]))
+    random = np.random.default_rng([model.training.seed, shard["shard"][0].as_py()])
+    model.train(units, squares, random)
     state = np.concatenate([model.parameters, squares])
     return pa.table({"tokens": [len(units)], "state": as_lists(state, np.array([0, len(state)]))})
 
 
 def _train(encoded: DataFrame, vocabulary: Vocabulary, settings: ModelSettings) -> Model:
     """One pass over all training tokens. Each merge takes the next of several sets of shards."""
-    side_by_side = math.ceil(vocabulary.tokens / settings.tokens_per_shard / settings.merges)
-    shards, part_bytes = settings.merges * max(side_by_side, 1), _TOKENS_PER_PART * _UNIT.itemsize
+    side_by_side = math.ceil(vocabulary.tokens / settings.tokens_per_shard / settings.merges) or 1
+    shards, part_bytes = settings.merges * side_by_side, _TOKENS_PER_PART * _UNIT.itemsize
     starts = F.sequence(F.lit(1), F.octet_length("units"), F.lit(part_bytes))
     parts = encoded.select("doc_id", "units", F.explode(starts).alias("start")).select(
-        F.pmod(F.xxhash64("doc_id", "start"), F.lit(shards)).alias("shard"),
+        shard_of(F.xxhash64("doc_id", "start"), shards, per_shard=1),
         "doc_id",
         "start",
         F.substring("units", F.col("start"), part_bytes).alias("units"),
@@ -216,7 +225,7 @@ def _train(encoded: DataFrame, vocabulary: Vocabulary, settings: ModelSettings)
     # Decimals add up exactly, so the mean is the same in any order.
     weighted = F.sum(F.col("value").cast("decimal(24, 8)") * F.col("tokens").cast("decimal(12, 0)"))
     for merge in range(settings.merges):
-        own_parts = parts.where(F.col("shard") % settings.merges == merge)
+        own_parts = parts.where(F.floor(F.col("shard") / side_by_side) == merge)
         train = partial(_train_shard, model=model, squares=squares)
         state = (
             map_shards(own_parts, train, "tokens long, state array<float>")

@@ -28,10 +28,10 @@ from pairmill.llm import minhash
 from pairmill.llm.components import connected_components
 from pairmill.llm.corpus import bytes_of, with_notes, without_documents
 from pairmill.llm.tasks import (
+    deal_shards,
     map_batches,
     map_chunks,
     shard_of,
-    spread,
     store,
     stored_result,
     total,
@@ -183,10 +183,9 @@ def _connect(
     """The `components` after the comparisons that the sketched `members` call for."""
     texts = suspects.select("doc_id", "text")
     meetings = with_notes(_meetings(members, settings.percent), texts, "inner")
-    in_turn = spread(meetings, "shard").sortWithinPartitions("shard", "visits")
+    in_turn = deal_shards(meetings).sortWithinPartitions("shard", "visits")
     confirm = partial(minhash.confirm_links, width=settings.shingle_words, percent=settings.percent)
-    links = map_batches(in_turn, confirm, "doc_id long, other long")
-    links = store(links, "confirmed-links")
+    links = store(map_batches(in_turn, confirm, "doc_id long, other long"), "confirmed-links")
     return connected_components(links.union(components)) if links.count() else components
 
 

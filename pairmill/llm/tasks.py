@@ -12,7 +12,6 @@ from pathlib import Path
 from typing import ParamSpec
 from weakref import WeakSet
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
@@ -78,7 +77,7 @@ def map_chunks(
 
 def shard_of(key: Column, total: int, per_shard: int) -> Column:
     """Deals a hashed `key` to a `shard`, of which there are enough for `per_shard` of `total`."""
-    return F.pmod(key, F.lit(max(1, math.ceil(total / per_shard)))).alias("shard")
+    return F.pmod(key, F.lit(max(1, math.ceil(total / per_shard)))).cast("int").alias("shard")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -86,10 +85,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(parallelism(rows.sparkSession), *keys)
 
 
+def deal_shards(rows: DataFrame) -> DataFrame:
+    """Give the partitions their shards in turn. By a hash, some would get several times as many."""
+    return rows.repartitionById(parallelism(rows.sparkSession), "shard")
+
+
 def map_shards(rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Run `work` on all rows of each `shard`, whose size the caller has bounded."""
     supply_workers(rows.sparkSession)
-    return spread(rows, "shard").groupBy("shard").applyInArrow(lambda shard: work(shard), schema)
+    return deal_shards(rows).groupBy("shard").applyInArrow(lambda shard: work(shard), schema)
 
 
 def total(rows: DataFrame, amount: Column | str) -> int:
