@@ -6,12 +6,33 @@ component that holds much of the data, and a lost executor costs one step at mos
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairmill.llm.tasks import store, stored_result
 
 
+def as_stars(links: Iterable[tuple[int, int]]) -> pa.RecordBatch:
+    """The fewest links that connect what one task's `links` do: from each id to its smallest."""
+    parents: dict[int, int] = {}
+
+    def root(member: int) -> int:
+        while (parent := parents.get(member)) is not None:
+            parents[member] = parents.get(parent, parent)
+            member = parents[member]
+        return member
+
+    for link in links:
+        smaller, larger = sorted(map(root, link))
+        if smaller != larger:
+            parents[larger] = smaller
+    ends = {"doc_id": list(parents), "other": list(map(root, parents))}
+    return pa.record_batch({name: pa.array(ids, pa.int64()) for name, ids in ends.items()})
+
+
 @stored_result
 def connected_components(links: DataFrame) -> DataFrame:
     """For links of a `doc_id` and an `other`, each id's `component_id`: the smallest it reaches.

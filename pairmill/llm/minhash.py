@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pairmill.llm.arrays import as_lists, list_sums, mix, offsets_of, owners, ranges, runs
+from pairmill.llm.components import as_stars
 from pairmill.llm.tasks import in_chunks
 from pairmill.llm.words import Words, as_sets, shingle_hashes
 
@@ -85,7 +86,7 @@ class _Residents:
     """The full sets of one shard's documents, which leads are compared with one after the other."""
 
     def __init__(self, chunks: Iterable[pa.RecordBatch], width: int) -> None:
-        chunks = list(chunks)
+        self._width, chunks = width, list(chunks)
         sets = [shingle_sets(chunk["text"], width) for chunk in chunks]
         self._shingles = np.concatenate([shingles for shingles, _ in sets])
         self._sizes = np.concatenate([np.diff(offsets) for _, offsets in sets])
@@ -98,7 +99,16 @@ class _Residents:
         order = np.argsort(nodes)
         self._nodes, self._members = nodes[order], members[order]
 
-    def linked_components(self, shingles: np.ndarray, nodes: list[int], percent: int) -> list[int]:
+    def links(self, leads: Iterable[pa.RecordBatch], percent: int) -> Iterator[tuple[int, int]]:
+        """Each lead's component, with every component here that the lead is linked to."""
+        for chunk in leads:
+            shingles, offsets = shingle_sets(chunk["text"], self._width)
+            rows = chunk.select(["component_id", "nodes"]).to_pylist()
+            for lead, own in zip(rows, np.split(shingles, offsets[1:-1])):
+                for other in self._components_like(own, lead["nodes"], percent):
+                    yield lead["component_id"], other
+
+    def _components_like(self, shingles: np.ndarray, nodes: list[int], percent: int) -> list[int]:
         """The components that have, in one of the `nodes`, a set `percent` like the given one."""
         first, end = (np.searchsorted(self._nodes, nodes, side) for side in ("left", "right"))
         others = np.unique(self._members[ranges(first, end - first)])
@@ -131,15 +141,5 @@ def confirm_links(
     for (_, visits), chunks in groupby(_runs_of_one_role(batches), role):
         if not visits:
             residents = _Residents(chunks, width)
-            continue
-        for chunk in chunks:
-            shingles, offsets = shingle_sets(chunk["text"], width)
-            leads = chunk.select(["component_id", "nodes"]).to_pylist()
-            links = {
-                (lead["component_id"], other)
-                for lead, own in zip(leads, np.split(shingles, offsets[1:-1]))
-                for other in residents.linked_components(own, lead["nodes"], percent)
-                if other != lead["component_id"]
-            }
-            ends = np.array(list(links), np.int64).reshape(-1, 2)
-            yield pa.record_batch({"doc_id": ends[:, 0], "other": ends[:, 1]})
+        else:
+            yield as_stars(residents.links(chunks, percent))
