@@ -46,6 +46,17 @@ def best(parts: Iterable[np.ndarray], count: int) -> np.ndarray:
     return reduced(np.concatenate(waiting))
 
 
+def _contenders(ids: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
+    """The rows that can be among a query's `count` best.
+
+    Equal vectors tie, so only their smallest ids can, and one more in case the query is among them.
+    """
+    rows = np.ascontiguousarray(vectors).view(f"V{vectors[0].nbytes}").ravel()
+    original = np.unique(rows, return_inverse=True)[1]
+    order = np.lexsort((ids, original))
+    return order[ranges(0, runs(original[order])[1]) <= count]
+
+
 def compare(
     query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, count: int
 ) -> Iterator[np.ndarray]:
@@ -56,6 +67,8 @@ def compare(
     """
     if not len(ids):
         return
+    contenders = _contenders(ids, vectors, count)
+    ids, vectors = ids[contenders], vectors[contenders]
     step = max(1, _SCORES_AT_ONCE // len(ids))
     rounding = 4 * vectors.shape[1] * np.finfo(float).eps * np.abs(vectors).max()
     for start in range(0, len(query_ids), step):

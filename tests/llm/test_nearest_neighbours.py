@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from pairmill.llm import reranking
 from pairmill.llm.cross_polytope import CrossPolytopeTables, hadamard
 from pairmill.llm.nearest_neighbours import IndexSettings, search
 from tests.llm import brute_force
@@ -60,6 +61,19 @@ def test_a_mass_of_copies_is_split_into_blocks_and_ties_go_to_smaller_ids(spark)
         assert found[query] == hits
 
 
+def test_reranking_does_not_grow_with_the_copies_of_a_vector_and_loses_no_hit():
+    random = np.random.default_rng(4)
+    ids, matrix = random.permutation(2_000), random.normal(size=(2_000, 7))
+    matrix[::2] = 5 * matrix[0]
+    asks = ids < 40
+    shortlists = list(reranking.compare(ids[asks], matrix[asks], ids, matrix, 5))
+    assert sum(map(len, shortlists)) <= 40 * 2 * 5
+
+    expected = brute_force.nearest(dict(zip(ids, matrix)), range(40), 5)
+    found = reranking.best(shortlists, 5).tolist()
+    assert found == [(query, *hit) for query, hits in expected.items() for hit in hits]
+
+
 def test_a_query_with_too_few_candidates_probes_further(spark):
     vectors = dict(enumerate(np.random.default_rng(3).normal(size=(50, 8)).tolist()))
     found = neighbours(spark, vectors, 20, IndexSettings(tables=1, recall=0.01))
