@@ -1,9 +1,10 @@
 """Finding licences in documents by the Dice coefficient of their word bigrams with templates.
 
-A licence may be one sentence, a block of wrapped lines inside a longer text, or the whole text, so
-all three are passages to compare. A passage of a bigrams and a template of b can reach a
-coefficient t only if a lies between bt/(2-t) and b(2-t)/t. Passages are therefore joined, on their
-size, with just the templates that admit it. All of it is built-in Spark functions.
+A licence may be one sentence, a block of wrapped lines amid other legal wording, or the whole text,
+so every run of consecutive sentences is a passage to compare. A passage of a bigrams and a template
+of b can reach a coefficient t only if they share bt/(2-t) and a is at most b(2-t)/t. A text is
+therefore searched for just the templates of which it holds enough, and a passage is compared with
+those that admit its size. All of it is built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -13,9 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pairmill.llm.corpus import bind, indexes, once, texts_of
+from pairmill.llm.corpus import bind, indexes, once, texts_of, with_notes
 from pairmill.llm.license_templates import standard_templates
 from pairmill.llm.tasks import store, stored_result
+from pairmill.operators.key_filter import prefilter
 from pairmill.sources.tables import small_table
 
 MIN_DICE_PERCENT = 85
@@ -32,11 +34,9 @@ _SENTENCE_END = r"(?:\n|[.!?]\s)[^\p{L}\p{N}]*+"
 # The spellings that count as one.
 _SPELLINGS = {"licence": "license", "https": "http"}
 
-# A sentence reads like a licence if this part of its bigrams occurs in some template.
-_FAMILIAR_PERCENT = 50
-
-# A block of such sentences goes on across this many others: names, list numbers or a lone word.
-_BLOCK_GAP = 2
+_RUNS = "array<struct<first: int, bigrams: array<long>, grew: boolean>>"
+_MATCHES = """array<struct<first: int, last: int, agreement: int,
+    dice: double, shared_bigrams: int, license: string>>"""
 
 
 def _normalised(text: Column | str) -> Column:
@@ -50,13 +50,18 @@ def _words(normalised_text: Column | str) -> Column:
     return F.regexp_extract_all(normalised_text, F.lit(_WORD), 0)
 
 
-def _bigrams(words: Column) -> Column:
-    """The hashes of the different pairs of adjacent words."""
+def _pairs(words: Column) -> Column:
+    """The hashes of all pairs of adjacent words."""
 
     def pairs(each: Column) -> Column:
         return F.transform(indexes(F.size(each) - 1), lambda n: F.xxhash64(each[n - 1], each[n]))
 
-    return F.array_distinct(bind(words, pairs))
+    return bind(words, pairs)
+
+
+def _bigrams(words: Column) -> Column:
+    """The hashes of the different pairs of adjacent words."""
+    return F.array_distinct(_pairs(words))
 
 
 def _template_table(
@@ -76,44 +81,142 @@ def _template_table(
     )
 
 
-def _familiar_passages(texts: DataFrame, known: list[int], largest: int, percent: int) -> DataFrame:
-    """The sentences, by `number` from 0, and whole texts, as -1, that read like a licence.
+def _candidates(texts: DataFrame, table: DataFrame) -> DataFrame:
+    """Per `doc_id`, the `templates` of which the whole text holds enough bigrams for a match."""
+    known = table.agg(F.array_distinct(F.flatten(F.collect_list("wording")))).first()[0]
+    held = F.filter(_pairs(_words(_normalised("text"))), lambda bigram: bigram.isin(known))
+    # Whatever holds `smallest` of a template's bigrams holds one from that place on.
+    keys = F.slice("wording", F.col("smallest"), F.size("wording"))
+    template = F.struct("license", "wording", "smallest", "largest")
+    return (
+        texts.select("doc_id", once(F.array_distinct(held)).alias("held"))
+        .select("*", F.explode("held").alias("key"))
+        .join(F.broadcast(table.select("*", F.explode(keys).alias("key"))), "key")
+        .where(F.size("held") >= F.col("smallest"))
+        .where(F.size(F.array_intersect("held", "wording")) >= F.col("smallest"))
+        .groupBy("doc_id")
+        .agg(F.collect_set(template).alias("templates"))
+    )
 
-    A passage that fails this test cannot match, and a text with more different words than the
-    `largest` passage has bigrams cannot either.
+
+def _extended(runs: Column, sentence: Column, word_before: Column) -> Column:
+    """The runs that end with `sentence`, from the `runs` that end before it, longest first.
+
+    A run is given up when it outgrows the `largest` size, or when a shorter one has the same
+    bigrams. So their number is bounded however often a text repeats itself.
     """
 
-    def with_whole_text(sentences: Column) -> Column:
-        def if_small(words: Column) -> Column:
-            return F.when(F.size(F.array_distinct(words)) <= largest + 1, words)
+    def with_bigrams(added: Column) -> Column:
+        def longer(run: Column) -> Column:
+            def as_run(bigrams: Column) -> Column:
+                return F.struct(run["first"], bigrams, F.size(bigrams) > F.size(run["bigrams"]))
+
+            return bind(F.array_union(run["bigrams"], added), as_run)
+
+        return F.transform(runs, longer).cast(_RUNS)
+
+    def needed(all_runs: Column) -> Column:
+        def is_needed(run: Column, n: Column) -> Column:
+            shorter = F.coalesce(F.size(F.get(all_runs, n + 1)["bigrams"]), F.lit(-1))
+            return F.size(run["bigrams"]).between(shorter + 1, F.col("largest"))
+
+        return F.filter(all_runs, is_needed)
+
+    longer_runs = bind(_pairs(F.concat(F.array(word_before), sentence["words"])), with_bigrams)
+    alone = F.struct(sentence["number"], _bigrams(sentence["words"]), F.lit(True))
+    return bind(F.concat(longer_runs, F.array(alone).cast(_RUNS)), needed)
+
+
+def _match(run: Column, last: Column, percent: int) -> Column:
+    """A run with the best of the text's `templates`, as in `_MATCHES`; null if none matches."""
+    size = F.size(run["bigrams"])
 
-        return F.array_prepend(sentences, bind(F.flatten(sentences), if_small))
+    def admits(template: Column) -> Column:
+        return size.between(template["smallest"], template["largest"])
 
-    def is_familiar(bigrams: Column) -> Column:
-        needed = min(_FAMILIAR_PERCENT, 100 * percent // (200 - percent))
-        found = F.size(F.filter(bigrams, lambda bigram: bigram.isin(known)))
-        return (found > 0) & (100 * found >= needed * F.size(bigrams))
+    def compared(template: Column) -> Column:
+        return F.struct(
+            F.size(F.array_intersect(run["bigrams"], template["wording"])).alias("shared"),
+            (size + F.size(template["wording"])).alias("both"),
+            template["license"].alias("license"),
+        )
+
+    def ranked(fit: Column) -> Column:
+        return F.struct(-fit.shared / fit.both, -fit.shared, fit.license, fit.alias("fit"))
+
+    def best(fits: Column) -> Column:
+        agreement = F.array_max(F.transform(fits, lambda fit: 3 * fit.shared - fit.both))
+
+        def as_match(fit: Column) -> Column:
+            dice = 2 * fit.shared / fit.both
+            return F.struct(run["first"], last, agreement, dice, fit.shared, fit.license)
+
+        return F.when(F.size(fits) > 0, bind(F.array_min(F.transform(fits, ranked)).fit, as_match))
+
+    fits = F.transform(F.filter("templates", admits), compared)
+    fits = F.filter(fits, lambda fit: 200 * fit.shared >= percent * fit.both)
+    familiar = F.size(F.array_intersect(run["bigrams"], "known"))
+    return F.when(run["grew"] & ((200 - percent) * familiar >= percent * size), bind(fits, best))
+
+
+def _matches(suspects: DataFrame, percent: int) -> DataFrame:
+    """The runs of sentences of each `text` that match one of its `templates`."""
+
+    def numbered(part: Column, number: Column) -> Column:
+        return F.struct(number.alias("number"), _words(part).alias("words"))
+
+    def state(runs: Column, word: Column, found: Column) -> Column:
+        return F.struct(runs.alias("runs"), word.alias("word"), found.alias("found"))
 
-    sentences = F.transform(F.split(_normalised("text"), _SENTENCE_END), lambda part: _words(part))
+    def read(before: Column, sentence: Column) -> Column:
+        def appended(more: Column) -> Column:
+            return F.when(F.size(more) > 0, F.concat(before.found, more)).otherwise(before.found)
+
+        def after(runs: Column) -> Column:
+            tried = F.transform(runs, lambda run: _match(run, sentence["number"], percent))
+            more = F.filter(tried, lambda match: match.isNotNull()).cast(_MATCHES)
+            return state(runs, F.element_at(sentence["words"], -1), bind(more, appended))
+
+        return bind(_extended(before.runs, sentence, before.word), after)
+
+    sentences = F.transform(F.split(_normalised("text"), _SENTENCE_END), numbered)
+    sentences = F.filter(sentences, lambda sentence: F.size(sentence["words"]) > 0)
+    start = state(F.array().cast(_RUNS), F.lit(""), F.array().cast(_MATCHES))
     return (
-        texts.select("doc_id", F.posexplode(bind(sentences, with_whole_text)).alias("n", "words"))
-        .where(F.col("words").isNotNull() & bind(_bigrams(F.col("words")), is_familiar))
-        .select("doc_id", (F.col("n") - 1).alias("number"), "words")
+        suspects.withColumn("largest", once(F.array_max("templates.largest")))
+        .withColumn("known", once(F.array_distinct(F.flatten("templates.wording"))))
+        .select("doc_id", F.inline(F.aggregate(sentences, start, read, lambda end: end.found)))
     )
 
 
-def _blocks(sentences: DataFrame) -> DataFrame:
-    """The runs of two or more sentences that follow each other closely."""
-    in_order = Window.partitionBy("doc_id").orderBy("number")
-    opens_block = F.col("number") - F.lag("number").over(in_order) > _BLOCK_GAP + 1
-    words = F.flatten(F.sort_array(F.collect_list(F.struct("number", "words")))["words"])
+def _without_overlaps(matches: DataFrame) -> DataFrame:
+    """Take the matches in order of `agreement`, each unless it overlaps one that was taken."""
+    first, last, agreement = F.col("first"), F.col("last"), F.col("agreement")
+
+    def exceeds_earlier(value: Column, of: Column, keys: list[Column], *order: Column) -> Column:
+        in_order = Window.partitionBy("doc_id", *keys).orderBy(*order)
+        most = F.max(of).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        return F.coalesce(value > most, F.lit(True))
+
+    def take(taken: Column, match: Column) -> Column:
+        clashes = F.exists(taken, lambda old: (old.first <= match.last) & (match.first <= old.last))
+        return F.when(clashes, taken).otherwise(F.concat(taken, F.array(match)))
+
+    match = F.struct(*matches.drop("doc_id").columns).alias("match")
+    ranked = F.sort_array(F.collect_list(F.struct(-agreement, last - first, first, match)))
+    by_start = Window.partitionBy("doc_id").orderBy(first, last)
+    # A match around one that is as good is never taken. Without these, clusters stay small.
     return (
-        sentences.withColumn("opens", opens_block)
-        .withColumn("block", F.count_if("opens").over(in_order))
-        .groupBy("doc_id", "block")
-        .agg(F.min("number").alias("first"), F.max("number").alias("last"), words.alias("words"))
-        .where(F.col("first") < F.col("last"))
-        .drop("block")
+        matches.repartition("doc_id")
+        .withColumn("needs_end", exceeds_earlier(agreement, agreement, [first], last))
+        .withColumn("needs_start", exceeds_earlier(agreement, agreement, [last], first.desc()))
+        .where(F.col("needs_end") & F.col("needs_start"))
+        .withColumn("opens", exceeds_earlier(first, last, [], first, last))
+        .withColumn("cluster", F.count_if("opens").over(by_start))
+        .groupBy("doc_id", "cluster")
+        .agg(ranked["match"].alias("ranked"))
+        .select("doc_id", F.inline(F.aggregate("ranked", F.array().cast(_MATCHES), take)))
+        .drop("agreement")
     )
 
 
@@ -125,37 +228,22 @@ def find_licenses(
 ) -> DataFrame:
     """One row per passage that matches one of the (licence, text) `templates`.
 
+    Of passages that overlap, the one stays that agrees most with a template: in bigrams that both
+    have, less those that only one has. Ties go to the shorter passage, then to the earlier one.
+
     Returns:
-        `doc_id`; `first` and `last`, the passage's sentences from 0, or -1 for the whole text; and
-        the `dice` coefficient, `shared_bigrams` and `license` of its best template. Of equally good
-        ones, that with more shared bigrams wins, then the licence that sorts first.
+        `doc_id`; `first` and `last`, the passage's sentences from 0; and the `dice` coefficient,
+        `shared_bigrams` and `license` of its best template. Of equally good ones, that with more
+        shared bigrams wins, then the licence that sorts first.
     """
     if not 0 < min_dice_percent <= 100:
         raise ValueError("min_dice_percent must be from 1 to 100.")
     templates = standard_templates() if templates is None else templates
     table = store(_template_table(documents.sparkSession, templates, min_dice_percent), "templates")
-    all_bigrams = F.array_distinct(F.flatten(F.collect_list("wording")))
-    known, largest = table.agg(all_bigrams, F.coalesce(F.max("largest"), F.lit(0))).first()
-    familiar = _familiar_passages(texts_of(documents), known, largest, min_dice_percent)
-    familiar = store(familiar, "familiar-passages")
-
-    number = F.col("number")
-    single = familiar.select("doc_id", number.alias("first"), number.alias("last"), "words")
-    passages = single.unionByName(_blocks(familiar.where(number >= 0)))
-    admitted = table.select("template", F.explode(F.sequence("smallest", "largest")).alias("size"))
-    shared, both = F.col("shared_bigrams"), F.col("size") + F.size("wording")
-    match = F.struct((2 * shared / both).alias("dice"), shared, "license")
-    return (
-        passages.select("doc_id", "first", "last", once(_bigrams(F.col("words"))).alias("bigrams"))
-        .withColumn("size", F.size("bigrams"))
-        .join(F.broadcast(admitted), "size")
-        .join(F.broadcast(table), "template")
-        .select("*", once(F.size(F.array_intersect("bigrams", "wording"))).alias("shared_bigrams"))
-        .where(200 * shared >= min_dice_percent * both)
-        .groupBy("doc_id", "first", "last")
-        .agg(F.min_by(match, F.struct(-shared / both, -shared, "license")).alias("match"))
-        .select("doc_id", "first", "last", "match.*")
-    )
+    texts = texts_of(documents)
+    candidates = store(_candidates(texts, table), "candidate-templates")
+    suspects = with_notes(prefilter(texts, candidates, "doc_id"), candidates, "inner")
+    return _without_overlaps(_matches(suspects, min_dice_percent))
 
 
 def scan(

@@ -2,11 +2,12 @@
 
 import random
 import textwrap
+from itertools import combinations_with_replacement, pairwise
 
 import pytest
 
 from pairmill.llm.license_templates import ALL_RIGHTS_RESERVED, read_templates, standard_templates
-from pairmill.llm.licenses import MAX_TEMPLATE_CHARS, scan
+from pairmill.llm.licenses import MAX_TEMPLATE_CHARS, find_licenses, scan
 from tests.llm.corpora import ODD_TEXTS, documents_of, messy_documents, prose
 from tests.support.results import rows_of
 
@@ -60,6 +61,64 @@ def test_size_bounds_lose_no_match(spark, percent):
     assert dict(rows_of(found, "doc_id", "dice")) == expected
 
 
+def test_licences_amid_other_legal_wording(spark):
+    # The files are made up for the test, from the licences' published wording.
+    header = """
+        This program is free software: you can redistribute it and/or modify
+        it under the terms of the GNU General Public License as published by
+        the Free Software Foundation, either version 3 of the License, or
+        (at your option) any later version.
+
+        This program is distributed in the hope that it will be useful,
+        but WITHOUT ANY WARRANTY; without even the implied warranty of
+        MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+        GNU General Public License for more details.
+
+        You should have received a copy of the GNU General Public License
+        along with this program.  If not, see <https://www.gnu.org/licenses/>."""
+    names = "MIT", "BSD-3-Clause", "Apache-2.0"
+    mit, bsd, apache = (textwrap.fill(longest_text(name), 72) for name in names)
+    repeated = "This work is licensed under the MIT License.\n" * 3_000
+    texts = {1: header, 2: f"{mit}\n\n{bsd}", 3: f"{mit}\n" * 3, 4: apache, 5: repeated}
+    assert rows_of(scan(documents_of(spark, texts))) == [
+        (1, "GPL-3.0", 1.0, ["GPL-3.0"], 1),
+        (2, "BSD-3-Clause", 1.0, ["BSD-3-Clause", "MIT"], 2),
+        (3, "MIT", 1.0, ["MIT"], 3),
+        (4, "Apache-2.0", 1.0, ["Apache-2.0"], 1),
+        (5, "MIT", 1.0, ["MIT"], 3_000),
+    ]
+
+
+@pytest.mark.parametrize("percent", [50, 85])
+def test_the_matches_are_the_best_of_all_runs_of_sentences(spark, percent):
+    draw = random.Random(percent)
+    vocabulary = [f"w{n}" for n in range(12)]
+    templates = [(f"L{n}", " ".join(draw.choices(vocabulary, k=n))) for n in range(3, 30, 4)]
+    texts, expected = {}, []
+    for doc_id in range(100):
+        words = " ".join(text for _, text in draw.choices(templates, k=3)).split()
+        words = [word if draw.random() < 0.95 else "other" for word in words]
+        cuts = sorted(draw.sample(range(1, len(words)), len(words) // 3))
+        lines = [words[start:end] for start, end in pairwise([0, *cuts, len(words)])]
+        texts[doc_id] = "\n".join(map(" ".join, lines))
+
+        matches, taken = [], set()
+        for first, last in combinations_with_replacement(range(len(lines)), 2):
+            passage = sum(lines[first : last + 1], [])
+            best = max(dice(" ".join(passage), wording) for _, wording in templates)
+            for _, wording in templates:
+                a, b = set(pairwise(passage)), set(pairwise(wording.split()))
+                if 200 * len(a & b) >= percent * (len(a) + len(b)):
+                    matches.append((len(a ^ b) - len(a & b), last - first, first, last, best))
+        for *_, first, last, best in sorted(matches):
+            if taken.isdisjoint(range(first, last + 1)):
+                taken.update(range(first, last + 1))
+                expected.append((doc_id, first, last, best))
+
+    found = find_licenses(documents_of(spark, texts), templates, percent)
+    assert rows_of(found, "doc_id", "first", "last", "dice") == sorted(expected)
+
+
 def test_own_templates_and_ties(spark, tmp_path):
     for name in ("Second", "First"):
         (tmp_path / f"{name}.txt").write_text("Do as you please.")
