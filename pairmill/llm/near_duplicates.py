@@ -1,6 +1,6 @@
 """Near-duplicate groups by a chosen-path similarity join (Christiani, Pagh and Sivertsen, 2018).
 
-Documents with equal shingle sets are reduced to one, and the rest descend independent trees. A
+Documents with equal shingle sets are reduced to one, and the rest descend random trees. A
 node picks a few of the minwise tokens at random and sends each document to one child per pick,
 named by its token. Two documents take a branch together as often as they are alike, and a node
 makes just enough picks that a pair at the threshold shares one child on average.
@@ -18,6 +18,7 @@ trees bounds the chance of a missed one.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from dataclasses import dataclass
 from functools import partial
 
@@ -77,14 +78,34 @@ class JoinSettings:
         """The mean number of tokens that a node picks."""
         return 100 / self.percent
 
-    @property
-    def trees(self) -> int:
-        """The number of trees that reaches the `recall`."""
-        alike, extra, together = self.percent / 100, self.picks % 1, 1.0
+    def _stays_together(self, alike: float) -> float:
+        """The chance that one tree keeps a pair together whose signatures are so much `alike`."""
+        extra, together = self.picks % 1, 1.0
         for _ in range(self.max_depth):
             apart = 1 - alike * together
             together = 1 - apart ** int(self.picks) * (1 - extra + extra * apart)
-        return 1 if together == 1 else math.ceil(math.log(1 - self.recall, 1 - together))
+        return together
+
+    @property
+    def trees(self) -> int:
+        """The number of trees that reaches the `recall`.
+
+        All trees pick from one signature, so a pair that agrees on few of its tokens is weak in all
+        of them. The chance of a miss is therefore averaged over the number of tokens that agree.
+        """
+        alike, tokens = self.percent / 100, minhash.TOKENS
+        agreeing = range(tokens + 1)
+        chances = [math.comb(tokens, n) * alike**n * (1 - alike) ** (tokens - n) for n in agreeing]
+        misses = [1 - self._stays_together(n / tokens) for n in agreeing]
+
+        def suffice(trees: int) -> bool:
+            missed = sum(chance * miss**trees for chance, miss in zip(chances, misses))
+            return missed <= 1 - self.recall
+
+        possible = range(1 << 31)
+        if not suffice(possible[-1]):
+            raise ValueError(f"{tokens} tokens cannot reach this recall at so low a percent.")
+        return bisect_left(possible, True, key=suffice)
 
 
 def _descend(members: DataFrame, settings: JoinSettings) -> DataFrame:

@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from pairmill.llm import near_duplicates
+from pairmill.llm import minhash, near_duplicates
 from pairmill.llm.components import connected_components
 from pairmill.llm.near_duplicates import JoinSettings, drop_near_duplicates, find_groups
 from tests.llm import brute_force
@@ -67,6 +68,22 @@ def test_more_recall_and_more_depth_take_more_trees():
     assert JoinSettings(max_depth=3).trees < JoinSettings().trees < JoinSettings(recall=0.999).trees
 
 
+def test_the_recall_holds_although_all_trees_pick_from_one_signature():
+    settings = JoinSettings()
+    alike = np.random.default_rng(0).binomial(minhash.TOKENS, 0.75, 1_000_000) / minhash.TOKENS
+    together = np.ones_like(alike)
+    for _ in range(settings.max_depth):
+        # Two nodes in three pick one token, and the others two.
+        apart = 1 - alike * together
+        together = 1 - (2 * apart + apart**2) / 3
+    assert 1 - np.mean((1 - together) ** settings.trees) >= settings.recall
+
+
+def test_a_recall_that_no_number_of_trees_reaches_is_refused():
+    with pytest.raises(ValueError, match="cannot reach"):
+        assert JoinSettings(percent=1).trees
+
+
 def test_components_of_paths_stars_and_loops(spark):
     path = random.Random(2).sample(range(100, 160), 60)
     links = [*zip(path, path[1:]), *((99, n) for n in range(-5, 20)), (50, 50), (60, 61), (61, 60)]
