@@ -1,13 +1,16 @@
 """Scoring documents with a log-bilinear language model that is trained on the corpus itself.
 
-Tokens are a text's words, with A-Z in lower case, and one end. The model predicts units: the end,
-each of the most frequent words, and classes of the other words by their first and last bytes.
-Within a class, a word's share follows its count in the training texts plus one, and one more share
-is left for unseen words. So the probabilities of all tokens add up to 1 in every context.
-
-All training tokens are counted and trained on. The counts stay in a table: those of a bounded
-number of frequent words are broadcast, and the rest are joined. Training deals the texts to shards
-of bounded size, which improve the model side by side, and averages it a few times along the way.
+Tokens are a text's words, with A-Z in lower case, and one end. The end and every word with a
+minimum count are units, with vectors of their own. The model predicts the end, one of the most
+frequent words, or a class of the others by their first and last bytes and then a unit within that
+class. One unit per class stands for the words below the minimum. Their shares of it follow their
+counts in the training texts plus one, and one more share is left for unseen words. So the
+probabilities of all tokens add up to 1 in every context.
+
+All training tokens are counted and trained on. The counts stay in a table: those of the frequent
+words are broadcast, and the rest are joined. Training deals the texts to shards of bounded size,
+which improve the model side by side, and averages it a few times along the way. Every task holds
+the whole model, which grows with the number of units.
 """
 
 from __future__ import annotations
@@ -16,10 +19,12 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,12 +37,15 @@ from pairmill.llm.tasks import (
     map_chunks,
     map_shards,
     shard_of,
+    spread,
     store,
     stored_result,
 )
 from pairmill.llm.words import Words
+from pairmill.workspace import temporary_stages
 
-_UNIT = np.dtype("<u2")
+_UNIT = np.dtype("<u4")
+_HEAD = np.dtype("<u2")
 
 # A task hands on its counts after this many words.
 _WORDS_PER_TALLY = 2_000_000
@@ -45,18 +53,23 @@ _WORDS_PER_TALLY = 2_000_000
 # A longer text is trained on in parts, so that no shard grows with it.
 _TOKENS_PER_PART = 1 << 16
 
+# The shards' changes to the model are averaged in blocks of this many numbers.
+_BLOCK = 1 << 14
+
 
 @dataclass(frozen=True)
 class ModelSettings:
     """The vocabulary and the spread of the work.
 
     Attributes:
-        own_words: The number of frequent words that are units of their own.
+        own_words: The number of frequent words that are predicted without a class.
         classes: The number of classes for all other words.
-        broadcast_words: At most so many counts are broadcast. It does not change the result.
+        broadcast_words: Counts of words that are no units are broadcast up to so many words in all.
+            It does not change the result.
         merges: How often the models of the shards are averaged.
         tokens_per_shard: About the most tokens that one task trains on between two merges.
         training: The model's shape and its training.
+        min_count: Every word that the training texts hold so often has vectors of its own.
     """
 
     own_words: int = 511
@@ -65,15 +78,16 @@ class ModelSettings:
     merges: int = 4
     tokens_per_shard: int = 1 << 20
     training: Training = Training()
+    min_count: int = 5
 
     def __post_init__(self) -> None:
-        if self.classes < 1 or self.own_words + self.classes > np.iinfo(_UNIT).max:
-            raise ValueError("There must be a class, and at most 65,535 words and classes.")
+        if self.classes < 1 or self.own_words + self.classes > np.iinfo(_HEAD).max:
+            raise ValueError("There must be a class, and at most 65,535 own words and classes.")
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """What tasks need to know of the training tokens. Its size is bounded by the settings.
+    """What tasks need to know of the training tokens.
 
     Attributes:
         ends: The number of training texts, and so of end tokens.
@@ -81,7 +95,8 @@ class Vocabulary:
         distinct: The number of different ones.
         keys: The hashes of the most frequent words, those with a unit of their own first.
         counts: Their counts.
-        masses: Per unit, its tokens' counts plus one each: the end, the classes, the own words.
+        masses: Per unit, its tokens' counts plus one each: the end, the classes, the words.
+        heads: Per unit, its class, or the unit itself if it is predicted without one.
     """
 
     ends: int
@@ -90,6 +105,7 @@ class Vocabulary:
     keys: np.ndarray
     counts: np.ndarray
     masses: np.ndarray
+    heads: np.ndarray
 
 
 def _class_units(words: Words, classes: int) -> np.ndarray:
@@ -127,7 +143,7 @@ def _count_words(texts: DataFrame, classes: int) -> DataFrame:
 
 
 def _frequent_words(counts: DataFrame, settings: ModelSettings) -> pd.DataFrame:
-    """The own words, then as many more as may be broadcast, in descending order of count.
+    """The words that are units, then as many more as may be broadcast, by descending count.
 
     The cut is read off the numbers of words per count, of which n tokens allow only sqrt(2n).
     """
@@ -135,7 +151,7 @@ def _frequent_words(counts: DataFrame, settings: ModelSettings) -> pd.DataFrame:
     taken, too_low = 0, 0
     for count, words in sorted(words_per_count, reverse=True):
         if (taken := taken + words) > settings.broadcast_words:
-            too_low = count
+            too_low = min(count, settings.min_count - 1)
             break
     own = counts.orderBy(F.desc("count"), "key").limit(settings.own_words)
     frequent = own.unionByName(counts.where(F.col("count") > too_low)).toArrow().to_pandas()
@@ -150,7 +166,8 @@ def _summarise(counts: DataFrame, ends: int, settings: ModelSettings) -> Vocabul
     masses[unit] += uses + words
 
     frequent = _frequent_words(counts, settings)
-    own = frequent.head(settings.own_words)
+    own = frequent.head(max(settings.own_words, (frequent["count"] >= settings.min_count).sum()))
+    heads = np.arange(len(masses) + min(settings.own_words, len(own)))
     own_masses = own["count"].to_numpy() + 1
     np.subtract.at(masses, own["unit"].to_numpy(), own_masses)
     return Vocabulary(
@@ -160,6 +177,7 @@ def _summarise(counts: DataFrame, ends: int, settings: ModelSettings) -> Vocabul
         keys=frequent["key"].to_numpy(),
         counts=frequent["count"].to_numpy(),
         masses=np.concatenate([masses, own_masses]),
+        heads=np.append(heads, own["unit"].to_numpy()[settings.own_words :]).astype(_HEAD),
     )
 
 
@@ -198,14 +216,49 @@ def _encode(texts: DataFrame, vocabulary: Vocabulary, classes: int) -> DataFrame
     return map_batches(texts, encode_chunks, f"{schema}, weight double, rare array<long>")
 
 
-def _train_shard(shard: pa.Table, model: Model, squares: np.ndarray) -> pa.Table:
+def _train_shard(shard: pa.Table, shared: Broadcast) -> pa.Table:
+    """Per `block` of the parameters and of AdaGrad's sums: which `changed`, and by what `steps`."""
     ordered = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     units = flat_bytes(ordered["units"].combine_chunks())[0].view(_UNIT)
-    model, squares = model.like(model.parameters), squares.astype(np.float32)
-    random = np.random.default_rng([model.training.seed, shard["shard"][0].as_py()])
-    model.train(units, squares, random)
-    state = np.concatenate([model.parameters, squares])
-    return pa.table({"tokens": [len(units)], "state": as_lists(state, np.array([0, len(state)]))})
+    (before, squares_before), number = shared.value, shard["shard"][0].as_py()
+    model, squares = before.like(before.parameters), squares_before.copy()
+    model.train(units, squares, np.random.default_rng([model.training.seed, number]))
+
+    rows = []
+    for new, old in zip(_blocks(model, squares), _blocks(before, squares_before)):
+        # Half precision is far finer than the noise in a parameter's step, but sums overflow it.
+        changed, dtype = new != old, "<f4" if np.may_share_memory(new, squares) else "<f2"
+        rows.append(
+            {
+                "block": len(rows),
+                "shard": number,
+                "tokens": len(units),
+                "changed": np.packbits(changed).tobytes(),
+                "steps": (new - old)[changed].astype(dtype).tobytes(),
+                "dtype": dtype,
+            }
+        )
+    return pa.Table.from_pylist(rows)
+
+
+def _blocks(model: Model, squares: np.ndarray) -> list[np.ndarray]:
+    """Views that cover all numbers that training changes."""
+    states = model.parameters, squares
+    return [state[at : at + _BLOCK] for state in states for at in range(0, len(state), _BLOCK)]
+
+
+def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean `steps` of each `block`, whose rows come together, weighted by their `tokens`."""
+    rows = (row for chunk in in_chunks(batches, "steps") for row in chunk.to_pylist())
+    for block, changes in groupby(rows, lambda row: row["block"]):
+        sums, tokens = np.zeros(_BLOCK), 0
+        for change in changes:
+            changed = np.unpackbits(np.frombuffer(change["changed"], np.uint8)).view(bool)
+            steps = np.frombuffer(change["steps"], change["dtype"])
+            sums[np.flatnonzero(changed)] += steps * np.float64(change["tokens"])
+            tokens += change["tokens"]
+        mean = (sums / tokens).astype(steps.dtype).tobytes()
+        yield pa.record_batch({"block": [block], "steps": [mean], "dtype": [steps.dtype.str]})
 
 
 def _train(encoded: DataFrame, vocabulary: Vocabulary, settings: ModelSettings) -> Model:
@@ -220,31 +273,31 @@ def _train(encoded: DataFrame, vocabulary: Vocabulary, settings: ModelSettings)
         F.substring("units", F.col("start"), part_bytes).alias("units"),
     )
 
-    model = Model.untrained(vocabulary.masses / vocabulary.masses.sum(), settings.training)
-    squares = np.ones_like(model.parameters)
-    # Decimals add up exactly, so the mean is the same in any order.
-    weighted = F.sum(F.col("value").cast("decimal(24, 8)") * F.col("tokens").cast("decimal(12, 0)"))
+    noise = vocabulary.masses / vocabulary.masses.sum()
+    model = Model.untrained(noise, settings.training, vocabulary.heads)
+    squares = model.first_squares()
+    blocks = _blocks(model, squares)
+    schema = "block long, shard long, tokens long, changed binary, steps binary, dtype string"
     for merge in range(settings.merges):
         own_parts = parts.where(F.floor(F.col("shard") / side_by_side) == merge)
-        train = partial(_train_shard, model=model, squares=squares)
-        state = (
-            map_shards(own_parts, train, "tokens long, state array<float>")
-            .select("tokens", F.posexplode("state").alias("place", "value"))
-            .groupBy("place")
-            .agg((weighted.cast("double") / F.sum("tokens")).alias("value"))
-            .toArrow()
-        )
-        if state.num_rows:
-            parameters, squares = np.split(state.sort_by("place")["value"].to_numpy(), 2)
-            model = model.like(parameters)
+        shared = encoded.sparkSession.sparkContext.broadcast((model, squares))
+        changes = map_shards(own_parts, partial(_train_shard, shared=shared), schema)
+        # The shards are added up in order, so the mean is the same however they are partitioned.
+        in_order = spread(changes, "block").sortWithinPartitions("block", "shard")
+        means = map_batches(in_order, _average, "block long, steps binary, dtype string")
+        with temporary_stages():
+            for block, steps, dtype in store(means, "mean-steps").toLocalIterator():
+                blocks[block] += np.frombuffer(steps, dtype, len(blocks[block]))
+        shared.destroy()
     return model
 
 
-def _score_chunk(chunk: pa.RecordBatch, model: Model, masses: np.ndarray) -> pa.RecordBatch:
+def _score_chunk(chunk: pa.RecordBatch, shared: Broadcast) -> pa.RecordBatch:
     """Replace `units` by the sum of their log10 probabilities, each divided by the unit's mass."""
+    model, masses = shared.value
     data, offsets = flat_bytes(chunk["units"])
     units = data.view(_UNIT)
-    per_share = model.log10_probabilities(units) - np.log10(masses)[units]
+    per_share = model.log10_probabilities(units) - np.log10(masses[units])
     sums = pa.array(list_sums(per_share, offsets // _UNIT.itemsize))
     return chunk.drop_columns("units").append_column("per_share", sums)
 
@@ -273,10 +326,11 @@ def score_documents(
     encoded = store(_encode(texts, vocabulary, settings.classes), "encoded-texts")
     model = _train(encoded.where(~F.col("held_out")), vocabulary, settings)
 
+    shared = documents.sparkSession.sparkContext.broadcast((model, vocabulary.masses))
     scored = map_chunks(
         encoded.drop("rare"),
         "units",
-        partial(_score_chunk, model=model, masses=vocabulary.masses),
+        partial(_score_chunk, shared=shared),
         f"{encoded.drop('rare', 'units').schema.toDDL()}, per_share double",
     )
     of_rare = (

@@ -4,14 +4,22 @@ The vectors of the last few units, each weighted by its position, add up to a pr
 unit's score is the inner product of that with its own target vector, plus its bias. Training tells
 true units from draws of the unigram distribution and so never sums over all units; scoring does.
 
+The output is factored by classes. The first units are heads, and every other unit belongs to the
+class of one of them. The model predicts a head, and then, from the same predicted vector, a unit
+of its class. There the head itself stands for all that has no unit, and has a score of 0.
+
 Texts are given as one array of units, in which every text closes with the unit `END`.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
+import pandas as pd
+
+from pairmill.llm.arrays import offsets_of, runs
 
 END = 0
 
@@ -21,6 +29,9 @@ _FIRST_SPREAD = 0.1
 _TOKENS_AT_ONCE = 4096
 _SCORES_AT_ONCE = 48 * 1024
 
+# Different rows of an array of parameters, and the gradient in them.
+Slopes = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Training:
@@ -29,10 +40,11 @@ class Training:
     Attributes:
         context: The number of earlier units that a prediction looks at.
         dimensions: The length of a unit's vectors.
-        noise_draws: The false units that all tokens of a batch are contrasted with.
+        noise_draws: The false heads that all tokens of a batch are contrasted with.
         batch_tokens: The tokens per step of AdaGrad.
         learning_rate: The size of its first step.
         seed: Decides the first vectors, the order of the tokens and the noise.
+        class_draws: The false units of its own class that each token is contrasted with.
     """
 
     context: int = 4
@@ -41,6 +53,7 @@ class Training:
     batch_tokens: int = 1024
     learning_rate: float = 0.2
     seed: int = 42
+    class_draws: int = 4
 
 
 def contexts(units: np.ndarray, length: int) -> np.ndarray:
@@ -60,92 +73,207 @@ def _sigmoid(half_odds: np.ndarray) -> np.ndarray:
     return half_odds
 
 
+def _sum_by_row(rows: np.ndarray, values: np.ndarray) -> Slopes:
+    entries, distinct = pd.factorize(rows)
+    sums = np.zeros((len(distinct), values.shape[1]), values.dtype)
+    cells = np.arange(sums.size).reshape(sums.shape).take(entries, axis=0)
+    np.add.at(sums.ravel(), cells.ravel(), values.ravel())
+    return distinct, sums
+
+
+def _add_to_rows(array: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """`array[rows] += values`, with each row copied as one item, which is quicker."""
+    row, sums = np.dtype((np.void, array.strides[0])), array.take(rows, axis=0)
+    sums += values
+    array.view(row).put(rows, sums.view(row))
+
+
+def _log2_shares(predicted: np.ndarray, weights: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Per predicted vector, the softmax share of its `chosen` column of the `weights`."""
+    ones, step = np.ones_like(weights[0]), max(1, _SCORES_AT_ONCE // weights.shape[1])
+    blocks = (predicted[at : at + step] @ weights for at in range(0, len(predicted), step))
+    totals = np.concatenate([np.exp2(scores, out=scores) @ ones for scores in blocks])
+    return np.einsum("bd,db->b", predicted, weights[:, chosen]) - np.log2(totals)
+
+
 class Model:
-    """The parameters, as named views into one flat array, and the unigram `noise`."""
+    """The parameters, as named views into one flat array, and the unigram `noise`.
 
-    def __init__(self, parameters: np.ndarray, noise: np.ndarray, training: Training) -> None:
+    `heads` names each unit's head. Without it, every unit is a head.
+    """
+
+    def __init__(
+        self,
+        parameters: np.ndarray,
+        noise: np.ndarray,
+        training: Training,
+        heads: np.ndarray | None = None,
+    ) -> None:
         self.parameters, self.noise, self.training = parameters, noise, training
-        self.biases = parameters[: len(noise)]
-        rows = parameters[len(noise) :].reshape(-1, training.dimensions)
+        self.heads = np.arange(len(noise)) if heads is None else heads
+        biases, rows = self._tables(parameters)
+        self.biases = biases[:, 0]
         self.inputs, self.targets, self.positions = np.split(rows, [len(noise), 2 * len(noise)])
+        self._head_noise, self._sizes = np.bincount(self.heads, noise), np.bincount(self.heads)
+        # The units class by class, each class with its head first.
+        self._members, self._starts = np.argsort(self.heads, kind="stable"), offsets_of(self._sizes)
+        self._noise_before = np.append(0, np.cumsum(noise[self._members]))
+
+    def __reduce__(self) -> tuple:
+        return Model, (self.parameters, self.noise, self.training, self.heads)
 
     @classmethod
-    def untrained(cls, noise: np.ndarray, training: Training) -> Model:
+    def untrained(
+        cls, noise: np.ndarray, training: Training, heads: np.ndarray | None = None
+    ) -> Model:
         """A model that predicts almost exactly the unigram distribution `noise`."""
         size = len(noise) + (2 * len(noise) + training.context) * training.dimensions
-        random = np.random.default_rng(training.seed)
-        model = cls(random.normal(0, _FIRST_SPREAD, size).astype(np.float32), noise, training)
+        parameters = np.random.default_rng(training.seed).standard_normal(size, np.float32)
+        parameters *= _FIRST_SPREAD
+        model = cls(parameters, noise, training, heads)
         model.biases[:] = 0
         model.positions[:] = 1 / np.sqrt(training.context)
         return model
 
     def like(self, parameters: np.ndarray) -> Model:
         """A model of the same shape with other parameters."""
-        return Model(parameters.astype(np.float32), self.noise, self.training)
+        return Model(parameters.astype(np.float32), self.noise, self.training, self.heads)
+
+    def _tables(self, flat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """An array laid out like the parameters, as rows of one bias and rows of one vector."""
+        biases, vectors = np.split(flat, [len(self.noise)])
+        return biases.reshape(-1, 1), vectors.reshape(-1, self.training.dimensions)
 
     def _predict(self, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         vectors = self.inputs.take(earlier, axis=0)
         return vectors, np.einsum("cbd,cd->bd", vectors, self.positions)
 
-    def _sum_by_unit(self, units: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        width = self.training.dimensions
-        cells = (units.astype(np.intp)[:, None] * width + np.arange(width)).ravel()
-        return np.bincount(cells, rows.ravel(), self.inputs.size).reshape(-1, width)
+    def _in_classes(self, units: np.ndarray) -> np.ndarray:
+        """The places of the units that are not alone in their class."""
+        return np.flatnonzero(self._sizes[self.heads[units]] > 1)
 
-    def gradient(self, earlier: np.ndarray, units: np.ndarray, drawn: np.ndarray) -> np.ndarray:
-        """The gradient of the log-likelihood that `units` are true and the `drawn` ones are noise.
+    def _draw_rivals(self, units: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """For each unit that is not alone in its class, a row of draws from the noise there."""
+        heads = self.heads[units[self._in_classes(units)], None]
+        start, last = self._starts[heads], self._starts[1:][heads] - 1
+        shares = random.random((len(heads), self.training.class_draws)) * self._head_noise[heads]
+        places = np.searchsorted(self._noise_before, self._noise_before[start] + shares, "right")
+        return self._members[np.minimum(places - 1, last)]
 
-        Scores are relative to the noise distribution, so the log-odds of being true are a unit's
-        score less the logarithm of the number of draws.
-        """
+    def _slopes(
+        self, earlier: np.ndarray, units: np.ndarray, drawn: np.ndarray, rivals: np.ndarray | None
+    ) -> tuple[Slopes, Slopes]:
+        """The `gradient` in just those rows of the two `_tables` that the tokens touch."""
         vectors, predicted = self._predict(earlier)
-        true, false = self.targets.take(units, axis=0), self.targets[drawn]
-        offsets = self.biases - np.float32(np.log(len(drawn)))
-        doubt = _sigmoid((np.einsum("bd,bd->b", predicted, true) + offsets[units]) / -2)
+        heads, width = self.heads[units], self.training.dimensions
+        true, false = self.targets.take(heads, axis=0), self.targets[drawn]
+        offsets = self.biases[: len(self._sizes)] - np.float32(np.log(len(drawn)))
+        doubt = _sigmoid((np.einsum("bd,bd->b", predicted, true) + offsets[heads]) / -2)
         half_odds = false / 2 @ predicted.T
         half_odds += offsets[drawn, None] / 2
         belief = _sigmoid(half_odds)
         pull = doubt[:, None] * true - belief.T @ false
+        scored = [heads, drawn]
+        of_biases = [doubt, -(belief @ np.ones_like(doubt))]
+        of_targets = [doubt[:, None] * predicted, -(belief @ predicted)]
+
+        if rivals is not None and rivals.size:
+            inside = self._in_classes(units)
+            members = np.column_stack([units[inside], rivals])
+            targets, own = self.targets.take(members, axis=0), predicted[inside]
+            odds = np.einsum("bkd,bd->bk", targets, own) + self.biases[members]
+            error = -_sigmoid((odds - np.float32(np.log(rivals.shape[1]))) / 2)
+            error[:, 0] += 1
+            error[members < len(self._sizes)] = 0
+            pull[inside] += np.einsum("bk,bkd->bd", error, targets)
+            scored.append(members.ravel())
+            of_biases.append(error.ravel())
+            of_targets.append(np.einsum("bk,bd->bkd", error, own).reshape(-1, width))
 
-        gradient = self.like(np.zeros_like(self.parameters))
-        gradient.biases += np.bincount(units, doubt, len(self.noise))
-        gradient.targets += self._sum_by_unit(units, doubt[:, None] * predicted)
-        np.subtract.at(gradient.biases, drawn, belief @ np.ones_like(doubt))
-        np.subtract.at(gradient.targets, drawn, belief @ predicted)
-        gradient.positions += np.einsum("cbd,bd->cd", vectors, pull)
-        pull = pull.astype(np.float64)
-        for back, weights in zip(earlier, self.positions):
-            gradient.inputs += self._sum_by_unit(back, pull) * weights
-        return gradient.parameters
+        scored, count = np.concatenate(scored), len(self.noise)
+        rows = [earlier.ravel(), count + scored, 2 * count + np.arange(len(earlier))]
+        of_inputs = np.einsum("bd,cd->cbd", pull, self.positions).reshape(-1, width)
+        of_positions = np.einsum("cbd,bd->cd", vectors, pull)
+        return (
+            _sum_by_row(scored, np.concatenate(of_biases)[:, None]),
+            _sum_by_row(np.concatenate(rows), np.vstack([of_inputs, *of_targets, of_positions])),
+        )
+
+    def gradient(
+        self,
+        earlier: np.ndarray,
+        units: np.ndarray,
+        drawn: np.ndarray,
+        rivals: np.ndarray | None = None,
+    ) -> np.ndarray:
+        """The gradient of the log-likelihood that `units` are true and the others are noise.
+
+        Their heads are contrasted with the `drawn` heads, and each unit that is not alone in its
+        class with its row of `rivals`. Scores are relative to the noise distribution, so the
+        log-odds of being true are a unit's score less the logarithm of the number of draws.
+        """
+        gradient = np.zeros_like(self.parameters)
+        slopes = self._slopes(earlier, units, drawn, rivals)
+        for table, (rows, values) in zip(self._tables(gradient), slopes):
+            table[rows] = values
+        return gradient
+
+    def first_squares(self) -> np.ndarray:
+        """AdaGrad's sums before training: one per bias and one per vector, to keep them small."""
+        return np.ones(sum(map(len, self._tables(self.parameters))), np.float32)
 
     def train(self, units: np.ndarray, squares: np.ndarray, random: np.random.Generator) -> None:
         """One pass over the tokens in random order. `squares` is AdaGrad's running sum."""
+        vars(self).pop("_weights", None)
         settings, earlier = self.training, contexts(units, self.training.context)
-        bounds = np.cumsum(self.noise)[:-1]
+        bounds = np.cumsum(self._head_noise)[:-1]
         strata = np.arange(settings.noise_draws)
         order = random.permutation(len(units))
+        tables = list(zip(self._tables(self.parameters), np.split(squares, [len(self.noise)])))
         for start in range(0, len(units), settings.batch_tokens):
             batch = order[start : start + settings.batch_tokens]
             # One draw from each equal slice of the distribution, which steadies the gradient.
             drawn = np.searchsorted(bounds, (strata + random.random(len(strata))) / len(strata))
-            gradient = self.gradient(earlier[:, batch], units[batch], drawn)
-            squares += gradient * gradient
-            self.parameters += settings.learning_rate * gradient / np.sqrt(squares)
+            rivals = self._draw_rivals(units[batch], random)
+            slopes = self._slopes(earlier[:, batch], units[batch], drawn, rivals)
+            for (table, sums), (rows, gradient) in zip(tables, slopes):
+                mean_square = np.einsum("rd,rd->r", gradient, gradient) / table.shape[1]
+                sums[rows] = summed = sums[rows] + mean_square
+                gradient *= (settings.learning_rate / np.sqrt(summed))[:, None]
+                _add_to_rows(table, rows, gradient)
+
+    @cached_property
+    def _weights(self) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+        """What scores the heads, what scores each class's units, and each unit's column there."""
+
+        def columns(units: np.ndarray, noise: np.ndarray, is_scored: np.ndarray) -> np.ndarray:
+            weights = np.vstack([self.targets[units].T, self.biases[units]]) * is_scored
+            weights[-1] += np.log(noise / noise.sum())
+            # Scores are taken to base 2, whose powers are the quickest to compute.
+            return np.ascontiguousarray(weights / np.log(2), np.float32)
+
+        heads, classes = np.arange(len(self._sizes)), np.split(self._members, self._starts[1:-1])
+        return (
+            columns(heads, self._head_noise, np.True_),
+            [columns(units, self.noise[units], units >= len(heads)) for units in classes],
+            np.argsort(self._members) - self._starts[self.heads],
+        )
 
     def log10_probabilities(self, units: np.ndarray) -> np.ndarray:
         """Each token's probability after those before it, normalised over all units."""
-        earlier = contexts(units, self.training.context)
-        # Scores are taken to base 2, whose powers are the quickest to compute.
-        weights = np.vstack([self.targets.T, self.biases + np.log(self.noise)]) / np.log(2)
-        weights = np.ascontiguousarray(weights, np.float32)
-        ones, step = np.ones_like(weights[0]), max(1, _SCORES_AT_ONCE // len(self.noise))
-
-        def normalised(tokens: slice) -> np.ndarray:
-            predicted = np.pad(self._predict(earlier[:, tokens])[1], ((0, 0), (0, 1)))
-            predicted[:, -1] = 1
-            blocks = (predicted[at : at + step] @ weights for at in range(0, len(predicted), step))
-            totals = np.concatenate([np.exp2(scores, out=scores) @ ones for scores in blocks])
-            return np.einsum("bd,db->b", predicted, weights[:, units[tokens]]) - np.log2(totals)
-
-        parts = (slice(at, at + _TOKENS_AT_ONCE) for at in range(0, len(units), _TOKENS_AT_ONCE))
-        return np.concatenate(list(map(normalised, parts))) * np.log10(2)
+        earlier, heads = contexts(units, self.training.context), self.heads[units]
+        of_heads, of_classes, columns = self._weights
+        predicted = np.ones((len(units), self.training.dimensions + 1), np.float32)
+        shares = np.empty(len(units))
+        for at in range(0, len(units), _TOKENS_AT_ONCE):
+            part = slice(at, at + _TOKENS_AT_ONCE)
+            predicted[part, :-1] = self._predict(earlier[:, part])[1]
+            shares[part] = _log2_shares(predicted[part], of_heads, heads[part])
+
+        inside = self._in_classes(units)
+        inside = inside[np.argsort(heads[inside], kind="stable")]
+        for start, length in zip(*runs(heads[inside])):
+            part = inside[start : start + length]
+            weights = of_classes[heads[part[0]]]
+            shares[part] += _log2_shares(predicted[part], weights, columns[units[part]])
+        return shares * np.log10(2)

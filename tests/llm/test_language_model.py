@@ -22,6 +22,12 @@ def model():
     return untrained.like(np.random.default_rng(0).normal(size=len(untrained.parameters)))
 
 
+@pytest.fixture
+def factored(model):
+    """The same parameters, with the units 3 and 5 in the class of 1, and 4 in that of 2."""
+    return Model(model.parameters, model.noise, model.training, np.array([0, 1, 2, 1, 2, 1]))
+
+
 def assert_exact_columns(scores, texts, held_out):
     expected = brute_force.unigram_scores(texts, held_out)
     assert rows_of(scores, "doc_id", "held_out") == [(n, n in held_out) for n in sorted(texts)]
@@ -55,6 +61,40 @@ def test_the_gradient_is_that_of_the_contrastive_likelihood(model):
     np.testing.assert_allclose(model.gradient(earlier, units, drawn), slopes, atol=1e-4)
 
 
+def test_the_probabilities_add_up_to_one_across_classes(factored):
+    after = [factored.log10_probabilities(np.array([3, 5, unit]))[-1] for unit in range(6)]
+    assert np.power(10, after).sum() == pytest.approx(1, rel=1e-5)
+
+
+def test_rivals_add_the_gradient_within_the_classes(factored):
+    units, drawn = np.array([3, 1, 4, END]), np.array([2])
+    earlier, rivals = contexts(units, 2), np.array([[5, 1], [3, 3], [2, 4]])
+
+    def likelihood(parameters):
+        own = Model(parameters, factored.noise, factored.training)
+        predicted = (own.inputs[earlier] * own.positions[:, None]).sum(axis=0)[:3]
+        odds = (predicted @ own.targets.T + own.biases) * (np.arange(6) > 2) - math.log(2)
+        true, false = odds[np.arange(3), units[:3]], np.take_along_axis(odds, rivals, 1)
+        return -np.logaddexp(0, -true).sum() - np.logaddexp(0, false).sum()
+
+    start, steps = factored.parameters.astype(float), 1e-6 * np.eye(len(factored.parameters))
+    slopes = [(likelihood(start + step) - likelihood(start - step)) / 2e-6 for step in steps]
+    both = factored.gradient(earlier, units, drawn, rivals)
+    np.testing.assert_allclose(both - factored.gradient(earlier, units, drawn), slopes, atol=1e-4)
+
+
+def test_words_of_one_class_are_told_apart_by_their_context(spark):
+    words = [f"n{n}" for n in range(30)]
+    texts = dict.fromkeys(range(400), " ".join(words * 7))
+    texts[-1] = " ".join(words)
+    words[10], words[20] = words[20], words[10]
+    texts[-2] = " ".join(words)
+    settings = ModelSettings(own_words=0, classes=1, broadcast_words=3, merges=1)
+    scores = score_documents(documents_of(spark, texts), F.col("doc_id") < 0, settings)
+    swapped, ordered = scores.where("held_out").orderBy("doc_id").collect()
+    assert ordered.score > swapped.score + 2
+
+
 def test_odd_rows_with_most_counts_joined(messy):
     settings = ModelSettings(own_words=5, classes=8, broadcast_words=40, merges=1)
     scores = score_documents(messy, F.col("doc_id").isin(0, 4, 7), settings)
