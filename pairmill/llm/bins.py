@@ -9,11 +9,6 @@ from itertools import combinations
 
 import numpy as np
 
-# The search ends when this many of the emptiest bins in a row have nothing to gain.
-_PATIENCE = 200
-
-_MOST_SWEEPS = 8
-
 Bins = list[list[int]]
 
 
@@ -98,22 +93,21 @@ def improve(bins: Bins, capacity: int) -> Bins:
     """Move pieces, or swap up to two for up to two, between underfull bins until bins empty.
 
     Each step raises the sum of squared fills, so free room gathers in the emptiest bins. The search
-    ends when no fewer bins could hold the pieces, or when it stops finding such steps.
+    ends when no fewer bins could hold the pieces, or when no bin has such a step left.
     """
     bins = [list(content) for content in bins]
     fewest = math.ceil(sum(map(sum, bins)) / capacity)
-    for _ in range(_MOST_SWEEPS):
+    has_gained = True
+    while has_gained:
         bins.sort(key=sum)
-        market, in_use, last_gain = _Market(bins, capacity), len(bins), -1
+        market, in_use, has_gained = _Market(bins, capacity), len(bins), False
         for donor in range(len(bins)):
-            if in_use == fewest or donor - last_gain > _PATIENCE:
+            if in_use == fewest:
                 break
             while market.unload(donor):
-                last_gain = donor
+                has_gained = True
             in_use -= not bins[donor]
         bins = [content for content in bins if content]
-        if last_gain < 0:
-            break
     return bins
 
 

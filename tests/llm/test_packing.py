@@ -20,6 +20,11 @@ def test_an_exchange_empties_the_bin_that_best_fit_leaves_over():
     assert sorted(map(sorted, bins.improve(first_try, 10))) == [[2, 3, 5], [3, 3, 4]]
 
 
+def test_donors_behind_many_stuck_bins_are_tried():
+    stuck, loose = [[70]] * 250, [[20] * 4] * 5
+    assert len(bins.improve(stuck + loose, 100)) < 255
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_the_search_closes_most_of_the_gap_to_the_bound(seed):
     lengths = random.Random(seed).choices(range(500, 1_700), k=1_500)
