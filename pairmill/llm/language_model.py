@@ -5,12 +5,14 @@ minimum count are units, with vectors of their own. The model predicts the end,
 frequent words, or a class of the others by their first and last bytes and then a unit within that
 class. One unit per class stands for the words below the minimum. Their shares of it follow their
 counts in the training texts plus one, and one more share is left for unseen words. So the
-probabilities of all tokens add up to 1 in every context.
+probabilities of all tokens add up to 1 in every context. A large class reaches its rarer words
+through groups, so the work per token grows only with the logarithm of the vocabulary.
 
 All training tokens are counted and trained on. The counts stay in a table: those of the frequent
 words are broadcast, and the rest are joined. Training deals the texts to shards of bounded size,
 which improve the model side by side, and averages it a few times along the way. Every task holds
-the whole model, which grows with the number of units.
+the whole model, which grows with the number of units, but a shard copies and hands on only the rows
+of the units that it meets.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -28,19 +31,19 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairmill.llm.arrays import as_binary, as_lists, flat_bytes, list_sums, mix, offsets_of
+from pairmill.llm.arrays import as_binary, as_lists, flat_bytes, list_sums, mix, offsets_of, runs
 from pairmill.llm.corpus import bytes_of
-from pairmill.llm.log_bilinear import END, Model, Training
+from pairmill.llm.log_bilinear import END, Model, Training, add_to_rows
 from pairmill.llm.tasks import (
     in_chunks,
     map_batches,
-    map_chunks,
     map_shards,
     shard_of,
     spread,
     store,
     stored_result,
 )
+from pairmill.llm.word_classes import with_groups
 from pairmill.llm.words import Words
 from pairmill.workspace import temporary_stages
 
@@ -54,7 +57,11 @@ _WORDS_PER_TALLY = 2_000_000
 _TOKENS_PER_PART = 1 << 16
 
 # The shards' changes to the model are averaged in blocks of this many numbers.
-_BLOCK = 1 << 14
+_BLOCK = 1 << 16
+_ROW_IN_BLOCK = np.dtype("<u2")
+
+# Scoring goes class by class, so it takes many tokens at once.
+_TOKENS_PER_SCORING = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -70,6 +77,7 @@ class ModelSettings:
         tokens_per_shard: About the most tokens that one task trains on between two merges.
         training: The model's shape and its training.
         min_count: Every word that the training texts hold so often has vectors of its own.
+        class_size: The most words and groups of words that one choice within a class is among.
     """
 
     own_words: int = 511
@@ -79,10 +87,13 @@ class ModelSettings:
     tokens_per_shard: int = 1 << 20
     training: Training = Training()
     min_count: int = 5
+    class_size: int = 256
 
     def __post_init__(self) -> None:
         if self.classes < 1 or self.own_words + self.classes > np.iinfo(_HEAD).max:
             raise ValueError("There must be a class, and at most 65,535 own words and classes.")
+        if self.class_size < 2:
+            raise ValueError("class_size must be at least 2.")
 
 
 @dataclass(frozen=True)
@@ -217,89 +228,104 @@ def _encode(texts: DataFrame, vocabulary: Vocabulary, classes: int) -> DataFrame
 
 
 def _train_shard(shard: pa.Table, shared: Broadcast) -> pa.Table:
-    """Per `block` of the parameters and of AdaGrad's sums: which `changed`, and by what `steps`."""
+    """Per `table` of the model's state and `block` that changed: its `rows` and their `steps`.
+
+    A block goes by the number of its first row.
+    """
     ordered = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     units = flat_bytes(ordered["units"].combine_chunks())[0].view(_UNIT)
-    (before, squares_before), number = shared.value, shard["shard"][0].as_py()
-    model, squares = before.like(before.parameters), squares_before.copy()
-    model.train(units, squares, np.random.default_rng([model.training.seed, number]))
+    (model, squares), number = shared.value, shard["shard"][0].as_py()
+    changes = model.steps(units, squares, np.random.default_rng([model.training.seed, number]))
 
-    rows = []
-    for new, old in zip(_blocks(model, squares), _blocks(before, squares_before)):
+    blocks = []
+    for table, (state, (rows, steps)) in enumerate(zip(model.state(squares), changes)):
         # Half precision is far finer than the noise in a parameter's step, but sums overflow it.
-        changed, dtype = new != old, "<f4" if np.may_share_memory(new, squares) else "<f2"
-        rows.append(
-            {
-                "block": len(rows),
-                "shard": number,
-                "tokens": len(units),
-                "changed": np.packbits(changed).tobytes(),
-                "steps": (new - old)[changed].astype(dtype).tobytes(),
-                "dtype": dtype,
-            }
-        )
-    return pa.Table.from_pylist(rows)
+        dtype = "<f4" if np.may_share_memory(state, squares) else "<f2"
+        within = rows % max(1, _BLOCK // state.shape[1])
+        for start, length in zip(*runs(rows - within)):
+            blocks.append(
+                {
+                    "table": table,
+                    "block": rows[start] - within[start],
+                    "shard": number,
+                    "tokens": len(units),
+                    "rows": within[start : start + length].astype(_ROW_IN_BLOCK).tobytes(),
+                    "steps": steps[start : start + length].astype(dtype).tobytes(),
+                    "dtype": dtype,
+                }
+            )
+    return pa.Table.from_pylist(blocks)
 
 
-def _blocks(model: Model, squares: np.ndarray) -> list[np.ndarray]:
-    """Views that cover all numbers that training changes."""
-    states = model.parameters, squares
-    return [state[at : at + _BLOCK] for state in states for at in range(0, len(state), _BLOCK)]
+def _read_steps(rows: bytes, steps: bytes, dtype: str) -> tuple[np.ndarray, np.ndarray]:
+    places = np.frombuffer(rows, _ROW_IN_BLOCK).astype(np.intp)
+    return places, np.frombuffer(steps, dtype).reshape(len(places), -1)
 
 
-def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The mean `steps` of each `block`, whose rows come together, weighted by their `tokens`."""
+def _average(batches: Iterator[pa.RecordBatch], tokens: int) -> Iterator[pa.RecordBatch]:
+    """The mean `steps` of each block, whose changes come together, over all shards' `tokens`."""
     rows = (row for chunk in in_chunks(batches, "steps") for row in chunk.to_pylist())
-    for block, changes in groupby(rows, lambda row: row["block"]):
-        sums, tokens = np.zeros(_BLOCK), 0
+    for (table, block, dtype), changes in groupby(rows, itemgetter("table", "block", "dtype")):
+        sums, is_changed = None, np.zeros(_BLOCK, bool)
         for change in changes:
-            changed = np.unpackbits(np.frombuffer(change["changed"], np.uint8)).view(bool)
-            steps = np.frombuffer(change["steps"], change["dtype"])
-            sums[np.flatnonzero(changed)] += steps * np.float64(change["tokens"])
-            tokens += change["tokens"]
-        mean = (sums / tokens).astype(steps.dtype).tobytes()
-        yield pa.record_batch({"block": [block], "steps": [mean], "dtype": [steps.dtype.str]})
+            changed, steps = _read_steps(change["rows"], change["steps"], dtype)
+            if sums is None:
+                sums = np.zeros((max(1, _BLOCK // steps.shape[1]), steps.shape[1]))
+            add_to_rows(sums, changed, steps * np.float64(change["tokens"]))
+            is_changed[changed] = True
+        changed = np.flatnonzero(is_changed).astype(_ROW_IN_BLOCK).tobytes()
+        mean = (sums[is_changed[: len(sums)]] / tokens).astype(dtype).tobytes()
+        yield pa.RecordBatch.from_pylist(
+            [{"table": table, "block": block, "rows": changed, "steps": mean, "dtype": dtype}]
+        )
 
 
 def _train(encoded: DataFrame, vocabulary: Vocabulary, settings: ModelSettings) -> Model:
     """One pass over all training tokens. Each merge takes the next of several sets of shards."""
     side_by_side = math.ceil(vocabulary.tokens / settings.tokens_per_shard / settings.merges) or 1
     shards, part_bytes = settings.merges * side_by_side, _TOKENS_PER_PART * _UNIT.itemsize
-    starts = F.sequence(F.lit(1), F.octet_length("units"), F.lit(part_bytes))
-    parts = encoded.select("doc_id", "units", F.explode(starts).alias("start")).select(
+    text_bytes = F.col("n_tokens") * _UNIT.itemsize
+    starts = F.sequence(F.lit(1), text_bytes.cast("int"), F.lit(part_bytes))
+    parts = encoded.select("*", F.explode(starts).alias("start")).select(
         shard_of(F.xxhash64("doc_id", "start"), shards, per_shard=1),
         "doc_id",
         "start",
         F.substring("units", F.col("start"), part_bytes).alias("units"),
+        F.least(text_bytes - F.col("start") + 1, F.lit(part_bytes)).alias("bytes"),
     )
+    turn = F.floor(F.col("shard") / side_by_side)
 
-    noise = vocabulary.masses / vocabulary.masses.sum()
-    model = Model.untrained(noise, settings.training, vocabulary.heads)
+    heads, masses = with_groups(vocabulary.heads, vocabulary.masses, settings.class_size)
+    model = Model.untrained(masses / vocabulary.masses.sum(), settings.training, heads)
     squares = model.first_squares()
-    blocks = _blocks(model, squares)
-    schema = "block long, shard long, tokens long, changed binary, steps binary, dtype string"
-    for merge in range(settings.merges):
-        own_parts = parts.where(F.floor(F.col("shard") / side_by_side) == merge)
+    state, fields = model.state(squares), "rows binary, steps binary, dtype string"
+    for merge, size in sorted(parts.groupBy(turn).agg(F.sum("bytes")).collect()):
         shared = encoded.sparkSession.sparkContext.broadcast((model, squares))
-        changes = map_shards(own_parts, partial(_train_shard, shared=shared), schema)
+        changes = map_shards(
+            parts.where(turn == merge),
+            partial(_train_shard, shared=shared),
+            f"table long, block long, shard long, tokens long, {fields}",
+        )
         # The shards are added up in order, so the mean is the same however they are partitioned.
-        in_order = spread(changes, "block").sortWithinPartitions("block", "shard")
-        means = map_batches(in_order, _average, "block long, steps binary, dtype string")
+        in_order = spread(changes, "table", "block").sortWithinPartitions("table", "block", "shard")
+        average = partial(_average, tokens=size // _UNIT.itemsize)
+        means = map_batches(in_order, average, f"table long, block long, {fields}")
         with temporary_stages():
-            for block, steps, dtype in store(means, "mean-steps").toLocalIterator():
-                blocks[block] += np.frombuffer(steps, dtype, len(blocks[block]))
+            for table, block, *change in store(means, "mean-steps").toLocalIterator(True):
+                add_to_rows(state[table][block:], *_read_steps(*change))
         shared.destroy()
     return model
 
 
-def _score_chunk(chunk: pa.RecordBatch, shared: Broadcast) -> pa.RecordBatch:
+def _score(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
     """Replace `units` by the sum of their log10 probabilities, each divided by the unit's mass."""
-    model, masses = shared.value
-    data, offsets = flat_bytes(chunk["units"])
-    units = data.view(_UNIT)
-    per_share = model.log10_probabilities(units) - np.log10(masses[units])
-    sums = pa.array(list_sums(per_share, offsets // _UNIT.itemsize))
-    return chunk.drop_columns("units").append_column("per_share", sums)
+    for chunk in in_chunks(batches, "units", _TOKENS_PER_SCORING * _UNIT.itemsize):
+        model, masses = shared.value
+        data, offsets = flat_bytes(chunk["units"])
+        units = data.view(_UNIT)
+        per_share = model.log10_probabilities(units) - np.log10(masses.take(units))
+        sums = pa.array(list_sums(per_share, offsets // _UNIT.itemsize))
+        yield chunk.drop_columns("units").append_column("per_share", sums)
 
 
 @stored_result
@@ -327,10 +353,9 @@ def score_documents(
     model = _train(encoded.where(~F.col("held_out")), vocabulary, settings)
 
     shared = documents.sparkSession.sparkContext.broadcast((model, vocabulary.masses))
-    scored = map_chunks(
+    scored = map_batches(
         encoded.drop("rare"),
-        "units",
-        partial(_score_chunk, shared=shared),
+        partial(_score, shared=shared),
         f"{encoded.drop('rare', 'units').schema.toDDL()}, per_share double",
     )
     of_rare = (

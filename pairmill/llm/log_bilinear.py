@@ -6,20 +6,23 @@ true units from draws of the unigram distribution and so never sums over all uni
 
 The output is factored by classes. The first units are heads, and every other unit belongs to the
 class of one of them. The model predicts a head, and then, from the same predicted vector, a unit
-of its class. There the head itself stands for all that has no unit, and has a score of 0.
+of its class. There the head itself stands for all that has no unit, and has a score of 0. If that
+unit is a group, one of its members is predicted in the same way; see `word_classes`.
 
 Texts are given as one array of units, in which every text closes with the unit `END`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 
-from pairmill.llm.arrays import offsets_of, runs
+from pairmill.llm.arrays import runs
+from pairmill.llm.word_classes import Classes
 
 END = 0
 
@@ -28,8 +31,9 @@ _FIRST_SPREAD = 0.1
 # The tokens whose vectors are held at once, and the scores that stay in the processor's cache.
 _TOKENS_AT_ONCE = 4096
 _SCORES_AT_ONCE = 48 * 1024
+_CACHE_LINE = 64
 
-# Different rows of an array of parameters, and the gradient in them.
+# Different rows of an array of parameters, and the gradient or the steps in them.
 Slopes = tuple[np.ndarray, np.ndarray]
 
 
@@ -73,33 +77,144 @@ def _sigmoid(half_odds: np.ndarray) -> np.ndarray:
     return half_odds
 
 
-def _sum_by_row(rows: np.ndarray, values: np.ndarray) -> Slopes:
-    entries, distinct = pd.factorize(rows)
-    sums = np.zeros((len(distinct), values.shape[1]), values.dtype)
-    cells = np.arange(sums.size).reshape(sums.shape).take(entries, axis=0)
-    np.add.at(sums.ravel(), cells.ravel(), values.ravel())
-    return distinct, sums
+def _add_at(array: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """`np.add.at` for rows. It is quickest on flat arrays, and with two numbers as one complex."""
+    if array.shape[1] % 2 == 0:
+        pair = np.result_type(array, np.complex64)
+        array, values = array.view(pair), values.view(pair)
+    cells = np.arange(array.shape[1])[:, None] + rows * array.shape[1]
+    np.add.at(array.ravel(), cells.ravel(), values.T.ravel())
 
 
-def _add_to_rows(array: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+def add_to_rows(array: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """`array[rows] += values`, with each row copied as one item, which is quicker."""
     row, sums = np.dtype((np.void, array.strides[0])), array.take(rows, axis=0)
     sums += values
     array.view(row).put(rows, sums.view(row))
 
 
-def _log2_shares(predicted: np.ndarray, weights: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Per predicted vector, the softmax share of its `chosen` column of the `weights`."""
-    ones, step = np.ones_like(weights[0]), max(1, _SCORES_AT_ONCE // weights.shape[1])
-    blocks = (predicted[at : at + step] @ weights for at in range(0, len(predicted), step))
-    totals = np.concatenate([np.exp2(scores, out=scores) @ ones for scores in blocks])
-    return np.einsum("bd,db->b", predicted, weights[:, chosen]) - np.log2(totals)
+def _normalisers(predicted: np.ndarray, weights: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """Per predicted vector, the sum of 2 to the power of its scores by all columns of `weights`."""
+    ones, totals = np.ones_like(weights[0]), np.empty(len(predicted), np.float32)
+    step = max(1, _SCORES_AT_ONCE // len(ones))
+    room = room[: step * len(ones)].reshape(step, -1)
+    for at in range(0, len(predicted), step):
+        scores = np.matmul(predicted[at : at + step], weights, out=room[: len(predicted) - at])
+        np.dot(np.exp2(scores, out=scores), ones, out=totals[at : at + step])
+    return totals
 
 
-class Model:
+def _empty(size: int, aligned_at: int = 0) -> np.ndarray:
+    """Room for single-precision numbers, of which the one `aligned_at` starts a cache line."""
+    room = np.empty(size + _CACHE_LINE, np.float32)
+    start = -room[aligned_at:].ctypes.data % _CACHE_LINE // room.itemsize
+    return room[start : start + size]
+
+
+def _empty_parameters(count: int, training: Training) -> np.ndarray:
+    """Room for the parameters of `count` units. A vector in one cache line is fetched at once."""
+    return _empty(count + (2 * count + training.context) * training.dimensions, count)
+
+
+class _Vectors:
+    """The parameters of `count` units, the first `top` of them heads, as views into one array."""
+
+    def __init__(self, parameters: np.ndarray, count: int, top: int, training: Training) -> None:
+        self.parameters, self.training, self._count, self._top = parameters, training, count, top
+        biases, self.inputs, self.targets, self.positions = self._tables(parameters)
+        self.biases, self._seen_at = biases[:, 0], np.empty(count, np.int32)
+        self._diagonal = np.eye(training.dimensions, dtype=parameters.dtype)
+
+    def _tables(self, flat: np.ndarray) -> list[np.ndarray]:
+        """An array laid out like the parameters, as rows of biases, inputs, targets, positions."""
+        biases, vectors = np.split(flat, [self._count])
+        vectors = vectors.reshape(-1, self.training.dimensions)
+        return [biases.reshape(-1, 1), *np.split(vectors, [self._count, 2 * self._count])]
+
+    def first_squares(self) -> np.ndarray:
+        """AdaGrad's sums before training: one per bias and one per vector, to keep them small."""
+        return np.ones(sum(map(len, self._tables(self.parameters))), np.float32)
+
+    def state(self, squares: np.ndarray) -> list[np.ndarray]:
+        """Views of all that training changes: the tables of parameters, then AdaGrad's sums."""
+        sums = np.split(squares.reshape(-1, 1), self._count * np.arange(1, 4))
+        return [*self._tables(self.parameters), *sums]
+
+    def _mixer(self) -> np.ndarray:
+        """The matrix that weights a context's vectors, laid side by side, and adds them up."""
+        return (self.positions[:, None] * self._diagonal).reshape(-1, self.training.dimensions)
+
+    def _predict(self, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        vectors = self.inputs.take(earlier, axis=0).reshape(-1, self.positions.size)
+        return vectors, vectors @ self._mixer()
+
+    def _sum_by_unit(self, units: np.ndarray, *tables: np.ndarray) -> list[Slopes]:
+        """Add up each table's rows of equal units. Only repeats are added, onto one of the rows."""
+        units, places = units.astype(np.intp), np.arange(len(units), dtype=np.int32)
+        self._seen_at[units] = places
+        keepers = self._seen_at.take(units)
+        kept, repeats = np.flatnonzero(keepers == places), np.flatnonzero(keepers != places)
+        units, keepers = units.take(kept), keepers.take(repeats).astype(np.intp)
+        for table in tables:
+            _add_at(table, keepers, table.take(repeats, axis=0))
+        return [(units, table.take(kept, axis=0)) for table in tables]
+
+    def _slopes(
+        self,
+        earlier: np.ndarray,
+        heads: np.ndarray,
+        drawn: np.ndarray,
+        places: np.ndarray,
+        members: np.ndarray,
+    ) -> list[Slopes]:
+        """The gradient in just those rows of the `_tables` that some tokens touch.
+
+        Each token has a row of `earlier` units and one of the `heads`. Each choice below a head has
+        one of the tokens' `places` and a row of `members`: the true one, then its rivals.
+        """
+        (vectors, predicted), width = self._predict(earlier), self.training.dimensions
+        true, false = self.targets.take(heads, axis=0), self.targets.take(drawn, axis=0)
+        offsets = self.biases[: self._top] - np.float32(np.log(len(drawn)))
+        doubt = _sigmoid((np.einsum("bd,bd->b", predicted, true) + offsets.take(heads)) / -2)
+        half_odds = false / 2 @ predicted.T.copy()
+        half_odds += offsets[drawn, None] / 2
+        belief = _sigmoid(half_odds)
+        pull = doubt[:, None] * true - belief.T @ false
+        scored = [heads, drawn]
+        of_biases = [doubt, -(belief @ np.ones_like(doubt))]
+        of_targets = [doubt[:, None] * predicted, -(belief @ predicted)]
+
+        if members[:, 1:].size:
+            members = members.T.astype(np.intp, order="C")
+            targets, own = self.targets.take(members, axis=0), predicted.take(places, axis=0)
+            odds = (targets * own) @ np.ones(width, own.dtype) + self.biases.take(members)
+            error = -_sigmoid((odds - np.float32(np.log(len(members) - 1))) / 2)
+            error[0] += 1
+            error *= members >= self._top
+            spread = error.repeat(width).reshape(targets.shape)
+            _add_at(pull, places, np.einsum("kbd,kbd->bd", spread, targets))
+            scored.append(members.ravel())
+            of_biases.append(error.ravel())
+            of_targets.append(np.multiply(spread, own, out=spread).reshape(-1, width))
+
+        of_biases, of_targets = self._sum_by_unit(
+            np.concatenate(scored), np.concatenate(of_biases)[:, None], np.concatenate(of_targets)
+        )
+        of_inputs = (pull @ self._mixer().T.copy()).reshape(-1, width)
+        of_positions = np.einsum("cdd->cd", (vectors.T @ pull).reshape(-1, width, width))
+        return [
+            of_biases,
+            *self._sum_by_unit(earlier.ravel(), of_inputs),
+            of_targets,
+            (np.arange(len(self.positions)), of_positions.copy()),
+        ]
+
+
+class Model(_Vectors):
     """The parameters, as named views into one flat array, and the unigram `noise`.
 
-    `heads` names each unit's head. Without it, every unit is a head.
+    `heads` names each unit's head. Without it, every unit is a head. A group's noise is that of
+    its members.
     """
 
     def __init__(
@@ -109,15 +224,9 @@ class Model:
         training: Training,
         heads: np.ndarray | None = None,
     ) -> None:
-        self.parameters, self.noise, self.training = parameters, noise, training
-        self.heads = np.arange(len(noise)) if heads is None else heads
-        biases, rows = self._tables(parameters)
-        self.biases = biases[:, 0]
-        self.inputs, self.targets, self.positions = np.split(rows, [len(noise), 2 * len(noise)])
-        self._head_noise, self._sizes = np.bincount(self.heads, noise), np.bincount(self.heads)
-        # The units class by class, each class with its head first.
-        self._members, self._starts = np.argsort(self.heads, kind="stable"), offsets_of(self._sizes)
-        self._noise_before = np.append(0, np.cumsum(noise[self._members]))
+        self.noise, self.heads = noise, np.arange(len(noise)) if heads is None else heads
+        self._classes = Classes(self.heads, noise)
+        super().__init__(parameters, len(noise), self._classes.top, training)
 
     def __reduce__(self) -> tuple:
         return Model, (self.parameters, self.noise, self.training, self.heads)
@@ -127,8 +236,8 @@ class Model:
         cls, noise: np.ndarray, training: Training, heads: np.ndarray | None = None
     ) -> Model:
         """A model that predicts almost exactly the unigram distribution `noise`."""
-        size = len(noise) + (2 * len(noise) + training.context) * training.dimensions
-        parameters = np.random.default_rng(training.seed).standard_normal(size, np.float32)
+        parameters = _empty_parameters(len(noise), training)
+        np.random.default_rng(training.seed).standard_normal(dtype=np.float32, out=parameters)
         parameters *= _FIRST_SPREAD
         model = cls(parameters, noise, training, heads)
         model.biases[:] = 0
@@ -139,66 +248,6 @@ class Model:
         """A model of the same shape with other parameters."""
         return Model(parameters.astype(np.float32), self.noise, self.training, self.heads)
 
-    def _tables(self, flat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """An array laid out like the parameters, as rows of one bias and rows of one vector."""
-        biases, vectors = np.split(flat, [len(self.noise)])
-        return biases.reshape(-1, 1), vectors.reshape(-1, self.training.dimensions)
-
-    def _predict(self, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        vectors = self.inputs.take(earlier, axis=0)
-        return vectors, np.einsum("cbd,cd->bd", vectors, self.positions)
-
-    def _in_classes(self, units: np.ndarray) -> np.ndarray:
-        """The places of the units that are not alone in their class."""
-        return np.flatnonzero(self._sizes[self.heads[units]] > 1)
-
-    def _draw_rivals(self, units: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        """For each unit that is not alone in its class, a row of draws from the noise there."""
-        heads = self.heads[units[self._in_classes(units)], None]
-        start, last = self._starts[heads], self._starts[1:][heads] - 1
-        shares = random.random((len(heads), self.training.class_draws)) * self._head_noise[heads]
-        places = np.searchsorted(self._noise_before, self._noise_before[start] + shares, "right")
-        return self._members[np.minimum(places - 1, last)]
-
-    def _slopes(
-        self, earlier: np.ndarray, units: np.ndarray, drawn: np.ndarray, rivals: np.ndarray | None
-    ) -> tuple[Slopes, Slopes]:
-        """The `gradient` in just those rows of the two `_tables` that the tokens touch."""
-        vectors, predicted = self._predict(earlier)
-        heads, width = self.heads[units], self.training.dimensions
-        true, false = self.targets.take(heads, axis=0), self.targets[drawn]
-        offsets = self.biases[: len(self._sizes)] - np.float32(np.log(len(drawn)))
-        doubt = _sigmoid((np.einsum("bd,bd->b", predicted, true) + offsets[heads]) / -2)
-        half_odds = false / 2 @ predicted.T
-        half_odds += offsets[drawn, None] / 2
-        belief = _sigmoid(half_odds)
-        pull = doubt[:, None] * true - belief.T @ false
-        scored = [heads, drawn]
-        of_biases = [doubt, -(belief @ np.ones_like(doubt))]
-        of_targets = [doubt[:, None] * predicted, -(belief @ predicted)]
-
-        if rivals is not None and rivals.size:
-            inside = self._in_classes(units)
-            members = np.column_stack([units[inside], rivals])
-            targets, own = self.targets.take(members, axis=0), predicted[inside]
-            odds = np.einsum("bkd,bd->bk", targets, own) + self.biases[members]
-            error = -_sigmoid((odds - np.float32(np.log(rivals.shape[1]))) / 2)
-            error[:, 0] += 1
-            error[members < len(self._sizes)] = 0
-            pull[inside] += np.einsum("bk,bkd->bd", error, targets)
-            scored.append(members.ravel())
-            of_biases.append(error.ravel())
-            of_targets.append(np.einsum("bk,bd->bkd", error, own).reshape(-1, width))
-
-        scored, count = np.concatenate(scored), len(self.noise)
-        rows = [earlier.ravel(), count + scored, 2 * count + np.arange(len(earlier))]
-        of_inputs = np.einsum("bd,cd->cbd", pull, self.positions).reshape(-1, width)
-        of_positions = np.einsum("cbd,bd->cd", vectors, pull)
-        return (
-            _sum_by_row(scored, np.concatenate(of_biases)[:, None]),
-            _sum_by_row(np.concatenate(rows), np.vstack([of_inputs, *of_targets, of_positions])),
-        )
-
     def gradient(
         self,
         earlier: np.ndarray,
@@ -208,72 +257,117 @@ class Model:
     ) -> np.ndarray:
         """The gradient of the log-likelihood that `units` are true and the others are noise.
 
-        Their heads are contrasted with the `drawn` heads, and each unit that is not alone in its
-        class with its row of `rivals`. Scores are relative to the noise distribution, so the
-        log-odds of being true are a unit's score less the logarithm of the number of draws.
+        Their heads are contrasted with the `drawn` heads, and each choice within a class with its
+        row of `rivals`. Scores are relative to the noise distribution, so the log-odds of being
+        true are a unit's score less the logarithm of the number of draws.
         """
         gradient = np.zeros_like(self.parameters)
-        slopes = self._slopes(earlier, units, drawn, rivals)
+        heads, places, chosen = self._classes.paths(units)
+        members = np.column_stack([chosen] if rivals is None else [chosen, rivals])
+        slopes = self._slopes(earlier.T, heads, drawn, places, members)
         for table, (rows, values) in zip(self._tables(gradient), slopes):
             table[rows] = values
         return gradient
 
-    def first_squares(self) -> np.ndarray:
-        """AdaGrad's sums before training: one per bias and one per vector, to keep them small."""
-        return np.ones(sum(map(len, self._tables(self.parameters))), np.float32)
-
-    def train(self, units: np.ndarray, squares: np.ndarray, random: np.random.Generator) -> None:
-        """One pass over the tokens in random order. `squares` is AdaGrad's running sum."""
-        vars(self).pop("_weights", None)
-        settings, earlier = self.training, contexts(units, self.training.context)
-        bounds = np.cumsum(self._head_noise)[:-1]
-        strata = np.arange(settings.noise_draws)
-        order = random.permutation(len(units))
-        tables = list(zip(self._tables(self.parameters), np.split(squares, [len(self.noise)])))
-        for start in range(0, len(units), settings.batch_tokens):
-            batch = order[start : start + settings.batch_tokens]
-            # One draw from each equal slice of the distribution, which steadies the gradient.
-            drawn = np.searchsorted(bounds, (strata + random.random(len(strata))) / len(strata))
-            rivals = self._draw_rivals(units[batch], random)
-            slopes = self._slopes(earlier[:, batch], units[batch], drawn, rivals)
-            for (table, sums), (rows, gradient) in zip(tables, slopes):
+    def _draw(
+        self, chosen: np.ndarray, cuts: np.ndarray, random: np.random.Generator
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The false heads of each batch, which `cuts` the choices, and each choice's members."""
+        strata, draws = np.arange(self.training.noise_draws), self.training.class_draws
+        of_heads, shares = np.empty((len(cuts) - 1, len(strata))), np.empty((len(chosen), draws))
+        for row, choices in zip(of_heads, pairwise(cuts)):
+            random.random(out=row)
+            random.random(out=shares[slice(*choices)])
+        members = np.empty((len(chosen), 1 + draws), np.int32)
+        members[:, 0] = chosen
+        for at in range(0, len(chosen), 4 * _TOKENS_AT_ONCE):
+            part = slice(at, at + 4 * _TOKENS_AT_ONCE)
+            members[part, 1:] = self._classes.rivals(chosen[part], shares[part])
+        # One draw from each equal slice of the distribution, which steadies the gradient.
+        bounds = np.cumsum(self._classes.noise[: self._top - 1])
+        return np.searchsorted(bounds, (strata + of_heads) / len(strata)), members
+
+    def steps(
+        self, units: np.ndarray, squares: np.ndarray, random: np.random.Generator
+    ) -> Iterator[Slopes]:
+        """What one pass over the tokens in random order adds to each table of the `state`.
+
+        The pass works on a copy of just the units that it meets, and leaves this model as it is.
+        """
+        settings, order = self.training, random.permutation(len(units))
+        heads, places, chosen = self._classes.paths(units.take(order))
+        starts = range(0, len(units), settings.batch_tokens)
+        cuts = np.searchsorted(places, [*starts, len(units)])
+        drawn, members = self._draw(chosen, cuts, random)
+
+        is_met = np.zeros(self._count, bool)
+        is_met[: self._top] = is_met[units] = is_met[members.ravel()] = True
+        met, numbers = np.flatnonzero(is_met), np.empty(self._count, np.int32)
+        numbers[met] = np.arange(len(met))
+        earlier = contexts(numbers.take(units), settings.context).T.take(order, axis=0)
+        members = numbers[members]
+
+        before = list(zip(self.state(squares), 2 * [met, met, met, np.arange(settings.context)]))
+        own = _Vectors(_empty_parameters(len(met), settings), len(met), self._top, settings)
+        after = own.state(own.first_squares())
+        for copy, (table, rows) in zip(after, before):
+            table.take(rows, axis=0, out=copy, mode="clip")
+        for start, false, choices in zip(starts, drawn, pairwise(cuts)):
+            batch, choices = slice(start, start + settings.batch_tokens), slice(*choices)
+            slopes = own._slopes(
+                earlier[batch], heads[batch], false, places[choices] - start, members[choices]
+            )
+            for table, sums, (rows, gradient) in zip(after[:4], after[4:], slopes):
                 mean_square = np.einsum("rd,rd->r", gradient, gradient) / table.shape[1]
-                sums[rows] = summed = sums[rows] + mean_square
+                sums[:, 0][rows] = summed = sums.take(rows) + mean_square
                 gradient *= (settings.learning_rate / np.sqrt(summed))[:, None]
-                _add_to_rows(table, rows, gradient)
+                add_to_rows(table, rows, gradient)
+
+        for steps, (table, rows) in zip(after, before):
+            steps -= table.take(rows, axis=0)
+            changed = np.flatnonzero(np.einsum("rd,rd->r", steps, steps))
+            yield rows.take(changed), steps.take(changed, axis=0)
 
     @cached_property
     def _weights(self) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-        """What scores the heads, what scores each class's units, and each unit's column there."""
+        """What scores the heads, what scores each class's units, and each unit's offset there."""
+        classes, top = self._classes, self._top
 
-        def columns(units: np.ndarray, noise: np.ndarray, is_scored: np.ndarray) -> np.ndarray:
-            weights = np.vstack([self.targets[units].T, self.biases[units]]) * is_scored
-            weights[-1] += np.log(noise / noise.sum())
+        def columns(targets: np.ndarray, offsets: np.ndarray) -> np.ndarray:
             # Scores are taken to base 2, whose powers are the quickest to compute.
-            return np.ascontiguousarray(weights / np.log(2), np.float32)
-
-        heads, classes = np.arange(len(self._sizes)), np.split(self._members, self._starts[1:-1])
-        return (
-            columns(heads, self._head_noise, np.True_),
-            [columns(units, self.noise[units], units >= len(heads)) for units in classes],
-            np.argsort(self._members) - self._starts[self.heads],
-        )
+            weights = _empty(targets.size + len(offsets)).reshape(-1, len(offsets))
+            return np.divide(np.vstack([targets.T, offsets]), np.log(2), out=weights)
+
+        offsets = np.log(self.noise / classes.noise[classes.class_of])
+        offsets[top:] += self.biases[top:]
+        of_heads = self.biases[:top] + np.log(classes.noise[:top] / classes.noise[:top].sum())
+        of_classes = [
+            columns(self.targets[units] * (units >= top)[:, None], offsets[units])
+            for units in np.split(classes.members, classes.starts[1:-1])
+        ]
+        return columns(self.targets[:top], of_heads), of_classes, offsets.astype(np.float32)
 
     def log10_probabilities(self, units: np.ndarray) -> np.ndarray:
         """Each token's probability after those before it, normalised over all units."""
-        earlier, heads = contexts(units, self.training.context), self.heads[units]
-        of_heads, of_classes, columns = self._weights
+        earlier = contexts(units, self.training.context).T
+        heads, places, chosen = self._classes.paths(units)
+        of_heads, of_classes, offsets = self._weights
+        room = _empty(max(_SCORES_AT_ONCE, self._top, np.diff(self._classes.starts).max()))
         predicted = np.ones((len(units), self.training.dimensions + 1), np.float32)
-        shares = np.empty(len(units))
+        (scores, totals), by_head = np.empty((2, len(units)), np.float32), of_heads.T.copy()
         for at in range(0, len(units), _TOKENS_AT_ONCE):
             part = slice(at, at + _TOKENS_AT_ONCE)
-            predicted[part, :-1] = self._predict(earlier[:, part])[1]
-            shares[part] = _log2_shares(predicted[part], of_heads, heads[part])
-
-        inside = self._in_classes(units)
-        inside = inside[np.argsort(heads[inside], kind="stable")]
-        for start, length in zip(*runs(heads[inside])):
-            part = inside[start : start + length]
-            weights = of_classes[heads[part[0]]]
-            shares[part] += _log2_shares(predicted[part], weights, columns[units[part]])
-        return shares * np.log10(2)
+            predicted[part, :-1] = self._predict(earlier[part])[1]
+            scores[part] = np.einsum("bd,bd->b", predicted[part], by_head.take(heads[part], axis=0))
+            totals[part] = _normalisers(predicted[part], of_heads, room)
+        shares = (scores - np.log2(totals)) * np.log(2)
+
+        order = self._classes.order(classes := self._classes.class_of.take(chosen))
+        classes, places, chosen = classes.take(order), places.take(order), chosen.take(order)
+        predicted, totals = predicted.take(places, axis=0), np.empty(len(places), np.float32)
+        for start, length in zip(*runs(classes)):
+            part = slice(start, start + length)
+            totals[part] = _normalisers(predicted[part], of_classes[classes[start]], room)
+        scores = np.einsum("bd,bd->b", predicted[:, :-1], self.targets.take(chosen, axis=0))
+        within = scores * (chosen >= self._top) + offsets.take(chosen) - np.log(totals)
+        return (shares + np.bincount(places, within, len(units))) / np.log(10)

@@ -2,13 +2,16 @@
 
 import math
 import random
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pairmill.llm.language_model import ModelSettings, score_documents
+from pairmill.llm.language_model import ModelSettings, _train_shard, score_documents
 from pairmill.llm.log_bilinear import END, Model, Training, contexts
+from pairmill.llm.word_classes import Classes, with_groups
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents_of
 from tests.support.results import rows_of
@@ -95,6 +98,56 @@ def test_words_of_one_class_are_told_apart_by_their_context(spark):
     assert ordered.score > swapped.score + 2
 
 
+def grouped_model(words, size):
+    """An untrained model of the end and one class of ever rarer `words`."""
+    masses = np.append([5, 3], np.arange(words, 0, -1))
+    heads, noise = with_groups(np.minimum(np.arange(len(masses)), 1), masses, size)
+    return Model.untrained(noise / masses.sum(), Training(context=2, dimensions=4), heads)
+
+
+@pytest.mark.parametrize("words, size", [(3, 4), (4, 4), (15, 4), (16, 4), (90, 4), (9, 2)])
+def test_groups_bound_every_choice_and_lose_no_probability(words, size):
+    model = grouped_model(words, size)
+    model = model.like(np.random.default_rng(0).normal(size=len(model.parameters)))
+    assert np.bincount(model.heads).max() == size
+    after = [model.log10_probabilities(np.array([3, 2, unit]))[-1] for unit in range(words + 2)]
+    assert np.power(10, after).sum() == pytest.approx(1, rel=1e-5)
+
+
+def test_rivals_follow_the_noise_of_their_own_class():
+    model = grouped_model(40, 4)
+    units, shares = np.arange(len(model.noise)), (np.arange(2_000) + 0.5) / 2_000
+    rivals = Classes(model.heads, model.noise).rivals(units, np.tile(shares, (len(units), 1)))
+    for unit, drawn in zip(units, rivals):
+        noise = model.noise * (model.heads == model.heads[unit])
+        found = np.bincount(drawn, minlength=len(units)) / len(drawn)
+        np.testing.assert_allclose(found, noise / noise.sum(), atol=1e-3)
+
+
+def test_what_a_shard_hands_on_does_not_grow_with_the_vocabulary():
+    units = np.array([2, 3, 4, END] * 50, "<u4").tobytes()
+    shard = pa.table({"shard": [0], "doc_id": [0], "start": [1], "units": [units]})
+
+    def handed_on(unused_words):
+        heads = np.append(np.arange(5), np.ones(unused_words, int))
+        noise = np.append([0.25, 1e-15, 0.25, 0.25, 0.25], np.full(unused_words, 1e-15))
+        model = Model.untrained(noise, Training(), heads)
+        return _train_shard(shard, SimpleNamespace(value=(model, model.first_squares()))).nbytes
+
+    assert handed_on(100_000) == handed_on(10)
+
+
+def test_words_deep_in_groups_are_told_apart_by_their_context(spark):
+    words = [f"n{n}" for n in range(30)]
+    texts = dict.fromkeys(range(400), " ".join(words * 7))
+    texts |= {-1: " ".join(words), -2: " ".join(reversed(words))}
+    settings = ModelSettings(own_words=0, classes=1, merges=1, class_size=4)
+    scores = score_documents(documents_of(spark, texts), F.col("doc_id") < 0, settings)
+    assert_exact_columns(scores, texts, {-1, -2})
+    backwards, ordered = scores.where("held_out").orderBy("doc_id").collect()
+    assert backwards.score < ordered.base_score < 3 * ordered.score
+
+
 def test_odd_rows_with_most_counts_joined(messy):
     settings = ModelSettings(own_words=5, classes=8, broadcast_words=40, merges=1)
     scores = score_documents(messy, F.col("doc_id").isin(0, 4, 7), settings)
