@@ -8,7 +8,8 @@ makes just enough picks that a pair at the threshold shares one child on average
 Every few levels the nodes are inspected. One whose documents are all known to be connected is done.
 One with few documents outside its largest component is small: these are compared with all others,
 and it is done too. A large node has all documents compared with one of them, which connects a mass
-of near copies in linear work, and branches on.
+of near copies in linear work, and branches on. Such a mass meets the same outsiders in every tree,
+so its small nodes are pooled wherever that saves comparisons.
 
 Sizes and sketches tell which documents have a plausible partner. Only these are shuffled with their
 texts, never pairs, and they are compared on their full sets. So no link is false, and the number of
@@ -136,11 +137,14 @@ def _first_nodes(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     return members.join(store(shared.drop("size"), "shared-nodes"), "node")
 
 
-def _open_nodes(members: DataFrame, components: DataFrame, leaf_size: float) -> DataFrame:
+def _open_nodes(
+    members: DataFrame, components: DataFrame, leaf_size: int, is_last: bool
+) -> DataFrame:
     """The members of the nodes that span components.
 
     Each has its `component_id`, whether its node `is_small`, and whether it `leads`, which is to
-    say that it is compared with all others in the node.
+    say that it is compared with all others in the node. A small node's largest component is its
+    `crowd`, if that has more members than a leaf.
     """
     known = members.join(components, "doc_id", "left").select(
         "node", "doc_id", F.coalesce("component_id", "doc_id").alias("component_id")
@@ -153,12 +157,44 @@ def _open_nodes(members: DataFrame, components: DataFrame, leaf_size: float) ->
         .agg(largest.alias("largest"), (F.sum("size") - F.max("size")).alias("outside"))
         .where(F.col("outside") > 0)
     )
-    is_small = F.col("outside") <= leaf_size
+    is_small = F.lit(is_last) | (F.col("outside") <= leaf_size)
+    crowd = F.when(is_small & (F.col("largest.size") > leaf_size), F.col("largest.component_id"))
     is_outside = F.col("component_id") != F.col("largest.component_id")
     leads = F.when(is_small, is_outside).otherwise(F.col("doc_id") == F.col("largest.pivot"))
     return known.join(store(nodes, "open-nodes"), "node").select(
-        *known.columns, is_small.alias("is_small"), leads.alias("leads")
+        *known.columns, is_small.alias("is_small"), leads.alias("leads"), crowd.alias("crowd")
+    )
+
+
+def _pool_crowds(members: DataFrame, leaf_size: int) -> DataFrame:
+    """The `members`, with all nodes of a `crowd` pooled where that takes fewer comparisons.
+
+    A pool compares each of its leads with all its documents, so no pair of its nodes is lost. To
+    spread that work, the leads are dealt to new nodes, about `leaf_size` to each.
+    """
+    crowded = members.where(F.col("crowd").isNotNull())
+    if not crowded.count():
+        return members
+    documents = crowded.dropDuplicates(["crowd", "doc_id"])
+    pairs = (F.count_if("leads") * F.count("*")).alias("pairs")
+    blocks = F.ceil(F.count_if("leads") / max(1, leaf_size)).alias("blocks")
+    per_node = crowded.groupBy("crowd", "node").agg(pairs)
+    pools = (
+        documents.groupBy("crowd")
+        .agg(pairs, blocks)
+        .join(per_node.groupBy("crowd").agg(F.sum("pairs").alias("unpooled")), "crowd")
+        .where(F.col("pairs") < F.col("unpooled"))
+    )
+    pools = store(pools.select("crowd", "blocks"), "pools")
+    in_block = F.pmod(F.xxhash64("doc_id"), "blocks") == F.col("block")
+    pooled = (
+        documents.join(pools, "crowd")
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumns({"node": F.xxhash64("crowd", "block"), "leads": F.col("leads") & in_block})
+        .select(*members.columns)
+        .unionByName(crowded.join(pools, "crowd", "left_anti"))
     )
+    return members.where(F.col("crowd").isNull()).unionByName(store(pooled, "pooled-members"))
 
 
 def _is_plausible(percent: int) -> Column:
@@ -233,9 +269,9 @@ def _join(sets: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFram
 
     depth = _LEVELS_PER_DESCENT
     while True:
-        leaf_size = settings.leaf_size if depth < settings.max_depth else math.inf
-        members = sketched(_open_nodes(members, components, leaf_size))
-        components = _connect(members, suspects, components, settings)
+        leaf_size, is_last = settings.leaf_size, depth >= settings.max_depth
+        members = sketched(_open_nodes(members, components, leaf_size, is_last))
+        components = _connect(_pool_crowds(members, leaf_size), suspects, components, settings)
         large = members.where(~F.col("is_small"))
         if not large.count():
             return components

@@ -63,6 +63,41 @@ def test_a_mass_of_near_copies_is_connected_by_few_leads(spark, monkeypatch):
     assert leads[0] < len(texts) / 10 and not any(leads[1:])
 
 
+def test_a_crowd_meets_its_outsiders_once_and_not_in_every_tree(spark, monkeypatch):
+    sought, store = [], near_duplicates.store
+
+    def counting(rows, purpose):
+        stored = store(rows, purpose)
+        if purpose == "sought-members":
+            sought.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(near_duplicates, "store", counting)
+    crowd = [f"{numbered(0, 104)} own{n}" for n in range(400)]
+    outsiders = [f"{numbered(0, 104)} {numbered(n, n + 36)}" for n in range(1_000, 2_000, 100)]
+    texts = dict(enumerate(crowd + outsiders))
+    found = find_groups(documents_of(spark, texts))
+    assert rows_of(found) == brute_force.near_duplicate_groups(texts)
+    assert len(sought) > 1 and max(sought) < 2 * len(texts)
+
+
+def test_pooling_keeps_every_pair_and_leaves_cheaper_nodes_alone(spark):
+    def compared(rows):
+        return {
+            frozenset([lead, other])
+            for node, lead, leads, _ in rows
+            for same, other, *_ in rows
+            if leads and node == same and lead != other
+        }
+
+    overlapping = [(node, n, n > 9, 0) for node in range(8) for n in range(16) if n % 8 != node]
+    apart = [(10 + n // 5, n, n % 5 == 4, 100) for n in range(100, 120)]
+    schema = "node long, doc_id long, leads boolean, crowd long"
+    pooled = rows_of(near_duplicates._pool_crowds(frame_of(spark, overlapping + apart, schema), 3))
+    assert compared(overlapping + apart) <= compared(pooled)
+    assert set(apart) <= set(pooled) and len(pooled) == len(apart) + 2 * 16
+
+
 def test_more_recall_and_more_depth_take_more_trees():
     assert JoinSettings(percent=100).trees == 1
     assert JoinSettings(max_depth=3).trees < JoinSettings().trees < JoinSettings(recall=0.999).trees
