@@ -17,7 +17,6 @@ from pyspark.ml.classification import (
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairmill.execution import parallelism
 from pairmill.functions.vectors import stage_vectors, with_selected_features
 from pairmill.operators.feature_profile import FeatureUsage
 from pairmill.operators.mllib_models import with_coefficients
@@ -90,7 +89,8 @@ class TrainingSet:
         """
         if not usage.rows:
             raise ValueError("There are no examples to train on.")
-        tasks = tasks or task_count(usage, parallelism(examples.sparkSession))
+        # Shuffle partitions far outnumber the cores, and each task would add a dense gradient.
+        tasks = tasks or task_count(usage, examples.sparkSession.sparkContext.defaultParallelism)
         rows, kept = examples, np.arange(usage.width)
         if 0 < len(usage.varying) <= usage.width // 2:
             kept = usage.varying

@@ -9,6 +9,7 @@ import pytest
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.functions import array_to_vector
 
+from pairmill.execution import SHUFFLE_PARTITIONS, session_setting
 from pairmill.functions.vectors import with_ml_vectors
 from pairmill.operators import naive_bayes
 from pairmill.operators.classifiers import fit_classifiers, score
@@ -98,6 +99,14 @@ def test_tasks_follow_the_cores_within_bounds_on_their_size(entries, cores, task
     assert task_count(FeatureUsage(1, 1, np.arange(1), entries), cores) == tasks
 
 
+def test_more_shuffle_partitions_add_no_tasks_to_a_fit(spark, odd_dir):
+    examples = read_table(spark, odd_dir, "train_features")
+    cores = spark.sparkContext.defaultParallelism
+    usage = replace(profile_features(examples), entries=cores * 1_000_000)
+    with session_setting(spark, SHUFFLE_PARTITIONS, 5 * cores):
+        assert TrainingSet.prepare(examples, usage).tasks == cores
+
+
 def test_dense_vectors_can_be_trained_on(spark):
     rows = [(n, [float(n % 5), float(n % 3)], int(n % 5 > 2)) for n in range(60)]
     lists = frame_of(spark, rows, "example_id bigint, features array<double>, label int")
