@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -9,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 WORD_BYTES = 8
+_CACHE_LINE = 64
 
 # Odd multipliers that spread bits well: the golden ratio and the two of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -22,6 +24,13 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def aligned(*shape: int) -> np.ndarray:
+    """Room for single-precision numbers that starts a line of the processor's cache."""
+    room = np.empty((size := math.prod(shape)) + _CACHE_LINE, np.float32)
+    start = -room.ctypes.data % _CACHE_LINE // room.itemsize
+    return room[start : start + size].reshape(shape)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each list starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -12,7 +12,8 @@ All training tokens are counted and trained on. The counts stay in a table: thos
 words are broadcast, and the rest are joined. Training deals the texts to shards of bounded size,
 which improve the model side by side, and averages it a few times along the way. Every task holds
 the whole model, which grows with the number of units, but a shard copies and hands on only the rows
-of the units that it meets.
+of the units that it meets. A task takes a bundle of shards and averages their changes first, which
+keeps the shuffle small.
 """
 
 from __future__ import annotations
@@ -20,24 +21,26 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairmill.llm.arrays import as_binary, as_lists, flat_bytes, list_sums, mix, offsets_of, runs
+from pairmill.execution import parallelism
+from pairmill.llm.arrays import as_binary, as_lists, flat_bytes, list_sums, mix, offsets_of
 from pairmill.llm.corpus import bytes_of
 from pairmill.llm.log_bilinear import END, Model, Training, add_to_rows
 from pairmill.llm.tasks import (
+    deal_shards,
     in_chunks,
     map_batches,
-    map_shards,
     shard_of,
     spread,
     store,
@@ -52,6 +55,7 @@ _HEAD = np.dtype("<u2")
 
 # A task hands on its counts after this many words.
 _WORDS_PER_TALLY = 2_000_000
+_COUNTED = np.dtype([("key", "<i8"), ("unit", "<i4"), ("count", "<i8")])
 
 # A longer text is trained on in parts, so that no shard grows with it.
 _TOKENS_PER_PART = 1 << 16
@@ -60,6 +64,9 @@ _TOKENS_PER_PART = 1 << 16
 _BLOCK = 1 << 16
 _ROW_IN_BLOCK = np.dtype("<u2")
 
+# A task takes at most this many shards, so that it does not grow with the corpus.
+_SHARDS_PER_BUNDLE = 8
+
 # Scoring goes class by class, so it takes many tokens at once.
 _TOKENS_PER_SCORING = 1 << 18
 
@@ -74,7 +81,7 @@ class ModelSettings:
         broadcast_words: Counts of words that are no units are broadcast up to so many words in all.
             It does not change the result.
         merges: How often the models of the shards are averaged.
-        tokens_per_shard: About the most tokens that one task trains on between two merges.
+        tokens_per_shard: About the most tokens that one copy of the model learns between merges.
         training: The model's shape and its training.
         min_count: Every word that the training texts hold so often has vectors of its own.
         class_size: The most words and groups of words that one choice within a class is among.
@@ -118,39 +125,68 @@ class Vocabulary:
     masses: np.ndarray
     heads: np.ndarray
 
+    @cached_property
+    def index(self) -> pd.Index:
+        """Finds the places of words among the `keys`."""
+        return pd.Index(self.keys)
+
 
-def _class_units(words: Words, classes: int) -> np.ndarray:
+def _class_units(words: Words, classes: int, which: np.ndarray | slice = slice(None)) -> np.ndarray:
     """A word's class follows its first byte and its last two, which show language and grammar."""
-    last = words.starts + words.lengths - 1
-    shape = words.data[words.starts].astype(np.uint64)
-    for place in (np.maximum(last - 1, words.starts), last):
-        shape = shape << 8 | words.data[place]
+    starts = words.starts[which]
+    last = starts + words.lengths[which] - 1
+    shape = words.data.take(starts).astype(np.uint64)
+    for place in (np.maximum(last - 1, starts), last):
+        shape = shape << 8 | words.data.take(place)
     return (((mix(shape) >> 32) * classes >> 32) + END + 1).astype(_UNIT)
 
 
-def _tally(batches: Iterator[pa.RecordBatch], classes: int) -> Iterator[pa.RecordBatch]:
-    def counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        keys, units = map(np.concatenate, zip(*parts))
-        entries, distinct = pd.factorize(keys.view(np.int64))
-        unit_of = np.empty(len(distinct), np.int32)
-        unit_of[entries] = units
-        return pa.record_batch({"key": distinct, "unit": unit_of, "count": np.bincount(entries)})
+def _counted(keys: np.ndarray, units: np.ndarray, counts: np.ndarray | int = 1) -> np.ndarray:
+    """The different words, each with the sum of its `counts`."""
+    entries, distinct = pd.factorize(keys, size_hint=len(keys) // 8)
+    unit_of, sums = np.empty(len(distinct), units.dtype), np.zeros(len(distinct), np.int64)
+    unit_of[entries] = units
+    np.add.at(sums, entries, counts)
+    return np.rec.fromarrays([distinct, unit_of, sums], _COUNTED).view(np.ndarray)
+
+
+def _tally(
+    batches: Iterator[pa.RecordBatch], classes: int, shards: int
+) -> Iterator[pa.RecordBatch]:
+    """Counted `words`, in one row per `shard` of the keys, which is cheaper than one per word."""
+
+    def packed(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        words = _counted(*map(np.concatenate, zip(*parts)))
+        shard = (words["key"] % shards).astype(np.min_scalar_type(shards))
+        words = words.take(np.argsort(shard, kind="stable"))
+        filled = np.flatnonzero(sizes := np.bincount(shard)).astype(np.int32)
+        lists = as_binary(words, offsets_of(sizes[filled]))
+        return pa.record_batch({"shard": filled, "words": lists})
 
     parts, waiting = [], 0
     for chunk in in_chunks(batches, "text"):
         words = Words.of(chunk["text"])
-        parts.append((words.hashes(), _class_units(words, classes)))
+        parts.append((words.hashes().view(np.int64), _class_units(words, classes)))
         if (waiting := waiting + len(words.starts)) >= _WORDS_PER_TALLY:
-            yield counted(parts)
+            yield packed(parts)
             parts, waiting = [], 0
     if waiting:
-        yield counted(parts)
+        yield packed(parts)
+
+
+def _add_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    words = np.empty(0, _COUNTED)
+    for batch in batches:
+        words = np.concatenate([words, flat_bytes(batch["words"])[0].view(_COUNTED)])
+        words = _counted(words["key"], words["unit"], words["count"].copy())
+    yield pa.record_batch({name: words[name].copy() for name in _COUNTED.names})
 
 
 def _count_words(texts: DataFrame, classes: int) -> DataFrame:
     """Each word's `key`, the `unit` of its class and its `count`."""
-    tallies = map_batches(texts, partial(_tally, classes=classes), "key long, unit int, count long")
-    return tallies.groupBy("key").agg(F.min("unit").alias("unit"), F.sum("count").alias("count"))
+    tally = partial(_tally, classes=classes, shards=parallelism(texts.sparkSession))
+    tallies = deal_shards(map_batches(texts, tally, "shard int, words binary"))
+    return map_batches(tallies, _add_tallies, "key long, unit int, count long")
 
 
 def _frequent_words(counts: DataFrame, settings: ModelSettings) -> pd.DataFrame:
@@ -201,14 +237,14 @@ def _encode(texts: DataFrame, vocabulary: Vocabulary, classes: int) -> DataFrame
 
     def encode_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        index, weights = pd.Index(known.keys), np.append(np.log10(known.counts + 1), 0)
+        weights = np.append(np.log10(known.counts + 1), 0)
         for chunk in in_chunks(batches, "text"):
             words = Words.of(chunk["text"])
             keys = words.hashes().view(np.int64)
-            entry = index.get_indexer(keys)
-            own_unit, is_rare = 1 + classes + entry, entry < 0
-            in_class = is_rare | (own_unit >= len(known.masses))
-            units = np.where(in_class, _class_units(words, classes), own_unit).astype(_UNIT)
+            entry = known.index.get_indexer(keys)
+            units, is_rare = (1 + classes + entry).astype(_UNIT), entry < 0
+            in_class = np.flatnonzero(is_rare | (units >= len(known.masses)))
+            units[in_class] = _class_units(words, classes, in_class)
             units = np.insert(units, words.offsets[1:], END)
             rare = list_sums(is_rare, words.offsets)
             yield pa.record_batch(
@@ -227,34 +263,67 @@ def _encode(texts: DataFrame, vocabulary: Vocabulary, classes: int) -> DataFrame
     return map_batches(texts, encode_chunks, f"{schema}, weight double, rare array<long>")
 
 
-def _train_shard(shard: pa.Table, shared: Broadcast) -> pa.Table:
-    """Per `table` of the model's state and `block` that changed: its `rows` and their `steps`.
-
-    A block goes by the number of its first row.
-    """
-    ordered = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-    units = flat_bytes(ordered["units"].combine_chunks())[0].view(_UNIT)
-    (model, squares), number = shared.value, shard["shard"][0].as_py()
-    changes = model.steps(units, squares, np.random.default_rng([model.training.seed, number]))
-
-    blocks = []
-    for table, (state, (rows, steps)) in enumerate(zip(model.state(squares), changes)):
+def _mean_steps(parts: pa.Table, tokens: int, model: Model, squares: np.ndarray) -> list[tuple]:
+    """Per table of the model's state, which rows the shards change and all rows' mean steps."""
+    means = []
+    for state in model.state(squares):
         # Half precision is far finer than the noise in a parameter's step, but sums overflow it.
         dtype = "<f4" if np.may_share_memory(state, squares) else "<f2"
-        within = rows % max(1, _BLOCK // state.shape[1])
-        for start, length in zip(*runs(rows - within)):
-            blocks.append(
-                {
-                    "table": table,
-                    "block": rows[start] - within[start],
-                    "shard": number,
-                    "tokens": len(units),
-                    "rows": within[start : start + length].astype(_ROW_IN_BLOCK).tobytes(),
-                    "steps": steps[start : start + length].astype(dtype).tobytes(),
-                    "dtype": dtype,
+        means.append((np.zeros(len(state), bool), np.zeros(state.shape, dtype)))
+
+    def add(number: int) -> None:
+        order = [("doc_id", "ascending"), ("start", "ascending")]
+        ordered = parts.filter(pc.equal(parts["shard"], number)).sort_by(order)
+        units = flat_bytes(ordered["units"].combine_chunks())[0].view(_UNIT)
+        changes = model.steps(units, squares, np.random.default_rng([model.training.seed, number]))
+        for (rows, steps), (is_changed, mean) in zip(changes, means):
+            is_changed[rows], size = True, max(1, _BLOCK // mean.shape[1])
+            steps *= len(units) / tokens
+            for at in range(0, len(rows), size):
+                add_to_rows(mean, rows[at : at + size], steps[at : at + size])
+
+    for number in sorted(parts["shard"].unique().to_pylist()):
+        add(number)
+    return means
+
+
+def _train_shard(parts: pa.Table, shared: Broadcast) -> pa.Table:
+    """Train a copy of the model on each `shard` of the `parts`, and average what they change.
+
+    Returns:
+        Per `table` of the model's state and `block` that changed: its `rows` and their mean `steps`
+        over so many `tokens`. A block goes by the number of its first row.
+    """
+    tokens = pc.sum(pc.binary_length(parts["units"])).as_py() // _UNIT.itemsize
+    blocks, first = [], pc.min(parts["shard"]).as_py()
+    for table, (is_changed, mean) in enumerate(_mean_steps(parts, tokens, *shared.value)):
+        for start in range(0, len(mean), size := max(1, _BLOCK // mean.shape[1])):
+            if len(rows := np.flatnonzero(is_changed[start : start + size])):
+                block = {
+                    "table": [table],
+                    "block": [start],
+                    "shard": [first],
+                    "tokens": [tokens],
+                    "rows": _one_binary(rows.astype(_ROW_IN_BLOCK)),
+                    "steps": _one_binary(mean.take(start + rows, axis=0)),
+                    "dtype": [mean.dtype.str],
                 }
-            )
-    return pa.Table.from_pylist(blocks)
+                blocks.append(pa.record_batch(block))
+    return pa.Table.from_batches(blocks)
+
+
+def _train_bundle(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
+    if parts := list(batches):
+        yield from _train_shard(pa.Table.from_batches(parts), shared).to_batches()
+
+
+def _bundles(shards: int) -> int:
+    """The tasks for so many shards side by side. Bundles grow only as fast as their number."""
+    return math.ceil(shards / min(math.isqrt(shards), _SHARDS_PER_BUNDLE))
+
+
+def _one_binary(values: np.ndarray) -> pa.BinaryArray:
+    return as_binary(values.ravel(), np.array([0, values.size]))
 
 
 def _read_steps(rows: bytes, steps: bytes, dtype: str) -> tuple[np.ndarray, np.ndarray]:
@@ -301,12 +370,12 @@ def _train(encoded: DataFrame, vocabulary: Vocabulary, settings: ModelSettings)
     state, fields = model.state(squares), "rows binary, steps binary, dtype string"
     for merge, size in sorted(parts.groupBy(turn).agg(F.sum("bytes")).collect()):
         shared = encoded.sparkSession.sparkContext.broadcast((model, squares))
-        changes = map_shards(
-            parts.where(turn == merge),
-            partial(_train_shard, shared=shared),
+        changes = map_batches(
+            parts.where(turn == merge).repartitionById(_bundles(side_by_side), "shard"),
+            partial(_train_bundle, shared=shared),
             f"table long, block long, shard long, tokens long, {fields}",
         )
-        # The shards are added up in order, so the mean is the same however they are partitioned.
+        # Bundles follow from the texts and are added up in order, so any cluster gives one mean.
         in_order = spread(changes, "table", "block").sortWithinPartitions("table", "block", "shard")
         average = partial(_average, tokens=size // _UNIT.itemsize)
         means = map_batches(in_order, average, f"table long, block long, {fields}")

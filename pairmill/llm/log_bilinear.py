@@ -14,24 +14,24 @@ Texts are given as one array of units, in which every text closes with the unit
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property, lru_cache
 from itertools import pairwise
 
 import numpy as np
 
-from pairmill.llm.arrays import runs
+from pairmill.llm.arrays import GOLDEN, aligned, runs
+from pairmill.llm.powers import NO_SCORE, ODDS_SCALE, PowerSums, sigmoid
 from pairmill.llm.word_classes import Classes
 
 END = 0
 
 _FIRST_SPREAD = 0.1
 
-# The tokens whose vectors are held at once, and the scores that stay in the processor's cache.
+# The tokens whose vectors are held at once.
 _TOKENS_AT_ONCE = 4096
-_SCORES_AT_ONCE = 48 * 1024
-_CACHE_LINE = 64
 
 # Different rows of an array of parameters, and the gradient or the steps in them.
 Slopes = tuple[np.ndarray, np.ndarray]
@@ -69,96 +69,103 @@ def contexts(units: np.ndarray, length: int) -> np.ndarray:
     return earlier
 
 
-def _sigmoid(half_odds: np.ndarray) -> np.ndarray:
-    """Turn half the log-odds into probabilities, in place."""
-    np.tanh(half_odds, out=half_odds)
-    half_odds += 1
-    half_odds *= 0.5
-    return half_odds
+def _twins(earlier: np.ndarray) -> np.ndarray:
+    """Per token, one with the same context that is its own twin. Most such tokens share one."""
+    places, keys = np.arange(earlier.shape[1], dtype=np.int32), np.uint64(0)
+    for units in earlier:
+        keys = (keys + units.astype(np.uint64)) * GOLDEN
+    bits = len(places).bit_length() + 2
+    slots, seen_at = (keys >> 64 - bits).astype(np.intp), np.empty(1 << bits, np.int32)
+    seen_at[slots] = places
+    twins = seen_at.take(slots)
+    return np.where((earlier.take(twins, axis=1) == earlier).all(axis=0), twins, places)
 
 
-def _add_at(array: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """`np.add.at` for rows. It is quickest on flat arrays, and with two numbers as one complex."""
-    if array.shape[1] % 2 == 0:
-        pair = np.result_type(array, np.complex64)
-        array, values = array.view(pair), values.view(pair)
-    cells = np.arange(array.shape[1])[:, None] + rows * array.shape[1]
-    np.add.at(array.ravel(), cells.ravel(), values.T.ravel())
+def _fetch(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Rows of a large table. Reading one number of each first makes them load side by side."""
+    table.take(rows * table.shape[1])
+    return table.take(rows, axis=0)
 
 
-def add_to_rows(array: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """`array[rows] += values`, with each row copied as one item, which is quicker."""
-    row, sums = np.dtype((np.void, array.strides[0])), array.take(rows, axis=0)
-    sums += values
-    array.view(row).put(rows, sums.view(row))
+def _row_sums(table: np.ndarray) -> np.ndarray:
+    """The sum of each row. For short rows, a product is the quickest way."""
+    width = table.shape[1]
+    return table[:, 0] if width == 1 else table @ _ones(width)
 
 
-def _normalisers(predicted: np.ndarray, weights: np.ndarray, room: np.ndarray) -> np.ndarray:
-    """Per predicted vector, the sum of 2 to the power of its scores by all columns of `weights`."""
-    ones, totals = np.ones_like(weights[0]), np.empty(len(predicted), np.float32)
-    step = max(1, _SCORES_AT_ONCE // len(ones))
-    room = room[: step * len(ones)].reshape(step, -1)
-    for at in range(0, len(predicted), step):
-        scores = np.matmul(predicted[at : at + step], weights, out=room[: len(predicted) - at])
-        np.dot(np.exp2(scores, out=scores), ones, out=totals[at : at + step])
-    return totals
+def _widened(values: np.ndarray, width: int) -> np.ndarray:
+    """Each value as a row. For short rows, that is quicker than broadcasting."""
+    return values[:, None] if width == 1 else values.repeat(width).reshape(-1, width)
 
 
-def _empty(size: int, aligned_at: int = 0) -> np.ndarray:
-    """Room for single-precision numbers, of which the one `aligned_at` starts a cache line."""
-    room = np.empty(size + _CACHE_LINE, np.float32)
-    start = -room[aligned_at:].ctypes.data % _CACHE_LINE // room.itemsize
-    return room[start : start + size]
+def _with_ones(table: np.ndarray) -> np.ndarray:
+    """The table and a column of ones, by which a product adds an offset."""
+    return np.concatenate([table, _ones(len(table))[:, None]], axis=1)
 
 
-def _empty_parameters(count: int, training: Training) -> np.ndarray:
-    """Room for the parameters of `count` units. A vector in one cache line is fetched at once."""
-    return _empty(count + (2 * count + training.context) * training.dimensions, count)
+@lru_cache
+def _ones(width: int) -> np.ndarray:
+    return np.ones(width, np.float32)
 
 
-class _Vectors:
-    """The parameters of `count` units, the first `top` of them heads, as views into one array."""
+@cache
+def _cells(rows: int, width: int) -> np.ndarray:
+    return np.arange(rows * width).reshape(rows, width)
 
-    def __init__(self, parameters: np.ndarray, count: int, top: int, training: Training) -> None:
-        self.parameters, self.training, self._count, self._top = parameters, training, count, top
-        biases, self.inputs, self.targets, self.positions = self._tables(parameters)
-        self.biases, self._seen_at = biases[:, 0], np.empty(count, np.int32)
-        self._diagonal = np.eye(training.dimensions, dtype=parameters.dtype)
 
-    def _tables(self, flat: np.ndarray) -> list[np.ndarray]:
-        """An array laid out like the parameters, as rows of biases, inputs, targets, positions."""
-        biases, vectors = np.split(flat, [self._count])
-        vectors = vectors.reshape(-1, self.training.dimensions)
-        return [biases.reshape(-1, 1), *np.split(vectors, [self._count, 2 * self._count])]
+def _add_at(array: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """`np.add.at` for rows. It is quickest on flat arrays, and with two numbers as one complex."""
+    if array.shape[1] == 1:
+        np.add.at(array[:, 0], rows, values[:, 0])
+        return
+    if array.shape[1] % 2 == 0:
+        pair = np.promote_types(array.dtype, np.complex64)
+        array, values = array.view(pair), values.view(pair)
+    cells = _cells(1 << len(array).bit_length(), array.shape[1]).take(rows, axis=0)
+    np.add.at(array.ravel(), cells.ravel(), values.ravel())
 
-    def first_squares(self) -> np.ndarray:
-        """AdaGrad's sums before training: one per bias and one per vector, to keep them small."""
-        return np.ones(sum(map(len, self._tables(self.parameters))), np.float32)
 
-    def state(self, squares: np.ndarray) -> list[np.ndarray]:
-        """Views of all that training changes: the tables of parameters, then AdaGrad's sums."""
-        sums = np.split(squares.reshape(-1, 1), self._count * np.arange(1, 4))
-        return [*self._tables(self.parameters), *sums]
+def add_to_rows(array: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """`array[rows] += values`, with each row copied as one item, which is quicker."""
+    if array.shape[1] == 1:
+        array[:, 0][rows] += values[:, 0]
+        return
+    row, sums = np.dtype((np.void, array.strides[0])), array.take(rows, axis=0)
+    sums += values
+    array.view(row).put(rows, sums.view(row))
+
+
+class _Vectors:
+    """The `tables` of biases, inputs, targets and positions. The first `top` targets are heads."""
 
-    def _mixer(self) -> np.ndarray:
-        """The matrix that weights a context's vectors, laid side by side, and adds them up."""
-        return (self.positions[:, None] * self._diagonal).reshape(-1, self.training.dimensions)
+    def __init__(self, tables: list[np.ndarray], top: int) -> None:
+        biases, self.inputs, self.targets, self.positions = tables
+        self.biases, self._top = biases[:, 0], top
+        self._seen_at = np.empty(len(self.targets), np.int32)
 
-    def _predict(self, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        vectors = self.inputs.take(earlier, axis=0).reshape(-1, self.positions.size)
-        return vectors, vectors @ self._mixer()
+    def _predict(self, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The vectors of some `contexts`, their weights, and each token's predicted vector."""
+        vectors = _fetch(self.inputs, earlier)
+        weights = self.positions.repeat(earlier.shape[1], axis=0).reshape(vectors.shape)
+        return vectors, weights, np.einsum("cbd,cbd->bd", vectors, weights)
 
     def _sum_by_unit(self, units: np.ndarray, *tables: np.ndarray) -> list[Slopes]:
         """Add up each table's rows of equal units. Only repeats are added, onto one of the rows."""
-        units, places = units.astype(np.intp), np.arange(len(units), dtype=np.int32)
-        self._seen_at[units] = places
+        self._seen_at[units] = places = np.arange(len(units), dtype=np.int32)
         keepers = self._seen_at.take(units)
-        kept, repeats = np.flatnonzero(keepers == places), np.flatnonzero(keepers != places)
-        units, keepers = units.take(kept), keepers.take(repeats).astype(np.intp)
+        (kept,), (repeats,) = (keepers == places).nonzero(), (keepers != places).nonzero()
+        units, keepers = units.take(kept), keepers.take(repeats)
         for table in tables:
             _add_at(table, keepers, table.take(repeats, axis=0))
         return [(units, table.take(kept, axis=0)) for table in tables]
 
+    def _noise_slopes(self, predicted: np.ndarray, drawn: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The gradient by the `drawn` heads: in the predicted vectors, their targets and biases."""
+        false, offsets = self.targets.take(drawn, axis=0), self.biases[drawn] - math.log(len(drawn))
+        weights = np.multiply(np.concatenate([false.T, offsets[None]]), ODDS_SCALE, order="C")
+        belief = sigmoid(_with_ones(predicted) @ weights)
+        return belief @ -false, -(belief.T @ predicted), -(_ones(len(predicted)) @ belief)
+
     def _slopes(
         self,
         earlier: np.ndarray,
@@ -167,46 +174,42 @@ class _Vectors:
         places: np.ndarray,
         members: np.ndarray,
     ) -> list[Slopes]:
-        """The gradient in just those rows of the `_tables` that some tokens touch.
+        """The gradient in just those rows of the tables that some tokens touch.
 
-        Each token has a row of `earlier` units and one of the `heads`. Each choice below a head has
-        one of the tokens' `places` and a row of `members`: the true one, then its rivals.
+        Each token has a column of `earlier` units and one of the `heads`. Each choice below a head
+        has one of the tokens' `places` and a column of `members`: the true one, then its rivals.
         """
-        (vectors, predicted), width = self._predict(earlier), self.training.dimensions
-        true, false = self.targets.take(heads, axis=0), self.targets.take(drawn, axis=0)
-        offsets = self.biases[: self._top] - np.float32(np.log(len(drawn)))
-        doubt = _sigmoid((np.einsum("bd,bd->b", predicted, true) + offsets.take(heads)) / -2)
-        half_odds = false / 2 @ predicted.T.copy()
-        half_odds += offsets[drawn, None] / 2
-        belief = _sigmoid(half_odds)
-        pull = doubt[:, None] * true - belief.T @ false
-        scored = [heads, drawn]
-        of_biases = [doubt, -(belief @ np.ones_like(doubt))]
-        of_targets = [doubt[:, None] * predicted, -(belief @ predicted)]
-
-        if members[:, 1:].size:
-            members = members.T.astype(np.intp, order="C")
-            targets, own = self.targets.take(members, axis=0), predicted.take(places, axis=0)
-            odds = (targets * own) @ np.ones(width, own.dtype) + self.biases.take(members)
-            error = -_sigmoid((odds - np.float32(np.log(len(members) - 1))) / 2)
-            error[0] += 1
-            error *= members >= self._top
-            spread = error.repeat(width).reshape(targets.shape)
-            _add_at(pull, places, np.einsum("kbd,kbd->bd", spread, targets))
-            scored.append(members.ravel())
-            of_biases.append(error.ravel())
-            of_targets.append(np.multiply(spread, own, out=spread).reshape(-1, width))
-
-        of_biases, of_targets = self._sum_by_unit(
-            np.concatenate(scored), np.concatenate(of_biases)[:, None], np.concatenate(of_targets)
-        )
-        of_inputs = (pull @ self._mixer().T.copy()).reshape(-1, width)
-        of_positions = np.einsum("cdd->cd", (vectors.T @ pull).reshape(-1, width, width))
+        if len(members) == 1:
+            places, members = places[:0], members[:, :0]
+        earlier, (tokens, width) = earlier.astype(np.intp), (len(heads), self.targets.shape[1])
+        scored = np.concatenate([heads, *members, drawn], dtype=np.intp)
+        below, paired = slice(tokens, -len(drawn)), slice(-len(drawn))
+        vectors, weights, predicted = self._predict(earlier)
+        pull, of_drawn, of_their_biases = self._noise_slopes(predicted, drawn)
+
+        own = len(members) * [predicted.take(places, axis=0)]
+        of_targets = np.concatenate([predicted, *own, of_drawn])
+        targets = _fetch(self.targets, scored[paired])
+        odds = _row_sums(targets * of_targets[paired]) + self.biases[scored[paired]]
+        odds[:tokens] -= math.log(len(drawn))
+        odds[tokens:] -= math.log(max(1, len(members) - 1))
+        error = -sigmoid(odds * ODDS_SCALE)
+        error[: tokens + len(places)] += 1
+        error[tokens:] *= scored[below] >= self._top
+        of_targets[paired] *= (spread := _widened(error, width))
+        targets *= spread
+        pull += targets[:tokens]
+        _add_at(pull, places, targets[tokens:].reshape(*members.shape, width).sum(axis=0))
+
+        of_biases = np.concatenate([error, of_their_biases])[:, None]
+        of_biases, of_targets = self._sum_by_unit(scored, of_biases, of_targets)
+        vectors *= pull
+        weights *= pull
         return [
             of_biases,
-            *self._sum_by_unit(earlier.ravel(), of_inputs),
+            *self._sum_by_unit(earlier.ravel(), weights.reshape(-1, width)),
             of_targets,
-            (np.arange(len(self.positions)), of_positions.copy()),
+            (np.arange(len(self.positions)), _ones(tokens) @ vectors),
         ]
 
 
@@ -226,7 +229,8 @@ class Model(_Vectors):
     ) -> None:
         self.noise, self.heads = noise, np.arange(len(noise)) if heads is None else heads
         self._classes = Classes(self.heads, noise)
-        super().__init__(parameters, len(noise), self._classes.top, training)
+        self.parameters, self.training, self._count = parameters, training, len(noise)
+        super().__init__(self._tables(parameters), self._classes.top)
 
     def __reduce__(self) -> tuple:
         return Model, (self.parameters, self.noise, self.training, self.heads)
@@ -236,8 +240,8 @@ class Model(_Vectors):
         cls, noise: np.ndarray, training: Training, heads: np.ndarray | None = None
     ) -> Model:
         """A model that predicts almost exactly the unigram distribution `noise`."""
-        parameters = _empty_parameters(len(noise), training)
-        np.random.default_rng(training.seed).standard_normal(dtype=np.float32, out=parameters)
+        size = len(noise) + (2 * len(noise) + training.context) * training.dimensions
+        parameters = np.random.default_rng(training.seed).standard_normal(size, np.float32)
         parameters *= _FIRST_SPREAD
         model = cls(parameters, noise, training, heads)
         model.biases[:] = 0
@@ -248,6 +252,21 @@ class Model(_Vectors):
         """A model of the same shape with other parameters."""
         return Model(parameters.astype(np.float32), self.noise, self.training, self.heads)
 
+    def _tables(self, flat: np.ndarray) -> list[np.ndarray]:
+        """An array laid out like the parameters, as rows of biases, inputs, targets, positions."""
+        biases, vectors = np.split(flat, [self._count])
+        vectors = vectors.reshape(-1, self.training.dimensions)
+        return [biases.reshape(-1, 1), *np.split(vectors, [self._count, 2 * self._count])]
+
+    def first_squares(self) -> np.ndarray:
+        """AdaGrad's sums before training: one per bias and one per vector, to keep them small."""
+        return np.ones(sum(map(len, self._tables(self.parameters))), np.float32)
+
+    def state(self, squares: np.ndarray) -> list[np.ndarray]:
+        """Views of all that training changes: the tables of parameters, then AdaGrad's sums."""
+        sums = np.split(squares.reshape(-1, 1), self._count * np.arange(1, 4))
+        return [*self._tables(self.parameters), *sums]
+
     def gradient(
         self,
         earlier: np.ndarray,
@@ -263,8 +282,8 @@ class Model(_Vectors):
         """
         gradient = np.zeros_like(self.parameters)
         heads, places, chosen = self._classes.paths(units)
-        members = np.column_stack([chosen] if rivals is None else [chosen, rivals])
-        slopes = self._slopes(earlier.T, heads, drawn, places, members)
+        members = np.vstack([chosen] if rivals is None else [chosen, rivals.T])
+        slopes = self._slopes(earlier, heads, drawn, places, members)
         for table, (rows, values) in zip(self._tables(gradient), slopes):
             table[rows] = values
         return gradient
@@ -274,19 +293,27 @@ class Model(_Vectors):
     ) -> tuple[np.ndarray, np.ndarray]:
         """The false heads of each batch, which `cuts` the choices, and each choice's members."""
         strata, draws = np.arange(self.training.noise_draws), self.training.class_draws
-        of_heads, shares = np.empty((len(cuts) - 1, len(strata))), np.empty((len(chosen), draws))
-        for row, choices in zip(of_heads, pairwise(cuts)):
-            random.random(out=row)
-            random.random(out=shares[slice(*choices)])
-        members = np.empty((len(chosen), 1 + draws), np.int32)
-        members[:, 0] = chosen
-        for at in range(0, len(chosen), 4 * _TOKENS_AT_ONCE):
-            part = slice(at, at + 4 * _TOKENS_AT_ONCE)
-            members[part, 1:] = self._classes.rivals(chosen[part], shares[part])
+        of_heads = np.empty((len(cuts) - 1, len(strata)))
+        members = np.empty((1 + draws, len(chosen)), np.int32)
+        members[0], step = chosen, math.ceil(4 * _TOKENS_AT_ONCE / self.training.batch_tokens)
+        for at in range(0, len(of_heads), step):
+            ends = cuts[at : at + step + 1]
+            part, shares = slice(ends[0], ends[-1]), np.empty((ends[-1] - ends[0], draws))
+            for row, choices in zip(of_heads[at:], pairwise(ends - ends[0])):
+                random.random(out=row)
+                random.random(out=shares[slice(*choices)])
+            members[1:, part] = self._classes.rivals(chosen[part], shares).T
         # One draw from each equal slice of the distribution, which steadies the gradient.
         bounds = np.cumsum(self._classes.noise[: self._top - 1])
         return np.searchsorted(bounds, (strata + of_heads) / len(strata)), members
 
+    def _renumber(self, *units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The different ones of some `units`, ascending, and by unit its place among them."""
+        is_met = np.zeros(self._count, bool)
+        for some in units:
+            is_met[some] = True
+        return np.flatnonzero(is_met), np.cumsum(is_met, dtype=np.int32) - 1
+
     def steps(
         self, units: np.ndarray, squares: np.ndarray, random: np.random.Generator
     ) -> Iterator[Slopes]:
@@ -300,74 +327,79 @@ class Model(_Vectors):
         cuts = np.searchsorted(places, [*starts, len(units)])
         drawn, members = self._draw(chosen, cuts, random)
 
-        is_met = np.zeros(self._count, bool)
-        is_met[: self._top] = is_met[units] = is_met[members.ravel()] = True
-        met, numbers = np.flatnonzero(is_met), np.empty(self._count, np.int32)
-        numbers[met] = np.arange(len(met))
-        earlier = contexts(numbers.take(units), settings.context).T.take(order, axis=0)
-        members = numbers[members]
-
-        before = list(zip(self.state(squares), 2 * [met, met, met, np.arange(settings.context)]))
-        own = _Vectors(_empty_parameters(len(met), settings), len(met), self._top, settings)
-        after = own.state(own.first_squares())
+        read, as_input = self._renumber([END], units)
+        met, as_target = self._renumber(np.arange(self._top), read, *members)
+        earlier = contexts(as_input[units], settings.context)
+        for row in earlier:
+            row[:] = row.take(order)
+        for row in members:
+            row[:] = as_target.take(row)
+
+        before = list(zip(self.state(squares), 2 * [met, read, met, np.arange(settings.context)]))
+        after = [aligned(len(rows), table.shape[1]) for table, rows in before]
+        # A target's bias and its two sums lie side by side, so that they are fetched at once.
+        after[0], after[4], after[6], _ = np.hsplit(aligned(len(met), 4), 4)
         for copy, (table, rows) in zip(after, before):
             table.take(rows, axis=0, out=copy, mode="clip")
+        own = _Vectors(after[:4], self._top)
         for start, false, choices in zip(starts, drawn, pairwise(cuts)):
-            batch, choices = slice(start, start + settings.batch_tokens), slice(*choices)
+            batch, below = slice(start, start + settings.batch_tokens), slice(*choices)
             slopes = own._slopes(
-                earlier[batch], heads[batch], false, places[choices] - start, members[choices]
+                earlier[:, batch], heads[batch], false, places[below] - start, members[:, below]
             )
             for table, sums, (rows, gradient) in zip(after[:4], after[4:], slopes):
-                mean_square = np.einsum("rd,rd->r", gradient, gradient) / table.shape[1]
-                sums[:, 0][rows] = summed = sums.take(rows) + mean_square
-                gradient *= (settings.learning_rate / np.sqrt(summed))[:, None]
+                mean_square = _row_sums(gradient * gradient) / table.shape[1]
+                sums[:, 0][rows] = summed = sums[:, 0][rows] + mean_square
+                gradient *= _widened(settings.learning_rate / np.sqrt(summed), table.shape[1])
                 add_to_rows(table, rows, gradient)
 
         for steps, (table, rows) in zip(after, before):
-            steps -= table.take(rows, axis=0)
-            changed = np.flatnonzero(np.einsum("rd,rd->r", steps, steps))
-            yield rows.take(changed), steps.take(changed, axis=0)
+            for at in range(0, len(rows), _TOKENS_AT_ONCE):
+                part = slice(at, at + _TOKENS_AT_ONCE)
+                steps[part] -= table.take(rows[part], axis=0)
+            yield rows, steps
 
     @cached_property
-    def _weights(self) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-        """What scores the heads, what scores each class's units, and each unit's offset there."""
-        classes, top = self._classes, self._top
+    def _weights(self) -> tuple[np.ndarray, np.ndarray, PowerSums, PowerSums]:
+        """What scores each head, each unit's offset in its class, and what normalises either."""
+        classes, top, sizes = self._classes, self._top, np.diff(self._classes.starts)
 
-        def columns(targets: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        def scorers(targets: np.ndarray, offsets: np.ndarray) -> np.ndarray:
             # Scores are taken to base 2, whose powers are the quickest to compute.
-            weights = _empty(targets.size + len(offsets)).reshape(-1, len(offsets))
-            return np.divide(np.vstack([targets.T, offsets]), np.log(2), out=weights)
+            return (np.column_stack([targets, offsets]) / np.log(2)).astype(np.float32)
 
         offsets = np.log(self.noise / classes.noise[classes.class_of])
         offsets[top:] += self.biases[top:]
         of_heads = self.biases[:top] + np.log(classes.noise[:top] / classes.noise[:top].sum())
-        of_classes = [
-            columns(self.targets[units] * (units >= top)[:, None], offsets[units])
-            for units in np.split(classes.members, classes.starts[1:-1])
-        ]
-        return columns(self.targets[:top], of_heads), of_classes, offsets.astype(np.float32)
+        by_head, width = scorers(self.targets[:top], of_heads), self.training.dimensions + 1
+        heads, by_class = aligned(1, *by_head.T.shape), aligned(len(sizes), width, sizes.max())
+        heads[0], by_class[:, :-1], by_class[:, -1] = by_head.T, 0, NO_SCORE
+        for weights, units in zip(by_class, np.split(classes.members, classes.starts[1:-1])):
+            targets = self.targets[units] * (units >= top)[:, None]
+            weights[:, : len(units)] = scorers(targets, offsets[units]).T
+        return by_head, offsets.astype(np.float32), PowerSums(heads), PowerSums(by_class)
 
     def log10_probabilities(self, units: np.ndarray) -> np.ndarray:
         """Each token's probability after those before it, normalised over all units."""
-        earlier = contexts(units, self.training.context).T
+        earlier = contexts(units, self.training.context)
         heads, places, chosen = self._classes.paths(units)
-        of_heads, of_classes, offsets = self._weights
-        room = _empty(max(_SCORES_AT_ONCE, self._top, np.diff(self._classes.starts).max()))
+        by_head, offsets, head_sums, class_sums = self._weights
         predicted = np.ones((len(units), self.training.dimensions + 1), np.float32)
-        (scores, totals), by_head = np.empty((2, len(units)), np.float32), of_heads.T.copy()
+        scores, totals = np.empty((2, len(units)), np.float32)
         for at in range(0, len(units), _TOKENS_AT_ONCE):
             part = slice(at, at + _TOKENS_AT_ONCE)
-            predicted[part, :-1] = self._predict(earlier[part])[1]
-            scores[part] = np.einsum("bd,bd->b", predicted[part], by_head.take(heads[part], axis=0))
-            totals[part] = _normalisers(predicted[part], of_heads, room)
-        shares = (scores - np.log2(totals)) * np.log(2)
+            predicted[part, :-1] = self._predict(earlier[:, part].astype(np.intp))[-1]
+            scores[part] = _row_sums(predicted[part] * by_head.take(heads[part], axis=0))
+        summed = np.flatnonzero((twins := _twins(earlier)) == np.arange(len(units)))
+        for at in range(0, len(summed), 6 * _TOKENS_AT_ONCE):
+            part = summed[at : at + 6 * _TOKENS_AT_ONCE]
+            totals[part] = head_sums.of(predicted.take(part, axis=0))
+        shares = (scores - np.log2(totals.take(twins))) * np.log(2)
 
         order = self._classes.order(classes := self._classes.class_of.take(chosen))
         classes, places, chosen = classes.take(order), places.take(order), chosen.take(order)
-        predicted, totals = predicted.take(places, axis=0), np.empty(len(places), np.float32)
-        for start, length in zip(*runs(classes)):
-            part = slice(start, start + length)
-            totals[part] = _normalisers(predicted[part], of_classes[classes[start]], room)
+        predicted = predicted.take(places, axis=0)
+        totals = class_sums.of(predicted, classes)
         scores = np.einsum("bd,bd->b", predicted[:, :-1], self.targets.take(chosen, axis=0))
         within = scores * (chosen >= self._top) + offsets.take(chosen) - np.log(totals)
         return (shares + np.bincount(places, within, len(units))) / np.log(10)

@@ -9,8 +9,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pairmill.llm.language_model import ModelSettings, _train_shard, score_documents
+from pairmill.execution import SHUFFLE_PARTITIONS, session_setting
+from pairmill.llm import language_model
+from pairmill.llm.language_model import ModelSettings, _read_steps, _train_shard, score_documents
 from pairmill.llm.log_bilinear import END, Model, Training, contexts
+from pairmill.llm.powers import PowerSums
 from pairmill.llm.word_classes import Classes, with_groups
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents_of
@@ -137,6 +140,61 @@ def test_what_a_shard_hands_on_does_not_grow_with_the_vocabulary():
     assert handed_on(100_000) == handed_on(10)
 
 
+def test_a_bundle_of_shards_hands_on_their_mean_in_the_bytes_of_one():
+    model = grouped_model(3, 4)
+    shared = SimpleNamespace(value=(model, model.first_squares()))
+    texts = [[2, 3, 4, END] * 50, [4, 3, 2, END] * 20, [3, 3, 2, 4, END] * 30]
+    units = [np.array(text, "<u4").tobytes() for text in texts]
+    bundle = pa.table({"shard": [0, 1, 2], "doc_id": [0, 1, 2], "start": [1] * 3, "units": units})
+
+    def steps(blocks):
+        changes = zip(*blocks.select(["rows", "steps", "dtype"]).to_pydict().values())
+        return np.concatenate([_read_steps(*change)[1].ravel() for change in changes])
+
+    alone = [_train_shard(bundle.slice(shard, 1), shared) for shard in range(3)]
+    together = _train_shard(bundle, shared)
+    mean = np.average(list(map(steps, alone)), axis=0, weights=list(map(len, texts)))
+    np.testing.assert_allclose(steps(together), mean, rtol=1e-3, atol=2e-4)
+    assert together.nbytes == alone[0].nbytes
+
+
+def test_neither_bundles_nor_partitions_change_the_scores(spark, monkeypatch):
+    draw = random.Random(5)
+    texts = {n: " ".join(f"w{draw.randrange(n + 1)}" for _ in range(50)) for n in range(120)}
+    settings = ModelSettings(own_words=5, classes=2, merges=1, tokens_per_shard=600)
+
+    def scores():
+        scored = score_documents(documents_of(spark, texts), settings=settings)
+        assert_exact_columns(scored, texts, set())
+        return dict(rows_of(scored, "doc_id", "score"))
+
+    bundled = scores()
+    monkeypatch.setattr(language_model, "_SHARDS_PER_BUNDLE", 1)
+    with session_setting(spark, SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism + 3):
+        assert scores() == pytest.approx(bundled, rel=1e-4)
+
+
+def test_a_repeated_context_is_normalised_once(model, monkeypatch):
+    alone, summed, of = model.log10_probabilities(np.array([3, 5, 2, END])), [], PowerSums.of
+
+    def counted(sums, vectors, *sets):
+        summed.append(len(vectors))
+        return of(sums, vectors, *sets)
+
+    monkeypatch.setattr(PowerSums, "of", counted)
+    repeated = model.log10_probabilities(np.array([3, 5, 2, END] * 100))
+    np.testing.assert_allclose(repeated, np.tile(alone, 100), rtol=1e-5)
+    assert sum(summed) == 4
+
+
+def test_wide_classes_lose_no_probability():
+    model = grouped_model(300, 128)
+    model = model.like(np.random.default_rng(0).normal(size=len(model.parameters)))
+    texts = np.array([[3, 2, unit, END] for unit in range(302)])
+    after = model.log10_probabilities(texts.ravel())[2::4]
+    assert np.power(10, after).sum() == pytest.approx(1, rel=1e-5)
+
+
 def test_words_deep_in_groups_are_told_apart_by_their_context(spark):
     words = [f"n{n}" for n in range(30)]
     texts = dict.fromkeys(range(400), " ".join(words * 7))
