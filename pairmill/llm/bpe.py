token_round_trip: encode long texts in the task that reads them

Symptom: Encoding shuffled as much as it read, 525 MB written and 525 MB read for 0.51 GB of documents.
Evidence: Every text over 16 KB was shuffled twice: 152 MB to spread its leaves, then 371 MB to gather their text and ids for the join.
Fix: A text of up to 2 MiB is halved, encoded and joined where it is read, with the same leaves and joins. Longer ones are still spread. Long texts get their own scan, so no Arrow batch grows.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 549 -> 424 s, shuffle 0.46 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.82 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 2489 -> 2152 s, shuffle 4.64 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 18.16 GB, longest task 36 -> 38 s, peak JVM execution memory of a task 50 -> 50 MB; with hot keys, at 0.6 GB of input CPU 267 -> 275 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.55 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -1,9 +1,12 @@
 """BPE encoding by tree concatenation, and decoding.
 
 A long text is halved again and again, at whatever character lies in the middle, and the leaves of
-that tree are encoded by different tasks. Going back up, two halves are joined by encoding growing
-windows around the cut until both sides agree, so the ids are those of the uncut text. A short text
-is a tree of one leaf and needs no shuffle.
+that tree are encoded apart. Going back up, two halves are joined by encoding growing windows around
+the cut until both sides agree, so the ids are those of the uncut text. A short text is a tree of
+one leaf.
+
+A tree stays in the task that reads its text, and needs no shuffle. Only a text that is longer than
+what a task encodes at a time has its leaves spread over many tasks.
 
 Ids travel as one binary value of little-endian unsigned 32-bit numbers, as trainers read them.
 """
@@ -12,6 +15,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -30,6 +34,8 @@ LEAF_CHARS = 1 << 14
 # Large enough that most words of a chunk are repeats.
 _CHUNK_BYTES = 2 << 20
 
+_ENCODED = "doc_id long, ids binary"
+
 
 def tokenizer_path(name: str = STANDARD_TOKENIZER) -> str:
     """A tokenizer file in the folder that the environment variable `TOKENIZER_DIR` names."""
@@ -75,12 +81,16 @@ class Codec:
         is_one_leaf = F.octet_length("text") <= self._leaf_chars
         short = self._with_ids(texts.where(is_one_leaf), "doc_id")
 
+        # Long texts are read apart. Among the short ones, they would swell every Arrow batch.
+        long, fits_chunk = texts.where(~is_one_leaf), F.octet_length("text") <= _CHUNK_BYTES
+        in_place = map_batches(long.where(fits_chunk), self._encode_trees, _ENCODED)
+
         schema = "doc_id long, place int, text string"
-        leaves = map_batches(texts.where(~is_one_leaf), self._halve, schema)
+        leaves = map_batches(long.where(~fits_chunk), self._halve, schema)
         encoded = self._with_ids(spread(leaves, "doc_id", "place"), "doc_id", "place", "text")
         trees = spread(encoded, "doc_id").groupBy("doc_id")
-        joined = trees.applyInArrow(lambda tree: self._join(tree), "doc_id long, ids binary")
-        return short.unionByName(joined)
+        joined = trees.applyInArrow(lambda tree: self._join(tree), _ENCODED)
+        return short.unionByName(in_place).unionByName(joined)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """For each row's `doc_id`, its `ids` as an array of integers and the `text` they spell.
@@ -99,6 +109,19 @@ class Codec:
         rows = encoded.select(F.col("doc_id").cast("long"), "ids")
         return map_chunks(rows, "ids", decode_chunk, "doc_id long, ids array<int>, text string")
 
+    def _encode_trees(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches, "text", _CHUNK_BYTES):
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": self._tree_ids(chunk["text"])})
+
+    def _tree_ids(self, texts: pa.Array) -> pa.Array:
+        """Halve the texts, encode all their leaves at once, and join those of each text."""
+        tokenizer = self._tokenizer()
+        trees = [_leaves(text, self._leaf_chars) for text in texts.to_pylist()]
+        ids, offsets = tokenizer.encode(pa.array([leaf for tree in trees for leaf in tree]))
+        leaf_ids = (ids[start:end] for start, end in pairwise(offsets))
+        parts = ([(leaf, next(leaf_ids)) for leaf in tree] for tree in trees)
+        return pa.array([joined.tobytes() for _, joined in map(tokenizer.concatenate, parts)])
+
     def _with_ids(self, rows: DataFrame, *kept: str) -> DataFrame:
         def encode_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in in_chunks(batches, "text", _CHUNK_BYTES):

@@ -8,10 +8,10 @@ import pyarrow as pa
 import pytest
 import tokenizers
 
-from pairmill.llm.bpe import STANDARD_TOKENIZER, Codec, tokenizer_path
+from pairmill.llm.bpe import LEAF_CHARS, STANDARD_TOKENIZER, Codec, tokenizer_path
 from pairmill.llm.tokenizer import Tokenizer
-from tests.llm.corpora import ODD_TEXTS, prose
-from tests.support.results import frame_of, rows_of
+from tests.llm.corpora import ODD_TEXTS, documents_of, prose
+from tests.support.results import frame_of, rows_of, rows_shuffled
 
 BYTE_LEVEL = "byte_bpe_50k.json"
 
@@ -63,6 +63,30 @@ def test_odd_rows(spark, messy):
     assert rows_of(codec.decode(codec.encode(messy))) == expected
 
 
+def test_texts_of_several_leaves_are_not_shuffled(spark):
+    documents = documents_of(spark, {n: prose(n, 10_000) for n in range(10)})
+    assert rows_shuffled(Codec(spark, tokenizer_path()).encode(documents)) == 0
+
+
+def test_a_text_of_megabytes_is_spread_and_gets_the_same_ids_among_odd_rows(spark):
+    library, texts = library_tokenizer(STANDARD_TOKENIZER), {1: prose(1, 400_000), 2: None, 3: ""}
+    rows = [*texts.items(), (1, texts[1]), (None, texts[1])]
+    documents = frame_of(spark, rows, "doc_id long, text string")
+    encoded = Codec(spark, tokenizer_path()).encode(documents)
+    assert rows_shuffled(encoded) > len(texts[1]) / LEAF_CHARS
+    ids = [(doc_id, np.frombuffer(own, "<u4").tolist()) for doc_id, own in rows_of(encoded)]
+    assert ids == [(doc_id, ids_of(library, text)) for doc_id, text in texts.items()]
+
+
+def test_bytes_that_are_not_utf8_are_replaced_in_every_leaf(spark):
+    # Corrupted text, made up for the test.
+    raw = b"caf\xe9 au lait \xff " * 50
+    rows = frame_of(spark, [(1, raw)], "doc_id long, text binary")
+    codec = Codec(spark, tokenizer_path(BYTE_LEVEL), leaf_chars=100)
+    decoded = codec.decode(codec.encode(rows.selectExpr("doc_id", "string(text) AS text")))
+    assert rows_of(decoded, "text") == [(raw.decode(errors="replace"),)]
+
+
 def test_a_byte_level_tokenizer_gives_the_text_back(spark, messy):
     codec = Codec(spark, tokenizer_path(BYTE_LEVEL), leaf_chars=1_000)
     decoded = dict(rows_of(codec.decode(codec.encode(messy)), "doc_id", "text"))

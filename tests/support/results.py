@@ -34,6 +34,20 @@ def rows_of(frame, *columns):
     return in_order(frame.select(*columns or ["*"]).collect())
 
 
+def _rows_exchanged(node):
+    if node.nodeName().endswith("QueryStage"):
+        return _rows_exchanged(node.plan())
+    children, is_shuffle = node.children(), node.nodeName() == "Exchange"
+    own = node.metrics().apply("shuffleRecordsWritten").value() if is_shuffle else 0
+    return own + sum(_rows_exchanged(children.apply(n)) for n in range(children.size()))
+
+
+def rows_shuffled(frame):
+    """Run a DataFrame, and count the rows that all shuffles of its plan have written."""
+    frame.collect()
+    return _rows_exchanged(frame._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def run_sql(sql, data_dir):
     """The result of DuckDB's SQL over the tables of a data folder, as an Arrow table."""
     with duckdb.connect() as database:
