packed_sequences: shuffle the pieces once instead of three times

Symptom: Packing shuffled 537 MB for 0.51 GB of documents. With texts encoded where they are read, 13 MB were left.
Evidence: Each piece was shuffled three times: 3 MB to its shard, and 9 MB for both sides of the join that brought its place back.
Fix: Pieces that hold only integers go to their shard whole and get their places there. Pieces with ids keep the join, so that a shard's task stays small.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 419 -> 325 s, shuffle 0.48 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.83 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 71 -> 42 MB; at 6 GB of input CPU 1838 -> 1548 s, shuffle 4.81 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 12.24 -> 18.29 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 84 -> 50 MB; with hot keys, at 0.6 GB of input CPU 224 -> 248 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.55 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 69 -> 42 MB.

@@ -2,6 +2,9 @@
 
 Pieces are dealt at random to shards of bounded size, so each shard has the corpus's mix of lengths
 and is packed by one task. That costs at most one part-filled sequence per shard.
+
+Pieces that are only a few integers go to their shard whole, and are shuffled once. Others, such as
+those with their ids, could fill a task's memory, so only their lengths go and are joined back.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructField
 
 from pairmill.llm import bins
 from pairmill.llm.bpe import token_count
@@ -21,6 +25,9 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 PIECES_PER_SHARD = 20_000
 
+_PIECE_KEY = ["doc_id", "piece"]
+_PLACE = "sequence_id long, offset long"
+
 
 def cut_pieces(
     encoded: DataFrame, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID
@@ -49,6 +56,17 @@ def _pack_shard(shard: pa.Table, capacity: int) -> pa.Table:
     return pa.table({"doc_id": shard["doc_id"], "piece": shard["piece"], **places})
 
 
+def _pack_whole_rows(shard: pa.Table, capacity: int) -> pa.Table:
+    rows, places = shard.drop_columns("shard"), _pack_shard(shard, capacity)
+    return rows.join(places, _PIECE_KEY, join_type="inner", use_threads=False)
+
+
+def _can_go_to_shard(field: StructField) -> bool:
+    """Whether a column holds integers, under a name that a shard's task can take as it is."""
+    has_plain_name = field.name.isidentifier() and field.name.islower() and field.name != "shard"
+    return has_plain_name and isinstance(field.dataType, IntegralType)
+
+
 def pack(
     pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pieces_per_shard: int = PIECES_PER_SHARD
 ) -> DataFrame:
@@ -65,10 +83,17 @@ def pack(
         raise ValueError(f"Every piece must hold from 1 to {capacity} tokens.")
 
     key = F.col("doc_id").cast("long"), F.col("piece").cast("int")
-    lengths = pieces.select(shard_of(F.xxhash64(*key), count, pieces_per_shard), *key, "length")
-    schema = "doc_id long, piece int, sequence_id long, offset long"
+    shard = shard_of(F.xxhash64(*key), count, pieces_per_shard)
+    if all(map(_can_go_to_shard, pieces.schema)):
+        rows = pieces.select(shard, *_PIECE_KEY, *pieces.drop(*_PIECE_KEY).columns)
+        schema = f"{rows.drop('shard').schema.toDDL()}, {_PLACE}"
+        packed = map_shards(rows, partial(_pack_whole_rows, capacity=capacity), schema)
+        return store(packed, "places")
+
+    lengths = pieces.select(shard, *key, "length")
+    schema = f"doc_id long, piece int, {_PLACE}"
     places = map_shards(lengths, partial(_pack_shard, capacity=capacity), schema)
-    return pieces.join(store(places, "places").hint("merge"), ["doc_id", "piece"])
+    return pieces.join(store(places, "places").hint("merge"), _PIECE_KEY)
 
 
 def sequences(packed: DataFrame) -> DataFrame:

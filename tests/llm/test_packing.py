@@ -9,7 +9,7 @@ import pytest
 from pairmill.llm import bins, packing
 from pairmill.llm.bpe import Codec, tokenizer_path
 from tests.llm.brute_force import sequence_fills
-from tests.support.results import frame_of, rows_of
+from tests.support.results import frame_of, rows_of, rows_shuffled
 
 PIECES = "doc_id long, piece int, length long"
 
@@ -73,6 +73,25 @@ def test_shards_waste_little_and_the_row_order_plays_no_part(spark):
     assert set(rows_of(packed, "shard")) == {("own",)}
 
 
+def test_pieces_of_integers_are_shuffled_once(spark, monkeypatch):
+    # Without the stored steps, one plan shows every shuffle.
+    monkeypatch.setattr(packing, "store", lambda rows, _: rows)
+    pieces = frame_of(spark, [(n, 0, n + 1, -n) for n in range(100)], f"{PIECES}, digest long")
+    assert rows_shuffled(packing.pack(pieces, pieces_per_shard=30)) == 100
+
+
+@pytest.mark.parametrize("name", ["note", "shard", "Shard", "with.dot"])
+def test_odd_pieces_are_placed_alike_with_and_without_their_ids(spark, name):
+    rows = [(None, 3, 0, 1), (2**63 - 1, 4, 1, 1), (5, 2, 0, None), (6, 2, None, 2)]
+    rows += [(7, 5, 0, 3), (7, 5, 0, 3), (8, 1, 0, 3)]
+    pieces = frame_of(spark, rows, f"`{name}` long, length int, piece long, doc_id int")
+    plain = packing.pack(pieces, 8, pieces_per_shard=4)
+    with_ids = packing.pack(pieces.selectExpr("*", "X'00' AS ids"), 8, pieces_per_shard=4)
+    assert plain.dtypes == with_ids.drop("ids").dtypes
+    assert rows_of(plain) == rows_of(with_ids.drop("ids"))
+    assert set(rows_of(plain, "doc_id", "piece")) == {(1, 0), (1, 1), (3, 0)}
+
+
 def test_no_pieces_and_pieces_that_cannot_fit(spark):
     assert rows_of(packing.pack(frame_of(spark, [], PIECES))) == []
     with pytest.raises(ValueError, match="from 1 to 4096"):
