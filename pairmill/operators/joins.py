judgement_losses: shuffle only relevant judgements pair by pair

Symptom: Six counts cost 58 MB of shuffle, written and read, for 0.04 GB of input.
Evidence: All 871,302 judged pairs crossed three shuffles (17, 17 and 19 MB) with both keys, though the passage matters only for relevant ones.
Fix: Judgements that are not relevant are added up per query at the scan, and the qid is dropped once it is looked up. The joins' tasks are not merged, so the narrower rows do not make their sorts larger.
Effect: at 1 GB of input CPU 243 -> 240 s, shuffle 0.61 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.21 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 176 -> 102 MB; at 6 GB of input CPU 633 -> 497 s, shuffle 4.02 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.24 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 436 -> 403 MB; with hot keys, at 1 GB of input CPU 232 -> 237 s, shuffle 0.57 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.20 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 159 -> 102 MB.

@@ -88,6 +88,7 @@ def lookup(
     how: str = "inner",
     key_sample: DataFrame | None = None,
     reduce: Reduce = lambda table, _: table,
+    merge_tasks: bool = True,
 ) -> DataFrame:
     """Join `rows` with a `table` that has one row per key, as an inner or any kind of left join.
 
@@ -99,6 +100,9 @@ def lookup(
 
     Hot keys are looked for in a sample of `rows`. Where these are costly to compute, pass a cheaper
     `key_sample` in which the same keys are frequent.
+
+    Spark merges the tasks of a shuffled join by their compressed size. Turn `merge_tasks` off for
+    narrow rows, which compress so well that a merged task would have far more of them to sort.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
@@ -113,6 +117,8 @@ def lookup(
         table = _with_pieces(table, hot, keys).select(*table.columns, every_piece.alias("_piece"))
         keys = [*keys, "_piece"]
     table = reduce(table, keys)
+    if not merge_tasks:
+        rows = rows.repartition(parallelism(rows.sparkSession), *keys)
     # Spark would go by its estimate and broadcast the table all the same.
     return rows.join(table.hint("merge") if is_deceptive else table, keys, how).drop("_piece")
 

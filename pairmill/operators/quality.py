@@ -44,25 +44,44 @@ def key_quality(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     )
 
 
+def _deciding_keys(qrels: DataFrame) -> DataFrame:
+    """The keys that an outcome depends on: none if one is null, and the docid only if relevant."""
+    has_key = is_present(*PAIR_KEY)
+    return qrels.select(
+        F.when(has_key, F.col("qid")).alias("qid"),
+        F.when(has_key & is_relevant(), F.col("docid")).alias("docid"),
+    )
+
+
 def judgement_outcomes(qrels: DataFrame, queries: DataFrame, passages: DataFrame) -> DataFrame:
-    """How many judgements become a positive pair, and how many are lost at each step before."""
-    pairs = qrels.groupBy(*PAIR_KEY).agg(
-        F.count("*").alias("rows"), F.count_if(is_relevant()).alias("relevant")
+    """How many judgements become a positive pair, and how many are lost at each step before.
+
+    Only relevant judgements are shuffled pair by pair. The others travel as one count per query.
+    """
+
+    def with_known(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+        known = distinct_keys(table, key).withColumn("known", F.lit(True))
+        sample = _deciding_keys(sample_of(qrels))
+        return lookup(rows, known, key, "left", sample, merge_tasks=False)
+
+    is_known = is_present("known")
+    loss = (
+        F.when(~is_present("qid"), "null_key")
+        .when(~is_known, "unknown_query")
+        .when(~is_present("docid"), "not_relevant")
     )
-    for table, key in ((queries, "qid"), (passages, "docid")):
-        known = distinct_keys(table, key).withColumn(f"known_{key}", F.lit(True))
-        pairs = lookup(pairs, known, key, "left", sample_of(qrels))
+    pairs = _deciding_keys(qrels).groupBy(*PAIR_KEY).agg(F.count("*").alias("rows"))
+    pairs = with_known(pairs, queries, "qid").select("docid", "rows", loss.alias("loss"))
+    pairs = with_known(pairs, passages, "docid")
 
-    has_key = is_present(*PAIR_KEY)
-    has_query = has_key & is_present("known_qid")
-    is_positive = has_query & is_present("known_docid") & (F.col("relevant") > 0)
+    remains = ~is_present("loss")
     outcomes = {
-        "null_key": sum_if(~has_key, "rows"),
-        "unknown_query": sum_if(has_key & ~has_query, "rows"),
-        "not_relevant": sum_if(has_query, F.col("rows") - F.col("relevant")),
-        "unknown_passage": sum_if(has_query & ~is_present("known_docid"), "relevant"),
-        "positive": F.count_if(is_positive),
-        "repeated": sum_if(is_positive, F.col("relevant") - 1),
+        "null_key": sum_if(F.col("loss") == "null_key", "rows"),
+        "unknown_query": sum_if(F.col("loss") == "unknown_query", "rows"),
+        "not_relevant": sum_if(F.col("loss") == "not_relevant", "rows"),
+        "unknown_passage": sum_if(remains & ~is_known, "rows"),
+        "positive": F.count_if(remains & is_known),
+        "repeated": sum_if(remains & is_known, F.col("rows") - 1),
     }
     totals = pairs.agg(*(count.alias(name) for name, count in outcomes.items()))
     return totals.unpivot([], list(outcomes), "outcome", "row_count")

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pairmill.execution import SHUFFLE_PARTITIONS, estimated_bytes, session_setting
+from pairmill.execution import SHUFFLE_PARTITIONS, estimated_bytes, parallelism, session_setting
 from pairmill.operators.joins import fits_broadcast, hot_keys, lookup
 from pairmill.operators.key_filter import prefilter
 from pairmill.workspace import stage
@@ -48,6 +48,13 @@ def test_no_task_gets_the_whole_hot_key(spark, skewed, table):
     assert max(rows for _, rows, _ in tasks) < ROWS / 6
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_lookup_can_keep_its_tasks_from_being_merged(spark, skewed, table):
+    joined = lookup(skewed, table, "key", "left", merge_tasks=False)
+    assert joined.rdd.getNumPartitions() == parallelism(spark)
+    assert rows_of(joined) == rows_of(skewed.join(table, "key", "left"))
+
+
 def test_a_prefilter_keeps_every_wanted_key_and_few_others(spark):
     kept = prefilter(spark.range(1_000_000), spark.range(0, 1_000_000, 5), "id")
     wanted, others = kept.agg(*(F.count_if(f) for f in (kept.id % 5 == 0, kept.id % 5 > 0))).first()
